@@ -15,7 +15,7 @@ from trendloom.functions.sentiment import keyword_score
 from trendloom.functions.text import terms
 from trendloom.operators.readings import distinct_titles
 from trendloom.plans.partitioning import attach
-from trendloom.plans.workspace import materialize, materialize_with_totals
+from trendloom.plans.workspace import checkpoint, materialize
 
 _MAX_PASSES = 500
 
@@ -47,37 +47,35 @@ def propagate_polarity(items: DataFrame, pull: float = 0.8, tolerance: float = 1
 
 
 def _solve(open_terms: DataFrame, links: DataFrame, pull: float, max_residual: float) -> DataFrame:
-    """Conjugate gradients, weighting terms by their titles, with one Spark pass per step."""
+    """Conjugate gradients, weighting terms by their titles, with one pass over the links per step."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    products = {
-        "norm": (residual, residual),
-        "curvature": (direction, image),
-        "cross": (residual, image),
-        "image_norm": (image, image),
-    }
-    totals = {name: F.sum(F.col("titles") * a * b) for name, (a, b) in products.items()}
-    totals["worst"] = F.zeroifnull(F.max(F.abs(residual)))
-
-    state = open_terms.selectExpr("term", "titles", "0D AS worth", "seeded AS residual", "seeded AS direction")
+    state = open_terms.selectExpr(
+        "term", "titles", "0D AS worth", "seeded AS residual", "seeded AS direction"
+    )
     for _ in range(_MAX_PASSES):
-        state, sums = materialize_with_totals(_with_image(state, links, pull), **totals)
-        if sums["worst"] <= max_residual:
+        state = checkpoint(_with_image(state, links, pull))
+        worst, norm, curvature, cross, image_norm = state.selectExpr(
+            "zeroifnull(max(abs(residual)))",
+            "sum(titles * residual * residual)",
+            "sum(titles * direction * image)",
+            "sum(titles * residual * image)",
+            "sum(titles * image * image)",
+        ).first()
+        if worst <= max_residual:
             return state.select("term", "worth")
-        step = sums["norm"] / sums["curvature"]
-        next_norm = max(sums["norm"] - 2 * step * sums["cross"] + step**2 * sums["image_norm"], 0.0)
+        step = norm / curvature
+        next_norm = max(norm - 2 * step * cross + step**2 * image_norm, 0.0)
         state = state.withColumns(
             {"worth": F.col("worth") + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual + next_norm / sums["norm"] * direction)
+        ).withColumn("direction", residual + next_norm / norm * direction)
     raise RuntimeError(f"positivity did not settle within {_MAX_PASSES} passes")
 
 
 def _with_image(state: DataFrame, links: DataFrame, pull: float) -> DataFrame:
     """Apply the system to `direction`: take off what comes back through the neutral titles."""
-    returned = (
-        attach(links, state.select("term", "direction"), ["term"])
-        .withColumn("leaning", F.avg("direction").over(Window.partitionBy("title_id")))
-        .groupBy("term")
-        .agg(F.sum("leaning").alias("returned"))
-    )
-    image = F.col("direction") - pull * F.col("returned") / F.col("titles")
-    return state.join(returned, "term").withColumn("image", image).drop("returned")
+    leaning = F.avg("direction").over(Window.partitionBy("title_id")).alias("leaning")
+    returned = attach(links, state.select("term", "direction"), ["term"]).select("term", leaning)
+    kept = [F.max(name).alias(name) for name in ("titles", "worth", "residual", "direction")]
+    image = F.max("direction") - pull * F.sum("leaning") / F.max("titles")
+    both = state.unionByName(returned, allowMissingColumns=True)
+    return both.groupBy("term").agg(*kept, image.alias("image"))

@@ -7,9 +7,9 @@ from trendloom.functions.times import MINUTE, SECOND, elapsed, period_number
 from trendloom.operators.readings import listed
 from trendloom.plans.ordered import running_count, running_min, scan_in_order
 from trendloom.plans.partitioning import attach
-from trendloom.plans.workspace import materialize, materialize_with_totals
+from trendloom.plans.workspace import checkpoint, materialize
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 4
 
 
 def first_sightings(items: DataFrame) -> DataFrame:
@@ -53,11 +53,12 @@ def influence(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         .groupBy("source", "origin")
         .agg(F.count_if(is_follower).alias("times"))
     )
-    sources, totals = materialize_with_totals(_lead_and_follow_counts(follows), sources=F.count("*"))
-    if not totals["sources"]:
+    sources = checkpoint(_lead_and_follow_counts(follows))
+    source_count = sources.count()
+    if not source_count:
         return sources.withColumn("influence", F.lit(0.0))
 
-    ranks = _page_rank(_votes(follows, sources, totals["sources"]), damping, tolerance)
+    ranks = _page_rank(_votes(follows, sources, source_count), source_count, damping, tolerance)
     share = F.col("rank") / ranks.select(F.sum("rank")).scalar()
     return sources.join(ranks, "source").select("source", "led", "followed", share.alias("influence"))
 
@@ -84,24 +85,25 @@ def _votes(follows: DataFrame, sources: DataFrame, source_count: int) -> DataFra
     )
     to_relay = sources.where(F.col("followed") == 0).select("source", relay, F.lit(1.0))
     from_relay = sources.select(relay, "source", F.lit(1 / source_count))
-    return materialize(direct.union(to_relay).union(from_relay))
+    # An empty vote for itself keeps the relay, and through it every list, among the receivers.
+    loop = sources.sparkSession.range(1, numPartitions=1).select(relay, relay, F.lit(0.0))
+    return materialize(direct.union(to_relay).union(from_relay).union(loop).hint("rebalance"))
 
 
-def _page_rank(votes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _page_rank(votes: DataFrame, source_count: int, damping: float, tolerance: float) -> DataFrame:
     """Power iteration until the ranks are, in sum, within `tolerance` of the solution."""
-    even = votes.where(F.isnull("source")).selectExpr("receiver AS source", "share AS rank")
-    restart = even.withColumn("rank", (1 - damping) * F.col("rank"))
-    received = [F.col("receiver").alias("source"), (damping * F.col("share") * F.col("rank")).alias("rank")]
+    restart = F.when(F.isnotnull("receiver"), (1 - damping) / source_count).otherwise(0)
+    new_rank = (restart + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank")
     # Every step shrinks the error by `damping` at least, which bounds it by the last change.
     shrink = damping**_STEPS_PER_PASS
 
-    ranks, error = even, 2.0
+    ranks = votes.where(F.isnull("source")).selectExpr("receiver AS source", "share AS rank")
+    error = 2.0
     while error > tolerance:
-        earlier = ranks.selectExpr("source", "rank AS earlier")
+        earlier = ranks.withColumnRenamed("rank", "earlier")
         for _ in range(_STEPS_PER_PASS):
-            flows = attach(votes, ranks.select("source", "rank"), ["source"]).select(received)
-            ranks = flows.union(restart).groupBy("source").agg(F.sum("rank").alias("rank"))
-        change = F.sum(F.abs(F.col("rank") - F.zeroifnull("earlier")))
-        ranks, totals = materialize_with_totals(attach(ranks, earlier, ["source"], "left"), change=change)
-        error = min(error, totals["change"] / (1 - shrink)) * shrink
-    return ranks.where(F.isnotnull("source")).select("source", "rank")
+            ranks = attach(votes, ranks, ["source"]).groupBy("receiver").agg(new_rank).toDF("source", "rank")
+        ranks = checkpoint(ranks)
+        (change,) = attach(ranks, earlier, ["source"]).selectExpr("sum(abs(rank - earlier))").first()
+        error = min(error, change / (1 - shrink)) * shrink
+    return ranks.where(F.isnotnull("source"))

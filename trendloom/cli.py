@@ -1,0 +1,158 @@
+"""The command line: the production jobs, and any query over a data folder."""
+
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendloom import schemas
+from trendloom.catalog import QUERIES
+from trendloom.jobs.archive import archive_items
+from trendloom.jobs.rebuild import load_dumps, rebuild_topic_table
+from trendloom.session import build_session
+from trendloom.sinks.database import DEFAULT_BATCH_SIZE, Database, DatabaseTopicTable
+from trendloom.sinks.keyed_table import KeyedTable, load_table
+from trendloom.sources.files import stream_folder
+from trendloom.sources.message_log import KafkaLog, MirroredLog
+from trendloom.streaming.runner import LIVE, Pacing
+from trendloom.streaming.topic_table import open_topic_table, start_topic_table
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "initial", None) and args.jdbc_url:
+        parser.error("--initial applies to a Parquet --table only")
+    args.run(args)
+
+
+def _stream(args: Namespace) -> None:
+    """Keep the topic table up to date from the message feed."""
+    spark = build_session("topic-table")
+    pacing = Pacing(None if args.once else args.interval_ms, args.max_retries)
+    start_topic_table(
+        _message_stream(spark, args), _target(spark, args), args.side_output, args.progress, args.clock_ms, pacing
+    ).awaitTermination()
+
+
+def _rebuild(args: Namespace) -> None:
+    """Rebuild the topic table from the whole retained log."""
+    spark = build_session("rebuild")
+    if args.kafka:
+        messages = KafkaLog(*args.kafka).scan(spark)
+    else:
+        messages = spark.read.schema(schemas.MESSAGES).parquet(args.messages)
+    rebuild_topic_table(messages, args.output, args.clock_ms)
+
+
+def _load_dumps(args: Namespace) -> None:
+    """Build the topic table from text files with one message per line."""
+    load_dumps(build_session("load-dumps"), args.dumps, args.output, args.clock_ms)
+
+
+def _archive(args: Namespace) -> None:
+    """Archive enriched items in one folder per day."""
+    items = build_session("archive").read.schema(schemas.ITEMS).parquet(args.items)
+    for day in archive_items(items, args.archive, args.day, args.clock_ms):
+        print(f"archived {day}")
+
+
+def _query(args: Namespace) -> None:
+    """Run a query over a data folder."""
+    _emit(QUERIES[args.name](build_session(args.name), args.data), args.output)
+
+
+def _export(args: Namespace) -> None:
+    """Show a table that a job keeps, or copy it to plain Parquet."""
+    _emit(load_table(build_session("export"), args.table), args.output)
+
+
+def _list(args: Namespace) -> None:
+    """List the queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:28}{query.__doc__}")
+
+
+def _emit(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show()
+
+
+def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.kafka:
+        return KafkaLog(*args.kafka, args.max_batch_records).subscribe(spark)
+    if args.mirror:
+        return MirroredLog(args.mirror, args.progress).subscribe(spark)
+    return stream_folder(spark, args.inbox, schemas.MESSAGES)
+
+
+def _target(spark: SparkSession, args: Namespace) -> KeyedTable | DatabaseTopicTable:
+    if args.jdbc_url:
+        password = args.jdbc_password_file.read_text().rstrip("\n") if args.jdbc_password_file else None
+        database = Database(args.jdbc_url, args.jdbc_user, password)
+        return DatabaseTopicTable(spark, database, args.table, args.batch_size)
+    initial = spark.read.schema(schemas.TOPICS).parquet(args.initial) if args.initial else None
+    return open_topic_table(spark, args.table, initial)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="trendloom", description="Jobs and queries for trending-topic feeds.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    kafka = {"nargs": 3, "metavar": ("BROKERS", "TOPIC", "GROUP")}
+
+    def command(name: str, run: Callable[[Namespace], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    stream = command("stream", _stream)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", **kafka, help="subscribe at the topic's current end")
+    source.add_argument("--mirror", help="folder with a file copy of the log, also read from its end")
+    source.add_argument("--inbox", help="folder in which Parquet files of messages arrive")
+    stream.add_argument("--max-batch-records", type=int, help="most Kafka records in one micro-batch")
+    stream.add_argument("--table", required=True, help="the table's folder, or its name in the database")
+    stream.add_argument("--initial", help="Parquet rows with which a new table starts")
+    stream.add_argument("--jdbc-url", help="keep the table in this database")
+    stream.add_argument("--jdbc-user")
+    stream.add_argument("--jdbc-password-file", type=Path)
+    stream.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="rows per JDBC batch")
+    stream.add_argument("--side-output", required=True, help="folder for the raw tap and the quarantine")
+    stream.add_argument("--progress", required=True, help="folder for the stream's saved progress")
+    stream.add_argument("--interval-ms", type=int, default=LIVE.interval_ms, help="time between writes")
+    stream.add_argument("--max-retries", type=int, default=LIVE.max_retries, help="retries per failed write")
+    stream.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
+
+    rebuild = command("rebuild", _rebuild)
+    log = rebuild.add_mutually_exclusive_group(required=True)
+    log.add_argument("--kafka", **kafka)
+    log.add_argument("--messages", help="Parquet table of messages")
+
+    dumps = command("load-dumps", _load_dumps)
+    dumps.add_argument("--dumps", required=True, help="folder of plain or compressed text files")
+    for job in (rebuild, dumps):
+        job.add_argument("--output", required=True, help="folder for the topics and the quarantine")
+
+    archive = command("archive", _archive)
+    archive.add_argument("--items", required=True, help="Parquet table of decoded items")
+    archive.add_argument("--archive", required=True, help="the archive's folder")
+    archive.add_argument("--day", type=date.fromisoformat, help="write only this UTC day")
+
+    for job in (stream, rebuild, dumps, archive):
+        job.add_argument("--clock-ms", type=int, help="event time of items that have none (default: now)")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--data", required=True, help="folder with the input tables")
+    export = command("export", _export)
+    export.add_argument("table", help="the table's folder")
+    for reader in (query, export):
+        reader.add_argument("--output", help="new Parquet folder (default: show the first rows)")
+
+    command("list", _list)
+    return parser

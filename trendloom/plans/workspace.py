@@ -1,9 +1,9 @@
-"""Shared storage for intermediate results."""
+"""Shared storage for intermediate results. What is kept there survives the loss of executors."""
 
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -13,25 +13,15 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path below the shared folder named by `spark.checkpoint.dir`.
-
-    Only a single-process session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_single_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trendloom-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new path below the shared folder."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, write them to shared storage and read them back.
+    """Compute `rows` once, write them as a table and read that back.
 
-    This cuts the lineage in a way that survives the loss of executors, and later joins are
-    planned from the real size of the data instead of an estimate.
+    Later steps read only the columns that they need, and their joins are planned from the real
+    size of the data instead of an estimate.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
@@ -39,8 +29,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, and take the named aggregates of all rows in the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of an iteration's state. This costs less per pass than `materialize`."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-process session may leave it unset."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not is_single_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="trendloom-"))
+    return (named or context.getCheckpointDir()).rstrip("/")

@@ -141,9 +141,7 @@ class KeyedTable:
             "folders": [*kept, {"name": name, "level": level}],
             "batch": batch,
         }
-        pending = (self._root / "commits").hidden_child()
-        pending.write_text(json.dumps(commit))
-        pending.move_to(self._commit_file(version))
+        self._commit_file(version).publish_text(json.dumps(commit))
         self.version, self._head = version, commit
 
     def _commit_file(self, version: int) -> Location:

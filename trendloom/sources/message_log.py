@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from trendloom.storage import Location
 
-# The columns of Spark's Kafka source that are used here.
-RECORD_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+# A mirrored record: its order of arrival, and the columns of Spark's Kafka source.
+RECORD_SCHEMA = (
+    "seq bigint, key binary, value binary, partition bigint, offset bigint, timestamp timestamp"
+)
 
 _PARTITION_SLOTS = 2**16
 
@@ -59,29 +61,25 @@ class MirroredLog:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of all messages from the log's current end, or from the job's saved progress."""
-        records = spark.readStream.schema(f"{RECORD_SCHEMA}, segment bigint").parquet(self.folder)
-        return as_messages(records.where(F.col("segment") > self._last_skipped(spark)))
 
-    def _last_skipped(self, spark: SparkSession) -> int:
-        """The segment at which the log ended when the job first subscribed."""
-        progress = Location(spark, self.progress)
-        saved = progress / "joined-after-segment"
-        if not saved.exists():
-            segments = Location(spark, self.folder).names("segment=")
-            last = max((int(name.removeprefix("segment=")) for name in segments), default=-1)
-            pending = progress.hidden_child()
-            pending.write_text(str(last))
-            pending.move_to(saved)
-        return int(saved.read_text())
+        def current_end() -> str:
+            names = Location(spark, self.folder).names("segment=")
+            return str(max((int(name.removeprefix("segment=")) for name in names), default=-1))
+
+        joined_after = int((Location(spark, self.progress) / "joined-after").remember(current_end))
+        records = spark.readStream.schema(f"{RECORD_SCHEMA}, segment bigint").parquet(self.folder)
+        return as_messages(records.where(F.col("segment") > joined_after))
 
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Turn Kafka records into message rows, reading keys and values as UTF-8.
 
-    Kafka orders records only within a partition. `seq` keeps that order and is unique.
+    Kafka orders records only within a partition. Records without a `seq` get one that is unique
+    and keeps that order.
     """
+    by_offset = F.col("offset") * _PARTITION_SLOTS + F.col("partition")
     return records.select(
-        (F.col("offset") * _PARTITION_SLOTS + F.col("partition")).alias("seq"),
+        "seq" if "seq" in records.columns else by_offset.alias("seq"),
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("sent_at"),

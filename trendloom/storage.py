@@ -1,6 +1,7 @@
 """Folder and small-file operations on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -52,10 +53,18 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a new file. An existing one is never overwritten."""
-        stream = self._files.create(self._path, False)
+    def publish_text(self, text: str) -> None:
+        """Create this file, whole or not at all. An existing one is never overwritten."""
+        pending = Location(self._spark, self._text.rpartition("/")[0]).hidden_child()
+        stream = self._files.create(pending._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        pending.move_to(self)
+
+    def remember(self, first_value: Callable[[], str]) -> str:
+        """The text of this file, which is made from `first_value` if it does not exist yet."""
+        if not self.exists():
+            self.publish_text(first_value())
+        return self.read_text()

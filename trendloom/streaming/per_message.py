@@ -17,11 +17,19 @@ from trendloom.operators.raw import TAP_PREFIX, tap_lines
 from trendloom.sinks.append_folder import AppendFolder
 from trendloom.streaming.runner import LIVE, Pacing, cached, start_appending, start_batches
 
+VALUES = "seq bigint, msg_value string"
 TAP_LINES = "seq bigint, line string"
 SENTIMENT_EVENTS = "seq bigint, id string, score int, label string, event_ts bigint"
 LEXICON_SCORES = "seq bigint, pos_hits int, neg_hits int, sentiment_label string"
 
 
+def start_forwarding(
+    messages: DataFrame, output: str, progress: str, pacing: Pacing = LIVE
+) -> StreamingQuery:
+    """Pass on the text of every message, unchanged and without its key."""
+    return start_appending(messages.select("seq", "msg_value"), output, progress, pacing)
+
+
 def start_raw_tap(
     messages: DataFrame, output: str, progress: str, prefix: str = TAP_PREFIX, pacing: Pacing = LIVE
 ) -> StreamingQuery:

@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trendloom.models.sentiment import train_classifier
+from trendloom.operators.judgements import usable_judgements
 from trendloom.operators.queries import PINNED_CLOCK_MS
 from trendloom.plans.partitioning import spread
 from trendloom.plans.workspace import is_single_process, work_folder
@@ -22,6 +24,7 @@ from trendloom.sources.files import stream_table
 from trendloom.sources.replay import replay
 from trendloom.sources.tables import read_table, table_path
 from trendloom.streaming import arrival_order, first_seen, per_message, rankings, sessions, windows, word_cloud
+from trendloom.streaming.model_scores import MODEL_SCORES, start_model_scores
 from trendloom.streaming.runner import CATCH_UP, UNPAUSED
 from trendloom.streaming.topic_table import open_topic_table, start_topic_table
 
@@ -78,6 +81,20 @@ def stream_live_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_appended(spark, f"{folder}/output", per_message.LEXICON_SCORES)
 
 
+def sentiment_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message labelled by a classifier that is trained on all judgements, saved and loaded."""
+    folder = work_folder(spark, "model-scores")
+    train_classifier(usable_judgements(read_table(spark, data_dir, "title_labels"))).save(f"{folder}/model")
+    start_model_scores(
+        stream_table(spark, data_dir, "feed_messages"),
+        f"{folder}/model",
+        f"{folder}/output",
+        f"{folder}/progress",
+        CATCH_UP,
+    ).awaitTermination()
+    return load_appended(spark, f"{folder}/output", MODEL_SCORES)
+
+
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, heat and sentiment per minute of event time."""
     start = partial(windows.start_window_stats, clock_ms=PINNED_CLOCK_MS)
