@@ -13,12 +13,11 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import arrow_table, at, frame, item, message, values
 from trendloom import plain_sql, schemas
-from trendloom.operators.queries import PINNED_CLOCK_MS
 from trendloom.sinks.append_folder import load_appended
 from trendloom.sinks.keyed_table import KeyedTable, load_table
 from trendloom.sources.files import stream_folder
 from trendloom.sources.message_log import RECORD_SCHEMA, KafkaLog, MirroredLog, as_messages
-from trendloom.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from trendloom.sources.tables import PINNED_CLOCK_MS, TABLE_SCHEMAS, read_table, table_path
 from trendloom.streaming import arrival_order, first_seen, per_message, rankings, runner, sessions, windows
 from trendloom.streaming.runner import Pacing
 from trendloom.streaming.topic_table import open_topic_table, start_topic_table

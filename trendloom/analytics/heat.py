@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.heat import exact_sum
-from trendloom.functions.times import MINUTE, micros, period_start
+from trendloom.functions.times import MINUTE, floor_div, micros, period_start
 from trendloom.operators.readings import heated_readings, readings
 from trendloom.plans.ordered import TimeBlocks
 from trendloom.plans.partitioning import attach
@@ -74,8 +74,9 @@ def bursts(
 def percentiles_by_rank(items: DataFrame) -> DataFrame:
     """The exact 10th, 50th and 90th percentile of the heat at each rank of each list.
 
-    A histogram of at most a few thousand bands per rank locates each percentile. Only the heats
-    in those bands are then sorted, so no task sorts a whole group.
+    Heats with the same length and the same first two digits form a band. A histogram of the bands
+    locates each percentile, and only the heats in that band are then sorted. Unlike with
+    `percentile_disc`, no task holds a whole group.
     """
     group = ["source", "rank_num"]
     digits = F.col("heat").cast("string")
@@ -84,7 +85,7 @@ def percentiles_by_rank(items: DataFrame) -> DataFrame:
 
     of_group = Window.partitionBy(*group)
     count, wanted = F.col("count"), F.col("wanted")
-    position = F.call_function("div", F.col("readings") * F.col("percent") + 99, F.lit(100))
+    position = floor_div(F.col("readings") * F.col("percent") + 99, 100)
     targets = (
         heats.groupBy(*group, "band")
         .count()
@@ -94,12 +95,14 @@ def percentiles_by_rank(items: DataFrame) -> DataFrame:
         .withColumn("wanted", position - F.col("below"))
         .where(wanted.between(1, count))
     )
+    in_band = Window.partitionBy(*group, "percent").orderBy("heat")
+    found = [F.expr(f"min(heat) FILTER (WHERE percent = {p}) AS p{p}") for p in PERCENTILES]
     return (
         attach(heats, targets, [*group, "band"])
         .groupBy(*group, "readings", "percent", "wanted", "heat")
         .count()
-        .withColumn("reached", F.sum(count).over(Window.partitionBy(*group, "percent").orderBy("heat")))
+        .withColumn("reached", F.sum(count).over(in_band))
         .where(F.col("reached") >= wanted)
         .groupBy(*group, "readings")
-        .agg(*(F.min(F.when(F.col("percent") == p, F.col("heat"))).alias(f"p{p}") for p in PERCENTILES))
+        .agg(*found)
     )

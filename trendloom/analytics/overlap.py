@@ -1,57 +1,46 @@
-"""Lists that carry the same topics, and topics that share their time on the lists."""
+"""Lists that carry largely the same topics.
+
+A title that is on every list would pair every list with every other. So each list sets aside its
+most widespread titles, as many as cannot reach the threshold by themselves. Two similar lists must
+then share a title that neither has set aside. Candidates come from those titles alone, and the
+titles that were set aside are looked up for the candidates afterwards. The result is exact.
+"""
 
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.times import HOUR, period_number
 from trendloom.operators.readings import listed
-from trendloom.plans.ordered import top_places
 from trendloom.plans.partitioning import attach, tiled_join
 from trendloom.plans.workspace import materialize
 
+_UNLIMITED = 2**63 - 1
+
 
 def similar_sources(
     items: DataFrame, threshold: Fraction = Fraction(1, 10), wide_reach: int = 16
 ) -> DataFrame:
     """All pairs of lists whose sets of titles have a Jaccard similarity of at least `threshold`.
 
-    A title on every list would pair every list with every other. So each list sets aside its most
-    widespread titles, as many as cannot reach the threshold by themselves. Candidates come from
-    the other titles alone, and those set aside are then looked up for the candidates. The result
-    is exact; `wide_reach` only says above how many lists a title is worth setting aside.
+    `wide_reach` says above how many lists a title is worth setting aside. It changes no result.
     """
-    shown = listed(items).select("source", "title").distinct()
-    shown = materialize(attach(shown, shown.groupBy("title").agg(F.count("*").alias("reach")), ["title"]))
-    shareable = materialize(
-        attach(shown.where(F.col("reach") > 1), _set_aside_plan(shown, threshold, wide_reach), ["source"])
-    )
-    is_aside = F.col("reach") > F.col("max_reach")
 
     def qualifies(shared: Column) -> Column:
         return shared * threshold.denominator >= (F.col("sizes") - shared) * threshold.numerator
 
-    # Side `a` is the list with the lower limit: every shared title that was missed is one of its own.
-    candidates = (
-        tiled_join(shareable.where(~is_aside), ["title"], "source")
-        .where("(a.max_reach, a.source) < (b.max_reach, b.source)")
-        .selectExpr("a.source", "b.source AS other", "a.aside", "a.titles + b.titles AS sizes")
-        .groupBy("source", "other", "aside", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .where(qualifies(F.col("shared") + F.col("aside")))
-    )
-    missed = (
-        attach(candidates, shareable.where(is_aside).select("source", "title"), ["source"])
-        .join(shareable.selectExpr("source AS other", "title"), ["other", "title"], "left_semi")
-        .withColumn("shared", F.lit(1))
-        .drop("title")
-    )
+    shown = listed(items).select("source", "title").distinct()
+    reaches = shown.groupBy("title").agg(F.count("*").alias("reach"))
+    shown = materialize(attach(shown, reaches, ["title"]))
+    limits = _set_aside_limits(shown, threshold, wide_reach)
+    shareable = materialize(attach(shown.where(F.col("reach") > 1), limits, ["source"]))
+
     shared, combined = F.col("shared"), F.col("sizes") - F.col("shared")
+    candidates = _shared_in_search(shareable).where(qualifies(shared + F.col("aside")))
     return (
-        candidates.unionByName(missed)
+        candidates.unionByName(_shared_aside(candidates, shareable))
         .groupBy("source", "other", "sizes")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.sum(shared).alias("shared"))
         .where(qualifies(shared))
         .select(
             F.least("source", "other").alias("source_a"),
@@ -63,11 +52,12 @@ def similar_sources(
     )
 
 
-def _set_aside_plan(shown: DataFrame, threshold: Fraction, wide_reach: int) -> DataFrame:
+def _set_aside_limits(shown: DataFrame, threshold: Fraction, wide_reach: int) -> DataFrame:
     """Per list: its `titles`, and how many it sets `aside` for being on over `max_reach` lists."""
     of_source = Window.partitionBy("source")
+    titles = F.sum("count").over(of_source)
     this_wide = F.sum("count").over(of_source.orderBy(F.desc("reach")))
-    too_few = this_wide * threshold.denominator < F.sum("count").over(of_source) * threshold.numerator
+    too_few = this_wide * threshold.denominator < titles * threshold.numerator
     is_aside = F.col("is_aside")
     return (
         shown.groupBy("source", "reach")
@@ -77,87 +67,31 @@ def _set_aside_plan(shown: DataFrame, threshold: Fraction, wide_reach: int) -> D
         .agg(
             F.sum("count").alias("titles"),
             F.sum(F.when(is_aside, F.col("count")).otherwise(0)).alias("aside"),
-            F.min(F.when(is_aside, F.col("reach") - 1).otherwise(2**63 - 1)).alias("max_reach"),
+            F.min(F.when(is_aside, F.col("reach") - 1).otherwise(_UNLIMITED)).alias("max_reach"),
         )
     )
 
 
-def co_trending(items: DataFrame, places: int = 5, min_together: int = 5) -> DataFrame:
-    """For each topic, the topics with the highest `overlap`: crawls with both over crawls with either.
+def _shared_in_search(shareable: DataFrame) -> DataFrame:
+    """Pairs of lists with the number of `shared` titles that neither has set aside.
 
-    Topics are not paired crawl by crawl. A topic's presence in 64 successive crawls is one bit
-    mask, and two masks meet once. Rare topics are left out beforehand, and so is all but the head
-    of any crowd of topics that always appear together, whose partners are known without a search.
+    `source` is the list with the lower limit, so it has set aside all their other shared titles.
     """
-    masks = materialize(_presence_masks(items))
-    topics = materialize(_with_twins(masks, places, min_together))
-    is_surplus = F.coalesce(F.col("title") > F.get("twins", places), F.lit(False))
-
-    searched = attach(masks, topics.where(~is_surplus).select("title", "crawls"), ["title"])
-    together = F.col("together")
-    pairs = (
-        tiled_join(searched, ["source", "period", "stretch"], "title")
-        .where("a.mask & b.mask != 0 AND a.title < b.title")
-        .selectExpr(
-            "a.title AS one",
-            "b.title AS other",
-            "a.crawls + b.crawls AS crawls",
-            "bit_count(a.mask & b.mask) AS together",
-        )
-        .groupBy("one", "other", "crawls")
-        .agg(F.sum(together).alias("together"))
-        .where(together >= min_together)
-        .select(
-            F.stack(F.lit(2), "one", "other", "other", "one").alias("title", "partner"),
-            together,
-            (together / (F.col("crawls") - together)).alias("overlap"),
-        )
-    )
-    found = top_places(pairs, ["title"], [F.desc("overlap"), F.desc("together"), "partner"], places)
-    known = (
-        topics.where(is_surplus)
-        .select("title", "crawls", F.posexplode(F.slice("twins", 1, places)).alias("index", "partner"))
-        .selectExpr("title", "index + 1 AS place", "partner", "crawls AS together", "1D AS overlap")
-    )
-    return known.unionByName(found)
-
-
-def _presence_masks(items: DataFrame) -> DataFrame:
-    """Per topic and stretch of up to 64 crawls of one list, a bit for each crawl that holds it."""
-    lines = listed(items).select("source", "crawled_at", "title")
-    number = F.row_number().over(Window.partitionBy("source", "period").orderBy("crawled_at")) - 1
-    crawls = (
-        lines.select("source", "crawled_at")
-        .distinct()
-        .withColumn("period", period_number("crawled_at", 3 * HOUR))
-        .withColumn("number", number)
-    )
     return (
-        attach(lines, crawls, ["source", "crawled_at"])
-        .groupBy("source", "period", F.expr("number DIV 64").alias("stretch"), "title")
-        .agg(F.expr("bit_or(shiftleft(1L, number % 64))").alias("mask"))
+        tiled_join(shareable.where("reach <= max_reach"), ["title"], "source")
+        .where("(a.max_reach, a.source) < (b.max_reach, b.source)")
+        .selectExpr("a.source", "b.source AS other", "a.aside", "a.titles + b.titles AS sizes")
+        .groupBy("source", "other", "aside", "sizes")
+        .agg(F.count("*").alias("shared"))
     )
 
 
-def _with_twins(masks: DataFrame, places: int, min_crawls: int) -> DataFrame:
-    """Frequent topics with their `crawls`, and the first `twins` that are in exactly the same ones."""
-    fingerprint = {
-        name: F.bit_xor(F.xxhash64(F.lit(name), "source", "period", "stretch", "mask"))
-        for name in ("print_a", "print_b")
-    }
-    topics = (
-        masks.groupBy("title")
-        .agg(
-            F.sum(F.bit_count("mask")).alias("crawls"),
-            *(half.alias(name) for name, half in fingerprint.items()),
-        )
-        .where(F.col("crawls") >= min_crawls)
-    )
-    history = ["crawls", *fingerprint]
-    crowds = (
-        top_places(topics, history, ["title"], places + 1)
-        .groupBy(history)
-        .agg(F.sort_array(F.collect_list("title")).alias("twins"))
-        .where(F.size("twins") > places)
+def _shared_aside(candidates: DataFrame, shareable: DataFrame) -> DataFrame:
+    """One row for each title that a candidate's `source` has set aside and its `other` has too."""
+    aside = shareable.where("reach > max_reach").select("source", "title")
+    return (
+        attach(candidates, aside, ["source"])
+        .join(shareable.selectExpr("source AS other", "title"), ["other", "title"], "left_semi")
+        .withColumn("shared", F.lit(1))
+        .drop("title")
     )
-    return attach(topics, crowds, history, "left").select("title", "crawls", "twins")

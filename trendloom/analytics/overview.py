@@ -69,7 +69,7 @@ def opinion_cube(items: DataFrame) -> DataFrame:
 
 
 def fastest_rising_terms(items: DataFrame, places: int = 50, min_titles: int = 3) -> DataFrame:
-    """The terms whose number of titles grew most against the day before, from the second day on."""
+    """The terms whose number of titles grew most since the day before, from the second day on."""
     day = F.col("crawl_day")
     day_before = Window.partitionBy("term").orderBy(F.unix_date(day)).rangeBetween(-1, -1)
     first_day = items.select(utc_day(F.min("crawled_at"))).scalar()

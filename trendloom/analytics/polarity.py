@@ -4,8 +4,11 @@ A positive title has positivity 1 and a negative one 0. A term is worth the mean
 titles, and a neutral title leans from 0.5 toward the mean worth of its terms, by the factor `pull`.
 Only terms that several titles have count.
 
-Counted from 0.5, the terms' worths solve a symmetric, positive definite linear system. Conjugate
-gradients solve it in a fraction of the passes that repeating the rules would take.
+Counted from 0.5, a term's worth is what its decided titles give it (`seeded`) plus what comes back
+from other terms through its neutral titles. That is a linear system, and with each term weighted
+by its number of titles it is symmetric and positive definite. Conjugate gradients solve it in a
+fraction of the passes that repeating the rules would take. Every vector is a column of one table
+of terms; only a few sums are collected per pass.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,45 +18,52 @@ from trendloom.functions.sentiment import keyword_score
 from trendloom.functions.text import terms
 from trendloom.operators.readings import distinct_titles
 from trendloom.plans.partitioning import attach
-from trendloom.plans.workspace import checkpoint, materialize
+from trendloom.plans.workspace import materialize
 
 _MAX_PASSES = 500
 
 
 def propagate_polarity(items: DataFrame, pull: float = 0.8, tolerance: float = 1e-8) -> DataFrame:
     """Every title with its `keyword_score` and its `positivity`, to within `tolerance`."""
+    score = F.col("keyword_score")
+    # Generated ids differ from one evaluation to the next, so they are used only once written.
     titles = materialize(
-        distinct_titles(items).withColumns(
-            {
-                "keyword_score": keyword_score("title"),
-                "terms": terms("title"),
-                "title_id": F.monotonically_increasing_id(),
-            }
-        )
+        distinct_titles(items)
+        .withColumns({"keyword_score": keyword_score("title"), "terms": terms("title")})
+        .withColumn("title_id", F.monotonically_increasing_id())
     )
-    score = F.col("keyword_score")
     uses = titles.select("title_id", score, F.explode("terms").alias("term"))
     open_terms = materialize(
         uses.groupBy("term")
-        .agg(F.count("*").alias("titles"), F.avg(score / 2).alias("seeded"), F.some(score == 0).alias("open"))
-        .where("titles > 1 AND open")
+        .agg(
+            F.count("*").alias("titles"),
+            F.avg(score / 2).alias("seeded"),
+            F.some(score == 0).alias("in_neutral_title"),
+        )
+        .where("titles > 1 AND in_neutral_title")
+        .withColumn("term_id", F.monotonically_increasing_id())
+    )
+    links = materialize(
+        attach(uses.where(score == 0), open_terms, ["term"]).select("title_id", "term_id")
     )
-    links = materialize(attach(uses.where(score == 0), open_terms, ["term"]).select("title_id", "term"))
 
-    worths = _solve(open_terms, links, pull, tolerance * (1 - pull))
-    leanings = attach(links, worths, ["term"]).groupBy("title_id").agg(F.avg("worth").alias("leaning"))
-    positivity = 0.5 + score / 2 + pull * F.zeroifnull("leaning")
-    return titles.join(leanings, "title_id", "left").select("title", score, positivity.alias("positivity"))
+    leanings = (
+        attach(links, _solve(open_terms, links, pull, tolerance * (1 - pull)), ["term_id"])
+        .groupBy("title_id")
+        .agg(F.avg("worth").alias("leaning"))
+    )
+    positivity = (0.5 + score / 2 + pull * F.zeroifnull("leaning")).alias("positivity")
+    return titles.join(leanings, "title_id", "left").select("title", score, positivity)
 
 
 def _solve(open_terms: DataFrame, links: DataFrame, pull: float, max_residual: float) -> DataFrame:
-    """Conjugate gradients, weighting terms by their titles, with one pass over the links per step."""
+    """Each term's `worth`, by conjugate gradients with one pass over the links per step."""
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     state = open_terms.selectExpr(
-        "term", "titles", "0D AS worth", "seeded AS residual", "seeded AS direction"
+        "term_id", "titles", "0D AS worth", "seeded AS residual", "seeded AS direction"
     )
     for _ in range(_MAX_PASSES):
-        state = checkpoint(_with_image(state, links, pull))
+        state = materialize(_with_image(state, links, pull))
         worst, norm, curvature, cross, image_norm = state.selectExpr(
             "zeroifnull(max(abs(residual)))",
             "sum(titles * residual * residual)",
@@ -62,8 +72,10 @@ def _solve(open_terms: DataFrame, links: DataFrame, pull: float, max_residual: f
             "sum(titles * image * image)",
         ).first()
         if worst <= max_residual:
-            return state.select("term", "worth")
+            return state.select("term_id", "worth")
+
         step = norm / curvature
+        # The next residual's norm follows from these sums, which saves a second look at the state.
         next_norm = max(norm - 2 * step * cross + step**2 * image_norm, 0.0)
         state = state.withColumns(
             {"worth": F.col("worth") + step * direction, "residual": residual - step * image}
@@ -74,8 +86,11 @@ def _solve(open_terms: DataFrame, links: DataFrame, pull: float, max_residual: f
 def _with_image(state: DataFrame, links: DataFrame, pull: float) -> DataFrame:
     """Apply the system to `direction`: take off what comes back through the neutral titles."""
     leaning = F.avg("direction").over(Window.partitionBy("title_id")).alias("leaning")
-    returned = attach(links, state.select("term", "direction"), ["term"]).select("term", leaning)
+    sent = attach(links, state.select("term_id", "direction"), ["term_id"])
     kept = [F.max(name).alias(name) for name in ("titles", "worth", "residual", "direction")]
     image = F.max("direction") - pull * F.sum("leaning") / F.max("titles")
-    both = state.unionByName(returned, allowMissingColumns=True)
-    return both.groupBy("term").agg(*kept, image.alias("image"))
+    return (
+        state.unionByName(sent.select("term_id", leaning), allowMissingColumns=True)
+        .groupBy("term_id")
+        .agg(*kept, image.alias("image"))
+    )

@@ -2,108 +2,127 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.analytics import heat, overlap, overview, polarity, ranks, sketches, spread, stories
+from trendloom.analytics import (
+    co_trending,
+    heat,
+    mood,
+    overlap,
+    overview,
+    polarity,
+    ranks,
+    sketches,
+    spread,
+    stories,
+)
 from trendloom.plans import partitioning
 from trendloom.plans.workspace import work_folder
 from trendloom.sinks.keyed_table import save_table
-from trendloom.sources.tables import read_table
+from trendloom.sources.tables import read_items
 
 
 def daily_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten hottest positive, neutral and negative topics of each day."""
-    return overview.daily_top(_items(spark, data_dir))
+    """The ten hottest positive, neutral and negative topics of each day, over all lists."""
+    return overview.daily_top(read_items(spark, data_dir))
 
 
 def topic_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's life across all lists."""
-    return overview.lifecycles(_items(spark, data_dir))
+    """Each topic's life across all lists: first and last sighting, reach, best rank and peak."""
+    return overview.lifecycles(read_items(spark, data_dir))
 
 
 def opinion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment counts and heat-weighted mood by day and list, with all subtotals."""
-    return overview.opinion_cube(_items(spark, data_dir))
+    return overview.opinion_cube(read_items(spark, data_dir))
+
+
+def mood_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a list's mood turned clearly against that of the six hours before."""
+    return mood.shifts(read_items(spark, data_dir))
 
 
 def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty words that spread fastest through the titles on each day."""
-    return overview.fastest_rising_terms(_items(spark, data_dir))
+    """The fifty words that spread fastest through the titles from each day to the next."""
+    return overview.fastest_rising_terms(read_items(spark, data_dir))
 
 
 def rank_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that entered, left, rose or fell between successive crawls."""
-    return ranks.movements(_items(spark, data_dir))
+    """The topics that entered, left, rose or fell between successive crawls of a list."""
+    return ranks.movements(read_items(spark, data_dir))
 
 
 def topic_staying_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long positive, neutral and negative topics stay listed."""
-    return ranks.staying_power(_items(spark, data_dir))
+    """How long positive, neutral and negative topics stay listed, as survival curves.
+
+    A stay that a crawler's pause cuts short counts as lasting at least that long.
+    """
+    return ranks.staying_power(read_items(spark, data_dir))
 
 
 def heat_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular per-minute heat curve for each topic and list."""
-    return heat.chart_series(_items(spark, data_dir))
+    """A per-minute heat curve for each topic and list, with short gaps filled, for charts."""
+    return heat.chart_series(read_items(spark, data_dir))
 
 
 def heat_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments when a topic's heat jumps far above its own recent level."""
-    return heat.bursts(_items(spark, data_dir))
+    """The moments when a topic's heat jumps to three times its mean of the last half hour."""
+    return heat.bursts(read_items(spark, data_dir))
 
 
 def rank_heat_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much heat it takes to hold each rank of each list."""
-    return heat.percentiles_by_rank(_items(spark, data_dir))
+    """How much heat it takes to hold each rank of each list, as exact percentiles."""
+    return heat.percentiles_by_rank(read_items(spark, data_dir))
 
 
 def approx_distinct_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct topics by day and list, with all totals, from stored sketches."""
-    stored = save_table(sketches.title_sketches(_items(spark, data_dir)), work_folder(spark, "sketches"))
-    return sketches.estimated_titles(stored)
+    """Estimated distinct topics by day and list, with all totals.
+
+    One sketch per day and list is stored, and every total comes from those sketches alone.
+    """
+    summaries = sketches.title_sketches(read_items(spark, data_dir))
+    return sketches.estimated_titles(save_table(summaries, work_folder(spark, "sketches")))
 
 
 def approx_heat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated daily distribution of heat for each sentiment label."""
-    return sketches.estimated_heat_quantiles(partitioning.spread(_items(spark, data_dir), "seq"))
+    """Estimated heat quantiles per day and label, to scale charts and set alert levels."""
+    items = partitioning.spread(read_items(spark, data_dir), "seq")
+    return sketches.estimated_heat_quantiles(items)
 
 
 def cross_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each topic showed first and how long it took to reach the other lists."""
-    return spread.topic_spread(_items(spark, data_dir))
+    return spread.topic_spread(read_items(spark, data_dir))
 
 
 def source_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists ranked by how much other lists pick up their topics."""
-    return spread.influence(_items(spark, data_dir))
+    """Lists ranked by how much others, above all influential ones, pick up their topics."""
+    return spread.influence(read_items(spark, data_dir))
 
 
 def source_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of lists that carry largely the same topics."""
-    return overlap.similar_sources(_items(spark, data_dir))
+    """The pairs of lists that have at least a tenth of their topics in common."""
+    return overlap.similar_sources(read_items(spark, data_dir))
 
 
 def co_trending_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each topic, the five that most closely share its time on the lists."""
-    return overlap.co_trending(_items(spark, data_dir))
+    return co_trending.closest_partners(read_items(spark, data_dir))
 
 
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that are split over several ids only by their spelling."""
-    return stories.spelling_variants(_items(spark, data_dir))
+    """The topics that are split over several ids only by case, spacing or character width."""
+    return stories.spelling_variants(read_items(spark, data_dir))
 
 
 def reworded_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that are rewordings of one another."""
-    return stories.rewordings(_items(spark, data_dir))
+    """The titles that are rewordings of one another: they share three fifths of their terms."""
+    return stories.rewordings(read_items(spark, data_dir))
 
 
 def story_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of reworded titles gathered into stories, with their reach and mood."""
-    return stories.stories(_items(spark, data_dir))
+    """Chains of reworded titles gathered into stories, with each story's reach and mood."""
+    return stories.stories(read_items(spark, data_dir))
 
 
 def polarity_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyword sentiment spread through shared words to the neutral titles."""
-    return polarity.propagate_polarity(_items(spark, data_dir))
-
-
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trend_items")
+    """Keyword sentiment spread through shared words to the titles that keywords leave neutral."""
+    return polarity.propagate_polarity(read_items(spark, data_dir))

@@ -33,7 +33,10 @@ def movements(items: DataFrame) -> DataFrame:
     ]
     old, new = F.col("old_rank"), F.col("new_rank")
     movement = (
-        F.when(old.isNull(), "ENTERED").when(new.isNull(), "LEFT").when(new < old, "UP").otherwise("DOWN")
+        F.when(old.isNull(), "ENTERED")
+        .when(new.isNull(), "LEFT")
+        .when(new < old, "UP")
+        .otherwise("DOWN")
     )
     return (
         attach(lines, sides, ["source", "crawled_at"])
@@ -76,7 +79,10 @@ def stays(items: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataFrame:
 
 
 def staying_power(items: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataFrame:
-    """Per label, the Kaplan-Meier estimate of the share of topics still listed after so many minutes."""
+    """Per label, the share of topics that are `still_listed` after so many `minutes`.
+
+    This is the Kaplan-Meier estimate: a stay that was cut off counts as at risk until then.
+    """
     lengths = (
         stays(items, max_pause)
         .groupBy(
@@ -87,7 +93,8 @@ def staying_power(items: DataFrame, max_pause: timedelta = 30 * MINUTE) -> DataF
     )
     of_label = Window.partitionBy("sentiment_label")
     at_risk = F.sum(F.col("ended") + F.col("cut_off")).over(of_label.orderBy(F.desc("minutes")))
-    still_listed = F.product(1 - F.col("ended") / F.col("at_risk")).over(of_label.orderBy("minutes"))
+    survived = 1 - F.col("ended") / F.col("at_risk")
+    still_listed = F.product(survived).over(of_label.orderBy("minutes"))
     return lengths.withColumn("at_risk", at_risk).withColumn("still_listed", still_listed)
 
 

@@ -40,13 +40,17 @@ def estimated_heat_quantiles(items: DataFrame) -> DataFrame:
 
     `percentile_approx` works in doubles and would alter large heats; this sketch keeps bigints.
     """
+    day, label = utc_day("crawled_at"), keyword_label("title")
+    sketch = F.kll_sketch_agg_bigint("heat", _KLL_SIZE)
+    quantiles = {
+        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        for name, share in QUANTILES.items()
+    }
     return (
         items.withColumn("heat", heat("hot_count"))
         .where(F.col("heat") > 0)
-        .groupBy(utc_day("crawled_at").alias("crawl_day"), keyword_label("title").alias("sentiment_label"))
-        .agg(F.count("*").alias("sightings"), F.kll_sketch_agg_bigint("heat", _KLL_SIZE).alias("sketch"))
-        .withColumns(
-            {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)) for name, q in QUANTILES.items()}
-        )
+        .groupBy(day.alias("crawl_day"), label.alias("sentiment_label"))
+        .agg(F.count("*").alias("sightings"), sketch.alias("sketch"))
+        .withColumns(quantiles)
         .drop("sketch")
     )

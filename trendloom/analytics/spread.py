@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from trendloom.functions.times import MINUTE, SECOND, elapsed, period_number
 from trendloom.operators.readings import listed
 from trendloom.plans.ordered import running_count, running_min, scan_in_order
+from trendloom.plans.page_rank import page_rank
 from trendloom.plans.partitioning import attach
-from trendloom.plans.workspace import checkpoint, materialize
-
-_STEPS_PER_PASS = 4
+from trendloom.plans.workspace import materialize
 
 
 def first_sightings(items: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def topic_spread(items: DataFrame) -> DataFrame:
     """For topics on several lists: the list of origin, and the order and delay of the others."""
     arrival = F.struct("first_seen", "source")
     ordered = scan_in_order(
-        first_sightings(items).withColumn("block", period_number("first_seen", 10 * MINUTE)),
+        first_sightings(items).withColumn("block", period_number("first_seen", MINUTE)),
         ["title"],
         ["first_seen", "source"],
         before={"earlier": running_count(), "first": running_min(arrival)},
@@ -43,67 +42,29 @@ def influence(items: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     `led` and `followed` count the topics that others took from a list and that it took from them.
     """
-    sightings = first_sightings(items)
-    origins = sightings.groupBy("title").agg(
-        F.min_by("source", F.struct("first_seen", "source")).alias("origin")
-    )
-    is_follower = F.col("source") != F.col("origin")
-    follows = materialize(
-        attach(sightings, origins, ["title"])
-        .groupBy("source", "origin")
-        .agg(F.count_if(is_follower).alias("times"))
-    )
-    sources = checkpoint(_lead_and_follow_counts(follows))
-    source_count = sources.count()
-    if not source_count:
-        return sources.withColumn("influence", F.lit(0.0))
-
-    ranks = _page_rank(_votes(follows, sources, source_count), source_count, damping, tolerance)
-    share = F.col("rank") / ranks.select(F.sum("rank")).scalar()
-    return sources.join(ranks, "source").select("source", "led", "followed", share.alias("influence"))
-
-
-def _lead_and_follow_counts(follows: DataFrame) -> DataFrame:
+    follows = materialize(_follows(items))
     as_origin = follows.selectExpr("origin AS source", "times AS led", "0 AS followed")
     as_follower = follows.selectExpr("source", "0 AS led", "times AS followed")
-    return (
+    sources = materialize(
         as_origin.union(as_follower)
         .groupBy("source")
         .agg(F.sum("led").alias("led"), F.sum("followed").alias("followed"))
     )
-
-
-def _votes(follows: DataFrame, sources: DataFrame, source_count: int) -> DataFrame:
-    """Rows of `source`, `receiver` and `share`; each source's shares add up to 1.
-
-    A list that follows no other votes for all alike. It does so through a relay, the null source,
-    which takes one row per list instead of one per pair. That scales all ranks by one factor.
-    """
-    relay = F.lit(None).cast("string")
-    direct = attach(follows.where(F.col("times") > 0), sources, ["source"]).select(
-        "source", F.col("origin").alias("receiver"), (F.col("times") / F.col("followed")).alias("share")
+    links = attach(follows.where(F.col("times") > 0), sources, ["source"]).selectExpr(
+        "source AS node", "origin AS target", "times / followed AS share"
     )
-    to_relay = sources.where(F.col("followed") == 0).select("source", relay, F.lit(1.0))
-    from_relay = sources.select(relay, "source", F.lit(1 / source_count))
-    # An empty vote for itself keeps the relay, and through it every list, among the receivers.
-    loop = sources.sparkSession.range(1, numPartitions=1).select(relay, relay, F.lit(0.0))
-    return materialize(direct.union(to_relay).union(from_relay).union(loop).hint("rebalance"))
+    ranks = page_rank(sources.selectExpr("source AS node"), links, damping, tolerance)
+    return sources.join(ranks.selectExpr("node AS source", "rank AS influence"), "source")
 
 
-def _page_rank(votes: DataFrame, source_count: int, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration until the ranks are, in sum, within `tolerance` of the solution."""
-    restart = F.when(F.isnotnull("receiver"), (1 - damping) / source_count).otherwise(0)
-    new_rank = (restart + damping * F.sum(F.col("share") * F.col("rank"))).alias("rank")
-    # Every step shrinks the error by `damping` at least, which bounds it by the last change.
-    shrink = damping**_STEPS_PER_PASS
-
-    ranks = votes.where(F.isnull("source")).selectExpr("receiver AS source", "share AS rank")
-    error = 2.0
-    while error > tolerance:
-        earlier = ranks.withColumnRenamed("rank", "earlier")
-        for _ in range(_STEPS_PER_PASS):
-            ranks = attach(votes, ranks, ["source"]).groupBy("receiver").agg(new_rank).toDF("source", "rank")
-        ranks = checkpoint(ranks)
-        (change,) = attach(ranks, earlier, ["source"]).selectExpr("sum(abs(rank - earlier))").first()
-        error = min(error, change / (1 - shrink)) * shrink
-    return ranks.where(F.isnotnull("source"))
+def _follows(items: DataFrame) -> DataFrame:
+    """How many `times` each `source` showed a topic after its `origin`; 0 for its own topics."""
+    sightings = first_sightings(items)
+    origins = sightings.groupBy("title").agg(
+        F.min_by("source", F.struct("first_seen", "source")).alias("origin")
+    )
+    return (
+        attach(sightings, origins, ["title"])
+        .groupBy("source", "origin")
+        .agg(F.count_if(F.col("source") != F.col("origin")).alias("times"))
+    )

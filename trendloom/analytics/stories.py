@@ -33,16 +33,22 @@ def spelling_variants(items: DataFrame) -> DataFrame:
 
 
 def rewordings(items: DataFrame, threshold: Fraction = REWORDING) -> DataFrame:
-    """Every pair of titles whose sets of terms have a Jaccard similarity of at least `threshold`."""
+    """Every pair of titles whose terms have a Jaccard similarity of at least `threshold`.
+
+    The search runs over distinct sets of terms. Only the pairs of sets that it finds are then
+    spelled out as pairs of titles, each of which is a row of the result.
+    """
     titles, sets = _group_by_terms(distinct_titles(items), F.count("*").alias("titles"))
-    with_itself = sets.where(F.col("titles") > 1).select("set_id", "set_id", F.size("terms"), F.size("terms"))
-    links = similar_pairs(sets, threshold).union(with_itself)
+    with_itself = sets.where(F.col("titles") > 1).selectExpr(
+        "set_id AS id_a", "set_id AS id_b", "size(terms) AS shared", "size(terms) AS combined"
+    )
+    links = similar_pairs(sets, threshold).unionByName(with_itself)
 
     ends = links.withColumn("set_id", F.explode(F.array_distinct(F.array("id_a", "id_b"))))
     members = materialize(attach(titles, ends, ["set_id"]))
-    set_id = F.col("set_id")
+    in_a, in_b = F.col("set_id") == F.col("id_a"), F.col("set_id") == F.col("id_b")
     return (
-        tiled_join(members, ["id_a", "id_b"], "title", set_id == F.col("id_a"), set_id == F.col("id_b"))
+        tiled_join(members, ["id_a", "id_b"], "title", in_a, in_b)
         .where("id_a != id_b OR a.title < b.title")
         .select(
             F.least("a.title", "b.title").alias("title_a"),
@@ -80,7 +86,7 @@ def stories(items: DataFrame, threshold: Fraction = REWORDING) -> DataFrame:
 
 
 def _group_by_terms(titles: DataFrame, *measures: Column) -> tuple[DataFrame, DataFrame]:
-    """The titles with a `set_id`, and one row per distinct set of `terms` with the given measures.
+    """The titles with a `set_id`, and one row per distinct set of `terms` with the measures.
 
     Titles with equal terms are searched as one, however many there are.
     """

@@ -13,7 +13,7 @@ LATENESS_LIMITS = {"over_1m": MINUTE, "over_10m": 10 * MINUTE, "over_1h": HOUR}
 
 
 def heat_misreadings(items: DataFrame) -> DataFrame:
-    """Each displayed heat with the number that the table stores and the one that a person reads."""
+    """Each displayed heat with the number that the table stores and the one a person reads."""
     return (
         items.where(F.isnotnull("hot_count"))
         .groupBy("hot_count")
@@ -24,7 +24,10 @@ def heat_misreadings(items: DataFrame) -> DataFrame:
 
 
 def completeness(items: DataFrame) -> DataFrame:
-    """Per crawl: lines received, ranks filled, ranks with rival titles, and the list's usual length."""
+    """Per crawl: lines `received`, `ranks` filled, and ranks `contested` by several titles.
+
+    `usual_ranks` is the list's most common length, and a crawl with fewer ranks `is_short`.
+    """
     is_ranked = F.col("rank_num") > 0
     crawls = materialize(
         items.where(F.isnotnull("source"))
@@ -46,7 +49,8 @@ def completeness(items: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.max_by("ranks", F.struct("count", "ranks")).alias("usual_ranks"))
     )
-    return attach(crawls, usual, ["source"]).withColumn("is_short", F.col("ranks") < F.col("usual_ranks"))
+    is_short = F.col("ranks") < F.col("usual_ranks")
+    return attach(crawls, usual, ["source"]).withColumn("is_short", is_short)
 
 
 def lateness(items: DataFrame) -> DataFrame:
@@ -54,12 +58,13 @@ def lateness(items: DataFrame) -> DataFrame:
     arrivals = with_blocks(items.select("seq", "source", "crawled_at"), "seq").distinct()
     newest = running_max(F.col("crawled_at"))
     lag = micros_between("crawled_at", F.greatest("newest", "crawled_at"))
+    over = [F.count_if(lag > micros(limit)).alias(name) for name, limit in LATENESS_LIMITS.items()]
     return (
         scan_in_order(arrivals, [], ["seq"], before={"newest": newest})
         .groupBy("source")
         .agg(
             F.count("*").alias("received"),
-            *(F.count_if(lag > micros(limit)).alias(name) for name, limit in LATENESS_LIMITS.items()),
+            *over,
             floor_div(F.max(lag), micros(SECOND)).alias("max_late_seconds"),
         )
     )

@@ -12,19 +12,18 @@ from trendloom.operators.readings import title_sightings
 
 
 def entry_impact(items: DataFrame) -> DataFrame:
-    """Per keyword: the titles and sightings that it hits, and the titles whose label hangs on it."""
-    chinese = [
-        F.when(F.contains("title", F.lit(word)), word)
-        for word in sentiment.POSITIVE_CHINESE + sentiment.NEGATIVE_CHINESE
-    ]
-    all_hits = F.concat(sentiment.english_keywords("title"), F.array_compact(F.array(*chinese)))
+    """Per keyword: the titles and sightings that it hits, and the titles whose label hangs on it.
+
+    A keyword is `decisive` for a title whose label would change if it were taken off the lists.
+    """
+    all_hits = F.concat(sentiment.english_keywords("title"), sentiment.chinese_keywords("title"))
     times = F.size("hits") - F.size(F.array_remove("hits", F.col("term")))
     balance = F.col("balance")
     without_entry = balance - F.col("polarity") * F.col("times")
     is_decisive = sentiment.score_of(balance) != sentiment.score_of(without_entry)
     outcomes = (
         title_sightings(items)
-        .select("sightings", all_hits.alias("hits"), sentiment.keyword_balance("title").alias("balance"))
+        .withColumns({"hits": all_hits, "balance": sentiment.keyword_balance("title")})
         .withColumn("term", F.explode(F.array_distinct("hits")))
         .groupBy("term", "balance", times.alias("times"))
         .agg(F.count("*").alias("titles"), F.sum("sightings").alias("sightings"))
@@ -43,10 +42,15 @@ def entry_impact(items: DataFrame) -> DataFrame:
 
 
 def confusion_table(labels: DataFrame) -> DataFrame:
-    """Readers' labels against keyword labels. On the diagonal the shares are recall and precision."""
+    """Readers' labels against keyword labels, in all nine combinations.
+
+    Where the two labels agree, `share_of_human` is the recall and `share_of_keyword` the precision.
+    """
     pair = ["human_label", "keyword_label"]
     counted = usable_judgements(labels).select(
-        "human_label", sentiment.keyword_label("title").alias("keyword_label"), F.lit(1).alias("weight")
+        "human_label",
+        sentiment.keyword_label("title").alias("keyword_label"),
+        F.lit(1).alias("weight"),
     )
     cells = [F.struct(*map(F.lit, (*cell, 0))) for cell in product(sentiment.LABELS, repeat=2)]
     empty_cells = labels.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*cells)))

@@ -7,11 +7,11 @@ from trendloom.functions.heat import heat
 from trendloom.functions.json_values import STRICT_JSON, kind_of, mark_scalars
 from trendloom.functions.times import HOUR, needs_clock, period_start
 from trendloom.operators.decode import KNOWN_FIELDS, decode_messages
-from trendloom.plans.ordered import running_max, scan_in_order, with_blocks
+from trendloom.plans.ordered import previous, scan_in_order, with_blocks
 
 
 def hourly_quality(messages: DataFrame) -> DataFrame:
-    """Per hour of sending: rejects, and accepted messages in which a default hides a missing value."""
+    """Per hour of sending: rejects, and accepted messages in which a default hides a gap."""
     is_accepted = F.isnull("reason")
     faults = {
         "no_title": F.coalesce("title", F.lit("")) == "",
@@ -31,7 +31,7 @@ def hourly_quality(messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Each top-level JSON key and kind of value that crawlers send: how often, and from when to when."""
+    """Each top-level JSON key and kind of value that crawlers send: how often, and when."""
     # The parser keeps repeated keys in its map. Of those, only the last counts.
     fields = F.from_json(mark_scalars("msg_value"), "map<string,string>", STRICT_JSON)
     is_last = F.col("position") + F.array_position("names", F.col("field_name")) == F.size("names")
@@ -51,21 +51,21 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def partition_health(messages: DataFrame) -> DataFrame:
-    """Per log partition: its offset range and holes, records out of time order, and its top key."""
+    """Per log partition: its offsets and their holes, records out of time order, and top key."""
     size = F.zeroifnull(F.octet_length("msg_value")).alias("size")
-    records = with_blocks(messages.select("partition_id", "msg_offset", "sent_at", size), "msg_offset")
-    previous = running_max(F.struct("msg_offset", "sent_at"))
+    records = messages.select("partition_id", "msg_offset", "sent_at", size)
+    earlier = {f"previous_{name}": previous(F.col(name)) for name in ("msg_offset", "sent_at")}
     first, last = F.min("msg_offset"), F.max("msg_offset")
     offsets = (
-        scan_in_order(records, ["partition_id"], ["msg_offset"], before={"previous": previous})
+        scan_in_order(with_blocks(records, "msg_offset"), ["partition_id"], ["msg_offset"], earlier)
         .groupBy("partition_id")
         .agg(
             F.count("*").alias("records"),
             first.alias("first_offset"),
             last.alias("last_offset"),
             (last - (F.count("*") - 1) - first).alias("missing_offsets"),
-            F.count_if(F.col("msg_offset") > F.col("previous.msg_offset") + 1).alias("gaps"),
-            F.count_if(F.col("sent_at") < F.col("previous.sent_at")).alias("out_of_order"),
+            F.count_if(F.col("msg_offset") > F.col("previous_msg_offset") + 1).alias("gaps"),
+            F.count_if(F.col("sent_at") < F.col("previous_sent_at")).alias("out_of_order"),
             F.sum("size").alias("value_bytes"),
         )
     )

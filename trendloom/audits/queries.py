@@ -3,62 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.audits import crawls, keywords, message_log, topic_table
-from trendloom.plans.partitioning import spread
-from trendloom.sources.tables import read_table
+from trendloom.sources.tables import read_items, read_messages, read_table
 
 
 def id_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different topics that share an id and so overwrite each other."""
-    return topic_table.id_collisions(read_table(spark, data_dir, "trend_items"))
+    """The different topics that share an id and so overwrite each other in the topic table."""
+    return topic_table.id_collisions(read_items(spark, data_dir))
 
 
 def topic_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inserts, updates and the size of the topic table, hour by hour."""
-    return topic_table.hourly_growth(
-        read_table(spark, data_dir, "trend_items"), read_table(spark, data_dir, "stored_topics")
-    )
+    """Inserts, updates and size of the never-pruned topic table by hour, to plan its capacity."""
+    stored = read_table(spark, data_dir, "stored_topics")
+    return topic_table.hourly_growth(read_items(spark, data_dir), stored)
 
 
 def stored_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows that disagree with the present id and sentiment rules."""
+    """The stored rows that disagree with the present id and sentiment rules.
+
+    It shows what a migration or a rescoring would change.
+    """
     return topic_table.rule_violations(read_table(spark, data_dir, "stored_topics"))
 
 
+def topic_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the stored table lacks, or shows out of date, going by the message log.
+
+    It is empty once the main job has caught up, so it tells whether any message was skipped.
+    """
+    stored = read_table(spark, data_dir, "stored_topics")
+    return topic_table.drift_from_log(stored, read_messages(spark, data_dir))
+
+
 def feed_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected messages and defaulted fields per hour."""
-    return message_log.hourly_quality(spread(read_table(spark, data_dir, "feed_messages"), "seq"))
+    """Per hour, the rejected messages and those in which a default hides a missing value."""
+    return message_log.hourly_quality(read_messages(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON keys and value kinds that crawlers send, and since when."""
-    return message_log.schema_drift(spread(read_table(spark, data_dir, "feed_messages"), "seq"))
+    """The JSON keys and value kinds that crawlers send, and since when.
+
+    Decoding ignores unknown keys, so a renamed field would otherwise go unnoticed.
+    """
+    return message_log.schema_drift(read_messages(spark, data_dir))
 
 
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets, disorder and key skew in each partition of the log."""
+    """Missing offsets, disorder and key skew in each log partition, to check before a replay."""
     return message_log.partition_health(read_table(spark, data_dir, "feed_messages"))
 
 
 def heat_with_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Displayed heat read with its decimal point and unit, beside the digits-only reading."""
-    return crawls.heat_misreadings(read_table(spark, data_dir, "trend_items"))
+    return crawls.heat_misreadings(read_items(spark, data_dir))
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every crawl, marked if it is short or has two titles at one rank."""
-    return crawls.completeness(read_table(spark, data_dir, "trend_items"))
+    """Every crawl, marked if it is shorter than usual or has two titles at one rank."""
+    return crawls.completeness(read_items(spark, data_dir))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each source's items arrive, to choose how long windows should wait."""
-    return crawls.lateness(read_table(spark, data_dir, "trend_items"))
+    return crawls.lateness(read_items(spark, data_dir))
 
 
 def lexicon_entry_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each built-in keyword fires and how many labels hang on it."""
-    return keywords.entry_impact(read_table(spark, data_dir, "trend_items"))
+    return keywords.entry_impact(read_items(spark, data_dir))
 
 
 def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword scorer measured against readers' judgements."""
+    """The keyword scorer against readers' judgements: a confusion table, recall and precision."""
     return keywords.confusion_table(read_table(spark, data_dir, "title_labels"))

@@ -1,4 +1,4 @@
-"""Checks on the topic table: colliding ids, growth, and rows written under older rules."""
+"""Checks on the topic table: colliding ids, growth, older rules, and drift from the log."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from trendloom.functions.identity import topic_id
 from trendloom.functions.sentiment import keyword_score, label_of, score_of
 from trendloom.functions.times import HOUR, period_start
+from trendloom.operators.decode import parse_messages
 from trendloom.operators.enrich import with_id
+from trendloom.operators.upsert import latest_by_id
 from trendloom.plans.partitioning import attach
 from trendloom.plans.workspace import materialize
+from trendloom.schemas import TOPIC_MEASURES
+
+# As the clock, this marks the event times that a message left open. Real ones are positive.
+_UNKNOWN_TIME = 0
 
 
 def id_collisions(items: DataFrame) -> DataFrame:
@@ -77,8 +83,31 @@ def hourly_growth(items: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def drift_from_log(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ids whose row does not show their latest message, as after skipped offsets or a restore.
+
+    Either the row `is_missing`, or `stale_columns` names what differs. `last_seq` is the message
+    to apply. An event time is not compared where the message leaves it to the clock.
+    """
+    expected = latest_by_id(parse_messages(messages), _UNKNOWN_TIME).withColumn(
+        "event_time", F.nullif("event_time", F.lit(_UNKNOWN_TIME))
+    )
+    actual = stored.select("id", F.struct(*TOPIC_MEASURES).alias("actual"))
+    stale = [F.when(F.col(name) != F.col("actual")[name], name) for name in TOPIC_MEASURES]
+    return (
+        expected.join(actual, "id", "left")
+        .withColumns({"is_missing": F.isnull("actual"), "stale_columns": F.concat_ws(" ", *stale)})
+        .where("is_missing OR stale_columns != ''")
+        .select("id", "title", "rank_num", "is_missing", "stale_columns", "last_seq")
+    )
+
+
 def rule_violations(stored: DataFrame) -> DataFrame:
-    """The stored rows whose id or score the present rules would not give, or whose label is off."""
+    """The stored rows that the present rules would not have written.
+
+    `wrong_id` and `stale_score` compare with what title and rank give now. `wrong_label` means
+    that the label does not even fit the stored score.
+    """
     score = F.col("sentiment_score")
     expected = stored.withColumns(
         {"expected_id": topic_id("title", "rank_num"), "expected_score": keyword_score("title")}

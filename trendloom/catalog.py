@@ -1,4 +1,4 @@
-"""All ready-made queries by name. Each takes a session and a data folder and returns a DataFrame."""
+"""All ready-made queries by name: the public functions of each package's `queries` module."""
 
 import inspect
 from collections.abc import Callable
@@ -12,9 +12,12 @@ from trendloom.models import queries as models
 from trendloom.operators import queries as operators
 from trendloom.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
+# A query takes a session and a data folder.
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERIES: dict[str, Query] = {
+    name: member
     for module in (operators, jobs, streaming, audits, analytics, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    for name, member in vars(module).items()
+    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

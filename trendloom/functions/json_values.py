@@ -23,6 +23,16 @@ _UP_TO_SCALAR = rf'\G(?:"{_STRING_BODY}"|[^":]++|:(?!\s*+["\-0-9]))*+:\s*+'
 _NUMBER_PARTS = r"^(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)"
 
 
+def may_be_respelled(value: Column) -> Column:
+    """Whether an unmarked value, read as a string, may differ from what was written.
+
+    `from_json` writes objects, arrays, fractions and minus zero in its own way, and puts quotes
+    around numbers that overflow a double. The cheap tests keep most values from the pattern.
+    """
+    is_fraction = value.contains(".") & value.rlike(r"^-?[0-9]+\.[0-9E-]+\z")
+    return F.ascii(value).isin(*map(ord, '[{"')) | (value == "0") | is_fraction
+
+
 def mark_scalars(json_text: Column | str) -> Column:
     """Mark the string and number values of all objects in the text."""
     pattern = f'({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_NUMBER}))'

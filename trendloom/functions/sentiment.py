@@ -12,6 +12,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendloom.functions.reuse import reusable
+
 # The built-in keywords.
 POSITIVE_ENGLISH = ("good", "great", "happy", "love", "like", "excellent", "positive", "awesome")
 POSITIVE_CHINESE = ("支持", "赞", "好", "不错", "开心", "喜爱", "正面")
@@ -40,6 +42,12 @@ def english_keywords(title: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(title), F.lit(_ENGLISH_KEYWORD), 0)
 
 
+def chinese_keywords(title: Column | str) -> Column:
+    """The Chinese keywords that the title contains, each once, in the order of the lists."""
+    words = POSITIVE_CHINESE + NEGATIVE_CHINESE
+    return F.array_compact(F.array(*(F.when(F.contains(title, F.lit(w)), w) for w in words)))
+
+
 def keyword_hits(title: Column | str) -> dict[str, Column]:
     """The four hit counts behind a score, by column name. A null title has no hits."""
     text = F.coalesce(title, F.lit(""))
@@ -53,6 +61,12 @@ def keyword_hits(title: Column | str) -> dict[str, Column]:
     }
 
 
+def has_keyword(title: Column | str) -> Column:
+    """Whether any keyword hits the title."""
+    return F.greatest(*keyword_hits(title).values()) > 0
+
+
+@reusable
 def keyword_balance(title: Column | str) -> Column:
     """Positive hits minus negative hits."""
     hits = keyword_hits(title)

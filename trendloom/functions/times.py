@@ -19,6 +19,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """`span` in the form that windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division toward minus infinity, exact for every bigint."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -1,10 +1,12 @@
 """The archive of enriched items, with one folder per day.
 
 A day's folder `crawl_day=DATE` holds numbered editions, and the highest is the day's content.
-Running a day again publishes a new edition with one rename. A failed run therefore loses nothing,
-and a reader never finds a day empty or doubled. Earlier editions are left for a retention job.
+Running a day again publishes a new edition with one rename. Unlike an overwrite, a failed run
+therefore loses nothing, and `read_archive` never finds a day empty or doubled. Earlier editions
+are left for a retention job.
 """
 
+import logging
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from trendloom.functions.times import DAY, utc_day
 from trendloom.operators.enrich import enrich
 from trendloom.storage import Location
 
+log = logging.getLogger(__name__)
+
 ARCHIVE_COLUMNS = ("seq", "crawl_day", "crawled_at", "source", *schemas.TOPIC_COLUMNS)
 
 _SCHEMA = f"seq bigint, crawled_at timestamp, source string, {schemas.TOPICS}, crawl_day date"
@@ -23,21 +27,31 @@ _SCHEMA = f"seq bigint, crawled_at timestamp, source string, {schemas.TOPICS}, c
 def archive_items(
     items: DataFrame, archive: str, day: date | None = None, clock_ms: int | None = None
 ) -> list[date]:
-    """Archive all days of the items, or just `day`, and return the days that were written."""
+    """Archive enriched items by the UTC day of their crawl, and return the days written.
+
+    With `day`, only that day is read and replaced. Repeated rows are archived once.
+    """
     if day is not None:
         start = datetime.combine(day, time(), timezone.utc)
         items = items.where((F.col("crawled_at") >= start) & (F.col("crawled_at") < start + DAY))
-    rows = enrich(items.distinct(), clock_ms).withColumn("crawl_day", utc_day("crawled_at"))
+    rows = items.distinct().withColumn("crawl_day", utc_day("crawled_at"))
+    if day is None:
+        # Otherwise every task would write a small file for every day. A large day is still split.
+        rows = rows.hint("rebalance", "crawl_day")
 
     root = Location(items.sparkSession, archive)
     pending = root.hidden_child()
-    rows.select(*ARCHIVE_COLUMNS).write.partitionBy("crawl_day").parquet(str(pending))
+    enriched = enrich(rows, clock_ms).select(*ARCHIVE_COLUMNS)
+    enriched.write.partitionBy("crawl_day").parquet(str(pending))
     if day is not None:
         # A day that has no rows any more is replaced too.
         (pending / f"crawl_day={day}").make_folder()
+
     day_folders = pending.names("crawl_day=")
     for name in day_folders:
-        (pending / name).move_to(root / f"{name}/edition={_edition(root / name) + 1}")
+        edition = root / f"{name}/edition={_edition(root / name) + 1}"
+        (pending / name).move_to(edition)
+        log.info("archived %s", edition)
     return [date.fromisoformat(name.removeprefix("crawl_day=")) for name in day_folders]
 
 
@@ -51,4 +65,4 @@ def read_archive(spark: SparkSession, archive: str, day: date | None = None) ->
 
 
 def _edition(day_folder: Location) -> int:
-    return max((int(name.removeprefix("edition=")) for name in day_folder.names("edition=")), default=0)
+    return max(day_folder.numbers("edition="), default=0)

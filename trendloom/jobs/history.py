@@ -1,12 +1,27 @@
-"""Every version of every topic table row, so that the table can be read as of any point."""
+"""Every version of every topic table row, so that the table can be read as of any point.
+
+The upsert overwrites without a trace. This job derives a type 2 history from the same items, in
+two ordered scans: one finds the items that change their row, the other numbers and links those.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.sentiment import label_of
 from trendloom.operators.enrich import enrich
-from trendloom.plans.ordered import running_count, running_max, running_min, scan_in_order, with_blocks
+from trendloom.plans import ordered
+from trendloom.plans.partitioning import spread
 from trendloom.plans.workspace import materialize
-from trendloom.schemas import TOPIC_COLUMNS, TOPIC_MEASURES
+from trendloom.schemas import TOPIC_COLUMNS
+from trendloom.sinks.keyed_table import save_table
+
+# The overwritten columns, without the label, which follows from the score. None is ever null.
+_COMPARED = ("rank_num", "hot_count", "sentiment_score", "event_time")
+
+
+def write_history(items: DataFrame, target: str, clock_ms: int | None = None) -> DataFrame:
+    """Write every version that each row of the topic table has had."""
+    return save_table(row_versions(items, clock_ms), target)
 
 
 def row_versions(items: DataFrame, clock_ms: int | None = None) -> DataFrame:
@@ -15,34 +30,39 @@ def row_versions(items: DataFrame, clock_ms: int | None = None) -> DataFrame:
     An item starts a version if it changes any overwritten column. The current version has no
     `to_seq`. The title is always the id's first.
     """
-    needed = items.select("seq", "rank_num", "title", "hot_count", "first_crawled")
-    once = with_blocks(needed, "seq").distinct()
-    writes = materialize(enrich(once, clock_ms).select("seq", "block", *TOPIC_COLUMNS))
-
-    values = F.struct(*TOPIC_MEASURES)
-    previous = running_max(F.struct("seq", values.alias("values")))
-    changes = materialize(
-        scan_in_order(writes, ["id"], ["seq"], before={"previous": previous})
-        .where(~values.eqNullSafe(F.col("previous.values")))
-        .drop("previous")
-    )
-    versions = scan_in_order(
-        changes,
+    versions = ordered.scan_in_order(
+        materialize(_changes(items, clock_ms)),
         ["id"],
         ["seq"],
-        before={"earlier": running_count(), "first": running_min(F.struct("seq", "title"))},
-        after={"to_seq": running_min(F.col("seq"))},
-    )
-    first_title = F.when(F.isnull("first"), F.col("title")).otherwise(F.col("first.title"))
-    return versions.withColumn("title", first_title).select(
-        *TOPIC_COLUMNS,
-        (F.zeroifnull("earlier") + 1).alias("version_no"),
-        F.col("seq").alias("from_seq"),
-        "to_seq",
+        before={"earlier": ordered.running_count(), "kept": ordered.running_max(F.col("title"))},
+        after={"to_seq": ordered.running_min(F.col("seq"))},
     )
+    return versions.withColumns(
+        {
+            "title": F.coalesce("title", "kept"),
+            "sentiment_label": label_of(F.col("sentiment_score")),
+            "version_no": F.zeroifnull("earlier") + 1,
+            "from_seq": F.col("seq"),
+        }
+    ).select(*TOPIC_COLUMNS, "version_no", "from_seq", "to_seq")
 
 
 def table_as_of(versions: DataFrame, seq: int) -> DataFrame:
     """The topic table as it stood right after the item numbered `seq`."""
     is_valid = (F.col("from_seq") <= seq) & (F.isnull("to_seq") | (F.col("to_seq") > seq))
     return versions.where(is_valid).select(*TOPIC_COLUMNS)
+
+
+def _changes(items: DataFrame, clock_ms: int | None) -> DataFrame:
+    """The items that differ from the one before them. Only an id's first keeps its `title`."""
+    blocked = spread(ordered.with_blocks(items, "seq"), "seq")
+    writes = enrich(blocked, clock_ms).select("id", "seq", "block", "title", *_COMPARED).distinct()
+
+    earlier = {f"old_{name}": ordered.previous(F.col(name)) for name in _COMPARED}
+    is_first = F.isnull("old_rank_num")
+    first_title = F.when(is_first, F.col("title")).alias("title")
+    return (
+        ordered.scan_in_order(writes, ["id"], ["seq"], before=earlier)
+        .where(is_first | (F.struct(*_COMPARED) != F.struct(*earlier)))
+        .select("id", "seq", "block", first_title, *_COMPARED)
+    )

@@ -1,4 +1,7 @@
-"""Bringing a stored topic table in line with the present rules."""
+"""Bringing a stored topic table in line with the present rules.
+
+`target` may be the table that `stored` comes from: it is replaced only once the job has succeeded.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +9,10 @@ from pyspark.sql import functions as F
 from trendloom.operators.enrich import with_id
 from trendloom.operators.lexicon import score_with_lexicon
 from trendloom.schemas import TOPIC_COLUMNS
+from trendloom.sinks.keyed_table import save_table
 
 
-def migrate_ids(stored: DataFrame) -> DataFrame:
+def migrate_ids(stored: DataFrame, target: str) -> DataFrame:
     """Move rows from the older URL and UUID ids to title-and-rank ids.
 
     Of the rows that then share an id, the one that had it already wins, or else the one with the
@@ -17,17 +21,22 @@ def migrate_ids(stored: DataFrame) -> DataFrame:
     # The complement reverses the order of bigints and, unlike negation, cannot overflow.
     precedence = F.struct(F.col("old_id") != F.col("id"), F.bitwise_not("event_time"), "old_id")
     values = F.struct(*(name for name in TOPIC_COLUMNS if name != "id"))
-    return (
+    migrated = (
         with_id(stored.withColumnRenamed("id", "old_id"))
         .groupBy("id")
         .agg(F.min_by(values, precedence).alias("winner"), F.count("*").alias("merged_rows"))
         .select("id", "winner.*", "merged_rows")
     )
+    return save_table(migrated, target)
+
 
+def rescore(stored: DataFrame, user_terms: DataFrame, target: str) -> DataFrame:
+    """Score every stored title anew, with the users' words beside the built-in keywords.
 
-def rescore(stored: DataFrame, user_terms: DataFrame) -> DataFrame:
-    """The table with sentiment from the extended lexicon, plus the hits and a `changed` flag."""
+    The other columns stay as they are. `pos_hits` and `neg_hits` explain the new score, and
+    `changed` tells whether it or its label differs from the stored one.
+    """
     sentiment = F.struct("sentiment_score", "sentiment_label")
     scored = score_with_lexicon(stored.withColumn("earlier", sentiment), user_terms)
-    changed = sentiment != F.col("earlier")
-    return scored.select(*TOPIC_COLUMNS, "pos_hits", "neg_hits", changed.alias("changed"))
+    changed = (sentiment != F.col("earlier")).alias("changed")
+    return save_table(scored.select(*TOPIC_COLUMNS, "pos_hits", "neg_hits", changed), target)

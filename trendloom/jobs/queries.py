@@ -3,68 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.jobs.archive import archive_items, read_archive
-from trendloom.jobs.history import row_versions
+from trendloom.jobs.history import write_history
 from trendloom.jobs.maintenance import migrate_ids, rescore
+from trendloom.jobs.merge import merge_items, write_by_title_and_rank
 from trendloom.jobs.rebuild import rebuild_topic_table, write_dead_letters
-from trendloom.operators.queries import PINNED_CLOCK_MS
-from trendloom.operators.upsert import latest_by_id, latest_by_title_and_rank, merge_topics
-from trendloom.plans.partitioning import spread
 from trendloom.plans.workspace import work_folder
-from trendloom.sinks.keyed_table import save_table
-from trendloom.sources.tables import read_table
+from trendloom.sources.tables import PINNED_CLOCK_MS, read_items, read_messages, read_table
 
 
 def topic_table_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic table, rebuilt from the whole message log."""
-    messages = spread(read_table(spark, data_dir, "feed_messages"), "seq")
+    """The topic table, rebuilt from the whole message log in one run."""
+    messages = read_messages(spark, data_dir)
     return rebuild_topic_table(messages, work_folder(spark, "rebuild"), PINNED_CLOCK_MS)
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter table: every message that cannot be decoded."""
-    messages = spread(read_table(spark, data_dir, "feed_messages"), "seq")
-    return write_dead_letters(messages, work_folder(spark, "dead-letters"))
+    """The dead-letter table: every message that cannot be decoded, and why."""
+    return write_dead_letters(read_messages(spark, data_dir), work_folder(spark, "dead-letters"))
 
 
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table with the items merged in, and what happened to each row."""
-    changes = latest_by_id(read_table(spark, data_dir, "trend_items"), PINNED_CLOCK_MS)
-    merged = merge_topics(read_table(spark, data_dir, "stored_topics"), changes)
-    return save_table(merged, work_folder(spark, "merged-topics"))
+    """The stored table with the items merged in, each row marked INSERTED, UPDATED or KEPT."""
+    items, stored = read_items(spark, data_dir), read_table(spark, data_dir, "stored_topics")
+    return merge_items(items, stored, work_folder(spark, "merged-topics"), PINNED_CLOCK_MS)
 
 
 def upsert_by_title_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic table keyed by title and rank themselves, so that no two topics collide."""
-    latest = latest_by_title_and_rank(read_table(spark, data_dir, "trend_items"), PINNED_CLOCK_MS)
-    values = ["id", "hot_count", "sentiment_score", "sentiment_label", "event_time", "last_seq"]
-    return save_table(latest.select("title", "rank_num", *values), work_folder(spark, "topics"))
+    items = read_items(spark, data_dir)
+    return write_by_title_and_rank(items, work_folder(spark, "topics"), PINNED_CLOCK_MS)
 
 
 def topic_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version that each row of the topic table has had."""
-    versions = row_versions(read_table(spark, data_dir, "trend_items"), PINNED_CLOCK_MS)
-    return save_table(versions, work_folder(spark, "topic-history"))
+    """Every version that the upsert overwrites, to read the table as of any point in the feed."""
+    items = read_items(spark, data_dir)
+    return write_history(items, work_folder(spark, "topic-history"), PINNED_CLOCK_MS)
 
 
 def legacy_id_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table with its older ids replaced."""
-    migrated = migrate_ids(read_table(spark, data_dir, "stored_topics"))
-    return save_table(migrated, work_folder(spark, "migrated-topics"))
+    """The stored table with its URL and UUID ids replaced, and rows that then coincide merged."""
+    stored = read_table(spark, data_dir, "stored_topics")
+    return migrate_ids(stored, work_folder(spark, "migrated-topics"))
 
 
 def custom_lexicon_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new sentiment of every stored row once the users' own words count."""
     rescored = rescore(
-        read_table(spark, data_dir, "stored_topics"), read_table(spark, data_dir, "lexicon_terms")
+        read_table(spark, data_dir, "stored_topics"),
+        read_table(spark, data_dir, "lexicon_terms"),
+        work_folder(spark, "rescored-topics"),
+    )
+    return rescored.select(
+        "id", "pos_hits", "neg_hits", "sentiment_score", "sentiment_label", "changed"
     )
-    written = save_table(rescored, work_folder(spark, "rescored-topics"))
-    return written.select("id", "pos_hits", "neg_hits", "sentiment_score", "sentiment_label", "changed")
 
 
 def daily_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after writing all days and then the latest day again, as a nightly run does."""
-    items = read_table(spark, data_dir, "trend_items")
-    archive = work_folder(spark, "archive")
+    items, archive = read_items(spark, data_dir), work_folder(spark, "archive")
     if days := archive_items(items, archive, clock_ms=PINNED_CLOCK_MS):
         archive_items(items, archive, max(days), PINNED_CLOCK_MS)
     return read_archive(spark, archive)

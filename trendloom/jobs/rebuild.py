@@ -1,5 +1,7 @@
 """Building the topic table from nothing, out of the retained log or out of message dumps."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom import schemas
@@ -9,29 +11,37 @@ from trendloom.plans.workspace import materialize
 from trendloom.sinks.keyed_table import TableLayout, save_table
 from trendloom.sources.files import read_dumps
 
+log = logging.getLogger(__name__)
+
 TOPIC_TABLE = TableLayout(schemas.TOPICS, keys=["id"], keep_first=["title"])
 
 
 def rebuild_topic_table(messages: DataFrame, output: str, clock_ms: int | None = None) -> DataFrame:
-    """Write the tables `topics` and `quarantine` below `output` and return the topics.
+    """Rebuild the topic table from a whole message log, and return it.
 
-    An earlier table is replaced only once the new one is complete.
+    The tables `topics` and `quarantine` go below `output`. Earlier ones are replaced only once the
+    new ones are complete.
     """
     # Parsing costs the most, so it is done once for both tables.
     decoded = materialize(without_accepted_text(decode_messages(messages)))
-    save_table(rejected(decoded), f"{output}/quarantine")
+    quarantine = save_table(rejected(decoded), f"{output}/quarantine")
+    if log.isEnabledFor(logging.INFO):
+        log.info("rejected %d of %d messages", quarantine.count(), decoded.count())
     return save_table(latest_by_id(accepted(decoded), clock_ms), f"{output}/topics", TOPIC_TABLE)
 
 
-def load_dumps(spark: SparkSession, folder: str, output: str, clock_ms: int | None = None) -> DataFrame:
-    """`rebuild_topic_table` from text files with one message per line.
+def load_dumps(
+    spark: SparkSession, dumps: str, output: str, clock_ms: int | None = None
+) -> DataFrame:
+    """Build the topic table from text files with one message per line, and return it.
 
-    Messages count as arriving by file name and then line. The quarantine names each line's file.
+    Messages count as arriving by file name and then line. The tables `topics` and `quarantine` go
+    below `output`, and the quarantine names each line's file.
     """
-    return rebuild_topic_table(read_dumps(spark, folder), output, clock_ms)
+    return rebuild_topic_table(read_dumps(spark, dumps), output, clock_ms)
 
 
-def write_dead_letters(messages: DataFrame, path: str) -> DataFrame:
+def write_dead_letters(messages: DataFrame, target: str) -> DataFrame:
     """Write every message that cannot be decoded, with its place in the log and the reason."""
-    failures = rejected(decode_messages(messages))
-    return save_table(failures.select("seq", "partition_id", "msg_offset", "msg_value", "reason"), path)
+    columns = ["seq", "partition_id", "msg_offset", "msg_value", "reason"]
+    return save_table(rejected(decode_messages(messages)).select(columns), target)

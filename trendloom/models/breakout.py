@@ -47,11 +47,12 @@ def list_entries(items: DataFrame) -> DataFrame:
         F.min("entered_at").alias("first_entered_at"), F.min("top_at").alias("first_top_at")
     )
 
-    entries = debuts.where(F.col("entry_rank") > TOP_PLACES)
-    entries = attach(attach(entries, crawls, ["source", "entered_at"]), newcomers, ["source", "entered_at"])
+    entries = attach(debuts.where(F.col("entry_rank") > TOP_PLACES), anywhere, ["title"])
+    for per_crawl in (crawls, newcomers):
+        entries = attach(entries, per_crawl, ["source", "entered_at"])
     reached = F.coalesce(micros_between("entered_at", "top_at") <= micros(HORIZON), F.lit(False))
     features = [feature.cast("double").alias(name) for name, feature in _features().items()]
-    return attach(entries, anywhere, ["title"]).withColumn("reached", reached).select(*_ENTRY, *features)
+    return entries.withColumn("reached", reached).select(*_ENTRY, *features)
 
 
 def train_predictor(entries: DataFrame) -> LogisticRegressionModel:
@@ -68,16 +69,20 @@ def predict(entries: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def train_and_test(items: DataFrame, output: str) -> DataFrame:
-    """Train on entries that were decided before the last day, and return that day's predictions.
+    """Train the breakout predictor on entries decided before the last day, and test on that day.
 
-    Below `output` go the `model` and the table `quality`.
+    Below `output` go the `model`, the table `predictions`, which is returned, and the table
+    `quality`, with the area under the ROC curve and the Brier score.
     """
     entries = materialize(list_entries(items))
     test_start = last_day_start(items)
-    model = train_predictor(entries.where(micros_between("entered_at", test_start) > micros(HORIZON)))
-    model.save(f"{output}/model")
+    is_decided = micros_between("entered_at", test_start) > micros(HORIZON)
+    train_predictor(entries.where(is_decided)).save(f"{output}/model")
+    # A freshly fitted model refers to the session, which cannot always be sent along to tasks.
+    model = LogisticRegressionModel.load(f"{output}/model")
 
-    predictions = predict(entries.where(F.col("entered_at") >= test_start), model)
+    tested = entries.where(F.col("entered_at") >= test_start)
+    predictions = save_table(predict(tested, model), f"{output}/predictions")
     outcomes = predictions.withColumn("label", F.col("reached").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(outcomes)
     quality = outcomes.select(

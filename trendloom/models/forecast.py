@@ -26,51 +26,35 @@ MAX_GAP = 15 * MINUTE
 _GLITCH = 2.5
 _TREND = 0.4
 
-_STEPS = 4
-_FEATURES = [*(f"step_{n}" for n in range(1, _STEPS + 1)), "log_rank", "gap", "gap_step", "gap_rank"]
+# The features: the last few changes of heat, the last rank, the time since, and two products.
+_STEPS = ("step_1", "step_2", "step_3", "step_4")
+_FEATURES = [*_STEPS, "log_rank", "gap", "gap_step", "gap_rank"]
+
+_TOPIC = ["source", "title"]
 
 
 def forecast_targets(items: DataFrame) -> DataFrame:
     """The readings that have enough history, with features made from earlier readings alone."""
-    topic = ["source", "title"]
     readings = materialize(heated_readings(items))
     warmed_up = (
-        top_places(readings, topic, ["crawled_at"], MIN_HISTORY)
+        top_places(readings, _TOPIC, ["crawled_at"], MIN_HISTORY)
         .where(F.col("place") == MIN_HISTORY)
-        .select(*topic, F.col("crawled_at").alias("warmed_up_at"))
-    )
-
-    blocks = TimeBlocks(behind=MIN_HISTORY * MAX_GAP)
-    curve = Window.partitionBy(*topic, "block").orderBy("crawled_at")
-
-    def age(back: int) -> Column:
-        return micros_between(F.lag("crawled_at", back).over(curve), "crawled_at")
-
-    def log_heat(back: int) -> Column:
-        return F.when(age(back) <= micros(blocks.behind), F.log(F.lag("heat", back).over(curve)))
-
-    recent = (
-        blocks.assign(readings, "crawled_at")
-        .withColumns(
-            {
-                "past": F.array(*(log_heat(back) for back in range(1, _STEPS + 2))),
-                "previous_heat": F.lag("heat").over(curve),
-                "log_rank": clipped(F.log(F.lag("rank_num").over(curve)), 5),
-                "gap": age(1) / micros(MAX_GAP),
-            }
-        )
-        .where(blocks.owns("crawled_at") & (F.col("gap") <= 1))
+        .select(*_TOPIC, F.col("crawled_at").alias("warmed_up_at"))
     )
     past = F.col("past")
     median = F.coalesce(F.array_sort(F.slice(past, 1, 3))[1], past[0])
-    steps = {f"step_{n}": past[n - 1] - past[n] for n in range(1, _STEPS + 1)}
+
+    def step(back: int) -> Column:
+        change = past[back] - past[back + 1]
+        return F.when(F.abs(change) < 2 * _TREND, change).otherwise(0)
+
     return (
-        attach(recent, warmed_up, topic)
+        attach(_with_recent_past(readings), warmed_up, _TOPIC)
         .where(F.col("crawled_at") > F.col("warmed_up_at"))
         .withColumn("level", F.when(F.abs(past[0] - median) > _GLITCH, median).otherwise(past[0]))
-        .withColumns({name: F.when(F.abs(step) < 2 * _TREND, step).otherwise(0) for name, step in steps.items()})
+        .withColumns({name: step(back) for back, name in enumerate(_STEPS)})
         .withColumns({"gap_step": F.expr("gap * step_1"), "gap_rank": F.expr("gap * log_rank")})
-        .select(*topic, "crawled_at", "heat", "previous_heat", "level", *_FEATURES)
+        .select(*_TOPIC, "crawled_at", "heat", "previous_heat", "level", *_FEATURES)
     )
 
 
@@ -90,17 +74,17 @@ def forecast(targets: DataFrame, model: LinearRegressionModel) -> DataFrame:
 
 
 def train_and_test(items: DataFrame, output: str) -> DataFrame:
-    """Train on all days but the last and return the forecasts for the last.
+    """Train the heat forecast on all days but the last, and test it on the last.
 
-    Below `output` go the `model` and the table `error`, with the mean squared logarithmic error of
-    the model and of simply repeating the previous heat.
+    Below `output` go the `model`, the table `forecasts`, which is returned, and the table `error`.
+    That has the mean squared logarithmic error of the model and of repeating the previous heat.
     """
     targets = materialize(forecast_targets(items))
     is_past = F.col("crawled_at") < last_day_start(items)
     model = train_forecaster(targets.where(is_past))
     model.save(f"{output}/model")
 
-    forecasts = forecast(targets.where(~is_past), model)
+    forecasts = save_table(forecast(targets.where(~is_past), model), f"{output}/forecasts")
     error = forecasts.selectExpr(
         "count(*) AS test_rows",
         "avg(pow(ln(forecast / heat), 2)) AS model_error",
@@ -110,5 +94,26 @@ def train_and_test(items: DataFrame, output: str) -> DataFrame:
     return forecasts
 
 
+def _with_recent_past(readings: DataFrame) -> DataFrame:
+    """The readings that closely follow another. `past` has the log heats before, latest first."""
+    blocks = TimeBlocks(behind=MIN_HISTORY * MAX_GAP)
+    curve = Window.partitionBy(*_TOPIC, "block").orderBy("crawled_at")
+
+    def age(back: int) -> Column:
+        return micros_between(F.lag("crawled_at", back).over(curve), "crawled_at")
+
+    def log_heat(back: int) -> Column:
+        return F.when(age(back) <= micros(blocks.behind), F.log(F.lag("heat", back).over(curve)))
+
+    recent = {
+        "past": F.array(*(log_heat(back) for back in range(1, len(_STEPS) + 2))),
+        "previous_heat": F.lag("heat").over(curve),
+        "log_rank": clipped(F.log(F.lag("rank_num").over(curve)), 5),
+        "gap": age(1) / micros(MAX_GAP),
+    }
+    with_context = blocks.assign(readings, "crawled_at").withColumns(recent)
+    return with_context.where(blocks.owns("crawled_at") & (F.col("gap") <= 1))
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)

@@ -3,41 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.models import breakout, forecast, segmentation, sentiment, shapes, themes
-from trendloom.operators.readings import distinct_titles
+from trendloom.models.keywords import propose_keywords
 from trendloom.plans.workspace import work_folder
-from trendloom.sources.tables import read_table
+from trendloom.sources.tables import read_items, read_table
 
 
 def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trained classifier's predictions for held-out judgements, beside the keyword labels."""
-    return sentiment.train_and_test(read_table(spark, data_dir, "title_labels"), work_folder(spark, "sentiment"))
+    labels = read_table(spark, data_dir, "title_labels")
+    return sentiment.train_and_test(labels, work_folder(spark, "sentiment"))
 
 
 def lexicon_induction(spark: SparkSession, data_dir: str) -> DataFrame:
     """New positive and negative keywords, proposed from readers' judgements."""
-    return sentiment.propose_keywords(read_table(spark, data_dir, "title_labels"))
+    return propose_keywords(read_table(spark, data_dir, "title_labels"))
 
 
 def heat_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's readings, each forecast from the topic's course before it."""
-    return forecast.train_and_test(read_table(spark, data_dir, "trend_items"), work_folder(spark, "forecast"))
+    """The last day's readings, each with a forecast made from the topic's course before it."""
+    return forecast.train_and_test(read_items(spark, data_dir), work_folder(spark, "forecast"))
 
 
 def breakout_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's new entries, each with its chance of reaching the top three within an hour."""
-    return breakout.train_and_test(read_table(spark, data_dir, "trend_items"), work_folder(spark, "breakout"))
+    return breakout.train_and_test(read_items(spark, data_dir), work_folder(spark, "breakout"))
 
 
 def topic_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's heat curve on each list, in one of four groups of like shape."""
-    return shapes.cluster_shapes(read_table(spark, data_dir, "trend_items"), work_folder(spark, "shapes"))
+    return shapes.cluster_shapes(read_items(spark, data_dir), work_folder(spark, "shapes"))
 
 
 def title_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes found among the titles, with their heat and mood by day."""
-    return themes.daily_themes(read_table(spark, data_dir, "trend_items"))
+    """Themes found among the titles without labels, with their heat and sentiment by day."""
+    return themes.follow_themes(read_items(spark, data_dir), work_folder(spark, "themes"))
 
 
 def title_word_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title cut into learned Chinese words, and rescored by whole words."""
-    return segmentation.rescore_segmented(distinct_titles(read_table(spark, data_dir, "trend_items")))
+    return segmentation.rescore_segmented(read_items(spark, data_dir), work_folder(spark, "words"))

@@ -3,6 +3,8 @@
 `差` (bad) is also the end of `时差` (time difference). No dictionary is needed to see that: a string
 is a word if it turns up between many different neighbours (accessor variety, Feng et al. 2004) and
 far more often than its parts would meet by chance. Titles are then cut into their likeliest words.
+
+The learned words stay a table and are joined to the titles, so their number is not limited.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +12,25 @@ from pyspark.sql import functions as F
 
 from trendloom.functions import sentiment
 from trendloom.functions.text import HAN, matches
-from trendloom.plans.partitioning import attach
+from trendloom.operators.readings import distinct_titles
+from trendloom.plans.partitioning import attach, spread
 from trendloom.plans.workspace import materialize
+from trendloom.sinks.keyed_table import save_table
 
 MAX_WORD_LENGTH = 4
 
 _KEYWORDS = sentiment.POSITIVE_CHINESE + sentiment.NEGATIVE_CHINESE
 
+# A character that was never seen is a word of its own, and an unlikely one.
+_UNSEEN_WEIGHT = -50.0
+
 
 def learn_words(titles: DataFrame, min_variety: int = 4, min_cohesion: float = 4.0) -> DataFrame:
     """The Chinese words of the titles, as `word` and `weight`, the logarithm of its probability.
 
-    Single characters and the sentiment keywords always count as words.
+    A word has at least `min_variety` different neighbours on each side. However it is cut in two,
+    it is `min_cohesion` times as frequent as chance would have it. Single characters and the
+    sentiment keywords always count as words.
     """
     word, count = F.col("word"), F.col("count")
     is_given = (F.length(word) == 1) | word.isin(*_KEYWORDS)
@@ -43,7 +52,8 @@ def learn_words(titles: DataFrame, min_variety: int = 4, min_cohesion: float = 4
         .withColumns({"head": F.left(word, cut), "tail": F.substr(word, cut + 1)})
     )
     for part in ("head", "tail"):
-        splits = attach(splits, strings.select(word.alias(part), count.alias(f"{part}_count")), [part])
+        counts = strings.select(word.alias(part), count.alias(f"{part}_count"))
+        splits = attach(splits, counts, [part])
     by_chance = F.col("head_count") / characters * F.col("tail_count")
     cohesive = splits.groupBy(word, count).agg(F.max(by_chance).alias("by_chance"))
 
@@ -54,40 +64,43 @@ def learn_words(titles: DataFrame, min_variety: int = 4, min_cohesion: float = 4
 
 def segment(titles: DataFrame, words: DataFrame) -> DataFrame:
     """Each distinct title that has Chinese characters, with the `words` that those spell."""
-    # A character that was never seen is a word of its own, and an unlikely one.
-    weight = F.coalesce("weight", F.when(F.length("word") == 1, -50.0))
+    size = F.length("word")
+    option = F.struct("end", size.alias("size"), "word", "weight")
     return (
         attach(_substrings(titles), words, ["word"], "left")
-        .withColumn("weight", weight)
+        .withColumn("weight", F.coalesce("weight", F.when(size == 1, _UNSEEN_WEIGHT)))
         .where(F.isnotnull("weight"))
         .groupBy("title_key")
-        .agg(
-            F.max("title").alias("title"),
-            F.sort_array(F.collect_list(F.struct("end", F.length("word").alias("size"), "word", "weight"))).alias("options"),
-        )
+        .agg(F.max("title").alias("title"), F.sort_array(F.collect_list(option)).alias("options"))
         .select("title", _likeliest_words(F.col("options")).alias("words"))
     )
 
 
-def rescore_segmented(titles: DataFrame) -> DataFrame:
-    """Each distinct title with its Chinese `words`, and its score before and after segmentation.
+def rescore_segmented(items: DataFrame, output: str) -> DataFrame:
+    """Learn Chinese words from the titles, cut the titles into them, and score by whole words.
 
-    In `segmented_score` a Chinese keyword counts only where it is a whole word.
+    Below `output` go the table `words` and the table `titles`, which is returned. It has each
+    distinct title with its `words`, its `keyword_score`, and its `segmented_score`, in which a
+    Chinese keyword counts only where it is a whole word.
     """
-    titles = materialize(titles.select("title"))
+    titles = spread(materialize(distinct_titles(items)), "title")
+    words = save_table(learn_words(titles), f"{output}/words")
+
+    def whole(keywords: tuple[str, ...]) -> Column:
+        return F.size(F.array_intersect("words", F.lit(list(keywords))))
+
     hits = sentiment.keyword_hits("title")
-    positive, negative = (
-        F.size(F.array_intersect("words", F.lit(list(keywords))))
-        for keywords in (sentiment.POSITIVE_CHINESE, sentiment.NEGATIVE_CHINESE)
-    )
-    return (
-        titles.join(segment(titles, materialize(learn_words(titles))), "title", "left")
+    positive = hits["pos_tokens"] + whole(sentiment.POSITIVE_CHINESE)
+    negative = hits["neg_tokens"] + whole(sentiment.NEGATIVE_CHINESE)
+    rescored = (
+        titles.join(segment(titles, words), "title", "left")
         .withColumn("words", F.coalesce("words", F.array()))
         .withColumn("keyword_score", sentiment.keyword_score("title"))
-        .withColumn("segmented_score", sentiment.score_of(hits["pos_tokens"] + positive - hits["neg_tokens"] - negative))
+        .withColumn("segmented_score", sentiment.score_of(positive - negative))
         .withColumn("segmented_label", sentiment.label_of(F.col("segmented_score")))
         .withColumn("changed", F.col("segmented_score") != F.col("keyword_score"))
     )
+    return save_table(rescored, f"{output}/titles")
 
 
 def _substrings(titles: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Learning sentiment from readers' judgements: a title classifier, and new keywords."""
+"""A title classifier learned from readers' judgements, to replace the keyword scorer.
+
+The model is a multinomial logistic regression. It sees a title's terms and also its keyword score,
+so with few judgements it stays close to the keywords, and with more it learns where they fail.
+"""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -11,7 +15,6 @@ from trendloom.functions.sentiment import (
     LABELS,
     POLARITIES,
     keyword_balance,
-    keyword_hits,
     keyword_label,
     label_of,
     score_of,
@@ -32,7 +35,7 @@ _NEGATED_KEYWORD = rf"(?i)(?:(?<!\w)not\s+|不)({'|'.join(POLARITIES)})"
 
 
 def train_classifier(judgements: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression that sees only the title."""
+    """Fit the classifier. Equal judgements of a title become one weighted example."""
     label = F.array_position(F.lit(list(LABELS)), F.col("human_label")) - 1
     # One empty title per label keeps all three possible, however few judgements there are.
     prior = judgements.sparkSession.range(len(LABELS), numPartitions=1).select(F.lit(""), "id")
@@ -43,6 +46,9 @@ def train_classifier(judgements: DataFrame) -> PipelineModel:
         .agg(F.count("*").alias("weight"))
     )
     examples = materialize(_with_clues(examples).drop("title"))
+    vectorizer = CountVectorizer(
+        inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES, minDF=3
+    )
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
@@ -53,7 +59,6 @@ def train_classifier(judgements: DataFrame) -> PipelineModel:
         maxIter=40,
         tol=1e-4,
     )
-    vectorizer = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES, minDF=3)
     return Pipeline(stages=[vectorizer, regression]).fit(examples)
 
 
@@ -71,15 +76,21 @@ def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
+def train_on_all(labels: DataFrame, model_path: str) -> None:
+    """Train the title classifier on all usable judgements, and save it for the scoring stream."""
+    train_classifier(usable_judgements(labels)).save(model_path)
+
+
 def train_and_test(labels: DataFrame, output: str) -> DataFrame:
-    """Train without any title that is held out, and return the predictions for the held-out rows.
+    """Train the title classifier and test it, against the keywords, on held-out judgements.
 
-    Below `output` go the `model`, the table `predictions`, and the table `accuracy`, which sets
-    the model beside the keyword scorer.
+    No title of a held-out judgement is trained on. Below `output` go the `model`, the table
+    `predictions`, which is returned, and the table `accuracy`.
     """
     usable = usable_judgements(labels)
     held_out = usable.where(F.col("label_id") % TEST_ONE_IN == 0)
-    model = train_classifier(attach(usable, held_out.select("title").distinct(), ["title"], "left_anti"))
+    training = attach(usable, held_out.select("title").distinct(), ["title"], "left_anti")
+    model = train_classifier(training)
     model.save(f"{output}/model")
 
     predictions = classify(held_out, model).select(
@@ -99,46 +110,16 @@ def train_and_test(labels: DataFrame, output: str) -> DataFrame:
     return predictions
 
 
-def propose_keywords(labels: DataFrame, min_rows: int = 3, min_ratio: int = 3) -> DataFrame:
-    """The terms that are `min_ratio` times likelier on one side, and that no keyword covers yet.
-
-    `weight` is the logarithm of the smoothed ratio, positive for the positive side.
-    """
-    is_positive = F.col("human_label") == "POSITIVE"
-    polar = usable_judgements(labels).where(F.col("human_label") != "NEUTRAL")
-    positives, negatives = (polar.select(F.count_if(side)).scalar() for side in (is_positive, ~is_positive))
-    # The ratio is kept as a fraction, so that the comparison with the limit is exact.
-    above, below = F.col("above"), F.col("below")
-    has_hits = F.greatest(*keyword_hits("term").values()) > 0
-    return (
-        polar.withColumn("term", F.explode(terms("title")))
-        .groupBy("term")
-        .agg(F.count_if(is_positive).alias("pos_rows"), F.count_if(~is_positive).alias("neg_rows"))
-        .where(F.when(F.col("pos_rows") + F.col("neg_rows") >= min_rows, ~has_hits))
-        .withColumn("above", (F.col("pos_rows") + 1).cast("decimal(18,0)") * (negatives + 2))
-        .withColumn("below", (F.col("neg_rows") + 1).cast("decimal(18,0)") * (positives + 2))
-        .where((above >= min_ratio * below) | (below >= min_ratio * above))
-        .select(
-            "term",
-            F.when(above > below, 1).otherwise(-1).alias("polarity"),
-            "pos_rows",
-            "neg_rows",
-            F.log(above.cast("double") / below.cast("double")).alias("weight"),
-        )
-    )
-
-
 def _with_clues(rows: DataFrame) -> DataFrame:
-    """Add what the classifier sees: the title's terms, and its keyword score with and without negation."""
+    """Add what the classifier sees: the terms, and the keyword score with and without negation."""
 
     def named(name: str, balance: Column) -> Column:
         return F.concat_ws("=", F.lit(name), score_of(balance))
 
     title = F.coalesce("title", F.lit(""))
+    negated_keywords = F.array_join(F.regexp_extract_all(title, F.lit(_NEGATED_KEYWORD)), " ")
     plain, negated = F.col("_balance"), keyword_balance("_negated")
     scores = F.array(named("keywords", plain), named("with negation", plain - 2 * negated))
-    return (
-        rows.withColumn("_negated", F.array_join(F.regexp_extract_all(title, F.lit(_NEGATED_KEYWORD)), " "))
-        .withColumn("_balance", keyword_balance(title))
-        .select(*rows.columns, F.concat(terms(title), scores).alias("clues"))
-    )
+    return rows.withColumns(
+        {"_negated": negated_keywords, "_balance": keyword_balance(title)}
+    ).select(*rows.columns, F.concat(terms(title), scores).alias("clues"))

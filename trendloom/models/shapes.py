@@ -15,9 +15,12 @@ POINTS = 8
 
 
 def curve_shapes(items: DataFrame) -> DataFrame:
-    """Per list and topic, its heat at evenly spaced readings, scaled so that the highest is 1."""
+    """Per list and topic, its heat at evenly spaced readings, scaled so that the highest is 1.
+
+    A curve with fewer readings than points has no shape.
+    """
     numbered = scan_in_order(
-        heated_readings(items).drop("rank_num").withColumn("block", period_number("crawled_at", HOUR)),
+        heated_readings(items).withColumn("block", period_number("crawled_at", HOUR)),
         ["source", "title"],
         ["crawled_at"],
         before={"earlier": running_count()},
@@ -28,16 +31,21 @@ def curve_shapes(items: DataFrame) -> DataFrame:
         F.max(F.when(position == floor_div(point * last, POINTS - 1), F.col("heat")))
         for point in range(POINTS)
     ]
+    shape = F.transform("heats", lambda heat: heat / F.array_max("heats"))
     return (
         numbered.where(last >= POINTS - 1)
         .groupBy("source", "title")
         .agg(F.array(*heats).alias("heats"))
-        .select("source", "title", F.transform("heats", lambda heat: heat / F.array_max("heats")).alias("shape"))
+        .select("source", "title", shape.alias("shape"))
     )
 
 
-def cluster_shapes(items: DataFrame, summary: str, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Every shape with its k-means `cluster`. The table `summary` gets each one's mean and size."""
+def cluster_shapes(items: DataFrame, output: str, clusters: int = 4, seed: int = 1) -> DataFrame:
+    """Group the topics' heat curves by their shape, with k-means.
+
+    Below `output` go the table `shapes`, which has each curve's `cluster` and is returned, and the
+    table `clusters`, with each one's mean shape and size.
+    """
     shapes = materialize(curve_shapes(items))
     if shapes.isEmpty():
         clustered = shapes.withColumn("cluster", F.lit(0))
@@ -45,7 +53,9 @@ def cluster_shapes(items: DataFrame, summary: str, clusters: int = 4, seed: int
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster")
         clustered = k_means.fit(points).transform(points).drop("features")
+    clustered = save_table(clustered, f"{output}/shapes")
 
     mean_shape = F.array(*(F.avg(F.get("shape", point)) for point in range(POINTS)))
-    save_table(clustered.groupBy("cluster").agg(mean_shape.alias("shape"), F.count("*").alias("size")), summary)
+    summary = clustered.groupBy("cluster").agg(mean_shape.alias("shape"), F.count("*").alias("size"))
+    save_table(summary, f"{output}/clusters")
     return clustered

@@ -1,5 +1,11 @@
-"""Finding broad themes among titles without labels, and following them from day to day."""
+"""Finding broad themes among titles without labels, and following them from day to day.
 
+The model is latent Dirichlet allocation over the titles' terms. Every distinct title counts once,
+so a topic that is on all lists does not get a theme to itself. Sentiment keywords are left out, so
+that themes follow the subject and not the mood.
+"""
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -7,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.heat import exact_sum
-from trendloom.functions.sentiment import keyword_hits, keyword_score
+from trendloom.functions.sentiment import has_keyword, keyword_score
 from trendloom.functions.text import terms
 from trendloom.functions.times import utc_day
 from trendloom.operators.readings import readings
-from trendloom.plans.partitioning import attach
+from trendloom.plans.partitioning import attach, spread
 from trendloom.plans.workspace import materialize
+from trendloom.sinks.keyed_table import save_table
 
 # The model has a weight per theme and term and goes to every executor, so its size is bounded.
 MAX_TERMS = 20_000
@@ -23,58 +30,83 @@ NO_THEME = -1
 _MIN_TITLES = 5
 _NAMING_TERMS = 6
 
+# Training takes this many steps. Each learns from at least this many titles, or from half of them.
+_STEPS = 20
+_TITLES_PER_STEP = 5000
 
-def assign_themes(titles: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame:
-    """Give each distinct `title` its likeliest `theme` under latent Dirichlet allocation.
 
-    `theme_terms` names the theme by its heaviest terms. Sentiment keywords are left out, so that
-    themes follow the subject and not the mood.
-    """
+def assign_themes(
+    titles: DataFrame, themes: int = 12, seed: int = 1, model_path: str | None = None
+) -> DataFrame:
+    """Give each distinct `title` its likeliest `theme`, named by its heaviest `theme_terms`."""
     titles = materialize(titles.select("title", terms("title").alias("terms")))
     vocabulary = _vocabulary(titles)
     if not vocabulary:
-        return titles.select("title", F.lit(NO_THEME).alias("theme"), F.lit("").alias("theme_terms"))
+        return titles.selectExpr("title", f"{NO_THEME} AS theme", "'' AS theme_terms")
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(titles)
-    model = LDA(k=themes, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=1.0).fit(counted)
-    described = model.describeTopics(_NAMING_TERMS).orderBy("topic").collect()
-    names = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
+    share = min(0.5, max(1 / _STEPS, _TITLES_PER_STEP / titles.count()))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    counted = counter.transform(spread(titles, "title"))
+    lda = LDA(k=themes, seed=seed, maxIter=_STEPS, subsamplingRate=share, learningOffset=1.0)
+    model = lda.fit(counted)
+    if model_path:
+        PipelineModel([counter, model]).save(model_path)
 
-    shares = F.col("shares")
-    likeliest = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
+    described = model.describeTopics(_NAMING_TERMS).orderBy("topic").take(themes)
+    names = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
+    highest = F.array_max("shares")
+    likeliest = (F.array_position("shares", highest) - 1).cast("int")
     return (
         model.transform(counted)
         .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .select("title", F.when(F.array_max(shares) > 0, likeliest).otherwise(NO_THEME).alias("theme"))
+        .select("title", F.when(highest > 0, likeliest).otherwise(NO_THEME).alias("theme"))
         .withColumn("theme_terms", F.coalesce(F.get(F.lit(names), "theme"), F.lit("")))
     )
 
 
-def daily_themes(items: DataFrame, themes: int = 12) -> DataFrame:
-    """Per theme and day: its titles, readings and heat, and the mean keyword score of its readings."""
+def follow_themes(items: DataFrame, output: str, themes: int = 12, seed: int = 1) -> DataFrame:
+    """Find themes among the titles, and sum up each theme's heat and sentiment by day.
+
+    A few glitches can dominate `heat_sum`, so `typical_heat` gives the geometric mean. `mood` is
+    the mean keyword score of the readings. Below `output` go the `model`, the table `titles` with
+    each title's theme, and the table `days`, which is returned.
+    """
     title_days = materialize(
         readings(items)
         .groupBy("title", utc_day("crawled_at").alias("crawl_day"))
-        .agg(F.count("*").alias("readings"), exact_sum(F.col("heat")).alias("heat_sum"))
+        .agg(
+            F.count("*").alias("readings"),
+            exact_sum(F.col("heat")).alias("heat_sum"),
+            F.count_if(F.col("heat") > 0).alias("heated"),
+            F.sum(F.log("heat")).alias("log_heat_sum"),
+        )
+        .withColumn("score", keyword_score("title"))
     )
-    return (
-        attach(title_days, assign_themes(title_days.select("title").distinct(), themes), ["title"])
+    assigned = assign_themes(title_days.select("title").distinct(), themes, seed, f"{output}/model")
+    score, count = F.col("score"), F.col("readings")
+    days = (
+        attach(title_days, save_table(assigned, f"{output}/titles"), ["title"])
         .groupBy("theme", "theme_terms", "crawl_day")
         .agg(
             F.count("*").alias("titles"),
-            F.sum("readings").alias("readings"),
+            F.sum(count).alias("readings"),
             F.sum("heat_sum").alias("heat_sum"),
-            (F.sum(F.col("readings") * keyword_score("title")) / F.sum("readings")).alias("mood"),
+            F.exp(F.try_divide(F.sum("log_heat_sum"), F.sum("heated"))).alias("typical_heat"),
+            F.sum(F.when(score > 0, count).otherwise(0)).alias("positive"),
+            F.sum(F.when(score < 0, count).otherwise(0)).alias("negative"),
+            (F.sum(score * count) / F.sum(count)).alias("mood"),
         )
     )
+    return save_table(days, f"{output}/days")
 
 
 def _vocabulary(titles: DataFrame) -> list[str]:
-    is_keyword = F.greatest(*keyword_hits("term").values()) > 0
+    """The most common terms that are not keywords, at most `MAX_TERMS` of them."""
     common = (
         titles.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .count()
-        .where(F.when(F.col("count") >= _MIN_TITLES, ~is_keyword))
+        # As one condition, the costly keyword test is not pushed below the aggregation.
+        .where(F.when(F.col("count") >= _MIN_TITLES, ~has_keyword("term")))
     )
     return [row.term for row in common.orderBy(F.desc("count"), "term").take(MAX_TERMS)]

@@ -6,6 +6,11 @@ Trailing text and unknown keys are ignored, and the last of repeated keys wins.
 * `rank` and `first_crawled` take a number, truncated toward zero, or a string of digits. They are
   0 when absent, null or empty.
 * `title`, `hot_count` and `source` take a string, or a number or boolean as it was written.
+
+A typed `from_json` schema would reject `"rank": "7"`, so every field is read as a string and then
+converted. For nearly all messages that is enough. It leaves a few in doubt, because the string
+`"[a]"` then looks like an array, and the number `1.50` comes back as `1.5`. Only those are parsed
+a second time, with their scalars marked (see `functions.json_values`).
 """
 
 from functools import reduce
@@ -15,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions import json_values
+from trendloom.functions.reuse import reusable
 
 NUMBER_FIELDS = ("rank", "first_crawled")
 TEXT_FIELDS = ("title", "hot_count", "source")
@@ -25,42 +31,19 @@ ITEM_COLUMNS = ("rank_num", "title", "hot_count", "first_crawled", "source")
 _UNPARSED = "_unparsed"
 _AS_STRINGS = ", ".join(f"{name} string" for name in (*KNOWN_FIELDS, _UNPARSED))
 
-# What `from_json` makes of an object, an array or a number that it spells in its own way.
-_MAYBE_NOT_A_STRING = r'^(?:[\[{"]|0\z|-?[0-9]+\.[0-9E-]+\z)'
-
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the item columns and `reason`, which is null exactly for accepted messages.
 
-    Works on batches and streams and needs no shuffle. Every message is parsed once; the few with
-    a value whose kind or spelling is then in doubt are parsed again with their scalars marked.
+    Works on batches and streams and needs no shuffle.
     """
-    plain, marked = F.col("_plain"), F.col("_marked")
-    well_formed = plain.isNotNull() & plain[_UNPARSED].isNull()
-    in_doubt = reduce(
-        or_,
-        [plain[name].contains(".") for name in NUMBER_FIELDS]
-        + [plain[name].rlike(_MAYBE_NOT_A_STRING) for name in TEXT_FIELDS],
-    )
-    nested = reduce(or_, (json_values.is_container(marked[name]) for name in TEXT_FIELDS))
-    reason = (
-        F.when(F.isnull("msg_value"), "no value")
-        .when(~well_formed, "not a JSON object")
-        .when(F.isnull("rank_num"), "rank is not a 32-bit integer")
-        .when(F.isnull("first_crawled"), "first_crawled is not a 64-bit integer")
-        .when(nested, "a text field holds an object or array")
-    )
-    fields = {
-        "rank_num": _integer(plain["rank"], marked["rank"], "int"),
-        "first_crawled": _integer(plain["first_crawled"], marked["first_crawled"], "bigint"),
-        **{name: F.coalesce(json_values.unmarked(marked[name]), plain[name]) for name in TEXT_FIELDS},
-    }
+    reason = _reason("_plain", "_marked").alias("reason")
     # A generator stops later filters from being pushed below it, each with a copy of the parse.
-    once = F.inline(F.array(F.struct(*ITEM_COLUMNS, reason.alias("reason"))))
+    once = F.inline(F.array(F.struct(*ITEM_COLUMNS, reason)))
     return (
         messages.withColumn("_plain", _parse(F.col("msg_value")))
-        .withColumn("_marked", F.when(in_doubt, _parse(json_values.mark_scalars("msg_value"))))
-        .withColumns(fields)
+        .withColumn("_marked", _parse_if_in_doubt("_plain"))
+        .select("*", *_item_columns("_plain", "_marked"))
         .select(*messages.columns, once)
     )
 
@@ -76,7 +59,7 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def without_accepted_text(decoded: DataFrame) -> DataFrame:
-    """Keep the raw text of rejected messages only, which makes decoded rows far smaller to store."""
+    """Keep the raw text of rejected messages only, which makes decoded rows far smaller."""
     raw_if_rejected = F.when(F.isnotnull("reason"), F.col("msg_value"))
     return decoded.drop("msg_key").withColumn("msg_value", raw_if_rejected)
 
@@ -86,11 +69,52 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return accepted(decode_messages(messages))
 
 
+def without_malformed(messages: DataFrame) -> DataFrame:
+    """The messages that can be decoded, still in their raw form."""
+    return decode_messages(messages).where(F.isnull("reason")).select(messages.columns)
+
+
 def _parse(json_text: Column) -> Column:
     options = {**json_values.STRICT_JSON, "columnNameOfCorruptRecord": _UNPARSED}
     return F.from_json(json_text, _AS_STRINGS, options)
 
 
+@reusable
+def _parse_if_in_doubt(first_parse: str) -> Column:
+    """The marked fields, or null unless the first parse may have hidden a kind or spelling."""
+    plain = F.col(first_parse)
+    doubts = [plain[name].contains(".") for name in NUMBER_FIELDS]
+    doubts += [json_values.may_be_respelled(plain[name]) for name in TEXT_FIELDS]
+    return F.when(reduce(or_, doubts), _parse(json_values.mark_scalars("msg_value")))
+
+
+@reusable
+def _item_columns(first_parse: str, second_parse: str) -> tuple[Column, ...]:
+    plain, marked = F.col(first_parse), F.col(second_parse)
+    texts = (
+        F.coalesce(json_values.unmarked(marked[name]), plain[name]).alias(name)
+        for name in TEXT_FIELDS
+    )
+    return (
+        _integer(plain["rank"], marked["rank"], "int").alias("rank_num"),
+        _integer(plain["first_crawled"], marked["first_crawled"], "bigint").alias("first_crawled"),
+        *texts,
+    )
+
+
+@reusable
+def _reason(first_parse: str, second_parse: str) -> Column:
+    plain, marked = F.col(first_parse), F.col(second_parse)
+    is_nested = reduce(or_, (json_values.is_container(marked[name]) for name in TEXT_FIELDS))
+    return (
+        F.when(F.isnull("msg_value"), "no value")
+        .when(plain.isNull() | plain[_UNPARSED].isNotNull(), "not a JSON object")
+        .when(F.isnull("rank_num"), "rank is not a 32-bit integer")
+        .when(F.isnull("first_crawled"), "first_crawled is not a 64-bit integer")
+        .when(is_nested, "a text field holds an object or array")
+    )
+
+
 def _integer(plain: Column, marked: Column, data_type: str) -> Column:
     """The value of a number field, or null if it does not convert."""
     digits = (

@@ -1,4 +1,8 @@
-"""Scoring titles against the built-in keywords together with the words that users add."""
+"""Scoring titles against the built-in keywords together with the words that users add.
+
+The lexicon stays a table and is joined, so it can have any size. Each distinct title is matched
+once, however many rows carry it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +34,9 @@ def lexicon_entries(user_terms: DataFrame) -> DataFrame:
     )
 
 
-def score_with_lexicon(rows: DataFrame, user_terms: DataFrame, as_of: str | None = None) -> DataFrame:
+def score_with_lexicon(
+    rows: DataFrame, user_terms: DataFrame, as_of: str | None = None
+) -> DataFrame:
     """Set `pos_hits`, `neg_hits`, `sentiment_score` and `sentiment_label` from each row's title.
 
     An entry with an ideograph hits once if the title contains it. Any other entry hits once per

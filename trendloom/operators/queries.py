@@ -1,56 +1,84 @@
-"""The core steps, each run over the tables of a data folder."""
+"""The core steps, each run on its own over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.functions import sentiment
 from trendloom.functions.heat import heat
 from trendloom.functions.times import event_time, needs_clock
-from trendloom.operators.decode import ITEM_COLUMNS, parse_messages
+from trendloom.operators.decode import ITEM_COLUMNS, parse_messages, without_malformed
 from trendloom.operators.enrich import enrich, with_explained_sentiment, with_id
 from trendloom.operators.raw import record_lines
 from trendloom.operators.upsert import latest_by_id
 from trendloom.plans.partitioning import spread
 from trendloom.schemas import TOPIC_COLUMNS
-from trendloom.sources.tables import read_table
-
-# Queries over a data folder pin the fallback clock, so that their results can be repeated.
-PINNED_CLOCK_MS = 1_800_000_000_000
+from trendloom.sources.tables import PINNED_CLOCK_MS, read_items, read_messages, read_table
 
 
 def source_record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offset, key and value of every record in the log, undecoded."""
+    """Offset, key and value of every record in the log, undecoded, for inspection."""
     return record_lines(read_table(spark, data_dir, "feed_messages"))
 
 
 def parse_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed item of every message that can be decoded."""
-    messages = spread(read_table(spark, data_dir, "feed_messages"), "seq")
-    return parse_messages(messages).select("seq", *ITEM_COLUMNS)
+    return parse_messages(read_messages(spark, data_dir)).select("seq", *ITEM_COLUMNS)
+
+
+def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log without its malformed messages, for consumers that also need unknown keys."""
+    return without_malformed(read_messages(spark, data_dir))
+
+
+def sentiment_token_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English keywords in every item's title, which count each time they occur."""
+    hits = sentiment.keyword_hits("title")
+    return _titles(spark, data_dir).select(
+        "seq",
+        F.concat_ws(" ", sentiment.english_keywords("title")).alias("keywords"),
+        *(hits[name].alias(name) for name in ("pos_tokens", "neg_tokens")),
+    )
+
+
+def sentiment_substring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Chinese keywords in every item's title, which count once wherever they occur."""
+    hits = sentiment.keyword_hits("title")
+    return _titles(spark, data_dir).select(
+        "seq",
+        F.concat_ws(" ", sentiment.chinese_keywords("title")).alias("keywords"),
+        *(hits[name].alias(name) for name in ("pos_substrings", "neg_substrings")),
+    )
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item's keyword hits, score and label."""
-    titles = spread(read_table(spark, data_dir, "trend_items"), "seq").select("seq", "title")
-    return with_explained_sentiment(titles).drop("title")
+    """Every item's score and label, with the keyword hits that lead to them."""
+    return with_explained_sentiment(_titles(spark, data_dir)).drop("title")
+
+
+def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's title, labelled NEGATIVE, NEUTRAL or POSITIVE."""
+    return _titles(spark, data_dir).withColumn("sentiment_label", sentiment.keyword_label("title"))
 
 
 def hot_count_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item's displayed popularity and the number read from it."""
-    items = read_table(spark, data_dir, "trend_items")
-    return items.select("seq", "hot_count", heat("hot_count").alias("heat"))
+    """Every item's displayed popularity, and the number that its digits make."""
+    return read_items(spark, data_dir).select("seq", "hot_count", heat("hot_count").alias("heat"))
 
 
 def item_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item's topic table id."""
-    return with_id(read_table(spark, data_dir, "trend_items")).select("seq", "id")
+    """Every item's id in the topic table, made from its title and rank."""
+    return with_id(read_items(spark, data_dir)).select("seq", "id")
 
 
 def event_time_resolve(
     spark: SparkSession, data_dir: str, clock_ms: int | None = PINNED_CLOCK_MS
 ) -> DataFrame:
-    """Every item's event time, and whether the clock had to stand in for it."""
+    """Every item's event time, and whether the clock had to stand in for it.
+
+    With `clock_ms=None` the clock is the current time.
+    """
     first_crawled = F.col("first_crawled")
-    return read_table(spark, data_dir, "trend_items").select(
+    return read_items(spark, data_dir).select(
         "seq",
         event_time(first_crawled, clock_ms).alias("event_time"),
         needs_clock(first_crawled).alias("used_clock"),
@@ -58,12 +86,21 @@ def event_time_resolve(
 
 
 def enrich_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item as a topic table row."""
-    items = spread(read_table(spark, data_dir, "trend_items"), "seq")
+    """Every item as a topic table row: id, numeric heat, sentiment and event time."""
+    items = spread(read_items(spark, data_dir), "seq")
+    return enrich(items, PINNED_CLOCK_MS).select("seq", *TOPIC_COLUMNS)
+
+
+def table_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row that each accepted message writes to the topic table: the table's change log."""
+    items = parse_messages(read_messages(spark, data_dir))
     return enrich(items, PINNED_CLOCK_MS).select("seq", *TOPIC_COLUMNS)
 
 
 def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items collapsed to one row per id."""
-    items = read_table(spark, data_dir, "trend_items")
-    return latest_by_id(items, PINNED_CLOCK_MS).select(*TOPIC_COLUMNS)
+    """The items collapsed to one row per id: the first title and the last of everything else."""
+    return latest_by_id(read_items(spark, data_dir), PINNED_CLOCK_MS).select(*TOPIC_COLUMNS)
+
+
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_items(spark, data_dir).select("seq", "title"), "seq")

@@ -27,7 +27,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its least one."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return attach(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
+    return attach(edges, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,12 @@
 """Order-dependent calculations that never bring all rows of one key into one task.
 
-A window partitioned by source, title or id alone sorts that key's whole history in a single task.
-These helpers cut every history into blocks and work on the blocks in parallel.
+A window partitioned by source, title or id alone sorts that key's whole history in a single task,
+and one key can hold a third of the data. These helpers cut every history into blocks and work on
+the blocks in parallel:
+
+* `scan_in_order` is for figures that depend on all earlier or later rows, like a running maximum.
+* `TimeBlocks` is for windows that look only a fixed time behind or ahead.
+* `top_places` and `merge_spans` are for rows that can be thinned out before they are sorted.
 """
 
 import math
@@ -18,22 +23,34 @@ from trendloom.plans.partitioning import shuffle_width
 
 _BLOCKS_PER_PARTITION = 4
 
+# With this many values drawn per block, the blocks' sizes differ by about a tenth.
+_DRAWS_PER_BLOCK = 100
+
 
 @dataclass(frozen=True)
 class Running:
-    """A value and an aggregate that can be applied to its own partial results."""
+    """A figure that is carried along the rows of a key.
+
+    `combine` is a window aggregate that can be applied to its own partial results. If it picks a
+    row by position, `pick` must do the same for an unsorted block, given the sort order.
+    """
 
     value: Column
-    aggregate: Callable[[str], Column]
+    combine: Callable[[str], Column]
+    pick: Callable[[str, Column], Column] | None = None
+
+    def of_block(self, name: str, order: Column) -> Column:
+        """The aggregate that reduces a block's values, in the column `name`, to one."""
+        return self.pick(name, order) if self.pick else self.combine(name)
 
 
 def running_max(value: Column) -> Running:
-    """The greatest value. Of a struct that starts with the sort order, that is the last row."""
+    """The greatest value."""
     return Running(value, F.max)
 
 
 def running_min(value: Column) -> Running:
-    """The least value. Of a struct that starts with the sort order, that is the first row."""
+    """The least value."""
     return Running(value, F.min)
 
 
@@ -42,14 +59,29 @@ def running_count() -> Running:
     return Running(F.lit(1).cast("bigint"), F.sum)
 
 
-def with_blocks(rows: DataFrame, order: str, blocks: int | None = None) -> DataFrame:
+def previous(value: Column) -> Running:
+    """The value in the row just before, like `lag`. For `before` only."""
+    return Running(value, F.last, F.max_by)
+
+
+def with_blocks(
+    rows: DataFrame, order: str, min_blocks: int | None = None, max_rows: int | None = None
+) -> DataFrame:
     """Add `block`, which numbers consecutive ranges of a numeric column with about equal counts.
 
-    The limits are quantiles, so gaps and outliers in the column do no harm.
+    There are `min_blocks` ranges, by default a few per shuffle partition, or as many more as keep
+    each near `max_rows`. The limits are quantiles, so gaps and outliers in the column do no harm.
+    They are estimated from a draw whose size depends only on the number of blocks, and they decide
+    only where rows are worked on, never what comes out.
     """
-    blocks = blocks or _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    total = max(rows.count(), 1)
+    blocks = min_blocks or _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    if max_rows:
+        blocks = max(blocks, math.ceil(total / max_rows))
+
+    drawn = rows.select(order).sample(min(1.0, _DRAWS_PER_BLOCK * blocks / total), seed=1)
     shares = [number / blocks for number in range(1, blocks)]
-    limits = sorted(set(rows.approxQuantile(order, shares, 0.1 / blocks))) if shares else []
+    limits = sorted(set(drawn.approxQuantile(order, shares, 0.1 / blocks))) if shares else []
     if not limits:
         return rows.withColumn("block", F.lit(0))
     cutter = Bucketizer(splits=[-math.inf, *limits, math.inf], inputCol=order, outputCol="block")
@@ -62,35 +94,48 @@ def scan_in_order(
     order: Sequence[str],
     before: Mapping[str, Running] | None = None,
     after: Mapping[str, Running] | None = None,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
-    """Add aggregates over all rows of the same key strictly before, or after, each row.
+    """Add figures over all rows of the same key strictly before, or strictly after, each row.
 
-    `rows` needs a `block` column that never falls as `order` rises. Each block is first reduced
-    to one row. A window over those few rows tells every block what lies before and after it, and
-    that summary joins the block as an extra leading row for the window over the real rows.
+    `rows` needs a `block` column that never falls as `order` rises. The scan has three steps:
+
+    1. Each block of each key is reduced to one row.
+    2. A window over those few rows tells every block what lies before and after it.
+    3. That context leads the block's real rows through a window by key and block.
+
+    `carried` continues an earlier scan, such as that of the last micro-batch. It has one row per
+    key, with the `before` figures as they stood at that scan's end.
     """
     before, after = before or {}, after or {}
-    wanted = {**before, **after}
+    figures = {**before, **after}
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
-    def over_others(group: list[str], leading: list[Column], by: Sequence[str]) -> dict[str, Column]:
+    def over_others(group: Sequence[str], by: Sequence[str], *leading: Column) -> dict[str, Column]:
         columns = {}
         for side, direction in ((before, F.asc), (after, F.desc)):
             window = Window.partitionBy(*group).orderBy(*leading, *map(direction, by))
             others = window.rowsBetween(Window.unboundedPreceding, -1)
-            columns |= {name: item.aggregate(name).over(others) for name, item in side.items()}
+            columns |= {name: figure.combine(name).over(others) for name, figure in side.items()}
         return columns
 
-    valued = rows.withColumns({name: item.value for name, item in wanted.items()})
-    summaries = (
-        valued.groupBy(*keys, "block")
-        .agg(*(item.aggregate(name).alias(name) for name, item in wanted.items()))
-        .withColumns({**over_others([*keys], [], ["block"]), "_summary": F.lit(True)})
+    valued = rows.withColumns({name: figure.value for name, figure in figures.items()})
+    per_block = valued.groupBy(*keys, "block").agg(
+        *(figure.of_block(name, position).alias(name) for name, figure in figures.items())
+    )
+    if carried is not None:
+        # These rows get a null block, which sorts before all others.
+        per_block = per_block.unionByName(carried, allowMissingColumns=True)
+    contexts = (
+        per_block.withColumns(over_others(keys, ["block"]))
+        .where(F.isnotnull("block"))
+        .withColumn("_is_context", F.lit(True))
     )
     return (
-        valued.unionByName(summaries, allowMissingColumns=True)
-        .withColumns(over_others([*keys, "block"], [F.asc_nulls_last("_summary")], order))
-        .where(F.isnull("_summary"))
-        .drop("_summary")
+        valued.unionByName(contexts, allowMissingColumns=True)
+        .withColumns(over_others([*keys, "block"], order, F.asc_nulls_last("_is_context")))
+        .where(F.isnull("_is_context"))
+        .drop("_is_context")
     )
 
 
@@ -107,8 +152,9 @@ class TimeBlocks:
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """Add `block`. A row near an edge is copied into the neighbouring block as context."""
         instant = F.unix_micros(time)
-        first, last = instant - micros(self.ahead), instant + micros(self.behind)
-        return rows.withColumn("block", F.explode(F.sequence(self._block(first), self._block(last))))
+        first = self._block(instant - micros(self.ahead))
+        last = self._block(instant + micros(self.behind))
+        return rows.withColumn("block", F.explode(F.sequence(first, last)))
 
     def owns(self, time: str) -> Column:
         """Whether the row is in its own block, as opposed to being context."""

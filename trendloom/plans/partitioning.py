@@ -14,15 +14,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the application can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan has so few partitions that most cores would stay idle."""
-    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return 2 * scan.rdd.getNumPartitions() < core_count(scan.sparkSession)
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give a small scan enough partitions for costly per-row work. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if is_narrow(scan) else scan
+    return scan.repartition(core_count(scan.sparkSession), unique_key) if is_narrow(scan) else scan
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,7 +49,9 @@ def tiled_join(
     left: Column | None = None,
     right: Column | None = None,
 ) -> DataFrame:
-    """Join the entries that meet `left` to those with the same key that meet `right`, as `a` and `b`.
+    """Join the entries that meet `left` to those with the same key that meet `right`.
+
+    The result has the keys, and the two entries' other columns in the structs `a` and `b`.
 
     This is the last step of a similarity search, after filters have made the keys selective. A
     key that is crowded all the same is cut into a grid of tiles by a hash of `member`, and every
@@ -71,5 +77,5 @@ def tiled_join(
         # A join that multiplies its input must not be coalesced by the size of that input.
         return copies.repartition(shuffle_width(entries.sparkSession), *tile)
 
-    joined = side("a", left, "_rows", "_columns").join(side("b", right, "_columns", "_rows"), tile)
-    return joined.select(*keys, "a", "b")
+    one, other = side("a", left, "_rows", "_columns"), side("b", right, "_columns", "_rows")
+    return one.join(other, tile).select(*keys, "a", "b")

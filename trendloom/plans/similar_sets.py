@@ -47,8 +47,8 @@ def connecting_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return _verify(_candidates(signatures, threshold), sets, threshold)
 
     with_hubs = attach(signatures, materialize(hubs), ["signature"], "left")
-    to_hubs = with_hubs.where(F.isnotnull("hub")).selectExpr("set_id AS id_a", "hub AS id_b").distinct()
-    spokes = materialize(_verify(to_hubs, sets, threshold))
+    to_hubs = with_hubs.where(F.isnotnull("hub")).selectExpr("set_id AS id_a", "hub AS id_b")
+    spokes = materialize(_verify(to_hubs.distinct(), sets, threshold))
     matched = spokes.selectExpr("id_a AS set_id", "id_b AS hub", "true AS settled")
     marked = attach(with_hubs.drop("settled"), matched, ["set_id", "hub"], "left").fillna(False)
     return spokes.union(_verify(_candidates(materialize(marked), threshold), sets, threshold))
@@ -58,21 +58,23 @@ def _reaches(shared: Column, combined: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= combined * threshold.numerator
 
 
-def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's signatures, with the overlap that is `possible` if that is the first one shared.
-
-    Terms and signatures are hashed. A collision can only add a candidate.
-    """
-    postings = sets.select("set_id", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's `size`, and its hashed terms `ranked` by frequency, without those it alone has."""
+    postings = sets.selectExpr("set_id", "size(terms) AS size", "explode(terms) AS term")
     postings = postings.withColumn("term", F.xxhash64("term"))
     shareable = postings.groupBy("term").count().where(F.col("count") > 1)
-    ranked = (
+    return (
         attach(postings, shareable, ["term"])
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "term")))["term"].alias("ranked"))
-        .select("*", F.posexplode("ranked").alias("position", "term"))
     )
 
+
+def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's signatures, with the overlap that is `possible` if that is the first one shared.
+
+    Terms and signatures are hashed. A collision can only add a candidate.
+    """
     size, from_here = F.col("size"), F.size("ranked") - F.col("position")
     may_match_long = _reaches(size, F.lit(_MAX_SHORT_SET + 1), threshold)
     one_term_suffices = _reaches(F.lit(1), size, threshold)
@@ -82,9 +84,12 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.array_repeat(F.lit(None), (may_match_long | one_term_suffices).cast("int")),
     )
     return materialize(
-        ranked.where(_reaches(from_here + 1, size, threshold))
-        .select("set_id", size, "term", from_here.alias("possible"), F.explode(partners).alias("partner"))
-        .withColumn("possible", F.col("possible") + F.isnotnull("partner").cast("int"))
+        _rarest_first(sets)
+        .select("*", F.posexplode("ranked").alias("position", "term"))
+        .where(_reaches(from_here + 1, size, threshold))
+        .withColumn("from_here", from_here)
+        .select("set_id", size, "term", "from_here", F.explode(partners).alias("partner"))
+        .withColumn("possible", F.col("from_here") + F.isnotnull("partner").cast("int"))
         .where(_reaches(F.col("possible"), size, threshold))
         .select("set_id", size, "possible", F.xxhash64("term", "partner").alias("signature"))
         .withColumn("settled", F.lit(False))
@@ -92,6 +97,7 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a signature early enough, except where both sets are `settled`."""
     possible = F.least("a.possible", "b.possible")
     return (
         tiled_join(signatures, ["signature"], "set_id", left=~F.col("settled"))
@@ -103,6 +109,7 @@ def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that are similar when their whole sets are compared."""
     for side in "ab":
         terms = sets.selectExpr(f"set_id AS id_{side}", f"terms AS terms_{side}")
         candidates = attach(candidates, terms, [f"id_{side}"])

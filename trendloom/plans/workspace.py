@@ -1,4 +1,9 @@
-"""Shared storage for intermediate results. What is kept there survives the loss of executors."""
+"""Shared storage for intermediate results. What is kept there survives the loss of executors.
+
+Everything goes below the folder that `spark.checkpoint.dir` names, into one subfolder per
+application. Results are read lazily from there, so the library never clears it; the subfolder can
+be expired once its application has ended.
+"""
 
 import tempfile
 import uuid
@@ -13,8 +18,9 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path below the shared folder."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-process session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`, which only a single process may leave unset."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():

@@ -1,15 +1,17 @@
 """A keyed Parquet table that takes upserts, since plain Parquet has no MERGE.
 
 Every write adds a folder under `data/` and then a numbered file under `commits/` that lists the
-folders now in use. A micro-batch therefore costs its own size, not the table's. Readers resolve
-each key with one aggregation over those folders, and folders of similar age are merged from time
-to time, so their number stays logarithmic in the number of writes.
+folders now in use. Readers follow the newest commit, so they never see half a write, and a
+micro-batch writes its own rows instead of the whole table. Reading resolves each key with one
+aggregation over the listed folders. Folders of similar age are merged from time to time, so their
+number stays logarithmic in the number of writes.
 
 Nothing is overwritten or deleted: earlier versions stay readable, and `unused_folders` tells a
 retention job what may go. A table has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -17,10 +19,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from trendloom.storage import Location
 
+log = logging.getLogger(__name__)
+
 # This many folders of one level are merged into one folder of the next.
 MERGE_FACTOR = 8
 
@@ -33,6 +37,7 @@ class TableLayout:
     """The columns and key of a table, and what an upsert does to a row that exists.
 
     A column takes the new value unless it is listed in `keep_first`, `add_up` or `keep_greatest`.
+    A table without keys can only be replaced as a whole.
     """
 
     schema: str
@@ -52,6 +57,29 @@ class TableLayout:
         return F.max_by(column, _ORDER)
 
 
+@dataclass(frozen=True)
+class _Folder:
+    """A data folder. `level` counts how often its rows were merged; a whole table has none."""
+
+    name: str
+    level: int | None
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """One version of a table: its folders, oldest first, and the last micro-batch applied."""
+
+    layout: TableLayout
+    folders: Sequence[_Folder] = ()
+    batch: str | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> "_Commit":
+        fields = json.loads(text)
+        folders = [_Folder(**folder) for folder in fields["folders"]]
+        return cls(TableLayout(**fields["layout"]), folders, fields["batch"])
+
+
 class KeyedTable:
     """A table in the folder `path`. It is empty until it is first written."""
 
@@ -60,56 +88,72 @@ class KeyedTable:
         self._spark = spark
         self._root = Location(spark, path)
         self.version = self._find_version()
-        self._head = self._read_commit(self.version)
         if layout is None and not self.version:
             raise FileNotFoundError(f"no table has been written to {path}")
-        self._layout = layout or TableLayout(**self._head["layout"])
-        self._columns = StructType.fromDDL(self._layout.schema).names
+        self._head = self._read_commit(self.version) if self.version else _Commit(layout)
+        self._layout = layout or self._head.layout
+        self._schema = StructType.fromDDL(self._layout.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of now, or as of an earlier version."""
-        folders = (self._head if version is None else self._read_commit(version))["folders"]
+        folders = (self._head if version is None else self._read_commit(version)).folders
         writes = self._scan(folders)
         rows = self._resolve(writes) if len(folders) > 1 else writes
-        return rows.where(~F.col(_DELETED)).select(self._columns)
+        return rows.where(~F.col(_DELETED)).select(self._schema.names)
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that agree with some wanted row in the given key columns.
 
-        If the wanted keys are few enough to broadcast, only matching rows are shuffled.
+        If the wanted keys are few enough to broadcast, only matching rows are shuffled. Where a
+        key is a time, files outside the wanted period are not even read.
         """
-        return self.read().join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+        rows = self.read()
+        if not self._head.folders:
+            return rows
+        for key in keys:
+            if self._schema[key].dataType == TimestampType():
+                rows = rows.where(_in_period_of(wanted, key))
+        return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. If the write fails, the table stays as it was."""
-        self._commit([], self._stamp(rows), level=None, batch=None)
+        self._commit([], self._stamp(rows), level=None, batch=self._head.batch)
 
     def upsert(self, rows: DataFrame, batch: str, replacing: DataFrame | None = None) -> None:
         """Write one row per key, after deleting the keys in `replacing`.
 
         A repeat of the last batch, the only one that a stream can run again, changes nothing.
         """
-        if self._head["batch"] == batch:
+        layout = self._layout
+        if not layout.keys:
+            raise ValueError("a table without keys takes no upserts")
+        if replacing is not None and (layout.keep_first or layout.add_up or layout.keep_greatest):
+            raise ValueError("rows can be deleted only where an upsert overwrites every column")
+        if self._head.batch == batch:
+            log.info("%s has %s already", self._root, batch)
             return
-        layout, folders = self._layout, self._head["folders"]
-        writes = self._stamp(rows)
-        if replacing is not None:
-            if layout.keep_first or layout.add_up or layout.keep_greatest:
-                raise ValueError("rows can be deleted only where an upsert overwrites every column")
-            if folders:
-                deletes = replacing.select(*layout.keys).withColumns(self._marks(deleted=True))
-                writes = writes.unionByName(deletes, allowMissingColumns=True)
-
-        kept, level, peers = folders, 0, MERGE_FACTOR - 1
-        while [folder["level"] for folder in kept[-peers:]] == [level] * peers:
+
+        kept, writes = self._head.folders, self._stamp(rows)
+        if replacing is not None and kept:
+            deletes = replacing.select(*layout.keys).withColumns(self._marks(deleted=True))
+            writes = writes.unionByName(deletes, allowMissingColumns=True)
+
+        # Like a carry in addition, a merge that fills the next level merges that one too.
+        level, peers = 0, MERGE_FACTOR - 1
+        while [folder.level for folder in kept[-peers:]] == [level] * peers:
             kept, level = kept[:-peers], level + 1
         if level:
-            writes = self._resolve(writes.unionByName(self._scan(folders[len(kept) :])))
+            writes = self._resolve(writes.unionByName(self._scan(self._head.folders[len(kept) :])))
         self._commit(kept, writes, level, batch)
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder without deleted rows, which is read without a shuffle."""
+        if len(self._head.folders) > 1:
+            self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not need. Ask while no write is running."""
-        in_use = {folder["name"] for folder in self._head["folders"]}
+        in_use = {folder.name for folder in self._head.folders}
         data = self._root / "data"
         return [f"{data}/{name}" for name in data.names() if name not in in_use]
 
@@ -119,44 +163,40 @@ class KeyedTable:
         return {_ORDER: F.lit(order).cast("bigint"), _DELETED: F.lit(deleted)}
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._columns).withColumns(self._marks(deleted=False))
+        return rows.select(self._schema.names).withColumns(self._marks(deleted=False))
 
-    def _scan(self, folders: list[dict]) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         schema = f"{self._layout.schema}, {_ORDER} bigint, {_DELETED} boolean"
-        paths = [f"{self._root}/data/{folder['name']}" for folder in folders]
+        paths = [f"{self._root}/data/{folder.name}" for folder in folders]
         writes = self._spark.read.schema(schema).parquet(*paths)
-        return writes if paths else writes.limit(0)
+        # An input that is known to be empty drops out of the joins and unions that use it.
+        return writes if paths else writes.where(F.lit(False))
 
     def _resolve(self, writes: DataFrame) -> DataFrame:
         layout = self._layout
-        values = [name for name in (*self._columns, _ORDER, _DELETED) if name not in layout.keys]
-        return writes.groupBy(*layout.keys).agg(*(layout.combine(name).alias(name) for name in values))
+        values = [name for name in writes.columns if name not in layout.keys]
+        combined = (layout.combine(name).alias(name) for name in values)
+        return writes.groupBy(*layout.keys).agg(*combined)
 
-    def _commit(self, kept: list[dict], writes: DataFrame, level: int | None, batch: str | None) -> None:
+    def _commit(
+        self, kept: Sequence[_Folder], writes: DataFrame, level: int | None, batch: str | None
+    ) -> None:
         version = self.version + 1
-        name = f"{version:012d}-{uuid.uuid4().hex}"
-        writes.write.parquet(f"{self._root}/data/{name}")
-        commit = {
-            "layout": asdict(self._layout),
-            "folders": [*kept, {"name": name, "level": level}],
-            "batch": batch,
-        }
-        self._commit_file(version).publish_text(json.dumps(commit))
+        folder = _Folder(f"{version:012d}-{uuid.uuid4().hex}", level)
+        writes.write.parquet(f"{self._root}/data/{folder.name}")
+        commit = _Commit(self._layout, [*kept, folder], batch)
+        _commit_file(self._root, version).publish_text(json.dumps(asdict(commit)))
         self.version, self._head = version, commit
+        log.info("%s is at version %d", self._root, version)
 
-    def _commit_file(self, version: int) -> Location:
-        return self._root / f"commits/{version:012d}.json"
-
-    def _read_commit(self, version: int) -> dict:
-        if not version:
-            return {"folders": [], "batch": None}
-        return json.loads(self._commit_file(version).read_text())
+    def _read_commit(self, version: int) -> _Commit:
+        return _Commit.parse(_commit_file(self._root, version).read_text())
 
     def _find_version(self) -> int:
         """Versions have no gaps, so bisection finds the last without listing a long history."""
 
         def is_missing(version: int) -> bool:
-            return not self._commit_file(version).exists()
+            return not _commit_file(self._root, version).exists()
 
         bound = 1
         while not is_missing(bound):
@@ -164,9 +204,14 @@ class KeyedTable:
         return bisect_left(range(1, bound), True, key=is_missing)
 
 
-def load_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that one of the jobs has written."""
-    return KeyedTable(spark, path).read()
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written a table to `path`, as opposed to plain Parquet or nothing."""
+    return _commit_file(Location(spark, path), 1).exists()
+
+
+def load_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The rows of a table that one of the jobs has written, now or at an earlier version."""
+    return KeyedTable(spark, path).read(version)
 
 
 def save_table(rows: DataFrame, path: str, layout: TableLayout | None = None) -> DataFrame:
@@ -175,3 +220,13 @@ def save_table(rows: DataFrame, path: str, layout: TableLayout | None = None) ->
     table = KeyedTable(rows.sparkSession, path, layout or TableLayout(columns))
     table.replace(rows)
     return table.read()
+
+
+def _commit_file(root: Location, version: int) -> Location:
+    return root / f"commits/{version:012d}.json"
+
+
+def _in_period_of(rows: DataFrame, time: str) -> Column:
+    """Whether `time` lies between its ends in `rows`. As literals, the ends reach the file scan."""
+    ends = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.plans.partitioning import is_narrow
+from trendloom.plans.partitioning import core_count, is_narrow
 from trendloom.sources.tables import TABLE_SCHEMAS, read_table
 
 # A backlog is worked off in micro-batches of about this much input per core.
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -19,15 +19,29 @@ def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of messages or items as a stream, straight from its files and in no particular order."""
-    cores = spark.sparkContext.defaultParallelism
+    """A table as a stream, straight from its files and in no particular order.
+
+    A job that needs the order of arrival gets its table from `replay` instead.
+    """
     # A file stream wants a folder or a pattern. The braces make a pattern of a single file's name.
-    rows = (
+    return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * core_count(spark))
         .parquet(f"{data_dir}/{{{name}.parquet}}")
     )
-    return rows.repartition(cores, "seq") if is_narrow(read_table(spark, data_dir, name)) else rows
+
+
+def stream_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded list lines as a stream."""
+    return stream_table(spark, data_dir, "trend_items")
+
+
+def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw message log as a stream, in enough partitions to decode it on all cores."""
+    messages = stream_table(spark, data_dir, "feed_messages")
+    if is_narrow(read_table(spark, data_dir, "feed_messages")):
+        return messages.repartition(core_count(spark), "seq")
+    return messages
 
 
 def read_dumps(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ class KafkaLog:
         return options
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of all messages from the log's current end, or from a job's saved progress."""
+        """The stream of all messages from the log's current end, or from saved progress."""
         return as_messages(spark.readStream.format("kafka").options(**self.stream_options()).load())
 
     def scan(self, spark: SparkSession) -> DataFrame:
@@ -60,11 +60,10 @@ class MirroredLog:
     progress: str
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of all messages from the log's current end, or from the job's saved progress."""
+        """The stream of all messages from the log's current end, or from saved progress."""
 
         def current_end() -> str:
-            names = Location(spark, self.folder).names("segment=")
-            return str(max((int(name.removeprefix("segment=")) for name in names), default=-1))
+            return str(max(Location(spark, self.folder).numbers("segment="), default=-1))
 
         joined_after = int((Location(spark, self.progress) / "joined-after").remember(current_end))
         records = spark.readStream.schema(f"{RECORD_SCHEMA}, segment bigint").parquet(self.folder)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom import schemas
+from trendloom.plans.partitioning import spread
 
 TABLE_SCHEMAS = {
     "feed_messages": schemas.MESSAGES,
@@ -12,6 +13,9 @@ TABLE_SCHEMAS = {
     "lexicon_terms": schemas.LEXICON,
 }
 
+# Queries over a data folder pin the fallback clock, so that their results can be repeated.
+PINNED_CLOCK_MS = 1_800_000_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -21,3 +25,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded list lines."""
+    return read_table(spark, data_dir, "trend_items")
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw message log, in enough partitions to decode it on all cores."""
+    return spread(read_table(spark, data_dir, "feed_messages"), "seq")

@@ -26,6 +26,7 @@ class Location:
         return self / f"_pending-{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
     def names(self, prefix: str = "") -> list[str]:
@@ -35,7 +36,12 @@ class Location:
         found = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers, ascending, of the children that are named by `prefix` and a number."""
+        return sorted(int(name.removeprefix(prefix)) for name in self.names(prefix))
+
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
@@ -47,6 +53,7 @@ class Location:
             raise OSError(f"could not rename {self} to {target}")
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -2,5 +2,9 @@
 
 Every `start_...` function takes its input streams, its output paths and a progress folder, and
 returns the running query. Started again with the same folders, a job goes on where it stopped
-without losing or repeating anything. No job has a watermark: rows count however late they come.
+without losing or repeating anything. An `output` is an append-only folder, read with
+`load_appended`; a `target` is a keyed table, read with `load_table`.
+
+By default no job has a watermark, so rows count however late they come. The jobs whose state
+grows with every row accept `max_lateness`, which drops later rows and bounds that state.
 """

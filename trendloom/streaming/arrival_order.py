@@ -1,11 +1,10 @@
 """Jobs that judge each item by what arrived before it. Their stream must come in order of `seq`.
 
-A stateful function per key would put a hot key's whole batch through one task. Here what is known
-of a key is a row in a keyed table, which leads the key's rows through a blockwise ordered scan.
-A job with several outputs writes that table last, so a repeated batch finds it as it was before.
+A stateful function per key would put a hot key's whole batch through one task. Here a batch goes
+through a blockwise ordered scan, and what the scan has reached for each key is carried to the next
+batch in a keyed table.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -17,15 +16,16 @@ from trendloom.functions.sentiment import keyword_score
 from trendloom.functions.times import MINUTE, micros, micros_between, period_start
 from trendloom.operators.enrich import with_id, with_numbers
 from trendloom.operators.readings import listed
-from trendloom.plans.ordered import Running, running_max, scan_in_order, with_blocks
+from trendloom.plans.ordered import running_max, scan_in_order, with_blocks
 from trendloom.sinks.append_folder import AppendFolder
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
 from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches
 
 LATE_ROWS = TableLayout(
     "id string, hot_count bigint, event_time bigint, newest_event_time bigint, late_rows bigint, "
-    "went_back boolean, seq bigint",
+    "went_back boolean, last_seq bigint",
     keys=["id"],
+    add_up=["late_rows"],
 )
 CLOSING_WINDOWS = TableLayout(
     "source string, window_start timestamp, on_time bigint, too_late bigint, negative bigint, "
@@ -34,38 +34,41 @@ CLOSING_WINDOWS = TableLayout(
     add_up=["on_time", "too_late", "negative"],
     keep_greatest=["heat_max"],
 )
-RANK_JUMPS = "seq bigint, source string, title string, crawled_at timestamp, old_rank int, new_rank int"
+RANK_JUMPS = (
+    "seq bigint, source string, title string, crawled_at timestamp, old_rank int, new_rank int"
+)
 
-_SOURCE_CLOCKS = TableLayout("source string, crawled_at timestamp, seq bigint", keys=["source"])
+_SOURCE_CLOCKS = TableLayout("source string, newest timestamp, last_seq bigint", keys=["source"])
 _LAST_RANKS = TableLayout(
-    "source string, title string, crawled_at timestamp, rank_num int", keys=["source", "title"]
+    "source string, title string, crawled_at timestamp, seq bigint, rank_num int",
+    keys=["source", "title"],
 )
 
 
 def start_late_rows(
     items: DataFrame, target: str, progress: str, clock_ms: int | None = None, pacing: Pacing = LIVE
 ) -> StreamingQuery:
-    """Keep, per id, its latest values and how often an older event time came after a newer one."""
+    """Show per id where late items put an older event time over a newer one.
+
+    The topic table takes whatever arrives last. `late_rows` counts the items that were older than
+    one before them, and `went_back` marks the ids that show such an item now.
+    """
     table = KeyedTable(items.sparkSession, target, LATE_ROWS)
-    time, newest = F.col("event_time"), F.col("newest_event_time")
-    earlier = {"newest_before": running_max(newest), "seen": running_max(F.col("seq"))}
+    time = F.col("event_time")
+    figures = [
+        F.max_by("hot_count", "seq").alias("hot_count"),
+        F.max_by(time, "seq").alias("event_time"),
+        F.max(F.greatest(time, "newest")).alias("newest_event_time"),
+        F.count_if(time < F.col("newest")).alias("late_rows"),
+        F.max("seq").alias("last_seq"),
+    ]
 
     def write(writes: DataFrame, batch: str) -> None:
         with cached(writes):
-            once = with_blocks(writes, "seq").distinct().withColumn("newest_event_time", time)
-            updated = (
-                _scan_after(table.lookup(writes, ["id"]), once, ["id"], earlier)
-                .where("seen IS NULL OR seq > seen")
-                .groupBy("id")
-                .agg(
-                    F.max_by("hot_count", "seq").alias("hot_count"),
-                    F.max_by(time, "seq").alias("event_time"),
-                    F.max(newest).alias("newest_event_time"),
-                    F.sum(F.coalesce("late_rows", (time < F.col("newest_before")).cast("int"), F.lit(0))).alias("late_rows"),
-                    F.max("seq").alias("seq"),
-                )
-            )
-            table.upsert(updated.withColumn("went_back", time < newest), batch)
+            known = table.lookup(writes, ["id"])
+            carried = known.select("id", F.col("newest_event_time").alias("newest"), "last_seq")
+            updated = _with_newest(writes, "id", "event_time", carried).groupBy("id").agg(*figures)
+            table.upsert(updated.withColumn("went_back", time < F.col("newest_event_time")), batch)
 
     stream = with_id(with_numbers(items, clock_ms)).select("id", "seq", "hot_count", "event_time")
     return start_batches(stream, write, progress, pacing)
@@ -79,34 +82,36 @@ def start_closing_windows(
     wait: timedelta = 10 * MINUTE,
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
-    """Keep per-minute statistics for each list that close once it has crawled `wait` past their end.
+    """Keep per-minute statistics of each list that become final after a wait.
 
-    Rows for a closed window are only counted, and go to `late_output`. A watermark would not do:
-    it is shared by all lists, moves only between batches and discards what is late.
+    A window closes once its list has been crawled `wait` past the window's end. Rows that come
+    after that are only counted, and go to `late_output`. A watermark would not do: it is shared
+    by all lists, moves only between batches and discards what is late.
     """
     spark = items.sparkSession
     windows = KeyedTable(spark, target, CLOSING_WINDOWS)
     late_rows = AppendFolder(spark, late_output)
     clocks = KeyedTable(spark, f"{progress}/source-clocks", _SOURCE_CLOCKS)
 
-    earlier = {"clock": running_max(F.col("crawled_at")), "seen": running_max(F.col("seq"))}
-    window_start = period_start("crawled_at", MINUTE)
-    is_open = F.isnull("clock") | (micros_between(window_start, "clock") < micros(MINUTE + wait))
+    minute = period_start("crawled_at", MINUTE)
+    is_open = F.isnull("newest") | (micros_between(minute, "newest") < micros(MINUTE + wait))
     figures = [
         F.count_if(is_open).alias("on_time"),
         F.count_if(~is_open).alias("too_late"),
         F.count_if(is_open & (keyword_score("title") < 0)).alias("negative"),
         F.max(F.when(is_open, heat("hot_count"))).alias("heat_max"),
     ]
-    newest = [F.max(name).alias(name) for name in ("crawled_at", "seq")]
+    reached = [
+        F.max(F.greatest("crawled_at", "newest")).alias("newest"),
+        F.max("seq").alias("last_seq"),
+    ]
 
     def write(rows: DataFrame, batch: str) -> None:
-        once = with_blocks(rows, "seq").distinct()
-        judged = _scan_after(clocks.read(), once, ["source"], earlier)
-        with cached(judged.where("block >= 0 AND (seen IS NULL OR seq > seen)")) as new:
-            late_rows.append(new.where(~is_open).select(rows.columns), batch)
-            windows.upsert(new.groupBy("source", window_start.alias("window_start")).agg(*figures), batch)
-            clocks.upsert(new.groupBy("source").agg(*newest), batch)
+        with cached(_with_newest(rows, "source", "crawled_at", clocks.read())) as judged:
+            per_window = judged.groupBy("source", minute.alias("window_start"))
+            late_rows.append(judged.where(~is_open).select(rows.columns), batch)
+            windows.upsert(per_window.agg(*figures), batch)
+            clocks.upsert(judged.groupBy("source").agg(*reached), batch)
 
     return start_batches(items.where(F.isnotnull("source")), write, progress, pacing)
 
@@ -119,28 +124,34 @@ def start_rank_jumps(
     within: timedelta = 30 * MINUTE,
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
-    """Append an alert whenever a topic climbs at least `min_places` on a list.
+    """Append an alert as soon as a topic climbs several places on a list.
 
     Only fresh rows count: those crawled later than all that have arrived for their list and topic.
+    Each is compared with the fresh row before it, if that is no more than `within` older.
     """
     alerts = AppendFolder(items.sparkSession, output)
     last_ranks = KeyedTable(items.sparkSession, f"{progress}/last-ranks", _LAST_RANKS)
 
     topic = ["source", "title"]
-    # The newest earlier row is the last fresh one. Of two equally new, the remembered one was first.
-    previous = running_max(F.struct("crawled_at", F.col("block") < 0, "rank_num"))
-    is_jump = (F.col("previous.rank_num") - F.col("rank_num") >= min_places) & (
-        micros_between("previous.crawled_at", "crawled_at") <= micros(within)
-    )
-    ranks = [F.col("previous.rank_num").alias("old_rank"), F.col("rank_num").alias("new_rank")]
-    first = [F.min_by(name, "seq").alias(name) for name in ("seq", "block", "rank_num")]
-    newest = [F.max_by(name, "crawled_at").alias(name) for name in ("crawled_at", "rank_num")]
+    # The greatest earlier sighting is the last fresh row: the first arrival of the newest crawl.
+    sighting = F.struct("crawled_at", F.bitwise_not("seq").alias("earliness"), "rank_num")
+    is_fresh = F.isnull("last") | (F.col("crawled_at") > F.col("last.crawled_at"))
+    is_recent = micros_between("last.crawled_at", "crawled_at") <= micros(within)
+    is_jump = is_recent & (F.col("last.rank_num") - F.col("rank_num") >= min_places)
+
+    first_of_crawl = [F.min_by(name, "seq").alias(name) for name in ("seq", "block", "rank_num")]
+    newest = [F.max_by(name, "crawled_at").alias(name) for name in ("crawled_at", "seq", "rank_num")]
+    ranks = [F.col("last.rank_num").alias("old_rank"), F.col("rank_num").alias("new_rank")]
 
     def write(rows: DataFrame, batch: str) -> None:
-        per_crawl = with_blocks(rows, "seq").groupBy(*topic, "crawled_at").agg(*first)
-        judged = _scan_after(last_ranks.lookup(rows, topic), per_crawl, topic, {"previous": previous})
-        is_fresh = "block >= 0 AND (previous IS NULL OR crawled_at > previous.crawled_at)"
-        with cached(judged.where(is_fresh)) as fresh:
+        compared = scan_in_order(
+            with_blocks(rows, "seq").groupBy(*topic, "crawled_at").agg(*first_of_crawl),
+            topic,
+            ["seq"],
+            before={"last": running_max(sighting)},
+            carried=last_ranks.lookup(rows, topic).select(*topic, sighting.alias("last")),
+        )
+        with cached(compared.where(is_fresh)) as fresh:
             alerts.append(fresh.where(is_jump).select("seq", *topic, "crawled_at", *ranks), batch)
             last_ranks.upsert(fresh.groupBy(topic).agg(*newest), batch)
 
@@ -148,9 +159,13 @@ def start_rank_jumps(
     return start_batches(stream, write, progress, pacing)
 
 
-def _scan_after(
-    remembered: DataFrame, rows: DataFrame, keys: Sequence[str], earlier: dict[str, Running]
-) -> DataFrame:
-    """Scan a batch in order of arrival, with each key's remembered row before it in block -1."""
-    both = rows.unionByName(remembered.withColumn("block", F.lit(-1)), allowMissingColumns=True)
-    return scan_in_order(both, keys, ["seq"], before=earlier)
+def _with_newest(rows: DataFrame, key: str, time: str, carried: DataFrame) -> DataFrame:
+    """A batch's rows, each once, with the `newest` time that their key had before them.
+
+    `carried` has `newest` and `last_seq` per key as of the last batch. The latter exposes the
+    copies of a row that a cut between batches has separated from their first.
+    """
+    earlier = {"newest": running_max(F.col(time)), "last_seq": running_max(F.col("seq"))}
+    once = with_blocks(rows, "seq").distinct()
+    scanned = scan_in_order(once, [key], ["seq"], before=earlier, carried=carried)
+    return scanned.where("last_seq IS NULL OR seq > last_seq").drop("last_seq")

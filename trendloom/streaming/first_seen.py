@@ -1,4 +1,8 @@
-"""Jobs that let only the first of its kind through: messages without resends, and new topics."""
+"""Jobs that let only the first of its kind through: messages without resends, and new topics.
+
+`dropDuplicates` keeps any one of the copies in a batch, not the first to arrive. So these jobs
+reduce a batch to its first copies and check those against a table of what they have passed on.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from trendloom.functions.sentiment import keyword_label
 from trendloom.operators.decode import parse_messages
 from trendloom.sinks.append_folder import AppendFolder
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
-from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches, start_stateful
+from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches
 
 FIRST_COPIES = "seq bigint, sent_at timestamp, msg_value string"
 ANNOUNCEMENTS = (
@@ -18,29 +22,29 @@ ANNOUNCEMENTS = (
 )
 
 _SEEN_MESSAGES = TableLayout("sent_at timestamp, digest binary", keys=["sent_at", "digest"])
+_KNOWN_TITLES = TableLayout("title string", keys=["title"])
 
 
 def start_dropping_resends(
     messages: DataFrame, output: str, progress: str, pacing: Pacing = LIVE
 ) -> StreamingQuery:
-    """Append the first copy of every message. Copies have the same time of sending and text.
+    """Append the first copy of every message, so that resends do not inflate later counts.
 
-    `dropDuplicates` would keep any copy of a batch, not the first. So the job keeps a table of
-    SHA-256 digests, of which a batch reads only the span of time that it covers itself.
+    Copies have the same time of sending and the same text. The job remembers SHA-256 digests
+    instead of texts, and a batch reads only those of the period that it covers itself.
     """
     first_copies = AppendFolder(messages.sparkSession, output)
     seen = KeyedTable(messages.sparkSession, f"{progress}/seen-messages", _SEEN_MESSAGES)
     digest = F.unhex(F.coalesce(F.sha2("msg_value", 256), F.lit("")))
 
     def write(rows: DataFrame, batch: str) -> None:
-        span = rows.select(F.unix_micros(F.min("sent_at")), F.unix_micros(F.max("sent_at"))).first()
-        in_span = F.col("sent_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-        firsts = rows.groupBy("sent_at", "msg_value").agg(F.min("seq").alias("seq"))
-        unseen = firsts.withColumn("digest", digest).join(
-            seen.read().where(in_span), ["sent_at", "digest"], "left_anti"
+        unseen = (
+            rows.groupBy("sent_at", "msg_value")
+            .agg(F.min("seq").alias("seq"))
+            .withColumn("digest", digest)
+            .join(seen.lookup(rows, ["sent_at"]), ["sent_at", "digest"], "left_anti")
         )
         with cached(unseen):
-            # Digests go last: a batch that is repeated must still find its messages unseen.
             first_copies.append(unseen.select(rows.columns), batch)
             seen.upsert(unseen, batch)
 
@@ -50,27 +54,26 @@ def start_dropping_resends(
 def start_new_topics(
     messages: DataFrame, stored: DataFrame, output: str, progress: str, pacing: Pacing = LIVE
 ) -> StreamingQuery:
-    """Announce each title once, with its first message, unless the `stored` table has it."""
+    """Announce each title once, with its first message, unless it is stored already.
+
+    `stored` is read when the job first starts. From then on the job knows the titles itself, so
+    it does not matter that the main job adds the same topics to that table meanwhile.
+    """
     announcements = AppendFolder(messages.sparkSession, output)
-    # In a stream the current time is that of the batch, and is the same if the batch is repeated.
-    debuts = (
-        parse_messages(messages)
-        .where(F.col("title") != "")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("title")
-        .agg(
-            F.min(F.struct("batch_time", "seq", "sent_at", "source", "rank_num", "hot_count")).alias("first"),
-            F.max("batch_time").alias("latest_batch_time"),
-        )
-        .select("title", "first.*", "latest_batch_time")
-        .where(F.col("batch_time") == F.col("latest_batch_time"))
-    )
-    figures = [heat("hot_count").alias("heat"), keyword_label("title").alias("sentiment_label")]
+    known = KeyedTable(messages.sparkSession, f"{progress}/known-titles", _KNOWN_TITLES)
+    if not known.version:
+        known.replace(stored.select("title").distinct())
+
+    details = ["seq", "sent_at", "source", "rank_num", "heat"]
+    label = keyword_label("title")
 
     def write(rows: DataFrame, batch: str) -> None:
-        # Narrowing the stored titles down first spares shuffling them all for a small batch.
-        known = stored.select("title").join(rows, "title", "left_semi").distinct()
-        new = rows.join(known, "title", "left_anti")
-        announcements.append(new.select("title", "seq", "sent_at", "source", "rank_num", *figures), batch)
+        firsts = rows.groupBy("title").agg(F.min_by(F.struct(*details), "seq").alias("first"))
+        with cached(firsts.select("title", "first.*")) as debuts:
+            new = debuts.join(known.lookup(debuts, ["title"]), "title", "left_anti")
+            announcements.append(new.withColumn("sentiment_label", label), batch)
+            known.upsert(new, batch)
 
-    return start_stateful(debuts, write, progress, pacing)
+    titled = parse_messages(messages).where(F.col("title") != "")
+    stream = titled.withColumn("heat", heat("hot_count")).select("title", *details)
+    return start_batches(stream, write, progress, pacing)

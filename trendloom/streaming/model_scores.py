@@ -21,9 +21,11 @@ def start_model_scores(
     A job resumes only with the model that it began with, so that one output never mixes two.
     """
     model = PipelineModel.load(model_path)
-    began_with = (Location(messages.sparkSession, progress) / "model-id").remember(lambda: model.uid)
+    began_with = Location(messages.sparkSession, f"{progress}/model-id").remember(lambda: model.uid)
     if began_with != model.uid:
-        raise ValueError(f"the job in {progress} began with another model; give a new one new folders")
+        raise ValueError(f"the job in {progress} began with another model; use new folders")
 
-    scored = with_id(classify(parse_messages(messages).select("seq", "title", "rank_num"), model))
-    return start_appending(scored.select("seq", "id", "title", "model_score", "model_label"), output, progress, pacing)
+    items = parse_messages(messages).select("seq", "title", "rank_num")
+    scored = with_id(classify(items, model))
+    results = scored.select("seq", "id", "title", "model_score", "model_label")
+    return start_appending(results, output, progress, pacing)

@@ -45,7 +45,11 @@ def start_sentiment_events(
     clock_ms: int | None = None,
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
-    """Append the id, sentiment and event time of every message, and set the malformed ones aside."""
+    """Append the id, sentiment and event time of every message.
+
+    This is the light alternative to the topic table: nothing is merged, so nothing is shuffled.
+    Malformed messages go to `quarantine` with their raw text.
+    """
     results = AppendFolder(messages.sparkSession, output)
     failures = AppendFolder(messages.sparkSession, quarantine)
 
@@ -74,4 +78,5 @@ def start_lexicon_scores(
             scored = score_with_lexicon(items, user_terms, as_of="sent_at")
             results.append(scored.select("seq", "pos_hits", "neg_hits", "sentiment_label"), batch)
 
-    return start_batches(parse_messages(messages).select("seq", "sent_at", "title"), write, progress, pacing)
+    stream = parse_messages(messages).select("seq", "sent_at", "title")
+    return start_batches(stream, write, progress, pacing)

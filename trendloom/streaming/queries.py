@@ -1,208 +1,243 @@
 """The streaming jobs, each run to the end over the tables of a data folder.
 
-Jobs that keep state get their table replayed in order of arrival, in several micro-batches. The
+A job whose result depends on the order of arrival gets its table replayed in that order. The
 others stream the table's files as they are. Every query returns what its job has written.
 """
 
 from collections.abc import Callable
 from functools import partial
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trendloom.models.sentiment import train_classifier
-from trendloom.operators.judgements import usable_judgements
-from trendloom.operators.queries import PINNED_CLOCK_MS
-from trendloom.plans.partitioning import spread
-from trendloom.plans.workspace import is_single_process, work_folder
+from trendloom.models.sentiment import train_on_all
+from trendloom.plans.workspace import work_folder
 from trendloom.schemas import TOPIC_COLUMNS
 from trendloom.sinks.append_folder import load_appended
-from trendloom.sinks.database import Database, DatabaseTopicTable
-from trendloom.sinks.keyed_table import KeyedTable, TableLayout
-from trendloom.sources.files import stream_table
+from trendloom.sinks.database import Database, DatabaseTopicTable, embedded_database
+from trendloom.sinks.keyed_table import KeyedTable
+from trendloom.sources.files import stream_items, stream_messages, stream_table
 from trendloom.sources.replay import replay
-from trendloom.sources.tables import read_table, table_path
-from trendloom.streaming import arrival_order, first_seen, per_message, rankings, sessions, windows, word_cloud
-from trendloom.streaming.model_scores import MODEL_SCORES, start_model_scores
+from trendloom.sources.tables import PINNED_CLOCK_MS, read_items, read_table, table_path
+from trendloom.streaming import (
+    arrival_order,
+    first_seen,
+    model_scores,
+    per_message,
+    rankings,
+    sessions,
+    windows,
+    word_cloud,
+)
+from trendloom.streaming.recovery import run_with_two_stops
 from trendloom.streaming.runner import CATCH_UP, UNPAUSED
-from trendloom.streaming.topic_table import open_topic_table, start_topic_table
+from trendloom.streaming.topic_table import TopicTable, open_topic_table, start_topic_table
 
-Starter = Callable[..., StreamingQuery]
+Job = Callable[..., StreamingQuery]
 
 
 def topic_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic table after the whole feed has been streamed into it."""
+    """The stored topic table after the whole feed has been streamed into it.
+
+    This is the main job. A row keeps its first title and takes all else from its latest message.
+    """
     stored = read_table(spark, data_dir, "stored_topics")
     table = open_topic_table(spark, work_folder(spark, "topics"), stored)
-    return _stream_into(table, spark, data_dir)
+    return _feed_into(table, read_table(spark, data_dir, "feed_messages"))
+
 
+def topic_table_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """The same table, kept in a relational database and read back from there.
 
-def topic_table_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """The same table, kept in a relational database. By default that is an embedded one."""
-    table = DatabaseTopicTable(spark, database or _embedded_database(spark), "topics")
+    Without `database`, an embedded one stands in, which only a single-process session can reach.
+    """
+    table = DatabaseTopicTable(spark, database or embedded_database(spark), "topics")
     table.upsert(read_table(spark, data_dir, "stored_topics"))
-    return _stream_into(table, spark, data_dir)
+    return _feed_into(table, read_table(spark, data_dir, "feed_messages"))
+
+
+def topic_table_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new topic table, built by a main job that is stopped and restarted twice.
+
+    `applied` counts each row's messages, which shows that none was lost or applied twice.
+    """
+    messages = read_table(spark, data_dir, "feed_messages")
+    return run_with_two_stops(messages, work_folder(spark, "recovery"), PINNED_CLOCK_MS)
 
 
 def sentiment_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sentiment result per accepted message."""
-    folder = work_folder(spark, "sentiment-events")
-    per_message.start_sentiment_events(
-        stream_table(spark, data_dir, "feed_messages"),
-        f"{folder}/output",
-        f"{folder}/quarantine",
-        f"{folder}/progress",
-        PINNED_CLOCK_MS,
-        CATCH_UP,
-    ).awaitTermination()
-    return load_appended(spark, f"{folder}/output", per_message.SENTIMENT_EVENTS)
+    """One sentiment result per accepted message, for consumers that want events and not a table."""
+    output = work_folder(spark, "sentiment-events")
+    _catch_up(
+        per_message.start_sentiment_events,
+        stream_messages(spark, data_dir),
+        output=output,
+        quarantine=work_folder(spark, "quarantine"),
+        clock_ms=PINNED_CLOCK_MS,
+    )
+    return load_appended(spark, output, per_message.SENTIMENT_EVENTS)
 
 
 def sink_raw_tap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prefixed copy of every raw message."""
-    folder = work_folder(spark, "tap")
-    per_message.start_raw_tap(
-        stream_table(spark, data_dir, "feed_messages"), f"{folder}/output", f"{folder}/progress", pacing=CATCH_UP
-    ).awaitTermination()
-    return load_appended(spark, f"{folder}/output", per_message.TAP_LINES)
+    """A prefixed copy of every raw message, to see what the crawlers really sent."""
+    output = work_folder(spark, "tap")
+    messages = stream_table(spark, data_dir, "feed_messages")
+    _catch_up(per_message.start_raw_tap, messages, output=output)
+    return load_appended(spark, output, per_message.TAP_LINES)
 
 
 def stream_live_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message scored with the users' words as they stood when it was sent."""
-    folder = work_folder(spark, "lexicon-scores")
-    per_message.start_lexicon_scores(
-        stream_table(spark, data_dir, "feed_messages"),
-        table_path(data_dir, "lexicon_terms"),
-        f"{folder}/output",
-        f"{folder}/progress",
-        CATCH_UP,
-    ).awaitTermination()
-    return load_appended(spark, f"{folder}/output", per_message.LEXICON_SCORES)
+    output = work_folder(spark, "lexicon-scores")
+    _catch_up(
+        per_message.start_lexicon_scores,
+        stream_messages(spark, data_dir),
+        lexicon=table_path(data_dir, "lexicon_terms"),
+        output=output,
+    )
+    return load_appended(spark, output, per_message.LEXICON_SCORES)
 
 
 def sentiment_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message labelled by a classifier that is trained on all judgements, saved and loaded."""
-    folder = work_folder(spark, "model-scores")
-    train_classifier(usable_judgements(read_table(spark, data_dir, "title_labels"))).save(f"{folder}/model")
-    start_model_scores(
-        stream_table(spark, data_dir, "feed_messages"),
-        f"{folder}/model",
-        f"{folder}/output",
-        f"{folder}/progress",
-        CATCH_UP,
-    ).awaitTermination()
-    return load_appended(spark, f"{folder}/output", MODEL_SCORES)
+    """Every message labelled by a classifier that is trained, saved, and loaded by the stream."""
+    model_path, output = work_folder(spark, "model"), work_folder(spark, "model-scores")
+    train_on_all(read_table(spark, data_dir, "title_labels"), model_path)
+    messages = stream_messages(spark, data_dir)
+    _catch_up(model_scores.start_model_scores, messages, model_path=model_path, output=output)
+    return load_appended(spark, output, model_scores.MODEL_SCORES)
 
 
 def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, heat and sentiment per minute of event time."""
-    start = partial(windows.start_window_stats, clock_ms=PINNED_CLOCK_MS)
-    return _table_after(start, windows.WINDOW_STATS, _messages(spark, data_dir))
+    target = work_folder(spark, "window-stats")
+    messages = stream_messages(spark, data_dir)
+    _catch_up(windows.start_window_stats, messages, target=target, clock_ms=PINNED_CLOCK_MS)
+    return KeyedTable(spark, target, windows.WINDOW_STATS).read()
 
 
 def stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute windows in which negative topics held a quarter of a list's heat."""
-    return _table_after(windows.start_negative_alerts, windows.NEGATIVE_ALERTS, _items(spark, data_dir))
+    """The sliding ten-minute windows in which negative topics held a quarter of a list's heat."""
+    target = work_folder(spark, "negative-alerts")
+    _catch_up(windows.start_negative_alerts, stream_items(spark, data_dir), target=target)
+    return KeyedTable(spark, target, windows.NEGATIVE_ALERTS).read()
 
 
 def stream_two_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics both feeds reported in the same ten minutes, and which only one."""
-    feeds = _messages(spark, data_dir), _items(spark, data_dir)
-    return _table_after(windows.start_feed_match, windows.FEED_MATCHES, *feeds)
-
-
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id, where late items put an older event time over a newer one."""
-    start = partial(arrival_order.start_late_rows, clock_ms=PINNED_CLOCK_MS)
-    return _table_after(start, arrival_order.LATE_ROWS, _items(spark, data_dir)).drop("seq")
-
-
-def stream_windows_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute statistics of each list that close after ten minutes."""
-    start = partial(arrival_order.start_closing_windows, late_output=work_folder(spark, "too-late"))
-    return _table_after(start, arrival_order.CLOSING_WINDOWS, _items(spark, data_dir))
-
-
-def stream_rank_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for topics that climbed five or more places."""
-    return _rows_after(arrival_order.start_rank_jumps, arrival_order.RANK_JUMPS, _items(spark, data_dir))
+    target = work_folder(spark, "feed-matches")
+    messages, items = stream_messages(spark, data_dir), stream_items(spark, data_dir)
+    _catch_up(windows.start_feed_match, messages, items=items, target=target)
+    return KeyedTable(spark, target, windows.FEED_MATCHES).read()
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each list's current ranking."""
-    return _table_after(rankings.start_leaderboard, rankings.LEADERBOARD, _items(spark, data_dir)).drop("seq")
+    """Each list's current ranking: its newest crawl, with heat and sentiment."""
+    target = work_folder(spark, "leaderboard")
+    _catch_up(rankings.start_leaderboard, stream_items(spark, data_dir), target=target)
+    return KeyedTable(spark, target, rankings.LEADERBOARD).read().drop("seq")
 
 
 def stream_minute_top_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten hottest topics of every minute."""
-    return _table_after(rankings.start_minute_top, rankings.MINUTE_TOP, _items(spark, data_dir))
-
-
-def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first copy of every message."""
-    return _rows_after(first_seen.start_dropping_resends, first_seen.FIRST_COPIES, _messages(spark, data_dir))
-
-
-def stream_new_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first message of every title that the stored table does not have."""
-    start = partial(first_seen.start_new_topics, stored=read_table(spark, data_dir, "stored_topics"))
-    return _rows_after(start, first_seen.ANNOUNCEMENTS, _messages(spark, data_dir))
+    """The ten hottest topics of every minute, over all lists."""
+    target = work_folder(spark, "minute-top")
+    _catch_up(rankings.start_minute_top, stream_items(spark, data_dir), target=target)
+    return KeyedTable(spark, target, rankings.MINUTE_TOP).read()
 
 
 def stream_topic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's waves of attention."""
-    return _table_after(sessions.start_topic_waves, sessions.WAVES, _items(spark, data_dir))
+    """Each topic's waves of attention, which more than fifteen quiet minutes separate."""
+    target = work_folder(spark, "waves")
+    _catch_up(sessions.start_topic_waves, stream_items(spark, data_dir), target=target)
+    return KeyedTable(spark, target, sessions.WAVES).read()
 
 
 def stream_silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each list's crawler fell silent, and when it came back."""
-    return _table_after(sessions.start_silences, sessions.SILENCES, _items(spark, data_dir))
+    """When each list's crawler fell silent for over fifteen minutes, and when it came back."""
+    target = work_folder(spark, "silences")
+    _catch_up(sessions.start_silences, stream_items(spark, data_dir), target=target)
+    return KeyedTable(spark, target, sessions.SILENCES).read()
 
 
 def approx_word_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's most frequent title words, estimated from small summaries."""
-    summaries = _table_after(word_cloud.start_word_summaries, word_cloud.WORD_SUMMARIES, _items(spark, data_dir))
-    return word_cloud.frequent_words(summaries)
-
+    """The words in at least a hundredth of each day's rows, estimated from small summaries."""
+    target = work_folder(spark, "word-summaries")
+    _catch_up(word_cloud.start_word_summaries, stream_items(spark, data_dir), target=target)
+    return word_cloud.frequent_words(KeyedTable(spark, target, word_cloud.WORD_SUMMARIES).read())
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_messages"), "seq")
 
-
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trend_items")
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id, its latest values and where late items put an older event time over a newer one."""
+    target = work_folder(spark, "late-rows")
+    _replay(
+        arrival_order.start_late_rows,
+        read_items(spark, data_dir),
+        min_slices=3,
+        target=target,
+        clock_ms=PINNED_CLOCK_MS,
+    )
+    return KeyedTable(spark, target, arrival_order.LATE_ROWS).read().drop("last_seq")
 
 
-def _table_after(start: Starter, layout: TableLayout, *inputs: DataFrame) -> DataFrame:
-    """Replay the inputs into a job that keeps a table, and read that table."""
-    spark = inputs[0].sparkSession
-    folder = work_folder(spark, "stream")
-    replay(partial(start, target=f"{folder}/target", progress=f"{folder}/progress", pacing=UNPAUSED), *inputs)
-    return KeyedTable(spark, f"{folder}/target", layout).read()
+def stream_windows_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute statistics of each list that are final after ten minutes; later rows are counted."""
+    target = work_folder(spark, "closing-windows")
+    _replay(
+        arrival_order.start_closing_windows,
+        read_items(spark, data_dir),
+        target=target,
+        late_output=work_folder(spark, "too-late"),
+    )
+    return KeyedTable(spark, target, arrival_order.CLOSING_WINDOWS).read()
 
 
-def _rows_after(start: Starter, schema: str, table: DataFrame) -> DataFrame:
-    """Replay a table into a job that appends to a folder, and read that folder."""
-    folder = work_folder(table.sparkSession, "stream")
-    replay(partial(start, output=f"{folder}/output", progress=f"{folder}/progress", pacing=UNPAUSED), table)
-    return load_appended(table.sparkSession, f"{folder}/output", schema)
+def stream_rank_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts for topics that climbed five or more places within half an hour."""
+    output = work_folder(spark, "rank-jumps")
+    _replay(arrival_order.start_rank_jumps, read_items(spark, data_dir), output=output)
+    return load_appended(spark, output, arrival_order.RANK_JUMPS)
 
 
-def _stream_into(table: KeyedTable | DatabaseTopicTable, spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = work_folder(spark, "topic-stream")
+def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first copy of every message, however late its resends come."""
+    output = work_folder(spark, "first-copies")
+    messages = read_table(spark, data_dir, "feed_messages")
+    _replay(first_seen.start_dropping_resends, messages, output=output)
+    return load_appended(spark, output, first_seen.FIRST_COPIES)
 
-    def start(messages: DataFrame) -> StreamingQuery:
-        return start_topic_table(messages, table, folder, f"{folder}/progress", PINNED_CLOCK_MS, UNPAUSED)
 
-    replay(start, _messages(spark, data_dir))
+def stream_new_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first message of every title that the stored table does not have."""
+    output = work_folder(spark, "announcements")
+    _replay(
+        first_seen.start_new_topics,
+        read_table(spark, data_dir, "feed_messages"),
+        stored=read_table(spark, data_dir, "stored_topics"),
+        output=output,
+    )
+    return load_appended(spark, output, first_seen.ANNOUNCEMENTS)
+
+
+def _catch_up(job: Job, stream: DataFrame, **arguments) -> None:
+    """Run a job until it has worked off its stream."""
+    progress = work_folder(stream.sparkSession, "progress")
+    job(stream, progress=progress, pacing=CATCH_UP, **arguments).awaitTermination()
+
+
+def _replay(job: Job, table: DataFrame, min_slices: int = 2, **arguments) -> None:
+    """Run a job over a table's rows in their order of arrival."""
+    progress = work_folder(table.sparkSession, "progress")
+    replay(table, partial(job, progress=progress, pacing=UNPAUSED, **arguments), min_slices)
+
+
+def _feed_into(table: TopicTable, messages: DataFrame) -> DataFrame:
+    _replay(
+        start_topic_table,
+        messages,
+        min_slices=3,
+        target=table,
+        side_output=work_folder(messages.sparkSession, "side-output"),
+        clock_ms=PINNED_CLOCK_MS,
+    )
     return table.read().select(*TOPIC_COLUMNS)
-
-
-def _embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database inside the application's JVM, which other processes cannot reach."""
-    if not is_single_process(spark):
-        raise RuntimeError("executors cannot reach an embedded database; pass one that they can")
-    folder = urlparse(work_folder(spark, "database")).path
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
-    return Database(f"jdbc:derby:{folder};create=true")

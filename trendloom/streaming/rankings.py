@@ -22,25 +22,28 @@ MINUTE_TOP = TableLayout(
 )
 
 
-def start_leaderboard(items: DataFrame, target: str, progress: str, pacing: Pacing = LIVE) -> StreamingQuery:
-    """Keep each list's newest crawl. Ranks that only an older crawl had are deleted."""
+def start_leaderboard(
+    items: DataFrame, target: str, progress: str, pacing: Pacing = LIVE
+) -> StreamingQuery:
+    """Keep each list's current ranking, which the topic table cannot show as it never deletes.
+
+    The current ranking is the newest crawl. Ranks that only an older crawl had are deleted, and
+    an older crawl that arrives late changes nothing.
+    """
     table = KeyedTable(items.sparkSession, target, LEADERBOARD)
     label = keyword_label("title")
     age = F.rank().over(Window.partitionBy("source").orderBy(F.desc("crawled_at")))
 
-    def newest_per_rank(lines: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("crawled_at", "seq", "title", "heat")).alias("line")
-        return lines.groupBy("source", "rank_num").agg(newest).select("source", "rank_num", "line.*")
-
     def write(lines: DataFrame, batch: str) -> None:
-        with cached(newest_per_rank(lines)) as arrived:
+        with cached(_newest_per_rank(lines)) as arrived:
             stored = table.lookup(arrived, ["source"])
-            merged = newest_per_rank(arrived.unionByName(stored.drop("sentiment_label")))
+            merged = _newest_per_rank(arrived.unionByName(stored.drop("sentiment_label")))
             current = merged.withColumn("age", age).where(F.col("age") == 1)
             table.upsert(current.withColumn("sentiment_label", label), batch, replacing=stored)
 
-    ranked = items.where(F.isnotnull("source") & (F.col("rank_num") > 0))
-    stream = ranked.select("source", "rank_num", "crawled_at", "seq", "title", heat("hot_count").alias("heat"))
+    stream = items.where(F.isnotnull("source") & (F.col("rank_num") > 0)).select(
+        "source", "rank_num", "crawled_at", "seq", "title", heat("hot_count").alias("heat")
+    )
     return start_batches(stream, write, progress, pacing)
 
 
@@ -56,12 +59,22 @@ def start_minute_top(
     label = keyword_label("title")
 
     def write(rows: DataFrame, batch: str) -> None:
-        stored = table.lookup(rows, ["window_start"]).select(rows.columns)
-        peaks = rows.union(stored).groupBy("window_start", "title").agg(F.max("peak_heat").alias("peak_heat"))
+        peaks = (
+            rows.unionByName(table.lookup(rows, ["window_start"]).select(rows.columns))
+            .groupBy("window_start", "title")
+            .agg(F.max("peak_heat").alias("peak_heat"))
+        )
         top = top_places(peaks, ["window_start"], [F.desc("peak_heat"), "title"], places)
         table.upsert(top.withColumn("sentiment_label", label), batch)
 
     stream = items.where(F.isnotnull("title")).select(
-        period_start("crawled_at", MINUTE).alias("window_start"), "title", heat("hot_count").alias("peak_heat")
+        period_start("crawled_at", MINUTE).alias("window_start"),
+        "title",
+        heat("hot_count").alias("peak_heat"),
     )
     return start_batches(stream, write, progress, pacing)
+
+
+def _newest_per_rank(lines: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("crawled_at", "seq", "title", "heat")).alias("line")
+    return lines.groupBy("source", "rank_num").agg(newest).select("source", "rank_num", "line.*")

@@ -1,5 +1,7 @@
 """Starting streaming jobs: triggers, saved progress, retries and state storage."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trendloom.session import temporary_settings
 from trendloom.sinks.retry import with_retries
 
+log = logging.getLogger(__name__)
+
 # Takes a micro-batch and its name, which is the same when the batch is run again.
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -34,13 +38,19 @@ class Pacing:
     max_retries: int = 3
     retry_pause_ms: int = 1000
 
+    def __post_init__(self):
+        if min(self.interval_ms or 0, self.max_retries, self.retry_pause_ms) < 0:
+            raise ValueError(f"intervals and retries cannot be negative: {self}")
+
 
 LIVE = Pacing()
 CATCH_UP = Pacing(interval_ms=None)
 UNPAUSED = Pacing(interval_ms=0)
 
 
-def start_appending(stream: DataFrame, output: str, progress: str, pacing: Pacing) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, output: str, progress: str, pacing: Pacing
+) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once."""
     return _writer(stream, progress, pacing).format("parquet").start(output)
 
@@ -48,19 +58,27 @@ def start_appending(stream: DataFrame, output: str, progress: str, pacing: Pacin
 def start_batches(
     stream: DataFrame, write: BatchWriter, progress: str, pacing: Pacing, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand every micro-batch to `write`, which must be safe to repeat."""
+    """Hand every micro-batch to `write`, which must be safe to repeat.
+
+    The sinks of this library skip a batch that they have already. A job that keeps a table as its
+    memory must write that table last, so that a repeated batch finds it as it was before.
+    """
 
     def run(rows: DataFrame, number: int) -> None:
         # Numbers restart with a new progress folder. The query's id tells such runs apart.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         name = f"batch-{number:010d}-{query_id}"
+        began = time.monotonic()
         with_retries(lambda: write(rows, name), pacing.max_retries, pacing.retry_pause_ms)
+        log.info("%s took %.1f s", name, time.monotonic() - began)
 
     return _writer(stream, progress, pacing).outputMode(mode).foreachBatch(run).start()
 
 
-def start_stateful(stream: DataFrame, write: BatchWriter, progress: str, pacing: Pacing) -> StreamingQuery:
-    """`start_batches` for a stream that aggregates or deduplicates. `write` gets the changed rows."""
+def start_stateful(
+    stream: DataFrame, write: BatchWriter, progress: str, pacing: Pacing
+) -> StreamingQuery:
+    """`start_batches` for a stream that aggregates or deduplicates. `write` gets what changed."""
 
     def write_once_computed(rows: DataFrame, batch: str) -> None:
         # State advances only when a batch is computed, so do that even if `write` skips it.
@@ -68,14 +86,17 @@ def start_stateful(stream: DataFrame, write: BatchWriter, progress: str, pacing:
             write(rows, batch)
 
     spark = stream.sparkSession
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
     with temporary_settings(spark, unset):
         return start_batches(stream, write_once_computed, progress, pacing, "update")
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several uses within a micro-batch. Joins then know their real size."""
+    """Compute rows once for several uses within a micro-batch. Joins then know their real size.
+
+    The lineage is kept, so what a lost executor held is computed again.
+    """
     rows.persist()
     try:
         rows.write.format("noop").mode("append").save()

@@ -1,7 +1,8 @@
 """Spans of activity and the quiet between them: waves of attention, and silent crawlers.
 
 `session_window` emits only behind a watermark or by rewriting its whole result. Here a batch is
-reduced to one span per key and time slot, and merged with the stored spans that it can reach.
+reduced to one span per key and time slot, and merged with the stored spans that it can reach. Open
+spans are therefore visible at once, and a topic that is on every list costs one row per slot.
 """
 
 from datetime import timedelta
@@ -14,6 +15,7 @@ from trendloom.functions.heat import heat
 from trendloom.functions.times import MINUTE, SECOND, elapsed, micros, micros_between, period_number
 from trendloom.plans.ordered import merge_spans
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
+from trendloom.streaming.lateness import without_repeats
 from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches, start_stateful
 
 WAVES = TableLayout(
@@ -31,37 +33,50 @@ _ACTIVE_SPANS = TableLayout(
 
 
 def start_topic_waves(
-    items: DataFrame, target: str, progress: str, max_gap: timedelta = 15 * MINUTE, pacing: Pacing = LIVE
+    items: DataFrame,
+    target: str,
+    progress: str,
+    max_gap: timedelta = 15 * MINUTE,
+    max_lateness: timedelta | None = None,
+    pacing: Pacing = LIVE,
 ) -> StreamingQuery:
-    """Keep each topic's waves: runs of sightings at most `max_gap` apart. A late row can join two."""
+    """Keep each topic's waves of attention: runs of sightings, on any list, without a long gap.
+
+    A late row extends a wave or joins two, and the waves that it changes are replaced.
+    """
     table = KeyedTable(items.sparkSession, target, WAVES)
     measures = [F.sum("sightings").alias("sightings"), F.max("peak_heat").alias("peak_heat")]
 
     def write(rows: DataFrame, batch: str) -> None:
         earliest = rows.select(F.min("crawled_at")).scalar()
-        stored = table.lookup(rows, ["title"]).where(micros_between("wave_end", earliest) <= micros(max_gap))
+        is_in_reach = micros_between("wave_end", earliest) <= micros(max_gap)
+        stored = table.lookup(rows, ["title"]).where(is_in_reach)
         spans = _slots(rows, "title", max_gap, *measures).unionByName(
             stored.withColumnsRenamed({"wave_start": "start", "wave_end": "end"})
         )
-        waves = merge_spans(spans, ["title"], max_gap, *measures)
-        table.upsert(waves.withColumnsRenamed({"start": "wave_start", "end": "wave_end"}), batch, stored)
-
-    sightings = (
-        items.where(F.isnotnull("title"))
-        .select("seq", "title", "crawled_at", heat("hot_count").alias("peak_heat"))
-        .dropDuplicates(["seq"])
-        .withColumn("sightings", F.lit(1))
+        waves = merge_spans(spans, ["title"], max_gap, *measures).withColumnsRenamed(
+            {"start": "wave_start", "end": "wave_end"}
+        )
+        table.upsert(waves, batch, replacing=stored)
+
+    sightings = items.where(F.isnotnull("title")).select(
+        "seq", "title", "crawled_at", heat("hot_count").alias("peak_heat")
     )
-    return start_stateful(sightings, write, progress, pacing)
+    stream = without_repeats(sightings, max_lateness).withColumn("sightings", F.lit(1))
+    return start_stateful(stream, write, progress, pacing)
 
 
 def start_silences(
-    items: DataFrame, target: str, progress: str, max_gap: timedelta = 15 * MINUTE, pacing: Pacing = LIVE
+    items: DataFrame,
+    target: str,
+    progress: str,
+    max_gap: timedelta = 15 * MINUTE,
+    pacing: Pacing = LIVE,
 ) -> StreamingQuery:
-    """Keep a report of every time that a list went uncrawled for more than `max_gap`.
+    """Keep a report of when each list's crawler fell silent and when it came back.
 
-    A silence that still lasts has no `resumed_at` and is measured up to the newest crawl of any
-    list, not by the wall clock. A late crawl shortens, splits or removes a silence.
+    A silence that still lasts has no `resumed_at` and is measured up to the newest crawl in the
+    feed, not by the wall clock. A late crawl shortens, splits or removes a silence.
     """
     report = KeyedTable(items.sparkSession, target, SILENCES)
     activity = KeyedTable(items.sparkSession, f"{progress}/active-spans", _ACTIVE_SPANS)
@@ -71,17 +86,14 @@ def start_silences(
         earliest = crawls.select(F.min("crawled_at")).scalar()
         stored = activity.read().where(F.isnull("resumed_at") | (F.col("resumed_at") >= earliest))
         spans = _slots(crawls, "source", max_gap).unionByName(stored.drop("resumed_at"))
-        with cached(merge_spans(spans, ["source"], max_gap).withColumn("resumed_at", next_start)) as merged:
-            until = F.coalesce("resumed_at", merged.select(F.max("end")).scalar())
-            silences = merged.where(micros_between("end", until) > micros(max_gap)).withColumns(
-                {"silent_from": F.col("end"), "silent_seconds": elapsed("end", until, SECOND)}
-            )
-            # The spans go last: a batch that is repeated must find them as they were before.
-            report.upsert(silences, batch, replacing=stored.withColumnRenamed("end", "silent_from"))
+        merged = merge_spans(spans, ["source"], max_gap).withColumn("resumed_at", next_start)
+        with cached(merged):
+            outdated = stored.withColumnRenamed("end", "silent_from")
+            report.upsert(_silences_after(merged, max_gap), batch, replacing=outdated)
             activity.upsert(merged, batch, replacing=stored)
 
-    stream = items.where(F.isnotnull("source")).select("source", "crawled_at")
-    return start_batches(stream, write, progress, pacing)
+    # Rows without a source belong to no list, but they do show how far time has come.
+    return start_batches(items.select("source", "crawled_at"), write, progress, pacing)
 
 
 def _slots(rows: DataFrame, key: str, max_gap: timedelta, *measures: Column) -> DataFrame:
@@ -91,3 +103,11 @@ def _slots(rows: DataFrame, key: str, max_gap: timedelta, *measures: Column) ->
         .agg(F.min("crawled_at").alias("start"), F.max("crawled_at").alias("end"), *measures)
         .drop("slot")
     )
+
+
+def _silences_after(spans: DataFrame, max_gap: timedelta) -> DataFrame:
+    until = F.coalesce("resumed_at", spans.select(F.max("end")).scalar())
+    is_silence = F.isnotnull("source") & (micros_between("end", until) > micros(max_gap))
+    return spans.where(is_silence).withColumns(
+        {"silent_from": F.col("end"), "silent_seconds": elapsed("end", until, SECOND)}
+    )

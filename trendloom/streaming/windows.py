@@ -1,4 +1,4 @@
-"""Windowed aggregates. Spark's state store holds the totals, and each batch upserts what changed."""
+"""Windowed aggregates. Spark's state store holds the totals, and each batch upserts the changes."""
 
 from datetime import timedelta
 from fractions import Fraction
@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.heat import exact_sum, heat
 from trendloom.functions.sentiment import keyword_score
-from trendloom.functions.times import MINUTE, micros, period_start
+from trendloom.functions.times import MINUTE, interval_text
 from trendloom.operators.decode import parse_messages
 from trendloom.operators.enrich import with_numbers
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
+from trendloom.streaming.lateness import with_deadline, without_repeats
 from trendloom.streaming.runner import LIVE, Pacing, start_stateful
 
 WINDOW_STATS = TableLayout(
@@ -40,7 +41,13 @@ def start_window_stats(
     clock_ms: int | None = None,
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
-    """Keep message counts, heat and sentiment per tumbling window of event time."""
+    """Keep message counts, heat and sentiment per tumbling window of event time.
+
+    There can be no watermark here: a single message with an absurd event time would move it past
+    all the others. The state is one small row per window.
+    """
+    if window_ms <= 0:
+        raise ValueError(f"the window length must be positive, not {window_ms}")
     # Event times can be far beyond the range of a timestamp, so windows are cut from the number.
     time, score = F.col("event_time"), F.col("score")
     stats = (
@@ -67,23 +74,28 @@ def start_negative_alerts(
     length: timedelta = 10 * MINUTE,
     min_share: Fraction = Fraction(1, 4),
     min_sightings: int = 20,
+    max_lateness: timedelta | None = None,
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
     """Keep an alert for each sliding window in which negative topics hold much of a list's heat.
 
-    An alert is withdrawn when later rows bring the share down.
+    A window starts every minute. Its alert is withdrawn when later rows bring the share down.
     """
+    if not 0 < min_share <= 1:
+        raise ValueError(f"the share must be above 0 and at most 1, not {min_share}")
     table = KeyedTable(items.sparkSession, target, NEGATIVE_ALERTS)
-    is_negative = (keyword_score("title") < 0).alias("is_negative")
+    lines = items.where(F.isnotnull("source")).select(
+        "seq", "source", "crawled_at", "title", "hot_count"
+    )
     windows = (
-        items.where(F.isnotnull("source"))
-        .select("seq", "source", "crawled_at", heat("hot_count").alias("heat"), is_negative)
-        .dropDuplicates(["seq"])
-        .groupBy("source", F.window("crawled_at", f"{micros(length)} microseconds", "1 minute"))
+        without_repeats(lines, max_lateness)
+        .withColumn("heat", heat("hot_count"))
+        .withColumn("negative", F.when(keyword_score("title") < 0, F.col("heat")).otherwise(0))
+        .groupBy("source", F.window("crawled_at", interval_text(length), interval_text(MINUTE)))
         .agg(
             F.count("*").alias("sightings"),
             exact_sum(F.col("heat")).alias("heat_sum"),
-            exact_sum(F.when(F.col("is_negative"), F.col("heat")).otherwise(0)).alias("negative_heat"),
+            exact_sum(F.col("negative")).alias("negative_heat"),
         )
         .withColumn("window_start", F.col("window.start"))
     )
@@ -91,11 +103,11 @@ def start_negative_alerts(
     is_alert = negative * min_share.denominator >= total * min_share.numerator
 
     def write(changed: DataFrame, batch: str) -> None:
-        # Totals only grow, so a window that fails this test has never had an alert.
-        busy = changed.where((F.col("sightings") >= min_sightings) & (total > 0))
-        table.upsert(busy.where(is_alert), batch, replacing=busy.where(~is_alert & (negative > 0)))
+        table.upsert(changed.where(is_alert), batch, replacing=changed.where(~is_alert))
 
-    return start_stateful(windows, write, progress, pacing)
+    # Totals only grow, so a window that fails this test has never had an alert to withdraw.
+    candidates = windows.where((F.col("sightings") >= min_sightings) & (negative > 0))
+    return start_stateful(candidates, write, progress, pacing)
 
 
 def start_feed_match(
@@ -104,6 +116,7 @@ def start_feed_match(
     target: str,
     progress: str,
     length: timedelta = 10 * MINUTE,
+    max_lateness: timedelta | None = None,
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
     """Keep, per title and window, what the message feed and the item feed each reported.
@@ -113,19 +126,22 @@ def start_feed_match(
     """
 
     def sightings(rows: DataFrame, time: str, heat_name: str) -> DataFrame:
-        window_start = period_start(time, length).alias("window_start")
-        return rows.where(F.isnotnull("title")).select("title", window_start, heat("hot_count").alias(heat_name))
+        titled = rows.where(F.isnotnull("title")).select(
+            "title", F.col(time).alias("seen_at"), heat("hot_count").alias(heat_name)
+        )
+        return with_deadline(titled, "seen_at", max_lateness)
 
     matches = (
         sightings(parse_messages(messages), "sent_at", "feed_heat")
         .unionByName(sightings(items, "crawled_at", "item_heat"), allowMissingColumns=True)
-        .groupBy("title", "window_start")
+        .groupBy("title", F.window("seen_at", interval_text(length)))
         .agg(
             F.count("feed_heat").alias("feed_rows"),
             F.count("item_heat").alias("item_rows"),
             F.max("feed_heat").alias("feed_heat"),
             F.max("item_heat").alias("item_heat"),
         )
+        .withColumn("window_start", F.col("window.start"))
     )
     table = KeyedTable(items.sparkSession, target, FEED_MATCHES)
     return start_stateful(matches, table.upsert, progress, pacing)

@@ -27,32 +27,18 @@ WORD_SUMMARIES = TableLayout(
 _ANY_TITLE = ""
 
 
-def start_word_summaries(items: DataFrame, target: str, progress: str, pacing: Pacing = LIVE) -> StreamingQuery:
-    """Keep a small summary of each day's title words."""
+def start_word_summaries(
+    items: DataFrame, target: str, progress: str, pacing: Pacing = LIVE
+) -> StreamingQuery:
+    """Keep a small summary of each day's title words, from which a word cloud can be drawn."""
     table = KeyedTable(items.sparkSession, target, WORD_SUMMARIES)
 
     def write(rows: DataFrame, batch: str) -> None:
-        arrived = rows.groupBy("crawl_day", "title").agg(F.count("*").alias("sightings"))
-        arrived = arrived.withColumn("term", F.explode(F.array_append(terms("title"), _ANY_TITLE)))
-        counts = (
-            arrived.unionByName(table.lookup(rows, ["crawl_day"]), allowMissingColumns=True)
-            .groupBy("crawl_day", "term")
-            .agg(
-                F.sum("sightings").alias("sightings"),
-                F.sum(F.when(F.isnotnull("missed"), F.col("sightings")).otherwise(0)).alias("stored"),
-                F.max("missed").alias("missed"),
-            )
-        )
-        with cached(counts):
-            days = _day_totals(counts, _slack("stored").alias("old_slack"), _slack("sightings").alias("slack"))
-            kept = (
-                attach(counts, days, ["crawl_day"])
-                .withColumn("missed", F.coalesce("missed", "old_slack"))
-                .where("sightings + missed > slack")
-            )
-            table.upsert(kept, batch, replacing=counts.where(F.col("stored") > 0))
-
-    stream = items.where(F.isnotnull("title")).select(utc_day("crawled_at").alias("crawl_day"), "title")
+        with cached(_added_up(rows, table.lookup(rows, ["crawl_day"]))) as counts:
+            table.upsert(_pruned(counts), batch, replacing=counts.where(F.col("stored") > 0))
+
+    titled = items.where(F.isnotnull("title"))
+    stream = titled.select(utc_day("crawled_at").alias("crawl_day"), "title")
     return start_batches(stream, write, progress, pacing)
 
 
@@ -67,9 +53,40 @@ def frequent_words(summaries: DataFrame, min_share: Fraction = Fraction(1, 100))
     )
 
 
-def _day_totals(counts: DataFrame, *columns: Column) -> DataFrame:
-    return counts.where(F.col("term") == _ANY_TITLE).select("crawl_day", *columns)
+def _added_up(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+    """A batch's exact counts added to the summaries. `stored` is the part from the latter."""
+    from_summary = F.when(F.isnotnull("missed"), F.col("sightings")).otherwise(0)
+    return (
+        rows.groupBy("crawl_day", "title")
+        .agg(F.count("*").alias("sightings"))
+        .withColumn("term", F.explode(F.array_append(terms("title"), _ANY_TITLE)))
+        .unionByName(summaries, allowMissingColumns=True)
+        .groupBy("crawl_day", "term")
+        .agg(
+            F.sum("sightings").alias("sightings"),
+            F.sum(from_summary).alias("stored"),
+            F.max("missed").alias("missed"),
+        )
+    )
+
 
+def _pruned(counts: DataFrame) -> DataFrame:
+    """Drop the terms that are certainly rare.
 
-def _slack(rows: str) -> Column:
-    return floor_div(F.col(rows), RESOLUTION)
+    The slack is the greatest count that a dropped term can have had. A term that is new to the
+    summary may have been dropped before, so it has missed up to the earlier slack.
+    """
+    slacks = _day_totals(
+        counts,
+        floor_div(F.col("stored"), RESOLUTION).alias("earlier_slack"),
+        floor_div(F.col("sightings"), RESOLUTION).alias("slack"),
+    )
+    return (
+        attach(counts, slacks, ["crawl_day"])
+        .withColumn("missed", F.coalesce("missed", "earlier_slack"))
+        .where("sightings + missed > slack")
+    )
+
+
+def _day_totals(counts: DataFrame, *columns: Column) -> DataFrame:
+    return counts.where(F.col("term") == _ANY_TITLE).select("crawl_day", *columns)
