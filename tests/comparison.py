@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """Names, types and rows must agree, in any order of rows. Doubles may differ in the last digits."""
+    """Names, types and rows must agree, in any row order. Doubles may differ in the last digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
@@ -29,7 +29,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name in doubles:
-            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+            np.testing.assert_allclose(
+                actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name
+            )
         elif not actual[name].equals(expected[name]):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             got, wanted = next((a, b) for a, b in pairs if a[name] != b[name])

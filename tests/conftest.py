@@ -12,17 +12,18 @@ from trendloom.session import local_session
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.driver.memory": "4g",
-        # Short runs are faster without the optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
-        ),
         "spark.checkpoint.dir": str(scratch / "work"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # Far from UTC and not a whole hour, so that any use of local time shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session("tests", 3, settings)
+    jvm_options = [
+        # Short runs are faster without the optimising compiler.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        f"-Dderby.system.home={scratch}",
+    ]
+    session = local_session("tests", 3, settings, jvm_options=jvm_options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

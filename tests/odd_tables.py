@@ -1,4 +1,7 @@
-"""Small input tables full of edge cases. All content, the broken messages too, is made up for tests."""
+"""Small input tables full of edge cases.
+
+All content, the broken messages too, is made up for tests.
+"""
 
 import json
 import random
@@ -15,14 +18,16 @@ MAX_LONG = 2**63 - 1
 _HOT_TITLE = "全场叫好 again"
 _WORDS = [f"w{number}" for number in range(80)]
 _TITLES = [
-    *(None, "", " ", "\N{IDEOGRAPHIC SPACE}", "null", "#", "!!", "Aa", "BB", "AaAa", "BBBB", "AaBB"),
+    *(None, "", " ", "\N{IDEOGRAPHIC SPACE}", "null", "#", "!!"),
+    *("Aa", "BB", "AaAa", "BBBB", "AaBB"),
     *("😀 开心", "ｚ 开心", "Good day", "#good  day#", "ＧＯＯＤ　ｄａｙ", "good\tday\n", "it's \"bad\" "),
     *("很good啊", "good_day good1", "bad bad good", "好好好 差", "not good", "不错 不满 失望", "𠮷野 灯."),
     *("出差时差很大", "出差时差很大吗", "时差很大吗呢", "sad 天气 讨论", "天气 讨论 day", "[a]", "{b}", "1.50"),
     *(" ".join(_WORDS[first : first + 5]) for first in range(14)),
     *(" ".join(_WORDS[10:last]) for last in (34, 35, 50, 51, 78)),
 ]
-_HEATS = [None, "", "爆", "0", "１２", "-31", "4.8万+", "1.00005 亿", "1,2,3.4", "3.万", "剧 007", "0" * 30 + "5"]
+_HEATS = [None, "", "爆", "0", "１２", "-31", "4.8万+", "1.00005 亿"]
+_HEATS += ["1,2,3.4", "3.万", "剧 007", "0" * 30 + "5"]
 _HUGE_HEATS = [str(MAX_LONG), str(MAX_LONG - 1), str(MAX_LONG + 1)]
 _STEPS = [
     *[timedelta(seconds=seconds) for seconds in (20, 30, 60, 60, 60, 120, 299.5)] * 5,
@@ -35,11 +40,17 @@ _STEPS = [
 _BROKEN_MESSAGES = [
     *(None, "", "  ", "null", "42", "[]", '[{"rank":1}]', "{'rank':1}", '{"rank":1', '{"rank":1,}'),
     *('{"rank":true}', '{"rank":"1.5"}', '{"rank":3000000000}', '{"title":["a"]}', '{"x":NaN}'),
-    *('{"title":"a\nb"}', '{"rank":01}', '{"source":{}}', '{"first_crawled":"9223372036854775808"}'),
+    *('{"title":"a\nb"}', '{"rank":01}', '{"source":{}}'),
+    '{"first_crawled":"9223372036854775808"}',
 ]
 _UNUSUAL_MESSAGES = [
-    *("{}", ' \n{"rank":"+7"} tail', '{"rank":1.9,"hot_count":1.50,"title":1e5}', '{"title":true}'),
-    *('{"rank":[],"rank":2,"":null}', '{"ti\\u0074le":"\\ud83d\\ude00","x":{"rank":"a:1"}}', '{"rank":-0.5}'),
+    "{}",
+    ' \n{"rank":"+7"} tail',
+    '{"rank":1.9,"hot_count":1.50,"title":1e5}',
+    '{"title":true}',
+    '{"rank":[],"rank":2,"":null}',
+    '{"ti\\u0074le":"\\ud83d\\ude00","x":{"rank":"a:1"}}',
+    '{"rank":-0.5}',
 ]
 
 
@@ -96,16 +107,20 @@ def _items(rng: random.Random) -> list[tuple]:
                     arrivals.append((time + delay, _line(rng, time, place, title, source)))
     arrivals.sort(key=lambda arrival: arrival[0])
     # Sequence numbers start below zero and end with a jump.
-    numbers = [3 * n - 500 + (2**60 if n > len(arrivals) - 30 else 0) for n in range(len(arrivals))]
+    jump_at = len(arrivals) - 30
+    numbers = [3 * n - 500 + (2**60 if n > jump_at else 0) for n in range(len(arrivals))]
     return [(seq, *line) for seq, (_, line) in zip(numbers, arrivals)]
 
 
-def _line(rng: random.Random, time: datetime, place: int, title: str | None, source: str | None) -> tuple:
+def _line(
+    rng: random.Random, time: datetime, place: int, title: str | None, source: str | None
+) -> tuple:
     def mostly(usual, odd):
         return usual if rng.random() < 0.92 else rng.choice(odd)
 
     heat = mostly(str(rng.choice([100, 100, 100, 110, 300, 330])), _HEATS + _HUGE_HEATS)
-    first_crawled = mostly(int(time.timestamp()) // 600 * 600, [0, -1, 1, MAX_LONG // 1000, MAX_LONG])
+    odd_seconds = [0, -1, 1, MAX_LONG // 1000, MAX_LONG]
+    first_crawled = mostly(int(time.timestamp()) // 600 * 600, odd_seconds)
     return time, mostly(place, [0, -1, 2, 2**31 - 1]), title, heat, first_crawled, source
 
 
@@ -148,6 +163,8 @@ def _labels(rng: random.Random) -> list[tuple]:
 
 
 def _lexicon(rng: random.Random) -> list[tuple]:
-    words = [None, "", "day", "DAY", "day ", "good", "w12", ".*", "😀", "𠮷", "灯.", "时差很", "很good", " 开心", "好"]
+    words = [None, "", "day", "DAY", "day ", "good", "w12", ".*", "😀"]
+    words += ["𠮷", "灯.", "时差很", "很good", " 开心", "好"]
+    polarities = [1, -1, 1, -1, 0, None]
     times = [None, START, START + timedelta(hours=1), START + timedelta(days=1)]
-    return [(rng.choice(words), rng.choice([1, -1, 1, -1, 0, None]), rng.choice(times)) for _ in range(50)]
+    return [(rng.choice(words), rng.choice(polarities), rng.choice(times)) for _ in range(50)]

@@ -2,8 +2,10 @@
 
 import json
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom import schemas
@@ -40,6 +42,12 @@ def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], types)
 
 
+def write_rows(rows: list[tuple], schema: str, file: Path) -> None:
+    """Write one Parquet file, and any folders that it needs."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), file)
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame made through Arrow, so that using it starts no Python workers."""
     return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -16,12 +16,12 @@ from trendloom.audits.message_log import schema_drift
 from trendloom.jobs.rebuild import write_dead_letters
 from trendloom.operators.decode import ITEM_COLUMNS, KNOWN_FIELDS, parse_messages
 
-_KEYS = [*(f'"{name}"' for name in KNOWN_FIELDS), '"Rank"', '"_unparsed"', '"r\\u0061nk"', '"a:\\"1"', '""']
+_KEYS = [f'"{name}"' for name in (*KNOWN_FIELDS, "Rank", "_unparsed", "r\\u0061nk", 'a:\\"1', "")]
 _VALUES = r"""
     0 -0 7 -3 1.9 -0.5 1.50 100.0 1e2 1E+2 25e-1 0e99 1e400 1e-400 0.99999999999999999999999
     2147483647 2147483648 -2147483648.9 9223372036854775807.5 9223372036854775808 true false null
-    "" "7" "+7" "-007" "1.9" "1e2" "7\n" "٣" "null" "true" "[a]" "{b}" "\"q\"" "|" "a|b|" "0" "1.0E10"
-    "a\\" "x:1" "\ud83d\ude00" "很好" [] [1,"a"] {} {"a":1,"a":"2"}
+    "" "7" "+7" "-007" "1.9" "1e2" "7\n" "٣" "null" "true" "[a]" "{b}" "\"q\"" "|" "a|b|"
+    "0" "1.0E10" "a\\" "x:1" "\ud83d\ude00" "很好" [] [1,"a"] {} {"a":1,"a":"2"}
 """.split()
 
 
@@ -60,8 +60,9 @@ def decode(text):
     if (fields := leading_object(text)) is None:
         return None
     try:
-        title, hot_count, source = (as_text(fields.get(name)) for name in ("title", "hot_count", "source"))
-        rank, first_crawled = as_integer(fields.get("rank"), 32), as_integer(fields.get("first_crawled"), 64)
+        title, hot_count, source = map(as_text, map(fields.get, ["title", "hot_count", "source"]))
+        rank = as_integer(fields.get("rank"), 32)
+        first_crawled = as_integer(fields.get("first_crawled"), 64)
     except ValueError:
         return None
     return rank, title, hot_count, first_crawled, source
@@ -70,14 +71,17 @@ def decode(text):
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(3)
-    made = [None, "", " ", "null", "42", '"{}"', "[]", "[{}]", "\ufeff{}", "{'a':1}", '{"a":NaN}', "{}{"]
+    made = [None, "", " ", "null", "42", '"{}"', "[]", "[{}]"]
+    made += ["\ufeff{}", "{'a':1}", '{"a":NaN}', "{}{"]
     for _ in range(12_000):
         gap = rng.choice(["", "", " ", "\n\t"])
-        members = [f"{rng.choice(_KEYS)}{gap}:{gap}{rng.choice(_VALUES)}" for _ in range(rng.randrange(5))]
+        size = rng.randrange(5)
+        members = [f"{rng.choice(_KEYS)}{gap}:{gap}{rng.choice(_VALUES)}" for _ in range(size)]
         text = gap + "{" + ",".join(members) + "}" + rng.choice(["", "", ' "x', ":1", "}"])
         if rng.random() < 0.3 and "\\ud" not in text:
             cut = rng.randrange(len(text))
-            text = text[:cut] + rng.choice(['"', ",", ":", "\\", ".", "-", "\t", "", "}", "0"]) + text[cut + 1 :]
+            damage = rng.choice(['"', ",", ":", "\\", ".", "-", "\t", "", "}", "0"])
+            text = text[:cut] + damage + text[cut + 1 :]
         made.append(text)
     return made
 
@@ -95,7 +99,8 @@ def test_items_match_the_direct_implementation(log, texts):
 
 def test_all_other_messages_become_dead_letters(log, texts, tmp_path):
     letters = write_dead_letters(log, str(tmp_path))
-    assert values(letters, "seq", "msg_value") == [pair for pair in enumerate(texts) if not decode(pair[1])]
+    expected = [(seq, text) for seq, text in enumerate(texts) if not decode(text)]
+    assert values(letters, "seq", "msg_value") == expected
     assert all(reason for (reason,) in values(letters, "reason"))
 
 

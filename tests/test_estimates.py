@@ -1,13 +1,21 @@
 """Sketches stay within their error bounds, and iterations reach the directly computed solution."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests.comparison import run_sql
-from tests.rows import item, items, values
+from tests.rows import frame, item, items, values
 from trendloom import plain_sql
 from trendloom.analytics import queries, sketches, spread
+from trendloom.plans.page_rank import page_rank
+from trendloom.sinks.keyed_table import load_table
+from trendloom.sources.replay import replay
+from trendloom.sources.tables import read_items
+from trendloom.streaming import word_cloud
 from trendloom.streaming.queries import approx_word_cloud
+from trendloom.streaming.runner import UNPAUSED
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -38,7 +46,8 @@ def test_heat_quantiles(spark, sample_dir, scale):
         FROM trend_items WHERE @heat_value > 0 GROUP BY d, l"""
     truth = {row[:2]: row[2] for row in exact(sql, sample_dir(scale))}
     estimates = values(queries.approx_heat_quantiles(spark, sample_dir(scale)))
-    assert {row[:2]: row[2] for row in estimates} == {group: len(heats) for group, heats in truth.items()}
+    sizes = {group: len(heats) for group, heats in truth.items()}
+    assert {row[:2]: row[2] for row in estimates} == sizes
     for day, label, n, *quantiles in estimates:
         for share, heat in zip(sketches.QUANTILES.values(), quantiles):
             first = truth[day, label].index(heat) + 1
@@ -52,20 +61,41 @@ def test_quantiles_of_huge_heats_are_heats_that_occur(spark):
     assert values(estimates, "p50", "p99") == [(huge, huge)]
 
 
-def test_word_cloud(spark, data_dir):
+def assert_close_word_cloud(cloud, data_dir):
     sql = """SELECT d, term, n, count(*) AS seen FROM (
-            SELECT @crawl_day_value AS d, count(*) OVER (PARTITION BY d) AS n, unnest(@title_terms) AS term
+            SELECT @crawl_day_value AS d, count(*) OVER (PARTITION BY d) AS n,
+                unnest(@title_terms) AS term
             FROM trend_items WHERE title IS NOT NULL) GROUP BY ALL"""
     truth = {row[:3]: row[3] for row in exact(sql, data_dir)}
-    cloud = approx_word_cloud(spark, data_dir)
-    reported = {row[:3]: row[3] for row in values(cloud, "crawl_day", "term", "day_rows", "sightings")}
+    rows = values(cloud, "crawl_day", "term", "day_rows", "sightings")
+    reported = {row[:3]: row[3] for row in rows}
     assert {key for key, seen in truth.items() if 100 * seen >= key[2]} <= set(reported)
     for key, sightings in reported.items():
         assert 200 * truth[key] >= key[2]
         assert 0 <= truth[key] - sightings <= key[2] / 400
 
 
-def page_rank(follows: np.ndarray) -> np.ndarray:
+def test_word_cloud(spark, data_dir):
+    assert_close_word_cloud(approx_word_cloud(spark, data_dir), data_dir)
+
+
+def test_word_summaries_stay_close_over_many_batches(spark, data_dir, tmp_path):
+    folders = {"target": f"{tmp_path}/summaries", "progress": f"{tmp_path}/progress"}
+    start = partial(word_cloud.start_word_summaries, **folders, pacing=UNPAUSED)
+    replay(read_items(spark, data_dir), start, min_slices=4)
+    summaries = load_table(spark, folders["target"])
+    assert_close_word_cloud(word_cloud.frequent_words(summaries), data_dir)
+
+
+def test_word_summaries_do_not_grow_with_the_vocabulary(spark, tmp_path):
+    rows = items(spark, [item(seq, title=f"common rare{seq}") for seq in range(4000)])
+    folders = {"target": f"{tmp_path}/summaries", "progress": f"{tmp_path}/progress"}
+    replay(rows, partial(word_cloud.start_word_summaries, **folders, pacing=UNPAUSED))
+    kept = values(load_table(spark, folders["target"]), "term", "sightings")
+    assert kept == [("", 4000), ("common", 4000)]
+
+
+def exact_page_rank(follows: np.ndarray) -> np.ndarray:
     n = len(follows)
     votes = np.where(follows.sum(axis=1, keepdims=True) > 0, follows, 1)
     shares = votes / votes.sum(axis=1, keepdims=True)
@@ -73,23 +103,39 @@ def page_rank(follows: np.ndarray) -> np.ndarray:
 
 
 def test_influence(spark, data_dir):
-    sql = """SELECT source, first_value(source) OVER (PARTITION BY title ORDER BY min(crawled_at), source)
+    sql = """SELECT source,
+            first_value(source) OVER (PARTITION BY title ORDER BY min(crawled_at), source)
         FROM @listed_items GROUP BY title, source"""
     pairs = exact(sql, data_dir)
     names = sorted({source for source, _ in pairs})
     follows = np.array([[pairs.count((a, b)) * (a != b) for b in names] for a in names])
     result = values(queries.source_influence(spark, data_dir))
     assert [row[:3] for row in result] == list(zip(names, follows.sum(axis=0), follows.sum(axis=1)))
-    assert [row[3] for row in result] == pytest.approx(page_rank(follows), abs=1e-8)
+    assert [row[3] for row in result] == pytest.approx(exact_page_rank(follows), abs=1e-8)
 
 
 def test_lists_that_follow_nobody_spread_their_influence_evenly(spark):
     rows = [item(1, 0, source="a"), item(2, 1, source="b"), item(3, title="other", source="c")]
     result = values(spread.influence(items(spark, rows)), "source", "influence")
-    expected = page_rank(np.array([[0, 0, 0], [1, 0, 0], [0, 0, 0]]))
+    expected = exact_page_rank(np.array([[0, 0, 0], [1, 0, 0], [0, 0, 0]]))
     assert [influence for _, influence in result] == pytest.approx(expected, abs=1e-8)
 
 
+def test_page_rank_of_loosely_tied_clusters(spark):
+    weights = np.kron(np.eye(5), np.random.default_rng(1).integers(1, 50, (12, 12))).astype(int)
+    weights[np.arange(0, 48, 12), np.arange(12, 60, 12)] = 1
+    weights[7] = 0
+    rows = [(a, b, weights[a, b], weights[a].sum()) for a, b in zip(*weights.nonzero())]
+    links = frame(spark, rows, "node bigint, target bigint, weight bigint, total bigint")
+    ranks = page_rank(
+        spark.range(60).toDF("node"),
+        links.selectExpr("node", "target", "weight / total AS share"),
+        damping=0.85,
+        tolerance=1e-7,
+    )
+    assert np.abs([rank for _, rank in values(ranks)] - exact_page_rank(weights)).sum() < 1e-7
+
+
 def test_polarity(spark, data_dir):
     sql = """SELECT title, @score_value AS score, @title_terms AS terms
         FROM trend_items WHERE title IS NOT NULL GROUP BY title ORDER BY title"""
@@ -100,9 +146,8 @@ def test_polarity(spark, data_dir):
     scores, counted = np.array(scores), has.sum(axis=1)
     is_open = (scores == 0) & (counted > 0)
     means = (has / np.maximum(counted, 1)[:, None]) @ (has / has.sum(axis=0)).T
-    expected = np.linalg.solve(
-        np.eye(len(titles)) - 0.8 * means * is_open[:, None], np.where(is_open, 0.1, (scores + 1) / 2)
-    )
+    system = np.eye(len(titles)) - 0.8 * means * is_open[:, None]
+    expected = np.linalg.solve(system, np.where(is_open, 0.1, (scores + 1) / 2))
 
     result = values(queries.polarity_propagation(spark, data_dir))
     assert [row[:2] for row in result] == list(zip(titles, scores))

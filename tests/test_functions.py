@@ -49,13 +49,15 @@ def test_tokens_count_each_time_and_substrings_once(spark):
 
 
 def test_heat_keeps_only_ascii_digits(spark):
-    cases = {None: 0, "": 0, "热": 0, "１２３": 0, "007": 7, "1,234": 1234, "1.5万": 15, "-5": 5, "剧集 4567": 4567}
+    cases = {"007": 7, "1,234": 1234, "1.5万": 15, "-5": 5, "剧集 4567": 4567}
+    cases |= dict.fromkeys([None, "", "热", "１２３"], 0)
     limits = {str(MAX_LONG): MAX_LONG, str(MAX_LONG + 1): 0, "0" * 50 + "9": 9}
     check(spark, heat, cases | limits)
 
 
 def test_shown_heat_reads_point_and_unit(spark):
-    cases = {"4.8万+": 48000, "1,234.9": 1234, "0.29 亿": 29000000, "3.万": 3, "9e5": 9, "万": None, None: None}
+    cases = {"4.8万+": 48000, "1,234.9": 1234, "0.29 亿": 29000000, "3.万": 3, "9e5": 9}
+    cases |= {"万": None, None: None}
     limits = {"1." + "9" * 60 + "万": 19999, "92233720368.54775807亿": MAX_LONG, "92233720369亿": None}
     check(spark, shown_heat, cases | limits)
 
@@ -76,7 +78,8 @@ def test_ids(spark):
 
 def test_event_time_falls_back_to_the_clock(spark):
     last = MAX_LONG // 1000
-    cases = {1: 1000, 0: 77, -1: 77, 1700000000000: 1700000000000000, last: last * 1000, last + 1: 77}
+    cases = {1: 1000, 1700000000000: 1700000000000000, last: last * 1000}
+    cases |= dict.fromkeys([0, -1, last + 1], 77)
     check(spark, lambda seconds: event_time(seconds, clock_ms=77), cases, "bigint")
 
 
@@ -98,7 +101,11 @@ def test_periods_are_in_utc_and_also_work_before_1970(spark):
 
 
 def test_terms(spark):
-    cases = {"Big big_1 BIG天气好, 雨": ["big", "big_1", "天气", "气好"], "a\N{KELVIN SIGN}b": ["a", "b"], "!": []}
+    cases = {
+        "Big big_1 BIG天气好, 雨": ["big", "big_1", "天气", "气好"],
+        "a\N{KELVIN SIGN}b": ["a", "b"],
+        "!": [],
+    }
     check(spark, lambda title: F.sort_array(terms(title)), cases)
 
 

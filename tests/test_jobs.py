@@ -1,72 +1,19 @@
-"""The batch jobs and the command line."""
+"""The batch jobs, where comparing a query with its SQL does not show enough."""
 
-import gzip
-import json
 from datetime import timedelta
 
-import pyarrow.parquet as pq
-
-from tests.rows import START, arrow_table, item, items, message, values
+from tests.odd_tables import java_id
+from tests.rows import START, frame, item, items, message, messages, values
 from trendloom import schemas
-from trendloom.cli import main
+from trendloom.audits.topic_table import drift_from_log
 from trendloom.jobs.archive import archive_items, read_archive
 from trendloom.jobs.history import row_versions, table_as_of
+from trendloom.jobs.maintenance import migrate_ids
+from trendloom.jobs.merge import merge_items
+from trendloom.jobs.rebuild import rebuild_topic_table
 from trendloom.operators.upsert import latest_by_id
-from trendloom.session import SETTINGS, temporary_settings
-from trendloom.sinks.database import Database, DatabaseTopicTable
-from trendloom.sinks.keyed_table import load_table
-from trendloom.sources.tables import read_table
-
-
-def run(spark, command: str) -> None:
-    """Run a command in the tests' session, whose time zone it would otherwise change for good."""
-    zone = "spark.sql.session.timeZone"
-    with temporary_settings(spark, {zone: SETTINGS[zone]}):
-        main(command.split())
-
-
-def test_dumps_count_in_order_of_file_name_and_line(spark, tmp_path):
-    dumps = tmp_path / "dumps"
-    dumps.mkdir()
-    lines = [json.dumps({"title": "BB", "rank": 1, "hot_count": n}) for n in range(3000)]
-    (dumps / "b.txt").write_text("\n".join(lines))
-    # The second line is broken on purpose.
-    (dumps / "a.txt.gz").write_bytes(gzip.compress(b'{"title":"Aa","rank":1}\n{"title\n'))
-
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        run(spark, f"load-dumps --dumps {dumps} --output {tmp_path} --clock-ms 5")
-    topics, quarantine = load_table(spark, tmp_path / "topics"), load_table(spark, tmp_path / "quarantine")
-    assert values(topics, "title", "hot_count", "event_time") == [("Aa", 2999, 5)]
-    assert values(quarantine, "file_name", "msg_value") == [("a.txt.gz", '{"title')]
-
-
-def test_the_stream_goes_on_from_a_rebuilt_table(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table([message(1, title="Aa", hot_count=1)], schemas.MESSAGES), tmp_path / "log")
-    pq.write_table(arrow_table([message(2, title="BB", hot_count=2)], schemas.MESSAGES), tmp_path / "inbox/1")
-
-    run(spark, f"rebuild --messages {tmp_path}/log --output {tmp_path}")
-    folders = f"--inbox {tmp_path}/inbox --side-output {tmp_path}/side --progress {tmp_path}/progress"
-    run(spark, f"stream {folders} --table {tmp_path}/topics --once")
-    run(spark, f"export {tmp_path}/topics --output {tmp_path}/plain")
-    assert values(spark.read.parquet(f"{tmp_path}/plain"), "title", "hot_count") == [("Aa", 2)]
-
-
-def test_the_stream_command_writes_to_a_database(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table([message(1, title="很好", rank=1)], schemas.MESSAGES), tmp_path / "inbox/1")
-    url = f"jdbc:derby:{tmp_path}/db;create=true"
-    folders = f"--inbox {tmp_path}/inbox --side-output {tmp_path}/side --progress {tmp_path}/progress"
-    run(spark, f"stream {folders} --jdbc-url {url} --table topics --batch-size 1 --once")
-    written = DatabaseTopicTable(spark, Database(url), "topics").read()
-    assert values(written, "id", "sentiment_label") == [("2cbd0623", "POSITIVE")]
-
-
-def test_queries_can_be_listed_and_run(spark, odd_dir, capsys):
-    run(spark, "list")
-    assert "lexicon_accuracy" in capsys.readouterr().out
-    run(spark, f"query lexicon_accuracy --data {odd_dir}")
-    assert "share_of_human" in capsys.readouterr().out
+from trendloom.schemas import TOPIC_COLUMNS
+from trendloom.sources.tables import read_items, read_table
 
 
 def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
@@ -74,7 +21,8 @@ def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
     archive_items(items(spark, [item(1, minutes=179), item(2, minutes=180)]), tmp_path)
     corrected = items(spark, [item(3, minutes=179), item(4, minutes=180)])
     assert archive_items(corrected, tmp_path, second_day) == [second_day]
-    assert values(read_archive(spark, tmp_path), "seq", "crawl_day") == [(1, first_day), (4, second_day)]
+    archived = values(read_archive(spark, tmp_path), "seq", "crawl_day")
+    assert archived == [(1, first_day), (4, second_day)]
     assert values(read_archive(spark, tmp_path, first_day), "seq") == [(1,)]
 
     archive_items(items(spark, []), tmp_path, first_day)
@@ -82,8 +30,38 @@ def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
 
 
 def test_history_gives_the_table_as_of_any_point(spark, odd_dir):
-    log = read_table(spark, odd_dir, "trend_items")
+    log = read_items(spark, odd_dir)
     versions = row_versions(log, clock_ms=5)
     for seq in (1000, 2**62):
         expected = latest_by_id(log.where(log.seq <= seq), clock_ms=5)
-        assert values(table_as_of(versions, seq)) == values(expected, *schemas.TOPIC_COLUMNS)
+        assert values(table_as_of(versions, seq)) == values(expected, *TOPIC_COLUMNS)
+
+
+def test_merging_the_same_items_again_in_place_changes_nothing(spark, odd_dir, tmp_path):
+    batch, stored = read_items(spark, odd_dir), read_table(spark, odd_dir, "stored_topics")
+    once = merge_items(batch, stored, tmp_path, clock_ms=5)
+    twice = merge_items(batch, once, tmp_path, clock_ms=5)
+    assert values(twice, *TOPIC_COLUMNS) == values(once, *TOPIC_COLUMNS)
+    assert twice.where("action = 'INSERTED'").isEmpty()
+
+
+def test_migrating_again_in_place_changes_nothing(spark, odd_dir, tmp_path):
+    once = migrate_ids(read_table(spark, odd_dir, "stored_topics"), tmp_path)
+    assert values(migrate_ids(once, tmp_path), *TOPIC_COLUMNS) == values(once, *TOPIC_COLUMNS)
+
+
+def test_a_rebuilt_table_has_not_drifted_whatever_its_clock(spark, odd_dir, tmp_path):
+    log = read_table(spark, odd_dir, "feed_messages")
+    assert drift_from_log(rebuild_topic_table(log, tmp_path), log).isEmpty()
+
+
+def test_drift_names_what_skipped_messages_would_have_changed(spark):
+    stored = frame(spark, [(java_id("old", 1), 1, "old", 10, 0, "NEUTRAL", 7000)], schemas.TOPICS)
+    log = [
+        message(1, title="old", rank=1, hot_count=10, first_crawled=7),
+        message(2, title="old", rank=1, hot_count=20, first_crawled=7),
+        message(3, title="new", rank=1),
+    ]
+    drift = drift_from_log(stored, messages(spark, log))
+    found = values(drift, "title", "is_missing", "stale_columns", "last_seq")
+    assert found == [("new", True, "", 3), ("old", False, "hot_count", 2)]

@@ -18,7 +18,7 @@ from trendloom.operators.readings import readings
 from trendloom.sinks.append_folder import load_appended
 from trendloom.sinks.keyed_table import load_table
 from trendloom.sources.files import stream_table
-from trendloom.sources.tables import read_table
+from trendloom.sources.tables import read_items, read_table
 from trendloom.streaming.model_scores import MODEL_SCORES, start_model_scores
 from trendloom.streaming.queries import sentiment_model_stream
 from trendloom.streaming.runner import CATCH_UP
@@ -30,14 +30,20 @@ def expected(sql, data_dir):
     return run_sql(plain_sql.expand(sql), data_dir)
 
 
+def agreement(rows, label):
+    return (rows[label] == rows.human_label).mean()
+
+
 @pytest.mark.parametrize("scale, lead_over_keywords", [(0.01, 0), (0.1, 0.05)])
 def test_classifier_accuracy(spark, sample_dir, tmp_path, scale, lead_over_keywords):
-    rows = sentiment.train_and_test(read_table(spark, sample_dir(scale), "title_labels"), tmp_path).toPandas()
-    model, keywords = ((rows[name] == rows.human_label).mean() for name in ("predicted_label", "keyword_label"))
+    labels = read_table(spark, sample_dir(scale), "title_labels")
+    rows = sentiment.train_and_test(labels, tmp_path).toPandas()
+    model, keywords = agreement(rows, "predicted_label"), agreement(rows, "keyword_label")
     assert model >= rows.human_label.value_counts(normalize=True).max() + 0.1
     assert model >= keywords + lead_over_keywords
     assert rows.confidence.between(0, 1).all()
-    assert values(load_table(spark, tmp_path / "accuracy")) == [pytest.approx((len(rows), model, keywords))]
+    written = values(load_table(spark, tmp_path / "accuracy"))
+    assert written == [pytest.approx((len(rows), model, keywords))]
 
 
 def test_held_out_titles_are_not_trained_on(spark, tmp_path):
@@ -53,12 +59,13 @@ def test_streamed_labels_agree_with_readers_more_than_keywords_do(spark, sample_
     scored = sentiment_model_stream(spark, sample_dir(0.01))
     sql = "SELECT seq, id, title FROM @enriched_messages"
     assert_same_rows(scored.select("seq", "id", "title"), expected(sql, sample_dir(0.01)))
-    assert values(scored.where("coalesce(title, '') = ''").select("model_label").distinct()) == [("NEUTRAL",)]
+    untitled = scored.where("coalesce(title, '') = ''")
+    assert values(untitled.select("model_label").distinct()) == [("NEUTRAL",)]
 
     judged = usable_judgements(read_table(spark, sample_dir(0.01), "title_labels"))
     rows = judged.join(scored, "title").select("title", "human_label", "model_label").distinct()
     rows = rows.withColumn("keyword_label", keyword_label("title")).toPandas()
-    assert (rows.model_label == rows.human_label).sum() > (rows.keyword_label == rows.human_label).sum()
+    assert agreement(rows, "model_label") > agreement(rows, "keyword_label")
 
 
 def test_scoring_resumes_only_with_the_same_model(spark, odd_dir, tmp_path):
@@ -78,17 +85,19 @@ def test_scoring_resumes_only_with_the_same_model(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("scale", [0.01, 0.1])
 def test_forecast_beats_repeating_the_last_heat(spark, sample_dir, tmp_path, scale):
-    rows = forecast.train_and_test(read_table(spark, sample_dir(scale), "trend_items"), tmp_path).toPandas()
-    model, repeat = ((np.log(rows[name] / rows.heat) ** 2).mean() for name in ("forecast", "previous_heat"))
+    rows = forecast.train_and_test(read_items(spark, sample_dir(scale)), tmp_path).toPandas()
+    model = (np.log(rows.forecast / rows.heat) ** 2).mean()
+    repeat = (np.log(rows.previous_heat / rows.heat) ** 2).mean()
     assert model < repeat
-    assert values(load_table(spark, tmp_path / "error")) == [pytest.approx((len(rows), model, repeat))]
+    written = values(load_table(spark, tmp_path / "error"))
+    assert written == [pytest.approx((len(rows), model, repeat))]
 
 
 def test_forecast_covers_exactly_the_readings_with_history(spark, odd_dir):
     sql = f"""SELECT source, title, crawled_at, heat, lag(heat) OVER w AS previous_heat
         FROM @readings WHERE heat > 0 WINDOW w AS (PARTITION BY source, title ORDER BY crawled_at)
-        QUALIFY row_number() OVER w > 3 AND crawled_at <= lag(crawled_at) OVER w + INTERVAL 15 MINUTE
-            AND crawled_at >= {LAST_DAY}"""
+        QUALIFY row_number() OVER w > 3 AND crawled_at >= {LAST_DAY}
+            AND crawled_at <= lag(crawled_at) OVER w + INTERVAL 15 MINUTE"""
     forecasts = queries.heat_forecast(spark, odd_dir)
     assert_same_rows(forecasts.drop("forecast"), expected(sql, odd_dir))
     assert all(0 < heat < np.inf for (heat,) in values(forecasts, "forecast"))
@@ -96,18 +105,22 @@ def test_forecast_covers_exactly_the_readings_with_history(spark, odd_dir):
 
 @pytest.mark.parametrize("scale", [0.01, 0.1])
 def test_breakouts_get_higher_chances(spark, sample_dir, tmp_path, scale):
-    rows = breakout.train_and_test(read_table(spark, sample_dir(scale), "trend_items"), tmp_path).toPandas()
+    rows = breakout.train_and_test(read_items(spark, sample_dir(scale)), tmp_path).toPandas()
     lead = rows.chance[rows.reached].to_numpy()[:, None] - rows.chance[~rows.reached].to_numpy()
     area = (np.sign(lead).mean() + 1) / 2
     assert area >= 0.7
-    assert load_table(spark, tmp_path / "quality").first().area_under_roc == pytest.approx(area, abs=0.01)
+    written = load_table(spark, tmp_path / "quality").first()
+    assert written.area_under_roc == pytest.approx(area, abs=0.01)
 
 
 def test_breakout_covers_exactly_the_last_days_entries(spark, odd_dir):
-    sql = f"""SELECT source, title, min(crawled_at) AS entered_at, arg_min(rank_num, crawled_at) AS entry_rank,
-            coalesce(min(crawled_at) FILTER (rank_num <= 3) <= entered_at + INTERVAL 1 HOUR, false) AS reached
+    sql = f"""SELECT source, title, min(crawled_at) AS entered_at,
+            arg_min(rank_num, crawled_at) AS entry_rank,
+            coalesce(min(crawled_at) FILTER (rank_num <= 3) <= entered_at + INTERVAL 1 HOUR, false)
+                AS reached
         FROM @readings GROUP BY source, title HAVING entry_rank > 3 AND entered_at >= {LAST_DAY}"""
-    assert_same_rows(queries.breakout_prediction(spark, odd_dir).drop("chance"), expected(sql, odd_dir))
+    predictions = queries.breakout_prediction(spark, odd_dir)
+    assert_same_rows(predictions.drop("chance"), expected(sql, odd_dir))
 
 
 def test_features_do_not_see_the_future(spark, sample_dir):
@@ -119,17 +132,20 @@ def test_features_do_not_see_the_future(spark, sample_dir):
         return values(breakout.list_entries(rows).where(F.col("entered_at") <= now).drop("reached"))
 
     def targets(rows):
-        return values(forecast.forecast_targets(rows).where(F.col("crawled_at") <= now).drop("heat"))
+        until_now = forecast.forecast_targets(rows).where(F.col("crawled_at") <= now)
+        return values(until_now.drop("heat"))
 
     assert entries(items.where(items.crawled_at <= now)) == entries(items) != []
-    altered = F.when(items.crawled_at >= now, F.translate("hot_count", "12345", "23451")).otherwise(items.hot_count)
+    other_heat = F.translate("hot_count", "12345", "23451")
+    altered = F.when(items.crawled_at >= now, other_heat).otherwise(items.hot_count)
     assert targets(items.withColumn("hot_count", altered)) == targets(items) != []
 
 
 def test_shapes_are_sampled_evenly(spark, odd_dir):
     sql = """SELECT source, title, list(heat ORDER BY crawled_at) AS heats
         FROM @readings WHERE heat > 0 GROUP BY ALL HAVING count(*) >= 8"""
-    curves = {(row["source"], row["title"]): row["heats"] for row in expected(sql, odd_dir).to_pylist()}
+    rows = expected(sql, odd_dir).to_pylist()
+    curves = {(row["source"], row["title"]): row["heats"] for row in rows}
     found = {row[:2]: row[2] for row in values(queries.topic_shape_clusters(spark, odd_dir))}
     assert found.keys() == curves.keys()
     for topic, heats in curves.items():
@@ -139,13 +155,15 @@ def test_shapes_are_sampled_evenly(spark, odd_dir):
 
 @pytest.mark.parametrize("scale", [0.01, 0.1])
 def test_shape_clusters_are_tight(spark, sample_dir, tmp_path, scale):
-    rows = shapes.cluster_shapes(read_table(spark, sample_dir(scale), "trend_items"), tmp_path).toPandas()
+    rows = shapes.cluster_shapes(read_items(spark, sample_dir(scale)), tmp_path).toPandas()
     points, cluster = np.stack(rows["shape"]), rows.cluster.to_numpy()
     means = np.stack([points[cluster == number].mean(axis=0) for number in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.95
-    assert ((points - means[cluster]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
-    assert np.allclose([shape for _, shape, _ in values(load_table(spark, tmp_path))], means)
+    within, overall = ((points - means[cluster]) ** 2).sum(), points.var(axis=0).sum() * len(points)
+    assert within <= 0.6 * overall
+    written = values(load_table(spark, tmp_path / "clusters"))
+    assert np.allclose([shape for _, shape, _ in written], means)
 
 
 def test_themes_separate_unrelated_vocabularies(spark):
@@ -155,7 +173,8 @@ def test_themes_separate_unrelated_vocabularies(spark):
         " ".join(f"{subject}_{n}" for n in rng.sample(range(25), 4)) + " good"
         for subject in subjects * 150
     }
-    assigned = themes.assign_themes(frame(spark, [(title,) for title in [*titles, "?"]], "title string"), 3)
+    rows = [(title,) for title in [*sorted(titles), "?"]]
+    assigned = themes.assign_themes(frame(spark, rows, "title string"), 3)
     found = {(title.partition("_")[0], theme, name) for title, theme, name in values(assigned)}
     assert sorted(theme for _, theme, _ in found) == [themes.NO_THEME, 0, 1, 2]
     assert all(term.startswith(subject) for subject, _, name in found for term in name.split())
@@ -167,9 +186,11 @@ def test_themes_account_for_every_reading(spark, odd_dir):
 
 
 def test_segmentation_takes_the_likeliest_path(spark):
-    weights = [(character, -5) for character in "研究生命起源"] + [("研究", -3), ("研究生", -4), ("生命", -3), ("起源", -3)]
+    weights = [(character, -5) for character in "研究生命起源"]
+    weights += [("研究", -3), ("研究生", -4), ("生命", -3), ("起源", -3)]
+    words = frame(spark, weights, "word string, weight int")
     titles = frame(spark, [("研究生命起源",), ("研究生, x 起 源了",), ("none",)], "title string")
-    assert values(segmentation.segment(titles, frame(spark, weights, "word string, weight int"))) == [
+    assert values(segmentation.segment(titles, words)) == [
         ("研究生, x 起 源了", ["研究生", "起", "源", "了"]),
         ("研究生命起源", ["研究", "生命", "起源"]),
     ]
@@ -180,8 +201,9 @@ def test_segmentation_loses_no_character(spark, odd_dir):
         assert "".join(words) == "".join(c for c in title if 0x4E00 <= ord(c) <= 0x9FFF)
 
 
-def test_segmented_scores_agree_with_readers_more(spark, sample_dir):
+def test_segmented_scores_agree_with_readers_more(spark, sample_dir, tmp_path):
     judged = usable_judgements(read_table(spark, sample_dir(0.1), "title_labels"))
-    changed = segmentation.rescore_segmented(judged.select("title").distinct()).where("changed")
-    rows = judged.join(changed, "title").withColumn("keyword_label", label_of(F.col("keyword_score"))).toPandas()
-    assert (rows.segmented_label == rows.human_label).sum() > (rows.keyword_label == rows.human_label).sum()
+    rescored = segmentation.rescore_segmented(judged, tmp_path)
+    changed = judged.join(rescored.where("changed"), "title")
+    rows = changed.withColumn("keyword_label", label_of(F.col("keyword_score"))).toPandas()
+    assert agreement(rows, "segmented_label") > agreement(rows, "keyword_label")

@@ -1,19 +1,21 @@
 """Plans have the intended shape, and hot keys neither change results nor end up in one task."""
 
 import random
+from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, item, items, values
-from trendloom.analytics.overlap import co_trending, similar_sources
+from trendloom.analytics import co_trending
+from trendloom.analytics.overlap import similar_sources
 from trendloom.catalog import QUERIES
 from trendloom.operators.decode import parse_messages
 from trendloom.operators.enrich import enrich
 from trendloom.plans.components import connected_components
-from trendloom.plans.ordered import running_count, running_min, scan_in_order, with_blocks
+from trendloom.plans.ordered import previous, running_count, running_min, scan_in_order, with_blocks
 from trendloom.plans.partitioning import attach, tiled_join
 from trendloom.plans.similar_sets import connecting_pairs, similar_pairs
 from trendloom.plans.workspace import materialize
@@ -42,7 +44,8 @@ def largest_share(rows) -> float:
 
 
 def term_sets(spark, sets):
-    rows = frame(spark, [(n, " ".join(terms)) for n, terms in enumerate(sets)], "set_id bigint, terms string")
+    texts = [(number, " ".join(terms)) for number, terms in enumerate(sets)]
+    rows = frame(spark, texts, "set_id bigint, terms string")
     return rows.withColumn("terms", F.split("terms", " "))
 
 
@@ -66,7 +69,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_ordered_scan_splits_a_single_key(spark):
-    rows = spark.range(20_000).select(F.lit("hot").alias("key"), "id", (F.col("id") * F.col("id")).alias("seq"))
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "id", "id * id AS seq")
     with temporary_settings(spark, MANY_TASKS):
         before, after = {"position": running_count()}, {"next": running_min(F.col("id"))}
         scanned = scan_in_order(with_blocks(rows, "seq"), ["key"], ["seq"], before, after)
@@ -75,6 +78,17 @@ def test_ordered_scan_splits_a_single_key(spark):
         assert values(scanned, "id", "position", "next") == expected
 
 
+def test_ordered_scan_goes_on_from_carried_figures(spark):
+    # Key "a" skips a block, and its second value is null.
+    lines = [("a", 0, 1, 10), ("a", 0, 2, None), ("a", 2, 5, 50), ("a", 3, 6, 60), (None, 1, 3, 30)]
+    rows = frame(spark, lines, "key string, block int, seq int, value int")
+    carried = frame(spark, [("a", 7, 100), ("gone", 1, 1)], "key string, last int, count bigint")
+    before = {"last": previous(F.col("value")), "count": running_count()}
+    scanned = scan_in_order(rows, ["key"], ["seq"], before, carried=carried)
+    expected = [(1, 7, 100), (2, 10, 101), (3, None, None), (5, None, 102), (6, 50, 103)]
+    assert values(scanned, "seq", "last", "count") == expected
+
+
 def test_attaching_facts_splits_a_hot_key(spark, plan_of):
     rows = spark.range(0, 90_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     small_is_skewed = {
@@ -94,14 +108,16 @@ def test_tiled_join_splits_a_crowded_key(spark):
     with temporary_settings(spark, MANY_TASKS):
         pairs = tiled_join(entries, ["key"], "id", left=F.col("id") < 1000)
         assert largest_share(pairs) < 0.3
-        assert pairs.select(F.count("*"), F.count_distinct("a.id", "b.id")).first() == (1_500_000, 1_500_000)
+        counts = pairs.select(F.count("*"), F.count_distinct("a.id", "b.id")).first()
+        assert counts == (1_500_000, 1_500_000)
 
 
 def test_components_of_long_chains(spark):
     nodes = random.Random(2).sample(range(600), 600)
     chains = nodes[:500], nodes[500:]
-    links = frame(spark, [pair for chain in chains for pair in zip(chain, chain[1:])], "a bigint, b bigint")
-    expected = sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
+    pairs = [pair for chain in chains for pair in pairwise(chain)]
+    links = frame(spark, pairs, "a bigint, b bigint")
+    expected = sorted((node, min(chain)) for chain in chains for node in sorted(chain)[1:])
     assert values(connected_components(links, "a", "b")) == expected
 
 
@@ -121,18 +137,21 @@ def test_similar_pairs_are_all_found(spark, threshold):
 def test_a_crowd_of_near_copies_is_connected_by_few_pairs(spark):
     crowd = [[*"abcdefgh", f"n{number}"] for number in range(2000)]
     hanger_on, stranger = [*"abcde", "n7", "x"], [*"abcde", "y", "z"]
-    links = materialize(connecting_pairs(term_sets(spark, [*crowd, hanger_on, stranger]), Fraction(3, 5)))
+    sets = term_sets(spark, [*crowd, hanger_on, stranger])
+    links = materialize(connecting_pairs(sets, Fraction(3, 5)))
     assert links.count() < 3 * len(crowd)
-    assert values(connected_components(links, "id_a", "id_b")) == [(node, 0) for node in range(1, 2001)]
+    roots = connected_components(links, "id_a", "id_b")
+    assert values(roots) == [(node, 0) for node in range(1, 2001)]
 
 
 def test_setting_widespread_titles_aside_loses_no_pair(spark):
     rng = random.Random(5)
-    lists = {
-        f"list {n:02}": {"everywhere", *(str(int(rng.paretovariate(0.3))) for _ in range(rng.randrange(80)))}
-        for n in range(40)
-    }
-    rows = [item(0, title=title, source=source) for source, titles in lists.items() for title in titles]
+
+    def some_titles():
+        return {str(int(rng.paretovariate(0.3))) for _ in range(rng.randrange(80))}
+
+    lists = {f"list {n:02}": {"everywhere", *some_titles()} for n in range(40)}
+    rows = [item(0, title=title, source=name) for name, titles in lists.items() for title in titles]
     expected = [
         (one, other, len(a & b), len(a | b))
         for (one, a), (other, b) in combinations(lists.items(), 2)
@@ -150,4 +169,50 @@ def test_a_huge_crawl_of_twins_needs_no_pairing(spark):
         for title in [*titles, "longer"]
         for place, partner in enumerate([other for other in titles[:6] if other != title][:5], 1)
     ]
-    assert values(co_trending(items(spark, rows))) == expected
+    assert values(co_trending.closest_partners(items(spark, rows))) == expected
+
+
+def closest_partners_directly(crawls):
+    held = defaultdict(set)
+    for number, titles in enumerate(crawls):
+        for title in titles:
+            held[title].add(number)
+    frequent = {title: own for title, own in sorted(held.items()) if len(own) >= 5}
+    for title, own in frequent.items():
+        closest = sorted(
+            (-len(own & theirs) / len(own | theirs), -len(own & theirs), other)
+            for other, theirs in frequent.items()
+            if other != title and len(own & theirs) >= 5
+        )
+        for place, (overlap, together, other) in enumerate(closest[:5], 1):
+            yield title, place, other, -together, -overlap
+
+
+def crawled(spark, crawls):
+    rows = [item(0, minute, title) for minute, titles in enumerate(crawls) for title in titles]
+    return items(spark, rows)
+
+
+def test_keeping_oversized_crawls_out_of_the_search_loses_no_partner(spark):
+    rng = random.Random(6)
+    titles = [f"{n:03}" for n in range(600)]
+    crawls = [rng.sample(titles, rng.randint(260, 300)) for _ in range(7)]
+    crawls += [rng.sample(titles[:80], 12) for _ in range(70)]
+    rng.shuffle(crawls)
+    found = co_trending.closest_partners(crawled(spark, crawls))
+    assert values(found) == list(closest_partners_directly(crawls))
+
+
+def test_a_crawl_with_all_topics_pairs_none_of_them(spark, monkeypatch):
+    couples = [[f"{n:03} a", f"{n:03} b"] for n in range(400)]
+    crawls = [*(couples * 4), [title for couple in couples for title in couple]]
+    meetings, counted = co_trending._meetings, []
+
+    def counting(masks):
+        counted.append(meetings(masks).count())
+        return meetings(masks)
+
+    monkeypatch.setattr(co_trending, "_meetings", counting)
+    found = co_trending.closest_partners(crawled(spark, crawls))
+    assert values(found) == list(closest_partners_directly(crawls))
+    assert counted == [len(couples)]

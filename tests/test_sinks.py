@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame, values
+from tests.rows import at, frame, values
 from trendloom import schemas
 from trendloom.sinks import keyed_table
 from trendloom.sinks.append_folder import AppendFolder, load_appended
@@ -15,17 +15,21 @@ PAIRS = TableLayout("name string, n bigint", keys=["name"])
 
 
 def failing_halfway(rows):
-    return rows.union(rows.withColumn("n", F.when(F.col("n") >= 0, F.raise_error("disk full")).otherwise(0)))
+    failure = F.when(F.col("n") >= 0, F.raise_error("disk full")).otherwise(0)
+    return rows.union(rows.withColumn("n", failure))
 
 
 def test_column_rules_hold_across_merges_of_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
     schema = "name string, first bigint, last bigint, total bigint, peak bigint"
-    table = KeyedTable(spark, tmp_path, TableLayout(schema, ["name"], ["first"], ["total"], ["peak"]))
+    layout = TableLayout(schema, ["name"], ["first"], add_up=["total"], keep_greatest=["peak"])
+    table = KeyedTable(spark, tmp_path, layout)
     for number, n in enumerate([None, 9, 2, 3, 4, 5]):
-        table.upsert(frame(spark, [(None, n, n, n, n), (str(number % 2), n, n, n, n)], schema), str(number))
+        rows = [(None, n, n, n, n), (str(number % 2), n, n, n, n)]
+        table.upsert(frame(spark, rows, schema), str(number))
 
-    assert values(load_table(spark, tmp_path)) == [(None, None, 5, 23, 9), ("0", None, 4, 6, 4), ("1", 9, 5, 17, 9)]
+    expected = [(None, None, 5, 23, 9), ("0", None, 4, 6, 4), ("1", 9, 5, 17, 9)]
+    assert values(load_table(spark, tmp_path)) == expected
     assert len(table.unused_folders()) == 4
     assert values(table.read(version=2), "total") == [(None,), (9,), (9,)]
 
@@ -47,6 +51,30 @@ def test_a_repeated_batch_is_not_added_again(spark, tmp_path):
     assert values(load_table(spark, tmp_path)) == [("a", 2)]
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_the_last_batch(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, TableLayout(PAIRS.schema, ["name"], add_up=["n"]))
+    rows = frame(spark, [("a", 1)], PAIRS.schema)
+    table.upsert(rows, "one")
+    table.upsert(rows, "two")
+    table.compact()
+    KeyedTable(spark, tmp_path).upsert(rows, "two")
+    assert values(load_table(spark, tmp_path)) == [("a", 2)]
+    assert len(table.unused_folders()) == 2
+
+
+def test_a_lookup_by_time_reaches_the_file_scan(spark, tmp_path, capsys):
+    layout = TableLayout("time timestamp, n bigint", keys=["time"])
+    table = KeyedTable(spark, tmp_path, layout)
+    for n in (1, 2):
+        table.upsert(frame(spark, [(at(minute), n) for minute in range(5)], layout.schema), str(n))
+
+    found = table.lookup(frame(spark, [(at(1),), (at(3),)], "time timestamp"), ["time"])
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(time" in capsys.readouterr().out
+    assert values(found) == [(at(1), 2), (at(3), 2)]
+    assert values(table.lookup(frame(spark, [], "time timestamp"), ["time"])) == []
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     saved = save_table(frame(spark, [("a", 1)], PAIRS.schema), tmp_path)
     with pytest.raises(Exception, match="disk full"):
@@ -81,7 +109,8 @@ def test_a_folder_gets_each_batch_whole_and_once(spark, tmp_path):
 
 def test_the_database_keeps_first_titles_exactly(spark, tmp_path):
     # The login is made up for the test; an embedded database accepts any.
-    database = Database(f"jdbc:derby:{tmp_path}/db;create=true", "tester", "made-up", max_connections=3)
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    database = Database(url, "tester", "made-up", max_connections=3)
     titles = [None, "", "null", "it's \"so\"  ", "😀", "长" * 50_000]
     ids = ["", "1", "7f", "ffffffff", "https://lists.example/1", "标"]
 
@@ -89,8 +118,11 @@ def test_the_database_keeps_first_titles_exactly(spark, tmp_path):
         return [(key, n, title, n, 0, "NEUTRAL", n) for key, title in zip(ids, titles)]
 
     # The first rows are staged twice, as by a task that ran again.
-    DatabaseTopicTable(spark, database, "topics", 2).upsert(frame(spark, topics(titles, 1) * 2, schemas.TOPICS))
+    created = DatabaseTopicTable(spark, database, "topics", batch_size=2)
+    assert created.is_empty()
+    created.upsert(frame(spark, topics(titles, 1) * 2, schemas.TOPICS))
     reopened = DatabaseTopicTable(spark, database, "topics")
+    assert not reopened.is_empty()
     reopened.upsert(frame(spark, topics("abcdef", 2) * 2, schemas.TOPICS))
     assert values(reopened.read()) == topics(titles, 2)
 

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result wherever they are cut into batches, stopped or broken off."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -11,29 +12,43 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import arrow_table, at, frame, item, message, values
+from tests.rows import arrow_table, at, frame, item, message, messages, values, write_rows
 from trendloom import plain_sql, schemas
 from trendloom.sinks.append_folder import load_appended
 from trendloom.sinks.keyed_table import KeyedTable, load_table
 from trendloom.sources.files import stream_folder
 from trendloom.sources.message_log import RECORD_SCHEMA, KafkaLog, MirroredLog, as_messages
 from trendloom.sources.tables import PINNED_CLOCK_MS, TABLE_SCHEMAS, read_table, table_path
-from trendloom.streaming import arrival_order, first_seen, per_message, rankings, runner, sessions, windows
+from trendloom.streaming import (
+    arrival_order,
+    first_seen,
+    per_message,
+    rankings,
+    runner,
+    sessions,
+    windows,
+)
+from trendloom.streaming.recovery import run_with_two_stops
 from trendloom.streaming.runner import Pacing
 from trendloom.streaming.topic_table import open_topic_table, start_topic_table
 
 ONCE = Pacing(interval_ms=None, max_retries=0)
+WITH_RETRIES = Pacing(interval_ms=None, retry_pause_ms=0)
 
 # Query name: the job, its input, and the schema of its output if it appends instead of upserting.
 JOBS = {
-    "window_stats": (partial(windows.start_window_stats, clock_ms=PINNED_CLOCK_MS), "feed_messages", None),
+    "window_stats": (windows.start_window_stats, "feed_messages", None),
     "stream_negative_alerts": (windows.start_negative_alerts, "trend_items", None),
-    "stream_late_rows": (partial(arrival_order.start_late_rows, clock_ms=PINNED_CLOCK_MS), "trend_items", None),
+    "stream_late_rows": (arrival_order.start_late_rows, "trend_items", None),
     "stream_windows_with_cutoff": (arrival_order.start_closing_windows, "trend_items", None),
     "stream_rank_jumps": (arrival_order.start_rank_jumps, "trend_items", arrival_order.RANK_JUMPS),
     "stream_leaderboard": (rankings.start_leaderboard, "trend_items", None),
     "stream_minute_top_topics": (rankings.start_minute_top, "trend_items", None),
-    "stream_drop_resends": (first_seen.start_dropping_resends, "feed_messages", first_seen.FIRST_COPIES),
+    "stream_drop_resends": (
+        first_seen.start_dropping_resends,
+        "feed_messages",
+        first_seen.FIRST_COPIES,
+    ),
     "stream_new_topics": (first_seen.start_new_topics, "feed_messages", first_seen.ANNOUNCEMENTS),
     "stream_topic_sessions": (sessions.start_topic_waves, "trend_items", None),
     "stream_silent_sources": (sessions.start_silences, "trend_items", None),
@@ -76,6 +91,8 @@ def test_result_survives_cuts_restarts_and_crashes(spark, odd_dir, tmp_path, mon
     start, input_name, appended = JOBS[name]
     result = str(tmp_path / "result")
     extras = {
+        "window_stats": {"clock_ms": PINNED_CLOCK_MS},
+        "stream_late_rows": {"clock_ms": PINNED_CLOCK_MS},
         "stream_windows_with_cutoff": {"late_output": str(tmp_path / "late")},
         "stream_new_topics": {"stored": read_table(spark, odd_dir, "stored_topics")},
     }
@@ -107,7 +124,7 @@ def test_result_survives_cuts_restarts_and_crashes(spark, odd_dir, tmp_path, mon
 
     # Some outputs are written and others not, and the batch is tried again.
     monkeypatch.setattr(KeyedTable, "upsert", fail_once_per_table)
-    feed.run(start, fourth, Pacing(interval_ms=None, retry_pause_ms=0))
+    feed.run(start, fourth, WITH_RETRIES)
 
     expected = run_sql(plain_sql.statement(name), odd_dir)
     written = load_appended(spark, result, appended) if appended else load_table(spark, result)
@@ -124,13 +141,68 @@ def test_main_job_loses_nothing_when_its_retries_run_out(spark, tmp_path, monkey
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(table, "upsert", lambda rows, batch: crash(attempts.append(batch)))
         colliding = message(2, title="BB", rank=1, hot_count=20, first_crawled=3)
-        feed.run(start, [colliding, message(3, text="{")], Pacing(interval_ms=None, retry_pause_ms=0))
+        feed.run(start, [colliding, message(3, text="{")], WITH_RETRIES)
     assert len(attempts) == 4
     feed.run(start, [])
 
-    assert values(table.read(), "title", "hot_count", "event_time", "applied") == [("Aa", 20, 3000, 2)]
+    topics = values(table.read(), "title", "hot_count", "event_time", "applied")
+    assert topics == [("Aa", 20, 3000, 2)]
     assert values(load_appended(spark, f"{tmp_path}/tap", "seq bigint")) == [(1,), (2,), (3,)]
-    assert values(load_appended(spark, f"{tmp_path}/quarantine", "seq bigint, msg_value string")) == [(3, "{")]
+    assert values(load_appended(spark, f"{tmp_path}/quarantine"), "seq", "msg_value") == [(3, "{")]
+
+
+def test_the_recovery_drill_repeats_a_batch_without_a_trace(spark, tmp_path, caplog):
+    # Every tenth message is broken on purpose.
+    log = [message(seq, hot_count=seq) if seq % 10 else message(seq, text="{") for seq in range(60)]
+    with caplog.at_level("INFO", "trendloom"):
+        topics = run_with_two_stops(messages(spark, log), str(tmp_path))
+    assert "has batch-0000000001" in caplog.text
+    assert values(topics, "hot_count", "applied", "last_seq") == [(59, 54, 59)]
+    quarantined = values(load_appended(spark, f"{tmp_path}/quarantine"), "seq")
+    assert quarantined == [(seq,) for seq in range(0, 60, 10)]
+
+
+def test_sentiment_events_are_not_repeated_after_a_crash(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, schemas.MESSAGES)
+    output, quarantine = f"{tmp_path}/output", f"{tmp_path}/quarantine"
+    start = partial(per_message.start_sentiment_events, output=output, quarantine=quarantine)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(runner, "with_retries", lambda write, *limits: crash(write()))
+        feed.run(start, [message(1, title="good"), message(2, text="{")])
+    feed.run(start, [message(3, title="差")])
+    assert values(load_appended(spark, output), "seq", "score") == [(1, 1), (3, -1)]
+    assert values(load_appended(spark, quarantine), "seq") == [(2,)]
+
+
+def test_two_feeds_match_however_they_interleave(spark, odd_dir, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.MESSAGES)
+    log = pq.read_table(table_path(odd_dir, "feed_messages"))
+    lines = pq.read_table(table_path(odd_dir, "trend_items"))
+    (tmp_path / "items").mkdir()
+    other_feed = stream_folder(spark, f"{tmp_path}/items", schemas.ITEMS)
+    start = partial(windows.start_feed_match, items=other_feed, target=f"{tmp_path}/matches")
+
+    for turn, (sent, crawled) in enumerate([(log[:900], lines[:50]), (log[900:], lines[50:])]):
+        pq.write_table(crawled, tmp_path / f"items/{turn}.parquet")
+        feed.run(start, sent)
+    expected = run_sql(plain_sql.statement("stream_two_feed_match"), odd_dir)
+    assert_same_rows(load_table(spark, f"{tmp_path}/matches"), expected)
+
+
+@pytest.mark.parametrize(
+    "job, rows_per_item",
+    [
+        (sessions.start_topic_waves, 1),
+        (partial(windows.start_negative_alerts, min_sightings=1), 10),
+    ],
+)
+def test_max_lateness_drops_only_what_is_later(spark, tmp_path, job, rows_per_item):
+    feed = Feed(spark, tmp_path, schemas.ITEMS)
+    start = partial(job, target=f"{tmp_path}/table", max_lateness=timedelta(hours=1))
+    feed.run(start, [item(1, 0, "bad"), item(2, 500, "bad")])
+    feed.run(start, [item(3, 0, "bad"), item(2, 500, "bad"), item(4, 470, "bad")])
+    counts = values(load_table(spark, f"{tmp_path}/table"), "sightings")
+    assert counts == [(1,)] * 3 * rows_per_item
 
 
 def test_a_new_progress_folder_does_not_pass_for_a_repeat(spark, tmp_path):
@@ -177,11 +249,12 @@ def test_added_words_count_without_a_restart(spark, tmp_path):
     inbox.mkdir()
     lexicon.mkdir()
     stream = stream_folder(spark, str(inbox), schemas.MESSAGES)
-    query = per_message.start_lexicon_scores(stream, str(lexicon), output, f"{tmp_path}/progress", runner.UNPAUSED)
+    folders = str(lexicon), output, f"{tmp_path}/progress"
+    query = per_message.start_lexicon_scores(stream, *folders, runner.UNPAUSED)
     try:
         for seq, word in enumerate(["sunny", "day"]):
-            pq.write_table(arrow_table([(word, 1, None)], schemas.LEXICON), lexicon / f"{seq}.parquet")
-            pq.write_table(arrow_table([message(seq, title="sunny day")], schemas.MESSAGES), tmp_path / "next")
+            write_rows([(word, 1, None)], schemas.LEXICON, lexicon / f"{seq}.parquet")
+            write_rows([message(seq, title="sunny day")], schemas.MESSAGES, tmp_path / "next")
             (tmp_path / "next").rename(inbox / f"{seq}.parquet")
             query.processAllAvailable()
     finally:
@@ -192,10 +265,10 @@ def test_added_words_count_without_a_restart(spark, tmp_path):
 def test_a_subscriber_starts_at_the_end_only_the_first_time(spark, tmp_path):
     log = MirroredLog(f"{tmp_path}/log", f"{tmp_path}/progress")
     for seq, value in enumerate([b"old", "新".encode(), b"\xff", None]):
-        segment = tmp_path / "log" / f"segment={seq}"
-        segment.mkdir(parents=True)
-        pq.write_table(arrow_table([(seq, None, value, 0, seq, at(0))], RECORD_SCHEMA), segment / "0.parquet")
-        per_message.start_forwarding(log.subscribe(spark), f"{tmp_path}/out", log.progress, ONCE).awaitTermination()
+        record = seq, None, value, 0, seq, at(0)
+        write_rows([record], RECORD_SCHEMA, tmp_path / f"log/segment={seq}/0.parquet")
+        folders = f"{tmp_path}/out", log.progress
+        per_message.start_forwarding(log.subscribe(spark), *folders, ONCE).awaitTermination()
     received = load_appended(spark, f"{tmp_path}/out", per_message.VALUES)
     assert values(received) == [(1, "新"), (2, "\N{REPLACEMENT CHARACTER}"), (3, None)]
 
@@ -204,7 +277,8 @@ def test_kafka_records_keep_their_order_within_a_partition(spark):
     positions = [(0, 1), (1, 1), (0, 2), (0, 2**40)]
     schema = RECORD_SCHEMA.removeprefix("seq bigint, ")
     records = frame(spark, [(b"k", b"v", *position, at(0)) for position in positions], schema)
-    assert [row[1:] for row in values(as_messages(records), "seq", "partition_id", "msg_offset")] == positions
+    by_seq = values(as_messages(records), "seq", "partition_id", "msg_offset")
+    assert [row[1:] for row in by_seq] == positions
 
 
 def test_kafka_subscription_options():

@@ -24,6 +24,7 @@ def chart_series(items: DataFrame, carry_minutes: int = 9, smooth_minutes: int =
     blocks = TimeBlocks(behind=(carry_minutes + smooth_minutes) * MINUTE)
     minute = F.unix_micros("minute_start")
     curve = Window.partitionBy("source", "title", "block").orderBy(minute)
+    last_minutes = curve.rangeBetween((1 - smooth_minutes) * step, 0)
     held_until = F.least(minute + carry_minutes * step, F.lead(minute).over(curve) - step)
     observed = (
         readings(items)
@@ -34,8 +35,9 @@ def chart_series(items: DataFrame, carry_minutes: int = 9, smooth_minutes: int =
         blocks.assign(observed, "minute_start")
         .withColumn("held_until", held_until)
         .withColumn("filled", F.explode(F.sequence(minute, "held_until", F.lit(step))))
-        .withColumns({"carried": F.col("filled") > minute, "minute_start": F.timestamp_micros("filled")})
-        .withColumn("smoothed", F.avg("heat").over(curve.rangeBetween((1 - smooth_minutes) * step, 0)))
+        .withColumn("carried", F.col("filled") > minute)
+        .withColumn("minute_start", F.timestamp_micros("filled"))
+        .withColumn("smoothed", F.avg("heat").over(last_minutes))
         .where(blocks.owns("minute_start"))
         .select("source", "title", "minute_start", "heat", "rank_num", "carried", "smoothed")
     )
@@ -47,7 +49,11 @@ def bursts(
     min_history: int = 5,
     min_ratio: Fraction | int = 3,
 ) -> DataFrame:
-    """The readings whose heat is at least `min_ratio` times the topic's recent mean on that list."""
+    """The readings whose heat is at least `min_ratio` times their `baseline`.
+
+    The baseline is the mean heat of the topic on that list within `look_back` before the reading.
+    It needs a `history` of at least `min_history` readings. The comparison is exact.
+    """
     blocks = TimeBlocks(behind=look_back)
     curve = Window.partitionBy("source", "title", "block").orderBy(F.unix_micros("crawled_at"))
 

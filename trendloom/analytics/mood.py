@@ -11,11 +11,11 @@ from trendloom.operators.readings import listed
 def shifts(
     items: DataFrame, look_back_hours: int = 6, min_topics: int = 10, min_z: float = 2.0
 ) -> DataFrame:
-    """The hours whose `mood` is at least `min_z` standard errors from the list's `baseline`.
+    """Each list's hourly `mood`, which `is_shift` if it is `min_z` standard errors off `baseline`.
 
     Mood is the mean score of the distinct topics that a list shows in an hour, so it does not
     depend on how often the list is crawled. The baseline is the same mean over the hours before.
-    Both need `min_topics`. `z` compares the two means, with the variance pooled over both.
+    `z` compares the two with their pooled variance. It is null unless both have `min_topics`.
     """
     hour = period_number("hour_start", HOUR)
     before = Window.partitionBy("source").orderBy(hour).rangeBetween(-look_back_hours, -1)
@@ -34,11 +34,12 @@ def shifts(
     topics, balance, polar = (F.col(name) + F.col(f"{name}_before") for name in sums)
     variance = polar / topics - (balance / topics) ** 2
     standard_error = F.sqrt(variance * (1 / F.col("topics") + 1 / F.col("topics_before")))
+    z = F.try_divide(F.col("mood") - F.col("baseline"), standard_error)
+    has_enough = (F.col("topics") >= min_topics) & (F.col("topics_before") >= min_topics)
     return (
-        hours.where((F.col("topics") >= min_topics) & (F.col("topics_before") >= min_topics))
-        .withColumn("mood", F.expr("balance / topics"))
+        hours.withColumn("mood", F.expr("balance / topics"))
         .withColumn("baseline", F.expr("balance_before / topics_before"))
-        .withColumn("z", F.try_divide(F.col("mood") - F.col("baseline"), standard_error))
-        .where(F.abs("z") >= min_z)
-        .select("source", "hour_start", "topics", "mood", "baseline", "z")
+        .withColumn("z", F.when(has_enough, z))
+        .withColumn("is_shift", F.coalesce(F.abs("z") >= min_z, F.lit(False)))
+        .select("source", "hour_start", "topics", "mood", "baseline", "z", "is_shift")
     )

@@ -36,7 +36,7 @@ def opinion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mood_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a list's mood turned clearly against that of the six hours before."""
+    """Each list's mood by hour, marked where it departs clearly from the six hours before."""
     return mood.shifts(read_items(spark, data_dir))
 
 

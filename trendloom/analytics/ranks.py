@@ -104,7 +104,8 @@ def _crawls(items: DataFrame) -> DataFrame:
 
 def _with_next_crawl(crawls: DataFrame, within: timedelta) -> DataFrame:
     blocks = TimeBlocks(ahead=within)
-    following = F.lead("crawled_at").over(Window.partitionBy("source", "block").orderBy("crawled_at"))
+    in_order = Window.partitionBy("source", "block").orderBy("crawled_at")
+    following = F.lead("crawled_at").over(in_order)
     is_near = micros_between("crawled_at", following) <= micros(within)
     return (
         blocks.assign(crawls, "crawled_at")

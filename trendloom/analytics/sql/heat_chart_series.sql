@@ -1,9 +1,11 @@
 WITH filled AS (
-    SELECT source, title, time_bucket(INTERVAL 1 MINUTE, crawled_at) + to_minutes(age) AS minute_start,
+    SELECT source, title,
+        time_bucket(INTERVAL 1 MINUTE, crawled_at) + to_minutes(age) AS minute_start,
         heat, rank_num, age > 0 AS carried
-    FROM @readings, range(10) ages(age)
-    QUALIFY row_number() OVER (PARTITION BY source, title, minute_start ORDER BY crawled_at DESC) = 1
+    FROM (SELECT *, unnest(range(10)) AS age FROM @readings)
+    WINDOW w AS (PARTITION BY source, title, minute_start ORDER BY crawled_at DESC)
+    QUALIFY row_number() OVER w = 1
 )
-SELECT *, avg(heat) OVER (
-    PARTITION BY source, title ORDER BY epoch(minute_start) RANGE 240 PRECEDING) AS smoothed
+SELECT *, avg(heat) OVER recent AS smoothed
 FROM filled
+WINDOW recent AS (PARTITION BY source, title ORDER BY epoch(minute_start) RANGE 240 PRECEDING)

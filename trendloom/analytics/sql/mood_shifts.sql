@@ -16,6 +16,7 @@ WITH shown AS (
     GROUP BY source, hour_start
 )
 SELECT source, hour_start, topics, mood, baseline,
-    (mood - baseline) / sqrt(variance * (1 / topics + 1 / topics_before)) AS z
+    CASE WHEN topics >= 10 AND topics_before >= 10 AND variance > 0
+        THEN (mood - baseline) / sqrt(variance * (1 / topics + 1 / topics_before)) END AS z,
+    coalesce(abs(z) >= 2, false) AS is_shift
 FROM compared
-WHERE topics >= 10 AND topics_before >= 10 AND variance > 0 AND abs(z) >= 2

@@ -6,5 +6,6 @@ crawls AS (SELECT DISTINCT source, crawl, crawled_at FROM numbered WHERE crawl >
 SELECT source, crawled_at, title, old_rank, new_rank,
     CASE WHEN old_rank IS NULL THEN 'ENTERED' WHEN new_rank IS NULL THEN 'LEFT'
          WHEN new_rank < old_rank THEN 'UP' ELSE 'DOWN' END AS movement
-FROM (SELECT * FROM later FULL JOIN earlier USING (source, title, crawl)) JOIN crawls USING (source, crawl)
+FROM (SELECT * FROM later FULL JOIN earlier USING (source, title, crawl))
+JOIN crawls USING (source, crawl)
 WHERE old_rank IS DISTINCT FROM new_rank

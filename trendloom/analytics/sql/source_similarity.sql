@@ -1,5 +1,6 @@
 WITH shown AS (
-    SELECT source, title, count(*) OVER (PARTITION BY source) AS n FROM @listed_items GROUP BY source, title
+    SELECT source, title, count(*) OVER (PARTITION BY source) AS n
+    FROM @listed_items GROUP BY source, title
 )
 SELECT a.source AS source_a, b.source AS source_b, count(*) AS shared, a.n + b.n - shared AS combined,
     shared / combined AS similarity

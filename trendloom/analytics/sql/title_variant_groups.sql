@@ -1,7 +1,8 @@
 WITH titles AS (
     SELECT title, count(DISTINCT seq) AS sightings,
         list_transform(string_split(title, ''), lambda c:
-            CASE WHEN unicode(c) BETWEEN 65281 AND 65374 THEN chr(unicode(c) - 65248) ELSE c END) AS narrow
+            CASE WHEN unicode(c) BETWEEN 65281 AND 65374
+                THEN chr(unicode(c) - 65248) ELSE c END) AS narrow
     FROM trend_items WHERE title IS NOT NULL GROUP BY title
 ), plain AS (
     SELECT title, sightings, regexp_replace(

@@ -1,4 +1,4 @@
-"""Titles that mean the same: respellings, rewordings, and the stories that rewordings chain into."""
+"""Titles that mean the same: respellings, rewordings, and the stories that these chain into."""
 
 from fractions import Fraction
 

@@ -1,7 +1,9 @@
 WITH shown AS (
     SELECT hot_count, count(DISTINCT seq) AS sightings, @heat_value AS heat,
         regexp_extract(
-            replace(hot_count, ',', ''), '([0-9]+(?:\.[0-9]{1,8})?)[0-9]* *([万亿]?)', ['number', 'unit']) AS part
+            replace(hot_count, ',', ''),
+            '([0-9]+(?:\.[0-9]{1,8})?)[0-9]* *([万亿]?)',
+            ['number', 'unit']) AS part
     FROM trend_items WHERE hot_count IS NOT NULL GROUP BY hot_count
 )
 SELECT hot_count, sightings, heat,

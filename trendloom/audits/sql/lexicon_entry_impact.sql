@@ -9,6 +9,7 @@ WITH titles AS (
 ), judged AS (
     SELECT *, sum(effect) OVER (PARTITION BY title) AS balance FROM hits WHERE effect <> 0
 )
-SELECT term AS entry, polarity, count(title) AS titles, coalesce(sum(seen), 0)::BIGINT AS sightings,
+SELECT term AS entry, polarity, count(title) AS titles,
+    coalesce(sum(seen), 0)::BIGINT AS sightings,
     count(*) FILTER (sign(balance) <> sign(balance - effect)) AS decisive
 FROM @builtin_entries LEFT JOIN judged USING (term) GROUP BY term, polarity

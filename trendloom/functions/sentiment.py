@@ -48,6 +48,12 @@ def chinese_keywords(title: Column | str) -> Column:
     return F.array_compact(F.array(*(F.when(F.contains(title, F.lit(w)), w) for w in words)))
 
 
+def without_keywords(title: Column | str) -> Column:
+    """The lower-cased title with a space in place of every keyword."""
+    any_keyword = "|".join([_ENGLISH_KEYWORD, *POSITIVE_CHINESE, *NEGATIVE_CHINESE])
+    return F.regexp_replace(F.lower(title), any_keyword, " ")
+
+
 def keyword_hits(title: Column | str) -> dict[str, Column]:
     """The four hit counts behind a score, by column name. A null title has no hits."""
     text = F.coalesce(title, F.lit(""))

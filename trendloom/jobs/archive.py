@@ -37,7 +37,7 @@ def archive_items(
     rows = items.distinct().withColumn("crawl_day", utc_day("crawled_at"))
     if day is None:
         # Otherwise every task would write a small file for every day. A large day is still split.
-        rows = rows.hint("rebalance", "crawl_day")
+        rows = rows.repartitionByRange("crawl_day", "seq")
 
     root = Location(items.sparkSession, archive)
     pending = root.hidden_child()

@@ -1,5 +1,6 @@
 WITH writes AS (
-    SELECT DISTINCT *, (rank_num, hot_count, sentiment_score, sentiment_label, event_time) AS measures
+    SELECT DISTINCT *,
+        (rank_num, hot_count, sentiment_score, sentiment_label, event_time) AS measures
     FROM @enrich_items
 ), changes AS (
     SELECT * REPLACE (first_value(title) OVER w AS title)

@@ -4,7 +4,9 @@ The model is a multinomial logistic regression. It sees a title's terms and also
 so with few judgements it stays close to the keywords, and with more it learns where they fail.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -26,7 +28,11 @@ from trendloom.plans.workspace import materialize
 from trendloom.sinks.keyed_table import save_table
 
 # The model has three weights per feature and goes to every executor, so its size is bounded.
-MAX_FEATURES = 2**18
+MAX_FEATURES = 2**15
+
+# Below that bound, the model gets one feature for so many examples, but no fewer than the minimum.
+_EXAMPLES_PER_FEATURE = 8
+_MIN_FEATURES = 500
 
 # One judgement in this many, by `label_id`, is held out for testing.
 TEST_ONE_IN = 5
@@ -46,20 +52,20 @@ def train_classifier(judgements: DataFrame) -> PipelineModel:
         .agg(F.count("*").alias("weight"))
     )
     examples = materialize(_with_clues(examples).drop("title"))
-    vectorizer = CountVectorizer(
-        inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES, minDF=3
-    )
+    totals = examples.select(_label_counts()).first()
+    vectorizer = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES)
+    counter = vectorizer.fit(_telling_clues(examples, totals))
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
         # Few terms carry sentiment, so a sparse penalty fits. It counts for less as data grows.
-        regParam=1 / examples.count(),
+        regParam=1 / sum(totals),
         elasticNetParam=0.8,
         standardization=False,
         maxIter=40,
         tol=1e-4,
     )
-    return Pipeline(stages=[vectorizer, regression]).fit(examples)
+    return PipelineModel([counter, regression.fit(counter.transform(examples))])
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -110,6 +116,26 @@ def train_and_test(labels: DataFrame, output: str) -> DataFrame:
     return predictions
 
 
+def _label_counts() -> list[Column]:
+    return [F.count_if(F.col("label") == number) for number in range(len(LABELS))]
+
+
+def _telling_clues(examples: DataFrame, totals: Sequence[int]) -> DataFrame:
+    """The clues whose labels depart most from the overall mix, by chi-square, one to a row."""
+    expected = [F.count("*") * (total / sum(totals)) for total in totals]
+    chi_square = sum((seen - due) ** 2 / due for seen, due in zip(_label_counts(), expected))
+    features = min(MAX_FEATURES, max(_MIN_FEATURES, sum(totals) // _EXAMPLES_PER_FEATURE))
+    return (
+        examples.select("label", F.explode("clues").alias("clue"))
+        .groupBy("clue")
+        .agg(F.count("*").alias("examples"), chi_square.alias("chi_square"))
+        .where(F.col("examples") >= 3)
+        .orderBy(F.desc("chi_square"), "clue")
+        .limit(features)
+        .select(F.array("clue").alias("clues"))
+    )
+
+
 def _with_clues(rows: DataFrame) -> DataFrame:
     """Add what the classifier sees: the terms, and the keyword score with and without negation."""
 

@@ -56,6 +56,6 @@ def cluster_shapes(items: DataFrame, output: str, clusters: int = 4, seed: int =
     clustered = save_table(clustered, f"{output}/shapes")
 
     mean_shape = F.array(*(F.avg(F.get("shape", point)) for point in range(POINTS)))
-    summary = clustered.groupBy("cluster").agg(mean_shape.alias("shape"), F.count("*").alias("size"))
-    save_table(summary, f"{output}/clusters")
+    figures = [mean_shape.alias("shape"), F.count("*").alias("size")]
+    save_table(clustered.groupBy("cluster").agg(*figures), f"{output}/clusters")
     return clustered

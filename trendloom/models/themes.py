@@ -5,15 +5,16 @@ so a topic that is on all lists does not get a theme to itself. Sentiment keywor
 that themes follow the subject and not the mood.
 """
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.heat import exact_sum
-from trendloom.functions.sentiment import has_keyword, keyword_score
+from trendloom.functions.sentiment import keyword_score, without_keywords
 from trendloom.functions.text import terms
 from trendloom.functions.times import utc_day
 from trendloom.operators.readings import readings
@@ -38,29 +39,30 @@ _TITLES_PER_STEP = 5000
 def assign_themes(
     titles: DataFrame, themes: int = 12, seed: int = 1, model_path: str | None = None
 ) -> DataFrame:
-    """Give each distinct `title` its likeliest `theme`, named by its heaviest `theme_terms`."""
-    titles = materialize(titles.select("title", terms("title").alias("terms")))
-    vocabulary = _vocabulary(titles)
+    """Give each distinct `title` its likeliest `theme`, named by its `theme_terms`."""
+    titles = materialize(titles.select("title", terms(without_keywords("title")).alias("terms")))
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=_MIN_TITLES
+    ).fit(titles)
+    vocabulary = counter.vocabulary
     if not vocabulary:
         return titles.selectExpr("title", f"{NO_THEME} AS theme", "'' AS theme_terms")
 
     share = min(0.5, max(1 / _STEPS, _TITLES_PER_STEP / titles.count()))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     counted = counter.transform(spread(titles, "title"))
     lda = LDA(k=themes, seed=seed, maxIter=_STEPS, subsamplingRate=share, learningOffset=1.0)
     model = lda.fit(counted)
     if model_path:
         PipelineModel([counter, model]).save(model_path)
 
-    described = model.describeTopics(_NAMING_TERMS).orderBy("topic").take(themes)
-    names = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
+    names = F.lit(_theme_names(model, vocabulary))
     highest = F.array_max("shares")
     likeliest = (F.array_position("shares", highest) - 1).cast("int")
     return (
         model.transform(counted)
         .withColumn("shares", vector_to_array(F.col("topicDistribution")))
         .select("title", F.when(highest > 0, likeliest).otherwise(NO_THEME).alias("theme"))
-        .withColumn("theme_terms", F.coalesce(F.get(F.lit(names), "theme"), F.lit("")))
+        .withColumn("theme_terms", F.coalesce(F.get(names, "theme"), F.lit("")))
     )
 
 
@@ -100,13 +102,9 @@ def follow_themes(items: DataFrame, output: str, themes: int = 12, seed: int = 1
     return save_table(days, f"{output}/days")
 
 
-def _vocabulary(titles: DataFrame) -> list[str]:
-    """The most common terms that are not keywords, at most `MAX_TERMS` of them."""
-    common = (
-        titles.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        # As one condition, the costly keyword test is not pushed below the aggregation.
-        .where(F.when(F.col("count") >= _MIN_TITLES, ~has_keyword("term")))
-    )
-    return [row.term for row in common.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
+def _theme_names(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """Each theme's terms that are both frequent in it and rare in the others."""
+    weights = model.topicsMatrix().toArray().T
+    telling = weights * weights / weights.sum(axis=0)
+    best = np.argsort(-telling, axis=1)[:, :_NAMING_TERMS]
+    return [" ".join(vocabulary[index] for index in indexes) for indexes in best]

@@ -3,7 +3,8 @@
 WITH lexed AS (
     SELECT seq, regexp_extract_all(
         msg_value,
-        '"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"|[-+.0-9A-Za-z]+|[^ \t\r\n]') AS tokens
+        '"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"|[-+.0-9A-Za-z]+|[^ \t\r\n]')
+        AS tokens
     FROM feed_messages
 ), tokens AS (
     SELECT seq, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS n

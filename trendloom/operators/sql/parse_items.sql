@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT *,
-        CASE kind WHEN 'string' THEN try(written ->> '$') WHEN 'null' THEN NULL ELSE written END AS content,
+        CASE kind WHEN 'string' THEN try(written ->> '$')
+             WHEN 'null' THEN NULL ELSE written END AS content,
         CASE WHEN kind = 'null' OR written = '""' THEN 0
              WHEN kind = 'number' AND regexp_matches(written, '[eE]')
                  THEN try_cast(trunc(try_cast(written AS DOUBLE)) AS BIGINT)

@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, to test them against.
 
-They lie in the `sql` folder beside each package's queries and favour directness over speed. In a
-file, `@name` stands for the content of `name.sql` in parentheses, or for a keyword list.
+They lie in the `sql` folder beside each package's queries and favour directness over speed. No job
+runs them. In a file, `@name` stands for the content of `name.sql` in parentheses, or for a keyword
+list.
 """
 
 import re

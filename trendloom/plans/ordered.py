@@ -65,21 +65,17 @@ def previous(value: Column) -> Running:
 
 
 def with_blocks(
-    rows: DataFrame, order: str, min_blocks: int | None = None, max_rows: int | None = None
+    rows: DataFrame, order: str, blocks: int | None = None, row_count: int | None = None
 ) -> DataFrame:
     """Add `block`, which numbers consecutive ranges of a numeric column with about equal counts.
 
-    There are `min_blocks` ranges, by default a few per shuffle partition, or as many more as keep
-    each near `max_rows`. The limits are quantiles, so gaps and outliers in the column do no harm.
-    They are estimated from a draw whose size depends only on the number of blocks, and they decide
-    only where rows are worked on, never what comes out.
+    By default there are a few blocks per shuffle partition. Their limits are quantiles, so gaps
+    and outliers in the column do no harm. The quantiles come from a draw whose size depends only
+    on the number of blocks. They decide where rows are worked on, never what comes out.
     """
-    total = max(rows.count(), 1)
-    blocks = min_blocks or _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    if max_rows:
-        blocks = max(blocks, math.ceil(total / max_rows))
-
-    drawn = rows.select(order).sample(min(1.0, _DRAWS_PER_BLOCK * blocks / total), seed=1)
+    blocks = blocks or _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    draws = _DRAWS_PER_BLOCK * blocks
+    drawn = rows.select(order).sample(draws / max(row_count or rows.count(), draws), seed=1)
     shares = [number / blocks for number in range(1, blocks)]
     limits = sorted(set(drawn.approxQuantile(order, shares, 0.1 / blocks))) if shares else []
     if not limits:

@@ -17,7 +17,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.plans.partitioning import attach
 from trendloom.plans.workspace import checkpoint, materialize
 
 _STEPS = 8
@@ -55,13 +54,14 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
 
 
 def _with_later_flows(state: DataFrame, votes: DataFrame, damping: float) -> DataFrame:
+    """Take a pass's steps. Each leaves the state partitioned for the next, so it is one shuffle."""
+    own = [F.expr(f"max(if(is_own, {name}, NULL)) AS {name}") for name in ["rank", *_FLOWS]]
     for step in range(_STEPS):
-        kept = [f"max(if(is_own, {name}, NULL)) AS {name}" for name in ["rank", *_FLOWS[: step + 1]]]
         received = damping * F.sum(F.col("share") * F.col(_FLOWS[step]))
         state = (
-            attach(votes, state, ["node"])
+            votes.join(state, "node")
             .groupBy(F.col("target").alias("node"))
-            .agg(*map(F.expr, kept), received.alias(_FLOWS[step + 1]))
+            .agg(*own[: step + 2], received.alias(_FLOWS[step + 1]))
         )
     return state
 

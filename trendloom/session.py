@@ -1,6 +1,7 @@
-"""Spark session set-up."""
+"""Spark session set-up. The library works in any session; these settings only make it faster."""
 
-from collections.abc import Iterator, Mapping
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,30 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A micro-batch can use more generated classes than the default of 100 that are kept compiled.
+    # With these two, a micro-batch finds its generated code compiled from the batch before.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site per column expression slows the planning of every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On one machine with little data, the fixed costs per task and file are what counts.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+    # Without Hadoop's native library, the default starts several processes for every rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+_LOCAL_JVM_OPTIONS = ["-XX:+UseParallelGC", "-Xmn1g", "-XX:MetaspaceSize=512m"]
+_LINUX_JVM_OPTIONS = ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=VFORK"]
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings. The master comes from spark-submit."""
@@ -25,14 +43,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a single-machine session sized for `cores` threads."""
-    local = {
+def local_session(
+    name: str,
+    cores: int,
+    settings: Mapping[str, str] | None = None,
+    memory: str = "4g",
+    jvm_options: Sequence[str] = (),
+) -> SparkSession:
+    """Return a single-machine session with `cores` threads."""
+    for_platform = _LINUX_JVM_OPTIONS if sys.platform == "linux" else []
+    options = [*_LOCAL_JVM_OPTIONS, *for_platform, *jvm_options]
+    sized = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(options),
     }
-    return build_session(name, {**local, **(settings or {})})
+    return build_session(name, {**_LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
 @contextmanager

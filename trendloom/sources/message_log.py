@@ -33,7 +33,7 @@ class KafkaLog:
         }
 
     def stream_options(self) -> dict[str, str]:
-        """The options of a subscription. Saved progress takes precedence over the start position."""
+        """The options of a subscription. Saved progress overrides the start position."""
         options = {**self.options(), "startingOffsets": "latest"}
         if self.max_batch_records:
             options["maxOffsetsPerTrigger"] = str(self.max_batch_records)

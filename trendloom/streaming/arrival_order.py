@@ -1,4 +1,4 @@
-"""Jobs that judge each item by what arrived before it. Their stream must come in order of `seq`.
+"""Jobs that compare each item with those before it. Their stream must come in order of `seq`.
 
 A stateful function per key would put a hot key's whole batch through one task. Here a batch goes
 through a blockwise ordered scan, and what the scan has reached for each key is carried to the next
@@ -140,7 +140,8 @@ def start_rank_jumps(
     is_jump = is_recent & (F.col("last.rank_num") - F.col("rank_num") >= min_places)
 
     first_of_crawl = [F.min_by(name, "seq").alias(name) for name in ("seq", "block", "rank_num")]
-    newest = [F.max_by(name, "crawled_at").alias(name) for name in ("crawled_at", "seq", "rank_num")]
+    remembered = ("crawled_at", "seq", "rank_num")
+    newest = [F.max_by(name, "crawled_at").alias(name) for name in remembered]
     ranks = [F.col("last.rank_num").alias("old_rank"), F.col("rank_num").alias("new_rank")]
 
     def write(rows: DataFrame, batch: str) -> None:

@@ -181,7 +181,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windows_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute statistics of each list that are final after ten minutes; later rows are counted."""
+    """Per-minute statistics of each list, final after ten minutes. Later rows are only counted."""
     target = work_folder(spark, "closing-windows")
     _replay(
         arrival_order.start_closing_windows,

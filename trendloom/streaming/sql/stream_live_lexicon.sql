@@ -7,7 +7,8 @@ hits AS (
     SELECT title, polarity, since
     FROM (SELECT title, unnest(@title_tokens) AS term FROM titles) JOIN entries USING (term)
 )
-SELECT seq, (count(*) FILTER (polarity = 1))::INT AS pos_hits, (count(*) FILTER (polarity = -1))::INT AS neg_hits,
+SELECT seq, (count(*) FILTER (polarity = 1))::INT AS pos_hits,
+    (count(*) FILTER (polarity = -1))::INT AS neg_hits,
     ['NEGATIVE', 'NEUTRAL', 'POSITIVE'][sign(pos_hits - neg_hits) + 2] AS sentiment_label
 FROM items LEFT JOIN hits ON items.title = hits.title AND since <= epoch_us(sent_at)
 GROUP BY seq
