@@ -11,16 +11,15 @@ from tests.rows import item, message, values, write_rows
 from trendloom import schemas
 from trendloom.cli import build_parser, main
 from trendloom.cli.commands import COMMANDS
-from trendloom.session import SETTINGS, temporary_settings
+from trendloom.session import temporary_settings
 from trendloom.sinks.database import Database, DatabaseTopicTable
 from trendloom.sinks.keyed_table import load_table
 
 
-def run(spark, command: str) -> None:
-    """Run a command in the tests' session, whose time zone it would otherwise change for good."""
-    zone = "spark.sql.session.timeZone"
-    with temporary_settings(spark, {zone: SETTINGS[zone]}):
-        main(command.split())
+@pytest.fixture
+def run(spark):
+    """Runs a command, which finds the tests' session and uses that."""
+    return lambda command: main(command.split())
 
 
 def stream_folders(folder) -> str:
@@ -43,7 +42,7 @@ def test_options_take_the_types_and_defaults_of_their_parameters():
         build_parser().parse_args([*given.split(), "--length", "soon"])
 
 
-def test_dumps_count_in_order_of_file_name_and_line(spark, tmp_path):
+def test_dumps_count_in_order_of_file_name_and_line(run, spark, tmp_path):
     dumps = tmp_path / "dumps"
     dumps.mkdir()
     lines = [json.dumps({"title": "BB", "rank": 1, "hot_count": n}) for n in range(3000)]
@@ -52,58 +51,58 @@ def test_dumps_count_in_order_of_file_name_and_line(spark, tmp_path):
     (dumps / "a.txt.gz").write_bytes(gzip.compress(b'{"title":"Aa","rank":1}\n{"title\n'))
 
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        run(spark, f"load-dumps --dumps {dumps} --output {tmp_path} --clock-ms 5")
+        run(f"load-dumps --dumps {dumps} --output {tmp_path} --clock-ms 5")
     topics = load_table(spark, tmp_path / "topics")
     assert values(topics, "title", "hot_count", "event_time") == [("Aa", 2999, 5)]
     quarantine = load_table(spark, tmp_path / "quarantine")
     assert values(quarantine, "file_name", "msg_value") == [("a.txt.gz", '{"title')]
 
 
-def test_the_stream_goes_on_from_a_rebuilt_table(spark, tmp_path, capsys):
+def test_the_stream_goes_on_from_a_rebuilt_table(run, spark, tmp_path, capsys):
     write_rows([message(1, title="Aa", hot_count=1)], schemas.MESSAGES, tmp_path / "log")
     write_rows([message(2, title="BB", hot_count=2)], schemas.MESSAGES, tmp_path / "inbox/1")
 
-    run(spark, f"rebuild --messages {tmp_path}/log --output {tmp_path}")
-    run(spark, f"stream {stream_folders(tmp_path)} --table {tmp_path}/topics --once")
-    run(spark, f"compact {tmp_path}/topics")
+    run(f"rebuild --messages {tmp_path}/log --output {tmp_path}")
+    run(f"stream {stream_folders(tmp_path)} --table {tmp_path}/topics --once")
+    run(f"compact {tmp_path}/topics")
     assert len(capsys.readouterr().out.splitlines()) == 2
-    run(spark, f"export {tmp_path}/topics --output {tmp_path}/plain")
+    run(f"export {tmp_path}/topics --output {tmp_path}/plain")
     assert values(spark.read.parquet(f"{tmp_path}/plain"), "title", "hot_count") == [("Aa", 2)]
 
 
-def test_the_stream_command_writes_to_a_database(spark, tmp_path):
+def test_the_stream_command_writes_to_a_database(run, spark, tmp_path):
     write_rows([message(1, title="很好", rank=1)], schemas.MESSAGES, tmp_path / "inbox/1")
     write_rows([("7", 1, "old", 0, 0, "NEUTRAL", 5)], schemas.TOPICS, tmp_path / "old")
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     database = f"--jdbc-url {url} --table topics --initial {tmp_path}/old --batch-size 1"
-    run(spark, f"stream {stream_folders(tmp_path)} {database} --once")
+    run(f"stream {stream_folders(tmp_path)} {database} --once")
     written = DatabaseTopicTable(spark, Database(url), "topics").read()
     assert values(written, "id", "sentiment_label") == [("2cbd0623", "POSITIVE"), ("7", "NEUTRAL")]
 
 
-def test_a_job_over_items_runs_with_its_own_limits(spark, tmp_path, capsys):
+def test_a_job_over_items_runs_with_its_own_limits(run, tmp_path, capsys):
     climb = [item(1, 0, "climber", rank=3), item(2, 45, "climber", rank=1)]
     write_rows(climb, schemas.ITEMS, tmp_path / "items/1")
     folders = f"--items {tmp_path}/items --output {tmp_path}/alerts --progress {tmp_path}/progress"
-    run(spark, f"rank-jumps {folders} --min-places 2 --within 1h --once")
-    run(spark, f"export {tmp_path}/alerts")
+    run(f"rank-jumps {folders} --min-places 2 --within 1h --once")
+    run(f"export {tmp_path}/alerts")
     assert "climber" in capsys.readouterr().out
 
 
-def test_a_table_can_be_maintained_in_place(spark, tmp_path):
+def test_a_table_can_be_maintained_in_place(run, spark, tmp_path):
     write_rows([("old id", 1, "sunny", 9, 0, "NEUTRAL", 5)], schemas.TOPICS, tmp_path / "stored")
     write_rows([("sunny", 1, None)], schemas.LEXICON, tmp_path / "words")
     table = tmp_path / "topics"
-    run(spark, f"migrate-ids --stored {tmp_path}/stored --target {table}")
-    run(spark, f"rescore --stored {table} --user-terms {tmp_path}/words --target {table}")
+    run(f"migrate-ids --stored {tmp_path}/stored --target {table}")
+    run(f"rescore --stored {table} --user-terms {tmp_path}/words --target {table}")
     assert values(load_table(spark, table), "hot_count", "sentiment_label") == [(9, "POSITIVE")]
     assert values(load_table(spark, table, version=1), "sentiment_label") == [("NEUTRAL",)]
 
 
-def test_queries_can_be_listed_and_run(spark, odd_dir, capsys):
-    run(spark, "list")
+def test_queries_can_be_listed_and_run(run, odd_dir, capsys):
+    run("list")
     assert "lexicon_accuracy" in capsys.readouterr().out
-    run(spark, f"query lexicon_accuracy --data {odd_dir}")
+    run(f"query lexicon_accuracy --data {odd_dir}")
     assert "share_of_human" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="no query"):
-        run(spark, "list unheard_of")
+        run("list unheard_of")

@@ -42,6 +42,7 @@ def test_tokens_count_each_time_and_substrings_once(spark):
         "goodness dislike good_day good1": [0, 1, 0, 0],
         "很good啊 égood": [2, 0, 0, 0],
         "li\N{KELVIN SIGN}e ｇｏｏｄ": [1, 0, 0, 0],
+        "İgood": [1, 0, 0, 0],
         "不错 不满 失望": [0, 0, 1, 2],
         None: [0, 0, 0, 0],
     }

@@ -28,6 +28,7 @@ from trendloom.streaming import (
     sessions,
     windows,
 )
+from trendloom.streaming.lateness import thin_out_repeats
 from trendloom.streaming.recovery import run_with_two_stops
 from trendloom.streaming.runner import Pacing
 from trendloom.streaming.topic_table import open_topic_table, start_topic_table
@@ -205,6 +206,13 @@ def test_max_lateness_drops_only_what_is_later(spark, tmp_path, job, rows_per_it
     assert counts == [(1,)] * 3 * rows_per_item
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flooded = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS seq")
+    thinned = thin_out_repeats(flooded).selectExpr("count_if(seq = 0)", "count_if(seq > 0)")
+    copies, others = thinned.first()
+    assert 1 <= copies <= 10 and others == 40_000
+
+
 def test_a_new_progress_folder_does_not_pass_for_a_repeat(spark, tmp_path):
     for run in (tmp_path / "first", tmp_path / "second"):
         run.mkdir()

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from trendloom.functions.sentiment import keyword_score
 from trendloom.functions.text import terms
 from trendloom.operators.readings import distinct_titles
-from trendloom.plans.partitioning import attach
-from trendloom.plans.workspace import materialize
+from trendloom.plans.partitioning import attach, shuffle_width
+from trendloom.plans.workspace import cached, materialize
 
 _MAX_PASSES = 500
 
@@ -47,11 +47,13 @@ def propagate_polarity(items: DataFrame, pull: float = 0.8, tolerance: float = 1
         attach(uses.where(score == 0), open_terms, ["term"]).select("title_id", "term_id")
     )
 
-    leanings = (
-        attach(links, _solve(open_terms, links, pull, tolerance * (1 - pull)), ["term_id"])
-        .groupBy("title_id")
-        .agg(F.avg("worth").alias("leaning"))
-    )
+    # While the terms are few enough to broadcast, links that are kept by title never move again.
+    by_title = links.repartition(shuffle_width(items.sparkSession), "title_id")
+    with cached(by_title.sortWithinPartitions("title_id")) as kept_links:
+        worths = _solve(open_terms, kept_links, pull, tolerance * (1 - pull))
+
+    leaning = F.avg("worth").alias("leaning")
+    leanings = attach(links, worths, ["term_id"]).groupBy("title_id").agg(leaning)
     positivity = (0.5 + score / 2 + pull * F.zeroifnull("leaning")).alias("positivity")
     return titles.join(leanings, "title_id", "left").select("title", score, positivity)
 

@@ -24,5 +24,6 @@ WITH seen AS @readings, crawls AS (
             AS at_risk
     FROM stays GROUP BY sentiment_label, minutes
 )
-SELECT *, product(1 - ended / at_risk) OVER (PARTITION BY sentiment_label ORDER BY minutes) AS still_listed
+SELECT *,
+    product(1 - ended / at_risk) OVER (PARTITION BY sentiment_label ORDER BY minutes) AS still_listed
 FROM lengths

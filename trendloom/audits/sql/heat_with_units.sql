@@ -8,6 +8,7 @@ WITH shown AS (
 )
 SELECT hot_count, sightings, heat,
     try(floor(part.number::DECIMAL(28, 8)
-        * CASE part.unit WHEN '万' THEN 10000 WHEN '亿' THEN 100000000 ELSE 1 END)::BIGINT) AS shown_heat,
+        * CASE part.unit WHEN '万' THEN 10000 WHEN '亿' THEN 100000000 ELSE 1 END)::BIGINT)
+        AS shown_heat,
     coalesce(shown_heat <> heat, false) AS misread
 FROM shown

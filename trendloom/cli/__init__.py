@@ -26,6 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> ArgumentParser:
     """The parser for all commands, with their functions' docstrings as help."""
     parser = ArgumentParser("trendloom", description="Jobs and queries for trending-topic feeds.")
+    parser.add_argument(
+        "--local", type=int, metavar="CORES", help="run on this machine, without spark-submit"
+    )
     parser.add_argument("--log-level", choices=["INFO", "WARNING", "ERROR"], default="INFO")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():

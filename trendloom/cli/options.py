@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendloom import schemas
 from trendloom.functions.times import DAY, HOUR, MINUTE, SECOND
-from trendloom.session import build_session
+from trendloom.session import build_session, local_session
 from trendloom.sinks.keyed_table import is_table, load_table
 from trendloom.sources.files import stream_folder
 from trendloom.sources.message_log import KafkaLog, MirroredLog
@@ -108,21 +108,27 @@ def arguments_for(function: Callable, args: Namespace) -> list:
 
     def value_of(name: str):
         if name == "spark":
-            return build_session(args.command)
+            return _session(args)
         if name == "pacing":
             return Pacing(None if args.once else args.interval_ms, args.max_retries)
         if name == "messages":
             open_log = _subscribe if _is_streaming(function) else _scan_log
-            return open_log(value_of("spark"), args)
+            return open_log(_session(args), args)
         given = getattr(args, name)
         if name not in _INPUT_SCHEMAS or given is None:
             return given
         read = stream_folder if name == "items" and _is_streaming(function) else _read_rows
-        return read(value_of("spark"), given, _INPUT_SCHEMAS[name])
+        return read(_session(args), given, _INPUT_SCHEMAS[name])
 
     return [value_of(name) for name in inspect.signature(function).parameters]
 
 
+def _session(args: Namespace) -> SparkSession:
+    if running := SparkSession.getActiveSession():
+        return running
+    return local_session(args.command, args.local) if args.local else build_session(args.command)
+
+
 def _is_streaming(function: Callable) -> bool:
     return "pacing" in inspect.signature(function).parameters
 

@@ -7,6 +7,8 @@ be expired once its application has ended.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for several uses inside a `with` block. Joins then know their real size.
+
+    The rows stay on the executors and keep their lineage, so what is lost is computed again.
+    """
+    rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which only a single process may leave unset."""
     context = spark.sparkContext

@@ -97,9 +97,7 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of now, or as of an earlier version."""
         folders = (self._head if version is None else self._read_commit(version)).folders
-        writes = self._scan(folders)
-        rows = self._resolve(writes) if len(folders) > 1 else writes
-        return rows.where(~F.col(_DELETED)).select(self._schema.names)
+        return self._rows(self._scan(folders), folders)
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that agree with some wanted row in the given key columns.
@@ -107,13 +105,13 @@ class KeyedTable:
         If the wanted keys are few enough to broadcast, only matching rows are shuffled. Where a
         key is a time, files outside the wanted period are not even read.
         """
-        rows = self.read()
-        if not self._head.folders:
-            return rows
+        folders = self._head.folders
+        writes = self._scan(folders)
         for key in keys:
-            if self._schema[key].dataType == TimestampType():
-                rows = rows.where(_in_period_of(wanted, key))
-        return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+            if folders and self._schema[key].dataType == TimestampType():
+                writes = writes.where(_in_period_of(wanted, key))
+        matching = writes.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+        return self._rows(matching, folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. If the write fails, the table stays as it was."""
@@ -172,6 +170,10 @@ class KeyedTable:
         # An input that is known to be empty drops out of the joins and unions that use it.
         return writes if paths else writes.where(F.lit(False))
 
+    def _rows(self, writes: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        resolved = self._resolve(writes) if len(folders) > 1 else writes
+        return resolved.where(~F.col(_DELETED)).select(self._schema.names)
+
     def _resolve(self, writes: DataFrame) -> DataFrame:
         layout = self._layout
         values = [name for name in writes.columns if name not in layout.keys]

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.plans.partitioning import core_count
 from trendloom.storage import Location
 
 # A mirrored record: its order of arrival, and the columns of Spark's Kafka source.
@@ -17,7 +18,11 @@ _PARTITION_SLOTS = 2**16
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """One Kafka topic, and the consumer group under which it is read."""
+    """One Kafka topic, and the consumer group under which it is read.
+
+    A popular key fills one partition of the topic, so large ranges of offsets are split among
+    several tasks.
+    """
 
     brokers: str
     topic: str
@@ -41,11 +46,13 @@ class KafkaLog:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of all messages from the log's current end, or from saved progress."""
-        return as_messages(spark.readStream.format("kafka").options(**self.stream_options()).load())
+        reader = spark.readStream.format("kafka").options(**self.stream_options())
+        return as_messages(reader.option("minPartitions", core_count(spark)).load())
 
     def scan(self, spark: SparkSession) -> DataFrame:
         """All messages that the log still retains, as a batch."""
-        return as_messages(spark.read.format("kafka").options(**self.options()).load())
+        reader = spark.read.format("kafka").options(**self.options())
+        return as_messages(reader.option("minPartitions", core_count(spark)).load())
 
 
 @dataclass(frozen=True)

@@ -22,8 +22,8 @@ class Location:
         return Location(self._spark, f"{self._text}/{name}")
 
     def hidden_child(self) -> "Location":
-        """A new name in this folder that Spark's readers skip, for work in progress."""
-        return self / f"_pending-{uuid.uuid4().hex}"
+        """A new path below this folder that Spark's readers skip, for work in progress."""
+        return self / f"_pending/{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""

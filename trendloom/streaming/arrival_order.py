@@ -17,9 +17,10 @@ from trendloom.functions.times import MINUTE, micros, micros_between, period_sta
 from trendloom.operators.enrich import with_id, with_numbers
 from trendloom.operators.readings import listed
 from trendloom.plans.ordered import running_max, scan_in_order, with_blocks
+from trendloom.plans.workspace import cached
 from trendloom.sinks.append_folder import AppendFolder
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
-from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches
+from trendloom.streaming.runner import LIVE, Pacing, start_batches
 
 LATE_ROWS = TableLayout(
     "id string, hot_count bigint, event_time bigint, newest_event_time bigint, late_rows bigint, "
@@ -144,15 +145,14 @@ def start_rank_jumps(
     newest = [F.max_by(name, "crawled_at").alias(name) for name in remembered]
     ranks = [F.col("last.rank_num").alias("old_rank"), F.col("rank_num").alias("new_rank")]
 
+    def fresh_among(firsts: DataFrame) -> DataFrame:
+        carried = last_ranks.lookup(firsts, topic).select(*topic, sighting.alias("last"))
+        earlier = {"last": running_max(sighting)}
+        return scan_in_order(firsts, topic, ["seq"], earlier, carried=carried).where(is_fresh)
+
     def write(rows: DataFrame, batch: str) -> None:
-        compared = scan_in_order(
-            with_blocks(rows, "seq").groupBy(*topic, "crawled_at").agg(*first_of_crawl),
-            topic,
-            ["seq"],
-            before={"last": running_max(sighting)},
-            carried=last_ranks.lookup(rows, topic).select(*topic, sighting.alias("last")),
-        )
-        with cached(compared.where(is_fresh)) as fresh:
+        firsts = with_blocks(rows, "seq").groupBy(*topic, "crawled_at").agg(*first_of_crawl)
+        with cached(firsts), cached(fresh_among(firsts)) as fresh:
             alerts.append(fresh.where(is_jump).select("seq", *topic, "crawled_at", *ranks), batch)
             last_ranks.upsert(fresh.groupBy(topic).agg(*newest), batch)
 

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from trendloom.functions.heat import heat
 from trendloom.functions.sentiment import keyword_label
 from trendloom.operators.decode import parse_messages
+from trendloom.plans.workspace import cached
 from trendloom.sinks.append_folder import AppendFolder
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
-from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches
+from trendloom.streaming.runner import LIVE, Pacing, start_batches
 
 FIRST_COPIES = "seq bigint, sent_at timestamp, msg_value string"
 ANNOUNCEMENTS = (

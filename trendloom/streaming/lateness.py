@@ -1,10 +1,14 @@
-"""The choice between counting every late row and keeping a job's state bounded.
+"""Late and repeated rows in jobs that use Spark's state store.
 
-The `arrival_lateness` query shows how many rows a given `max_lateness` would cost.
+A job either counts every late row or keeps its state bounded. The `arrival_lateness` query shows
+how many rows a given `max_lateness` would cost.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trendloom.functions.times import interval_text
@@ -19,4 +23,21 @@ def with_deadline(stream: DataFrame, time: str, max_lateness: timedelta | None)
 
 def without_repeats(items: DataFrame, max_lateness: timedelta | None) -> DataFrame:
     """Pass on each `seq` once. Copies agree in `crawled_at`, by which their state can expire."""
-    return with_deadline(items, "crawled_at", max_lateness).dropDuplicates(["seq", "crawled_at"])
+    timed = with_deadline(thin_out_repeats(items), "crawled_at", max_lateness)
+    return timed.dropDuplicates(["seq", "crawled_at"])
+
+
+def thin_out_repeats(items: DataFrame) -> DataFrame:
+    """Keep one copy of a row per Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no step on the map side, so a flood of copies would all be
+    sent to one task.
+    """
+
+    # As a local function this is sent to the executors whole, so they need not have the library.
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, positions = np.unique(batch["seq"].to_numpy(), return_index=True)
+            yield batch.take(positions)
+
+    return items.mapInArrow(first_copies, items.schema)

@@ -14,8 +14,9 @@ from trendloom.operators.decode import (
 from trendloom.operators.enrich import sentiment_results
 from trendloom.operators.lexicon import score_with_lexicon
 from trendloom.operators.raw import TAP_PREFIX, tap_lines
+from trendloom.plans.workspace import cached
 from trendloom.sinks.append_folder import AppendFolder
-from trendloom.streaming.runner import LIVE, Pacing, cached, start_appending, start_batches
+from trendloom.streaming.runner import LIVE, Pacing, start_appending, start_batches
 
 VALUES = "seq bigint, msg_value string"
 TAP_LINES = "seq bigint, line string"

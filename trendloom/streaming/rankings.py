@@ -8,8 +8,9 @@ from trendloom.functions.heat import heat
 from trendloom.functions.sentiment import keyword_label
 from trendloom.functions.times import MINUTE, period_start
 from trendloom.plans.ordered import top_places
+from trendloom.plans.workspace import cached
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
-from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches
+from trendloom.streaming.runner import LIVE, Pacing, start_batches
 
 LEADERBOARD = TableLayout(
     "source string, rank_num int, crawled_at timestamp, title string, heat bigint, "

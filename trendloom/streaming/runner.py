@@ -2,13 +2,13 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trendloom.plans.workspace import cached
 from trendloom.session import temporary_settings
 from trendloom.sinks.retry import with_retries
 
@@ -93,20 +93,6 @@ def start_stateful(
         return start_batches(stream, write_once_computed, progress, pacing, "update")
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several uses within a micro-batch. Joins then know their real size.
-
-    The lineage is kept, so what a lost executor held is computed again.
-    """
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _writer(stream: DataFrame, progress: str, pacing: Pacing) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{progress}/stream")
     if pacing.interval_ms is None:

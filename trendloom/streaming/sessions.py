@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from trendloom.functions.heat import heat
 from trendloom.functions.times import MINUTE, SECOND, elapsed, micros, micros_between, period_number
 from trendloom.plans.ordered import merge_spans
+from trendloom.plans.workspace import cached
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
 from trendloom.streaming.lateness import without_repeats
-from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches, start_stateful
+from trendloom.streaming.runner import LIVE, Pacing, start_batches, start_stateful
 
 WAVES = TableLayout(
     "title string, wave_start timestamp, wave_end timestamp, sightings bigint, peak_heat bigint",

@@ -2,7 +2,8 @@ WITH entries AS @lexicon_entries,
 items AS (SELECT seq, title, sent_at FROM @parse_items JOIN feed_messages USING (seq)),
 titles AS (SELECT DISTINCT title FROM items),
 hits AS (
-    SELECT title, polarity, since FROM titles JOIN entries ON is_ideographic AND contains(title, term)
+    SELECT title, polarity, since
+    FROM titles JOIN entries ON is_ideographic AND contains(title, term)
     UNION ALL
     SELECT title, polarity, since
     FROM (SELECT title, unnest(@title_tokens) AS term FROM titles) JOIN entries USING (term)

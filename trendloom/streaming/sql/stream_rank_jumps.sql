@@ -1,7 +1,8 @@
 WITH fresh AS (
     SELECT * FROM (SELECT DISTINCT * FROM @listed_items)
     QUALIFY coalesce(crawled_at > max(crawled_at) OVER (
-        PARTITION BY source, title ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        PARTITION BY source, title ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
 )
 SELECT seq, source, title, crawled_at, lag(rank_num) OVER w AS old_rank, rank_num AS new_rank
 FROM fresh WINDOW w AS (PARTITION BY source, title ORDER BY seq)

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from trendloom.functions.text import terms
 from trendloom.functions.times import floor_div, utc_day
 from trendloom.plans.partitioning import attach
+from trendloom.plans.workspace import cached
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
-from trendloom.streaming.runner import LIVE, Pacing, cached, start_batches
+from trendloom.streaming.runner import LIVE, Pacing, start_batches
 
 RESOLUTION = 400
 
