@@ -99,6 +99,14 @@ def test_a_table_can_be_maintained_in_place(run, spark, tmp_path):
     assert values(load_table(spark, table, version=1), "sentiment_label") == [("NEUTRAL",)]
 
 
+def test_a_log_can_be_inspected(run, tmp_path, capsys):
+    write_rows([message(4, text="hello"), message(9)], schemas.MESSAGES, tmp_path / "log")
+    run(f"records --messages {tmp_path}/log")
+    assert "offset = 4, key = null, value = hello" in capsys.readouterr().out
+    run(f"partitions --messages {tmp_path}/log")
+    assert "missing_offsets" in capsys.readouterr().out
+
+
 def test_queries_can_be_listed_and_run(run, odd_dir, capsys):
     run("list")
     assert "lexicon_accuracy" in capsys.readouterr().out

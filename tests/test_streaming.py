@@ -1,4 +1,7 @@
-"""Streaming jobs give the same result wherever they are cut into batches, stopped or broken off."""
+"""Streaming jobs give the same result wherever they are cut into batches, stopped or broken off.
+
+The broken messages and the failures are made up for the tests.
+"""
 
 from dataclasses import dataclass
 from datetime import timedelta

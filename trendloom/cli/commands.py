@@ -6,9 +6,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trendloom.audits.message_log import partition_health
 from trendloom.catalog import QUERIES, Query
 from trendloom.jobs import archive, history, maintenance, merge, rebuild
 from trendloom.models import breakout, forecast, segmentation, sentiment, shapes, themes
+from trendloom.operators.raw import record_lines
 from trendloom.sinks.append_folder import load_appended
 from trendloom.sinks.database import DEFAULT_BATCH_SIZE, Database, DatabaseTopicTable
 from trendloom.sinks.keyed_table import KeyedTable, is_table, load_table
@@ -53,6 +55,16 @@ def stream(
     return start_topic_table(messages, target, side_output, progress, clock_ms, pacing)
 
 
+def records(messages: DataFrame, output: str | None = None) -> None:
+    """Show the first records of the log, undecoded, or write all as Parquet."""
+    _emit(record_lines(messages), output)
+
+
+def partitions(messages: DataFrame, output: str | None = None) -> None:
+    """Check each partition of the log for missing offsets, disorder and key skew."""
+    _emit(partition_health(messages), output)
+
+
 def run_query(name: str, /, spark: SparkSession, data: str, output: str | None = None) -> None:
     """Run a query over a data folder, and show its first rows or write all as Parquet."""
     _emit(_find_query(name)(spark, data), output)
@@ -99,7 +111,7 @@ def _emit(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show()
+        rows.show(truncate=100)
 
 
 COMMANDS = {
@@ -142,7 +154,9 @@ COMMANDS = {
     "shapes": shapes.cluster_shapes,
     "themes": themes.follow_themes,
     "segment": segmentation.rescore_segmented,
-    # Queries and tables
+    # Looking at logs, queries and tables
+    "records": records,
+    "partitions": partitions,
     "query": run_query,
     "list": list_queries,
     "export": export,

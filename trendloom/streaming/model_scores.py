@@ -7,8 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from trendloom.models.sentiment import classify
 from trendloom.operators.decode import parse_messages
 from trendloom.operators.enrich import with_id
+from trendloom.plans.partitioning import attach
+from trendloom.plans.workspace import cached
+from trendloom.sinks.append_folder import AppendFolder
 from trendloom.storage import Location
-from trendloom.streaming.runner import LIVE, Pacing, start_appending
+from trendloom.streaming.runner import LIVE, Pacing, start_batches
 
 MODEL_SCORES = "seq bigint, id string, title string, model_score int, model_label string"
 
@@ -18,14 +21,20 @@ def start_model_scores(
 ) -> StreamingQuery:
     """Append every accepted message with the label that the saved model gives its title.
 
-    A job resumes only with the model that it began with, so that one output never mixes two.
+    A title comes again with every crawl, so each batch classifies only its distinct titles. A job
+    resumes only with the model that it began with, so that one output never mixes two.
     """
+    spark = messages.sparkSession
     model = PipelineModel.load(model_path)
-    began_with = Location(messages.sparkSession, f"{progress}/model-id").remember(lambda: model.uid)
-    if began_with != model.uid:
+    if Location(spark, f"{progress}/model-id").remember(lambda: model.uid) != model.uid:
         raise ValueError(f"the job in {progress} began with another model; use new folders")
+    results = AppendFolder(spark, output)
 
-    items = parse_messages(messages).select("seq", "title", "rank_num")
-    scored = with_id(classify(items, model))
-    results = scored.select("seq", "id", "title", "model_score", "model_label")
-    return start_appending(results, output, progress, pacing)
+    def write(items: DataFrame, batch: str) -> None:
+        with cached(items):
+            labels = classify(items.select("title").distinct(), model).drop("confidence")
+            with cached(labels):
+                results.append(attach(items, labels, ["title"]), batch)
+
+    stream = with_id(parse_messages(messages)).select("seq", "id", "title")
+    return start_batches(stream, write, progress, pacing)
