@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from tests.rows import item, message, values, write_rows
+from tests.rows import START, item, message, values, write_rows
 from trendloom import schemas
 from trendloom.cli import build_parser, main
 from trendloom.cli.commands import COMMANDS
@@ -99,6 +99,14 @@ def test_a_table_can_be_maintained_in_place(run, spark, tmp_path):
     assert values(load_table(spark, table, version=1), "sentiment_label") == [("NEUTRAL",)]
 
 
+def test_a_day_that_was_archived_twice_is_exported_once(run, spark, tmp_path):
+    write_rows([item(1)], schemas.ITEMS, tmp_path / "items")
+    for day in ("", f"--day {START.date()}"):
+        run(f"archive --items {tmp_path}/items --archive {tmp_path}/archive {day}")
+    run(f"export {tmp_path}/archive --output {tmp_path}/plain")
+    assert values(spark.read.parquet(f"{tmp_path}/plain"), "seq") == [(1,)]
+
+
 def test_a_log_can_be_inspected(run, tmp_path, capsys):
     write_rows([message(4, text="hello"), message(9)], schemas.MESSAGES, tmp_path / "log")
     run(f"records --messages {tmp_path}/log")

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.rows import frame, item, items, values
@@ -18,7 +19,7 @@ from trendloom.plans.components import connected_components
 from trendloom.plans.ordered import previous, running_count, running_min, scan_in_order, with_blocks
 from trendloom.plans.partitioning import attach, tiled_join
 from trendloom.plans.similar_sets import connecting_pairs, similar_pairs
-from trendloom.plans.workspace import materialize
+from trendloom.plans.workspace import cached, materialize
 from trendloom.session import temporary_settings
 from trendloom.sources.tables import read_table
 
@@ -68,6 +69,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_small_cached_rows_are_coalesced_and_stay_partitioned(spark, plan_of):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 50)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        with cached(rows.repartition("key")) as by_key:
+            assert len(materialize(by_key).inputFiles()) == 1
+            totals = by_key.select(F.sum("id").over(Window.partitionBy("key")))
+            assert len(totals.collect()) == 1000
+            assert "ENSURE_REQUIREMENTS" not in plan_of(totals)
+
+
 def test_ordered_scan_splits_a_single_key(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS key", "id", "id * id AS seq")
     with temporary_settings(spark, MANY_TASKS):

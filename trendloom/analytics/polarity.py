@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendloom.functions.sentiment import keyword_score
 from trendloom.functions.text import terms
 from trendloom.operators.readings import distinct_titles
-from trendloom.plans.partitioning import attach, shuffle_width
+from trendloom.plans.partitioning import attach
 from trendloom.plans.workspace import cached, materialize
 
 _MAX_PASSES = 500
@@ -48,9 +48,8 @@ def propagate_polarity(items: DataFrame, pull: float = 0.8, tolerance: float = 1
     )
 
     # While the terms are few enough to broadcast, links that are kept by title never move again.
-    by_title = links.repartition(shuffle_width(items.sparkSession), "title_id")
-    with cached(by_title.sortWithinPartitions("title_id")) as kept_links:
-        worths = _solve(open_terms, kept_links, pull, tolerance * (1 - pull))
+    with cached(links.repartition("title_id").sortWithinPartitions("title_id")) as by_title:
+        worths = _solve(open_terms, by_title, pull, tolerance * (1 - pull))
 
     leaning = F.avg("worth").alias("leaning")
     leanings = attach(links, worths, ["term_id"]).groupBy("title_id").agg(leaning)

@@ -25,5 +25,6 @@ WITH seen AS @readings, crawls AS (
     FROM stays GROUP BY sentiment_label, minutes
 )
 SELECT *,
-    product(1 - ended / at_risk) OVER (PARTITION BY sentiment_label ORDER BY minutes) AS still_listed
+    product(1 - ended / at_risk) OVER (PARTITION BY sentiment_label ORDER BY minutes)
+        AS still_listed
 FROM lengths

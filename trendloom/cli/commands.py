@@ -82,11 +82,14 @@ def list_queries(name: str | None = None, /) -> None:
 def export(
     folder: str, /, spark: SparkSession, output: str | None = None, version: int | None = None
 ) -> None:
-    """Show the first rows of a job's table or output folder, or copy all to plain Parquet."""
+    """Show the first rows of a table, archive or output folder, or copy all to plain Parquet."""
     if is_table(spark, folder) or version is not None:
-        _emit(load_table(spark, folder, version), output)
+        rows = load_table(spark, folder, version)
+    elif archive.is_archive(spark, folder):
+        rows = archive.read_archive(spark, folder)
     else:
-        _emit(load_appended(spark, folder), output)
+        rows = load_appended(spark, folder)
+    _emit(rows, output)
 
 
 def compact(folder: str, /, spark: SparkSession) -> None:

@@ -55,6 +55,11 @@ def archive_items(
     return [date.fromisoformat(name.removeprefix("crawl_day=")) for name in day_folders]
 
 
+def is_archive(spark: SparkSession, path: str) -> bool:
+    """Whether any day has been archived in the folder `path`."""
+    return bool(Location(spark, path).names("crawl_day="))
+
+
 def read_archive(spark: SparkSession, archive: str, day: date | None = None) -> DataFrame:
     """The current rows of all days, or of just `day`."""
     root = Location(spark, archive)

@@ -12,6 +12,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendloom.session import temporary_settings
+
+# Without this, a small batch that is cached keeps every shuffle partition, and so is written as
+# that many tiny files.
+_COALESCE_WHEN_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -49,7 +55,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     The rows stay on the executors and keep their lineage, so what is lost is computed again.
     """
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _COALESCE_WHEN_CACHED):
+        rows.persist()
     try:
         rows.write.format("noop").mode("append").save()
         yield rows

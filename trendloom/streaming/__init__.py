@@ -5,6 +5,6 @@ returns the running query. Started again with the same folders, a job goes on wh
 without losing or repeating anything. An `output` is an append-only folder, read with
 `load_appended`; a `target` is a keyed table, read with `load_table`.
 
-By default no job has a watermark, so rows count however late they come. The jobs whose state
-grows with every row accept `max_lateness`, which drops later rows and bounds that state.
+By default no job has a watermark, so rows count however late they come. The jobs that keep much
+in Spark's state store accept `max_lateness`, which drops later rows and bounds that state.
 """
