@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def unused_name(rows: DataFrame, hint: str) -> str:
     return name
 
 
+def keeping_columns(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `choose` keeps or repeats, as they were, whatever it adds or replaces."""
+    name = unused_name(rows, "given")
+    return choose(rows.withColumn(name, F.struct("*"))).select(f"{name}.*")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add every field of a struct as a column."""
     name = unused_name(rows, "fields")

@@ -1,17 +1,34 @@
 """The corpus operators with their production parameters, over the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.llm.columns import digest, utf8
 from trendloom.llm.decontamination import decontaminate
+from trendloom.llm.embedding_dedup import link_embeddings
+from trendloom.llm.line_dedup import remove_repeated_lines
 from trendloom.llm.mixing import mix_sources
+from trendloom.llm.personal_data import KINDS, find_personal_data
 from trendloom.llm.sharding import assign_shards
 from trendloom.llm.simhash import near_duplicate_groups
+from trendloom.llm.substring_dedup import remove_repeated_passages
+from trendloom.llm.toxicity import score_toxicity, train_toxicity
+from trendloom.llm.url_filter import hosts_with_words, judge_urls
 from trendloom.sources.tables import table_path
 
 SHARD_COUNT = 8
 
+# The crawl policy: host, beginning of the path, and verdict.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+# Where no rule fits, a host is blocked if its name has one of these words.
+UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "porn", "spam"]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, with all the columns that it has."""
@@ -70,3 +87,74 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier line of the corpus."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_lines").cast("bigint"),
+        F.size("removed_lines").cast("bigint").alias("n_removed"),
+        F.array_join(F.col("removed_lines").cast("array<string>"), ",").alias("removed_lines"),
+        F.col("clean_text").alias("text"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl policy, or else the list of unwanted hosts, allows or blocks each page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(pages, rules, hosts_with_words(pages, UNWANTED_HOST_WORDS))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's near duplicates, and whether it is the one that its group keeps."""
+    linked = link_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the fixed kinds."""
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listing(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listing(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier one, and a digest of what is left."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of those `held_out`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A quarter of the ids is held out to test them."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
