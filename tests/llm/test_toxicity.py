@@ -65,11 +65,18 @@ def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(spark):
 
 
 def test_the_sample_keeps_within_both_bounds(spark, monkeypatch):
-    monkeypatch.setattr(factorization, "fit", lambda terms, counts, labels, **_: len(labels))
+    sizes, fit = [], factorization.fit
+
+    def counting(rows, labels, **options):
+        sizes.append(rows.count)
+        return fit(rows, labels, **options)
+
+    monkeypatch.setattr(factorization, "fit", counting)
     docs = corpus.table(spark, [(n, "ten bytes.") for n in range(50)] + [(50, "x" * 999)])
     labels = corpus.table(spark, [(n, n % 2) for n in range(51)], LABELS)
-    assert train_toxicity(docs, labels, max_examples=7) == 7
-    assert train_toxicity(docs, labels, max_example_bytes=205) == 20
+    train_toxicity(docs, labels, max_examples=7)
+    train_toxicity(docs, labels, max_example_bytes=205)
+    assert sizes == [7, 20]
 
 
 def test_empty_tables(spark):

@@ -1,18 +1,18 @@
-"""A sparse second-order factorization machine for sets of terms (Rendle 2010).
+"""A sparse second-order factorization machine (Rendle 2010).
 
-A row with the terms T gets the logit
+A row whose terms have the values x gets the logit
 
-    bias + sum of weight[i] over T + sum of <factor[i], factor[j]> over the pairs in T.
+    bias + sum of weight[i] x[i] + sum over i < j of <factor[i], factor[j]> x[i] x[j].
 
-Penalties grow with the square root of a term's frequency, as chance correlations do. They leave
-most parameters at exactly zero, so a long harmless text does not add up noise.
+A term's penalty is a multiple of the slope that chance alone would give it, which depends on the
+errors left in its rows. Most parameters stay at zero, so a long harmless text adds up no noise.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from trendloom.llm.arrays import offsets_of
+from trendloom.llm.arrays import run_edges
 
 # The penalty starts this many times higher, so that the strongest effects are fitted first.
 _WARM_START = 8
@@ -20,10 +20,25 @@ _WARM_START = 8
 # In each sweep, this many terms look for a partner.
 _ANCHORS = 4
 
+# Even a row that is predicted perfectly is taken to be this uncertain.
+_LEAST_ERROR = 0.005
+
+# A faint ridge shares the credit among terms that occur together.
+_RIDGE = 0.1
+
 # No Newton step is longer, since the logistic loss is far from quadratic.
 _MAX_STEP = 1.5
 
 
+class Rows(NamedTuple):
+    """`count` sparse rows, as cells of `row`, `term` and `value` that are sorted by term."""
+
+    count: int
+    row: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+
+
 class FactorizationMachine(NamedTuple):
     """The parameters of the ascending `terms`. Those of all other terms are zero."""
 
@@ -32,21 +47,21 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Score consecutive rows of `counts` distinct `terms` each, in linear time."""
-        present = np.flatnonzero(np.isin(terms, self.terms))
-        rows = np.searchsorted(np.cumsum(counts), present, "right")
-        known = np.searchsorted(self.terms, terms[present])
-        alone = self.weights - (self.factors**2).sum(axis=1) / 2
-        logits = self.bias + np.bincount(rows, alone[known], len(counts))
-        for dimension in self.factors.T:
-            logits += np.bincount(rows, dimension[known], len(counts)) ** 2 / 2
+    def probabilities(self, rows: Rows) -> np.ndarray:
+        """Score rows. The sum over all pairs is half of a square less its diagonal."""
+        present = np.isin(rows.term, self.terms)
+        row, value = rows.row[present], rows.value[present]
+        known = np.searchsorted(self.terms, rows.term[present])
+        factors = self.factors[known] * value[:, None]
+        alone = self.weights[known] * value - (factors**2).sum(axis=1) / 2
+        logits = self.bias + np.bincount(row, alone, rows.count)
+        for dimension in factors.T:
+            logits += np.bincount(row, dimension, rows.count) ** 2 / 2
         return _sigmoid(logits)
 
 
 def fit(
-    terms: np.ndarray,
-    counts: np.ndarray,
+    rows: Rows,
     labels: np.ndarray,
     *,
     rank: int,
@@ -58,9 +73,10 @@ def fit(
 
     Weights have a lasso penalty and factors a group lasso. Both fall to `penalty` over the first
     half of the `sweeps`, and both ease for parameters that have grown large (Candes, Wakin and Boyd
-    2008), so that they select terms without flattening the scores.
+    2008), so that they select terms without flattening the scores. The lasso is adaptive (Zou 2006):
+    a term that is telling by itself keeps a weight even where others explain its rows already.
     """
-    descent = _Descent(terms, counts, labels, rank)
+    descent = _Descent(rows, labels, rank, penalty)
     random = np.random.default_rng(seed)
     for sweep in range(sweeps):
         level = penalty * _WARM_START ** max(1 - 2 * sweep / sweeps, 0)
@@ -75,12 +91,9 @@ def fit(
 class _Descent:
     """The parameters during fitting, with each row's logit and sum of factors kept up to date."""
 
-    def __init__(self, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, rank: int):
-        cells = terms.astype(np.int64) << 32
-        cells += np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        cells.sort()
-        self.terms, self.frequency = np.unique(terms, return_counts=True)
-        self.rows, self.starts = cells.astype(np.int32), offsets_of(self.frequency)
+    def __init__(self, rows: Rows, labels: np.ndarray, rank: int, penalty: float):
+        self.cells, self.starts = rows, run_edges(rows.term)
+        self.terms = rows.term[self.starts[:-1]]
         self.labels = labels
         self.bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 4.5))
         self.weights = np.zeros(len(self.terms))
@@ -88,6 +101,8 @@ class _Descent:
         self.tried = np.zeros(len(self.terms))
         self.logits = np.full(len(labels), self.bias)
         self.sums = np.zeros((len(labels), rank))
+        self.noise = np.ones(len(self.terms))
+        self.relief = np.maximum(self._pulls() / penalty, 1) ** 3
 
     def update_bias(self) -> None:
         errors, curvatures = self._derivatives(slice(None))
@@ -97,29 +112,31 @@ class _Descent:
 
     def update_weights(self, level: float) -> None:
         """Visit, strongest first, every term that has a weight or whose slope calls for one."""
-        pull = np.abs(self._by_term(self._derivatives(slice(None))[0])) / np.sqrt(self.frequency)
+        pull = self._pulls() * self.relief
         wanted = np.flatnonzero((pull > level) | (self.weights != 0))
         for term in wanted[np.argsort(-pull[wanted], kind="stable")]:
-            rows, old = self._rows_of(term), self.weights[term : term + 1].copy()
-            self.weights[term] = self._step(rows, np.ones((len(rows), 1)), old, level)[0]
+            own_level = level / self.relief[term]
+            self.weights[term] = self._step(term, np.ones(1), self.weights[[term]], own_level)[0]
 
     def seed_pairs(self, level: float, random: np.random.Generator) -> None:
         """Give factors to new pairs, because a zero factor among zero factors has no slope.
 
         The terms whose rows are predicted worst each pick the term with which their errors lean
-        most to one side. There are far more pairs than terms, so they must reach twice the level.
+        most to one side. There are far more pairs than terms, so they must reach a higher level.
         """
         errors = self._derivatives(slice(None))[0]
-        if np.linalg.norm(errors) <= 2 * level:
+        if np.sqrt(np.abs(errors).sum()) <= 1.5 * level:
             return
-        trouble = self._by_term(errors**2) / np.sqrt(self.frequency) / (1 + self.tried / 4)
+        trouble = self._by_term(errors**2) / self.noise / (1 + self.tried / 4)
         for anchor in np.argsort(-trouble, kind="stable")[:_ANCHORS]:
             self.tried[anchor] += 1
-            inside = np.bincount(self._rows_of(anchor), minlength=len(errors))
-            lean = self._by_term(errors * inside) / np.sqrt(self._by_term(inside) + 1)
+            rows, values = self._column(anchor)
+            inside = np.bincount(rows, values[:, 0], len(errors))
+            spread = (np.abs(errors) + _LEAST_ERROR) * inside**2
+            lean = self._by_term(errors * inside) / (self._chance_slopes(spread) + 0.5)
             lean[anchor] = 0
             partner = np.abs(lean).argmax()
-            if abs(lean[partner]) > 2 * level:
+            if abs(lean[partner]) > 1.5 * level:
                 start = random.normal(size=self.sums.shape[1])
                 if partner in self.factors:
                     start = -lean[partner] * self.factors[partner]
@@ -128,9 +145,9 @@ class _Descent:
 
     def update_factors(self, level: float) -> None:
         for term, old in list(self.factors.items()):
-            rows = self._rows_of(term)
-            new = self.factors[term] = self._step(rows, self.sums[rows] - old, old, level)
-            self.sums[rows] += new - old
+            rows, values = self._column(term)
+            new = self.factors[term] = self._step(term, self.sums[rows] - values * old, old, level)
+            self.sums[rows] += values * (new - old)
             if not new.any():
                 del self.factors[term]
 
@@ -140,19 +157,27 @@ class _Descent:
         factors = np.reshape([self.factors.get(t, np.zeros(rank)) for t in used], (len(used), rank))
         return FactorizationMachine(float(self.bias), self.terms[used], self.weights[used], factors)
 
+    def _pulls(self) -> np.ndarray:
+        """Each term's slope as a multiple of its `noise`, which this brings up to date."""
+        errors = self._derivatives(slice(None))[0]
+        self.noise = self._chance_slopes(np.abs(errors) + _LEAST_ERROR)
+        return np.abs(self._by_term(errors)) / self.noise
+
     def _start_factor(self, term: int, direction: np.ndarray) -> None:
         if term not in self.factors:
-            rows = self._rows_of(term)
+            rows, values = self._column(term)
             factor = self.factors[term] = direction / np.linalg.norm(direction)
-            self.logits[rows] += self.sums[rows] @ factor
-            self.sums[rows] += factor
+            self.logits[rows] += (values * self.sums[rows]) @ factor
+            self.sums[rows] += values * factor
 
-    def _step(self, rows: np.ndarray, inputs: np.ndarray, old: np.ndarray, level: float):
-        """A proximal Newton step for the parameters that multiply `inputs` in some rows' logits."""
+    def _step(self, term: int, partners: np.ndarray, old: np.ndarray, level: float) -> np.ndarray:
+        """A proximal Newton step for parameters that multiply a term's values and `partners`."""
+        rows, values = self._column(term)
+        inputs = values * partners
         errors, curvatures = self._derivatives(rows)
-        curvature = curvatures @ (inputs**2).sum(axis=1) + 1e-3
-        target = old - errors @ inputs / curvature
-        cut = level * np.sqrt(len(rows)) / (1 + np.linalg.norm(old)) / curvature
+        curvature = curvatures @ (inputs**2).sum(axis=1) + _RIDGE
+        target = old - (errors @ inputs + _RIDGE * old) / curvature
+        cut = level * self.noise[term] / (1 + np.linalg.norm(old)) / curvature
         change = target * (1 - cut / max(np.linalg.norm(target), cut)) - old
         change /= max(np.linalg.norm(change) / _MAX_STEP, 1)
         self.logits[rows] += inputs @ change
@@ -162,11 +187,17 @@ class _Descent:
         chances = _sigmoid(self.logits[rows])
         return chances - self.labels[rows], chances * (1 - chances)
 
-    def _rows_of(self, term: int) -> np.ndarray:
-        return self.rows[self.starts[term] : self.starts[term + 1]]
+    def _column(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        cells = slice(self.starts[term], self.starts[term + 1])
+        return self.cells.row[cells], self.cells.value[cells, None]
+
+    def _chance_slopes(self, variances: np.ndarray) -> np.ndarray:
+        return np.sqrt(self._by_term(variances, power=2))
 
-    def _by_term(self, row_values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(row_values.astype(np.float32)[self.rows], self.starts[:-1])
+    def _by_term(self, by_row: np.ndarray, power: int = 1) -> np.ndarray:
+        products = by_row.astype(np.float32)[self.cells.row]
+        products *= self.cells.value**power
+        return np.add.reduceat(products, self.starts[:-1])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -6,15 +6,18 @@ pass over whole texts, without a shuffle.
 """
 
 import json
+import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.llm import factorization
-from trendloom.llm.columns import bind, or_empty
-from trendloom.llm.factorization import FactorizationMachine
+from trendloom.llm.arrays import expand, run_edges
+from trendloom.llm.columns import or_empty
+from trendloom.llm.factorization import FactorizationMachine, Rows
 from trendloom.llm.frames import stored
 from trendloom.storage import Location
 
@@ -23,25 +26,13 @@ _WORD = r"[\p{L}\p{M}\p{N}&&[^一-鿿]]+|[一-鿿]"
 
 # A word's beginnings are terms too, so that what is learned carries over to its other forms.
 _STEM_LENGTHS = (4, 6)
-_HASH_BUCKETS = 1 << 23
+_HASH_BUCKETS = 1 << 24
 
+# A term's value grows with its count in the passage of this many words that has it most often. So
+# a long text neither dilutes a toxic passage nor adds up scattered harmless uses.
+_PASSAGE_WORDS = 256
 
-def hashed_terms(text: Column | str) -> Column:
-    """The distinct hash buckets of a text's lower-cased words and their stems."""
-
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.hash(*parts), _HASH_BUCKETS)
-
-    def stems(words: Column, length: int) -> Column:
-        long_enough = F.filter(words, lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda word: bucket(word.substr(1, length), F.lit(length)))
-
-    def all_terms(words: Column) -> Column:
-        whole = F.transform(words, lambda word: bucket(word))
-        return F.concat(whole, *(stems(words, length) for length in _STEM_LENGTHS))
-
-    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
-    return F.array_distinct(bind(words, all_terms))
+_TEXTS_AT_ONCE = 256
 
 
 def train_toxicity(
@@ -51,25 +42,32 @@ def train_toxicity(
     max_examples: int = 20_000,
     max_example_bytes: int = 24 << 20,
     rank: int = 8,
-    penalty: float = 1.0,
+    penalty: float = 1.5,
     sweeps: int = 40,
     seed: int = 0,
 ) -> FactorizationMachine:
     """Fit a model to the documents (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks.
 
     The examples are a random sample of whole documents: at most `max_examples`, and no more than
-    fit into `max_example_bytes`. Null ids and labels other than 0 or 1 are ignored. An id with
-    several labels gets their mean, and one with several texts is learned from one of them. Without
-    examples, every text scores 0.1. `factorization.fit` explains the other parameters.
+    fit into `max_example_bytes`. Both classes are drawn at the same pace, so that the rare one is
+    well covered, and the bias is corrected for that afterwards (King and Zeng 2001).
+
+    Null ids and labels other than 0 or 1 are ignored. An id with several labels is toxic if at
+    least half say so, and one with several texts is learned from one of them. Without examples,
+    every text scores 0.1. `factorization.fit` explains the other parameters.
     """
     judged = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    sized = docs.select("doc_id", F.octet_length(or_empty("text")).alias("bytes"))
-    draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-    chosen = stored(
-        judged.agg(F.avg("toxic").alias("label"))
-        .join(sized.groupBy("doc_id").agg(F.max("bytes").alias("bytes")), "doc_id")
+    sizes = docs.groupBy("doc_id").agg(F.max(F.octet_length(or_empty("text"))).alias("bytes"))
+    eligible = stored(
+        judged.agg((F.avg("toxic") >= 0.5).alias("toxic"))
+        .join(sizes, "doc_id")
         .where(F.col("bytes") <= max_example_bytes)
-        .orderBy(*draw)
+    )
+    toxic, total = eligible.agg(F.count_if("toxic"), F.count("*")).first()
+    class_size = F.when(F.col("toxic"), float(toxic)).otherwise(float(total - toxic))
+    draw = [F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) * class_size, "doc_id"]
+    chosen = (
+        eligible.orderBy(*draw)
         .limit(max_examples)
         .withColumn("bytes", F.sum("bytes").over(Window.orderBy(*draw)))
         .where(F.col("bytes") <= max_example_bytes)
@@ -77,20 +75,23 @@ def train_toxicity(
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", hashed_terms("text").alias("terms"))
-        .groupBy("doc_id", "label")
+        .select("doc_id", "toxic", _hashed_terms().alias("terms"))
+        .groupBy("doc_id", "toxic")
         .agg(F.min("terms").alias("terms"))
+        .orderBy("doc_id")
         .toArrow()
-        .sort_by("doc_id")
     )
-    terms, counts = _flattened(examples["terms"].combine_chunks())
-    targets = examples["label"].to_numpy()
-    return factorization.fit(
-        terms, counts, targets, rank=rank, penalty=penalty, sweeps=sweeps, seed=seed
+    targets = examples["toxic"].to_numpy().astype(float)
+    model = factorization.fit(
+        _features(examples["terms"]), targets, rank=rank, penalty=penalty, sweeps=sweeps, seed=seed
     )
+    oversampling = _log_odds(targets.sum(), len(targets)) - _log_odds(toxic, total)
+    return model._replace(bias=model.bias - oversampling)
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3
+) -> DataFrame:
     """Add each `text`'s `score` from 0 to 1, and `predicted`: 1 from `threshold` on, else 0.
 
     Nothing but the text counts. Null and empty texts get the score of a text without terms.
@@ -100,10 +101,10 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
     @F.arrow_udf("double")
     def score(terms: pa.Array) -> pa.Array:
         machine = FactorizationMachine(*shared.value)
-        portions = (terms[start : start + 500] for start in range(0, len(terms), 500))
-        return pa.array(np.concatenate([machine.probabilities(*_flattened(p)) for p in portions]))
+        scores = [machine.probabilities(_features(portion)) for _, portion in _portions(terms)]
+        return pa.array(np.concatenate(scores))
 
-    scored = docs.withColumn("score", score(hashed_terms("text")))
+    scored = docs.withColumn("score", score(_hashed_terms()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -121,5 +122,47 @@ def load_model(spark: SparkSession, path: str) -> FactorizationMachine:
     return FactorizationMachine(content["bias"], terms, np.array(content["weights"]), factors)
 
 
-def _flattened(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return terms.flatten().to_numpy(), terms.value_lengths().to_numpy()
+def _log_odds(toxic: float, total: float) -> float:
+    return math.log((toxic + 0.5) / (total - toxic + 0.5))
+
+
+def _hashed_terms() -> Column:
+    """For each lower-cased word in turn, its bucket and those of its stems, or -1 if too short."""
+
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.hash(*parts), _HASH_BUCKETS)
+
+    def stem(word: Column, length: int) -> Column:
+        own = bucket(word.substr(1, length), F.lit(length))
+        return F.when(F.length(word) >= length, own).otherwise(-1)
+
+    def terms(word: Column) -> Column:
+        return F.array(bucket(word), *(stem(word, length) for length in _STEM_LENGTHS))
+
+    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
+    return F.flatten(F.transform(words, terms))
+
+
+def _portions(texts: pa.Array | pa.ChunkedArray) -> list[tuple[int, pa.Array | pa.ChunkedArray]]:
+    starts = range(0, len(texts) or 1, _TEXTS_AT_ONCE)
+    return [(start, texts[start : start + _TEXTS_AT_ONCE]) for start in starts]
+
+
+def _features(hashed_texts: pa.Array | pa.ChunkedArray) -> Rows:
+    """The value of each term in each text: 1 for a single use, and towards 4 for many."""
+    cells = np.concatenate([_peak_counts(*portion) for portion in _portions(hashed_texts)])
+    cells.sort()
+    peaks = cells.astype(np.uint8).astype(np.float32)
+    rows, terms = (cells >> 8).astype(np.int32), (cells >> 40).astype(np.int32)
+    return Rows(len(hashed_texts), rows, terms, 4 * peaks / (peaks + 3))
+
+
+def _peak_counts(first_row: int, hashed_texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Each term (24 bits), row (32 bits) and highest count in a passage (8 bits), packed."""
+    terms = pc.list_flatten(hashed_texts).to_numpy().astype(np.int64)
+    row, place = expand(pc.list_value_length(hashed_texts).to_numpy())
+    opens = place % (_PASSAGE_WORDS * (1 + len(_STEM_LENGTHS))) == 0
+    uses, counts = np.unique((terms << 32 | np.cumsum(opens) - 1)[terms >= 0], return_counts=True)
+    cells = uses >> 32 << 32 | first_row + row[opens][uses & 0xFFFFFFFF]
+    starts = run_edges(cells)[:-1]
+    return (cells[starts] << 8 | np.maximum.reduceat(counts, starts).clip(max=255)).view(np.uint64)
