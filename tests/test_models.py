@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out data, and see nothing that they should not."""
 
 import random
+from collections import Counter
 from datetime import datetime, timezone
 
 import numpy as np
@@ -51,8 +52,9 @@ def test_held_out_titles_are_not_trained_on(spark, tmp_path):
     others = [(5 * n + 1, f"plain {n}", "NEGATIVE") for n in range(10, 20)]
     labels = frame(spark, held_out + others, "label_id bigint, title string, human_label string")
     assert sentiment.train_and_test(labels, tmp_path).count() == 10
-    vocabulary = PipelineModel.load(f"{tmp_path}/model").stages[0].vocabulary
-    assert "plain" in vocabulary and "secret" not in vocabulary
+    hasher, slicer, _ = PipelineModel.load(f"{tmp_path}/model").stages
+    known = slicer.getIndices()
+    assert hasher.indexOf("plain") in known and hasher.indexOf("secret") not in known
 
 
 def test_streamed_labels_agree_with_readers_more_than_keywords_do(spark, sample_dir):
@@ -180,6 +182,37 @@ def test_themes_separate_unrelated_vocabularies(spark):
     assert all(term.startswith(subject) for subject, _, name in found for term in name.split())
 
 
+def test_themes_separate_subjects_that_share_terms(spark):
+    rng = random.Random(2)
+    # Each subject shares ten of its forty terms with either neighbour, and all use the fillers.
+    subjects = {
+        " ".join([*(f"t{(30 * subject + n) % 120}" for n in rng.sample(range(40), 6)), filler]): subject
+        for subject in range(4)
+        for filler in ["today", "new", "video"] * 100
+    }
+    assigned = themes.assign_themes(frame(spark, [*zip(subjects)], "title string"), 4)
+    pairs = Counter((subjects[title], theme) for title, theme in values(assigned, "title", "theme"))
+    matches = dict(pairs.most_common(4))
+    assert {theme for _, theme in matches} == {0, 1, 2, 3}
+    assert sum(matches.values()) > 0.9 * len(subjects)
+
+
+def test_titles_of_the_rarest_of_many_terms_get_a_theme(spark):
+    common = [" ".join(f"t{n}" for n in range(at, at + 30)) for at in range(0, 21_000, 6)]
+    rare = [f"r{n}" for n in range(20)]
+    assigned = themes.assign_themes(frame(spark, [*zip(common + rare)], "title string"), 3)
+    assert assigned.where(F.col("theme") == themes.NO_THEME).isEmpty()
+
+
+def test_every_term_can_teach_the_classifier(spark, caplog):
+    rows = [(f"t{n}", ["NEGATIVE", "POSITIVE"][n % 2]) for n in range(1500)]
+    judgements = frame(spark, rows * 10, "title string, human_label string")
+    labelled = sentiment.classify(judgements, sentiment.train_classifier(judgements)).toPandas()
+    assert agreement(labelled, "model_label") > 0.98
+    sentiment.train_classifier(judgements, iterations=1)
+    assert "has not converged in 1 iterations" in caplog.text
+
+
 def test_themes_account_for_every_reading(spark, odd_dir):
     counted = queries.title_themes(spark, odd_dir).select(F.sum("readings")).first()[0]
     assert counted == readings(read_table(spark, odd_dir, "trend_items")).count()

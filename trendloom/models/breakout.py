@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import HOUR, MINUTE, micros, micros_between
-from trendloom.models.training import clipped, last_day_start, with_neutral_examples
+from trendloom.models.training import (
+    clipped,
+    last_day_start,
+    warn_if_cut_short,
+    with_neutral_examples,
+)
 from trendloom.operators.readings import readings
 from trendloom.plans.partitioning import attach
 from trendloom.plans.workspace import materialize
@@ -18,6 +23,8 @@ from trendloom.sinks.keyed_table import save_table
 TOP_PLACES = 3
 HORIZON = HOUR
 
+ITERATIONS = 30
+
 _ENTRY = ["source", "title", "entered_at", "entry_rank", "reached"]
 
 
@@ -55,11 +62,13 @@ def list_entries(items: DataFrame) -> DataFrame:
     return entries.withColumn("reached", reached).select(*_ENTRY, *features)
 
 
-def train_predictor(entries: DataFrame) -> LogisticRegressionModel:
+def train_predictor(entries: DataFrame, iterations: int = ITERATIONS) -> LogisticRegressionModel:
     """Fit a logistic regression to entries whose outcome is known."""
     labelled = entries.withColumn("label", F.col("reached").cast("int")).drop(*_ENTRY)
     examples = _with_vector(with_neutral_examples(labelled, labels=2))
-    return LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=1e-3, maxIter=iterations, tol=1e-4).fit(examples)
+    warn_if_cut_short("breakout predictor", model.summary.totalIterations, iterations)
+    return model
 
 
 def predict(entries: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -68,7 +77,7 @@ def predict(entries: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     return model.transform(_with_vector(entries)).select(*_ENTRY, chance.alias("chance"))
 
 
-def train_and_test(items: DataFrame, output: str) -> DataFrame:
+def train_and_test(items: DataFrame, output: str, iterations: int = ITERATIONS) -> DataFrame:
     """Train the breakout predictor on entries decided before the last day, and test on that day.
 
     Below `output` go the `model`, the table `predictions`, which is returned, and the table
@@ -77,7 +86,7 @@ def train_and_test(items: DataFrame, output: str) -> DataFrame:
     entries = materialize(list_entries(items))
     test_start = last_day_start(items)
     is_decided = micros_between("entered_at", test_start) > micros(HORIZON)
-    train_predictor(entries.where(is_decided)).save(f"{output}/model")
+    train_predictor(entries.where(is_decided), iterations).save(f"{output}/model")
     # A freshly fitted model refers to the session, which cannot always be sent along to tasks.
     model = LogisticRegressionModel.load(f"{output}/model")
 

@@ -25,7 +25,12 @@ _KEYWORDS = sentiment.POSITIVE_CHINESE + sentiment.NEGATIVE_CHINESE
 _UNSEEN_WEIGHT = -50.0
 
 
-def learn_words(titles: DataFrame, min_variety: int = 4, min_cohesion: float = 4.0) -> DataFrame:
+def learn_words(
+    titles: DataFrame,
+    min_variety: int = 4,
+    min_cohesion: float = 4.0,
+    max_word_length: int = MAX_WORD_LENGTH,
+) -> DataFrame:
     """The Chinese words of the titles, as `word` and `weight`, the logarithm of its probability.
 
     A word has at least `min_variety` different neighbours on each side. However it is cut in two,
@@ -35,7 +40,7 @@ def learn_words(titles: DataFrame, min_variety: int = 4, min_cohesion: float = 4
     word, count = F.col("word"), F.col("count")
     is_given = (F.length(word) == 1) | word.isin(*_KEYWORDS)
     strings = materialize(
-        _substrings(titles)
+        _substrings(titles, max_word_length)
         .groupBy(word)
         .agg(
             F.count("*").alias("count"),
@@ -62,21 +67,25 @@ def learn_words(titles: DataFrame, min_variety: int = 4, min_cohesion: float = 4
     return learned.union(strings.where(is_given).select(word, weight))
 
 
-def segment(titles: DataFrame, words: DataFrame) -> DataFrame:
+def segment(
+    titles: DataFrame, words: DataFrame, max_word_length: int = MAX_WORD_LENGTH
+) -> DataFrame:
     """Each distinct title that has Chinese characters, with the `words` that those spell."""
     size = F.length("word")
     option = F.struct("end", size.alias("size"), "word", "weight")
     return (
-        attach(_substrings(titles), words, ["word"], "left")
+        attach(_substrings(titles, max_word_length), words, ["word"], "left")
         .withColumn("weight", F.coalesce("weight", F.when(size == 1, _UNSEEN_WEIGHT)))
         .where(F.isnotnull("weight"))
         .groupBy("title_key")
         .agg(F.max("title").alias("title"), F.sort_array(F.collect_list(option)).alias("options"))
-        .select("title", _likeliest_words(F.col("options")).alias("words"))
+        .select("title", _likeliest_words(F.col("options"), max_word_length).alias("words"))
     )
 
 
-def rescore_segmented(items: DataFrame, output: str) -> DataFrame:
+def rescore_segmented(
+    items: DataFrame, output: str, max_word_length: int = MAX_WORD_LENGTH
+) -> DataFrame:
     """Learn Chinese words from the titles, cut the titles into them, and score by whole words.
 
     Below `output` go the table `words` and the table `titles`, which is returned. It has each
@@ -84,7 +93,7 @@ def rescore_segmented(items: DataFrame, output: str) -> DataFrame:
     Chinese keyword counts only where it is a whole word.
     """
     titles = spread(materialize(distinct_titles(items)), "title")
-    words = save_table(learn_words(titles), f"{output}/words")
+    words = save_table(learn_words(titles, max_word_length=max_word_length), f"{output}/words")
 
     def whole(keywords: tuple[str, ...]) -> Column:
         return F.size(F.array_intersect("words", F.lit(list(keywords))))
@@ -93,7 +102,7 @@ def rescore_segmented(items: DataFrame, output: str) -> DataFrame:
     positive = hits["pos_tokens"] + whole(sentiment.POSITIVE_CHINESE)
     negative = hits["neg_tokens"] + whole(sentiment.NEGATIVE_CHINESE)
     rescored = (
-        titles.join(segment(titles, words), "title", "left")
+        titles.join(segment(titles, words, max_word_length), "title", "left")
         .withColumn("words", F.coalesce("words", F.array()))
         .withColumn("keyword_score", sentiment.keyword_score("title"))
         .withColumn("segmented_score", sentiment.score_of(positive - negative))
@@ -103,7 +112,7 @@ def rescore_segmented(items: DataFrame, output: str) -> DataFrame:
     return save_table(rescored, f"{output}/titles")
 
 
-def _substrings(titles: DataFrame) -> DataFrame:
+def _substrings(titles: DataFrame, longest: int) -> DataFrame:
     """Every possible `word` in a title, with where it ends and its `left` and `right` neighbours.
 
     A long title has thousands, so they carry its digest, and only the first carries its text.
@@ -111,7 +120,7 @@ def _substrings(titles: DataFrame) -> DataFrame:
     text = F.concat(F.lit(" "), F.array_join(matches("title", HAN + "+"), " "), F.lit(" "))
     start, size = F.col("start"), F.col("size")
     # A window is a Chinese character with the one before it and as many after as a word can need.
-    windows = F.regexp_extract_all(text, F.lit(f"(?=(.{HAN}{{1,{MAX_WORD_LENGTH}}}.))"))
+    windows = F.regexp_extract_all(text, F.lit(f"(?=(.{HAN}{{1,{longest}}}.))"))
     return (
         titles.withColumn("title_key", F.unhex(F.sha2("title", 224)))
         .select("*", F.posexplode(windows).alias("start", "window"))
@@ -127,7 +136,7 @@ def _substrings(titles: DataFrame) -> DataFrame:
     )
 
 
-def _likeliest_words(options: Column) -> Column:
+def _likeliest_words(options: Column, longest: int) -> Column:
     """The Viterbi path through word options that are sorted by end and size.
 
     `paths` holds the best path to each of the last few positions, the latest first. A position's
@@ -142,7 +151,7 @@ def _likeliest_words(options: Column) -> Column:
             F.concat_ws(" ", before["text"], option["word"]).alias("text"),
         )
         best = F.when(opens, path).otherwise(F.greatest(path, paths[0]))
-        return F.array_prepend(F.slice(paths, F.when(opens, 1).otherwise(2), MAX_WORD_LENGTH), best)
+        return F.array_prepend(F.slice(paths, F.when(opens, 1).otherwise(2), longest), best)
 
     start = F.expr("CAST(array(struct(0, NULL)) AS array<struct<weight: double, text: string>>)")
     return F.aggregate(options, start, extend, lambda paths: F.split(paths[0]["text"], " "))

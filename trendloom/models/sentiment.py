@@ -2,13 +2,11 @@
 
 The model is a multinomial logistic regression. It sees a title's terms and also its keyword score,
 so with few judgements it stays close to the keywords, and with more it learns where they fail.
+Every term is hashed into a fixed number of buckets, and the penalty decides which ones count.
 """
 
-from collections.abc import Sequence
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +20,19 @@ from trendloom.functions.sentiment import (
     score_of,
 )
 from trendloom.functions.text import terms
+from trendloom.models.training import term_vectorizer, warn_if_cut_short
 from trendloom.operators.judgements import usable_judgements
 from trendloom.plans.partitioning import attach
 from trendloom.plans.workspace import materialize
 from trendloom.sinks.keyed_table import save_table
 
-# The model has three weights per feature and goes to every executor, so its size is bounded.
-MAX_FEATURES = 2**15
+# The model has three weights per bucket and goes to every executor.
+HASH_BUCKETS = 2**18
+ITERATIONS = 50
 
-# Below that bound, the model gets one feature for so many examples, but no fewer than the minimum.
-_EXAMPLES_PER_FEATURE = 8
-_MIN_FEATURES = 500
+# The elastic net, in judgements. One judgement pulls on a weight by less than 1, so the lasso
+# holds a term of only that many at zero, and the optimiser need not carry it.
+_LASSO, _RIDGE = 1.0, 0.2
 
 # One judgement in this many, by `label_id`, is held out for testing.
 TEST_ONE_IN = 5
@@ -40,7 +40,9 @@ TEST_ONE_IN = 5
 _NEGATED_KEYWORD = rf"(?i)(?:(?<!\w)not\s+|不)({'|'.join(POLARITIES)})"
 
 
-def train_classifier(judgements: DataFrame) -> PipelineModel:
+def train_classifier(
+    judgements: DataFrame, hash_buckets: int = HASH_BUCKETS, iterations: int = ITERATIONS
+) -> PipelineModel:
     """Fit the classifier. Equal judgements of a title become one weighted example."""
     label = F.array_position(F.lit(list(LABELS)), F.col("human_label")) - 1
     # One empty title per label keeps all three possible, however few judgements there are.
@@ -52,20 +54,20 @@ def train_classifier(judgements: DataFrame) -> PipelineModel:
         .agg(F.count("*").alias("weight"))
     )
     examples = materialize(_with_clues(examples).drop("title"))
-    totals = examples.select(_label_counts()).first()
-    vectorizer = CountVectorizer(inputCol="clues", outputCol="features", vocabSize=MAX_FEATURES)
-    counter = vectorizer.fit(_telling_clues(examples, totals))
+    vectorizer = term_vectorizer(examples, "clues", hash_buckets, F.col("weight"), _LASSO)
     regression = LogisticRegression(
         family="multinomial",
         weightCol="weight",
         # Few terms carry sentiment, so a sparse penalty fits. It counts for less as data grows.
-        regParam=1 / sum(totals),
-        elasticNetParam=0.8,
+        regParam=(_LASSO + _RIDGE) / examples.select(F.sum("weight")).first()[0],
+        elasticNetParam=_LASSO / (_LASSO + _RIDGE),
         standardization=False,
-        maxIter=40,
+        maxIter=iterations,
         tol=1e-4,
     )
-    return PipelineModel([counter, regression.fit(counter.transform(examples))])
+    model = regression.fit(vectorizer.transform(examples))
+    warn_if_cut_short("title classifier", model.summary.totalIterations, iterations)
+    return PipelineModel([*vectorizer.stages, model])
 
 
 def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -82,12 +84,19 @@ def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def train_on_all(labels: DataFrame, model_path: str) -> None:
+def train_on_all(
+    labels: DataFrame,
+    model_path: str,
+    hash_buckets: int = HASH_BUCKETS,
+    iterations: int = ITERATIONS,
+) -> None:
     """Train the title classifier on all usable judgements, and save it for the scoring stream."""
-    train_classifier(usable_judgements(labels)).save(model_path)
+    train_classifier(usable_judgements(labels), hash_buckets, iterations).save(model_path)
 
 
-def train_and_test(labels: DataFrame, output: str) -> DataFrame:
+def train_and_test(
+    labels: DataFrame, output: str, hash_buckets: int = HASH_BUCKETS, iterations: int = ITERATIONS
+) -> DataFrame:
     """Train the title classifier and test it, against the keywords, on held-out judgements.
 
     No title of a held-out judgement is trained on. Below `output` go the `model`, the table
@@ -96,7 +105,7 @@ def train_and_test(labels: DataFrame, output: str) -> DataFrame:
     usable = usable_judgements(labels)
     held_out = usable.where(F.col("label_id") % TEST_ONE_IN == 0)
     training = attach(usable, held_out.select("title").distinct(), ["title"], "left_anti")
-    model = train_classifier(training)
+    model = train_classifier(training, hash_buckets, iterations)
     model.save(f"{output}/model")
 
     predictions = classify(held_out, model).select(
@@ -116,26 +125,6 @@ def train_and_test(labels: DataFrame, output: str) -> DataFrame:
     return predictions
 
 
-def _label_counts() -> list[Column]:
-    return [F.count_if(F.col("label") == number) for number in range(len(LABELS))]
-
-
-def _telling_clues(examples: DataFrame, totals: Sequence[int]) -> DataFrame:
-    """The clues whose labels depart most from the overall mix, by chi-square, one to a row."""
-    expected = [F.count("*") * (total / sum(totals)) for total in totals]
-    chi_square = sum((seen - due) ** 2 / due for seen, due in zip(_label_counts(), expected))
-    features = min(MAX_FEATURES, max(_MIN_FEATURES, sum(totals) // _EXAMPLES_PER_FEATURE))
-    return (
-        examples.select("label", F.explode("clues").alias("clue"))
-        .groupBy("clue")
-        .agg(F.count("*").alias("examples"), chi_square.alias("chi_square"))
-        .where(F.col("examples") >= 3)
-        .orderBy(F.desc("chi_square"), "clue")
-        .limit(features)
-        .select(F.array("clue").alias("clues"))
-    )
-
-
 def _with_clues(rows: DataFrame) -> DataFrame:
     """Add what the classifier sees: the terms, and the keyword score with and without negation."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import HOUR, floor_div, period_number
+from trendloom.models.training import warn_if_cut_short
 from trendloom.operators.readings import heated_readings
 from trendloom.plans.ordered import running_count, scan_in_order
 from trendloom.plans.workspace import materialize
@@ -40,7 +41,9 @@ def curve_shapes(items: DataFrame) -> DataFrame:
     )
 
 
-def cluster_shapes(items: DataFrame, output: str, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_shapes(
+    items: DataFrame, output: str, clusters: int = 4, seed: int = 1, iterations: int = 50
+) -> DataFrame:
     """Group the topics' heat curves by their shape, with k-means.
 
     Below `output` go the table `shapes`, which has each curve's `cluster` and is returned, and the
@@ -51,8 +54,10 @@ def cluster_shapes(items: DataFrame, output: str, clusters: int = 4, seed: int =
         clustered = shapes.withColumn("cluster", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=2e-3, predictionCol="cluster")
-        clustered = k_means.fit(points).transform(points).drop("features")
+        k_means = KMeans(k=clusters, seed=seed, maxIter=iterations, tol=2e-3)
+        model = k_means.setPredictionCol("cluster").fit(points)
+        warn_if_cut_short("clustering of shapes", model.summary.numIter, iterations)
+        clustered = model.transform(points).drop("features")
     clustered = save_table(clustered, f"{output}/shapes")
 
     mean_shape = F.array(*(F.avg(F.get("shape", point)) for point in range(POINTS)))

@@ -2,71 +2,89 @@
 
 The model is latent Dirichlet allocation over the titles' terms. Every distinct title counts once,
 so a topic that is on all lists does not get a theme to itself. Sentiment keywords are left out, so
-that themes follow the subject and not the mood.
+that themes follow the subject and not the mood. Terms are hashed, so none is ever cut, and every
+step of training reads all titles.
 """
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.heat import exact_sum
 from trendloom.functions.sentiment import keyword_score, without_keywords
 from trendloom.functions.text import terms
 from trendloom.functions.times import utc_day
+from trendloom.models.training import term_vectorizer
 from trendloom.operators.readings import readings
+from trendloom.plans.ordered import top_places
 from trendloom.plans.partitioning import attach, spread
 from trendloom.plans.workspace import materialize
 from trendloom.sinks.keyed_table import save_table
 
-# The model has a weight per theme and term and goes to every executor, so its size is bounded.
-MAX_TERMS = 20_000
+# The model has a weight per theme and bucket and goes to every executor.
+HASH_BUCKETS = 2**18
+ITERATIONS = 12
 
-# The theme of titles that have no term in common use.
+# The theme of titles that have no term at all.
 NO_THEME = -1
 
-_MIN_TITLES = 5
 _NAMING_TERMS = 6
 
-# Training takes this many steps. Each learns from at least this many titles, or from half of them.
-_STEPS = 20
-_TITLES_PER_STEP = 5000
+# Training can settle with two subjects in one theme, so the best of a few starts is kept.
+_RANDOM_STARTS = 2
 
 
 def assign_themes(
-    titles: DataFrame, themes: int = 12, seed: int = 1, model_path: str | None = None
+    titles: DataFrame,
+    themes: int = 12,
+    seed: int = 1,
+    model_path: str | None = None,
+    hash_buckets: int = HASH_BUCKETS,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Give each distinct `title` its likeliest `theme`, named by its `theme_terms`."""
     titles = materialize(titles.select("title", terms(without_keywords("title")).alias("terms")))
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=_MIN_TITLES
-    ).fit(titles)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    if titles.where(F.size("terms") > 0).isEmpty():
         return titles.selectExpr("title", f"{NO_THEME} AS theme", "'' AS theme_terms")
 
-    share = min(0.5, max(1 / _STEPS, _TITLES_PER_STEP / titles.count()))
-    counted = counter.transform(spread(titles, "title"))
-    lda = LDA(k=themes, seed=seed, maxIter=_STEPS, subsamplingRate=share, learningOffset=1.0)
-    model = lda.fit(counted)
+    vectorizer = term_vectorizer(titles, "terms", hash_buckets, F.lit(1))
+    hashed = spread(materialize(vectorizer.transform(titles).drop("buckets")), "title")
+    lda = LDA(
+        k=themes,
+        maxIter=iterations,
+        subsamplingRate=1.0,
+        # With all titles in every step there is no noise to average out, so steps are nearly full.
+        learningOffset=1.0,
+        learningDecay=0.01,
+        # A learned prior would let the largest theme starve the others.
+        optimizeDocConcentration=False,
+    )
+    attempts = (lda.setSeed(seed + start).fit(hashed) for start in range(_RANDOM_STARTS))
+    model = max(attempts, key=lambda attempt: attempt.logLikelihood(hashed))
     if model_path:
-        PipelineModel([counter, model]).save(model_path)
+        PipelineModel([*vectorizer.stages, model]).save(model_path)
 
-    names = F.lit(_theme_names(model, vocabulary))
     highest = F.array_max("shares")
     likeliest = (F.array_position("shares", highest) - 1).cast("int")
-    return (
-        model.transform(counted)
+    assigned = materialize(
+        model.transform(hashed)
         .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .select("title", F.when(highest > 0, likeliest).otherwise(NO_THEME).alias("theme"))
-        .withColumn("theme_terms", F.coalesce(F.get(names, "theme"), F.lit("")))
+        .select("title", "terms", F.when(highest > 0, likeliest).otherwise(NO_THEME).alias("theme"))
     )
+    named = attach(assigned.drop("terms"), _theme_names(assigned), ["theme"], "left")
+    return named.fillna({"theme_terms": ""})
 
 
-def follow_themes(items: DataFrame, output: str, themes: int = 12, seed: int = 1) -> DataFrame:
+def follow_themes(
+    items: DataFrame,
+    output: str,
+    themes: int = 12,
+    seed: int = 1,
+    hash_buckets: int = HASH_BUCKETS,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
     """Find themes among the titles, and sum up each theme's heat and sentiment by day.
 
     A few glitches can dominate `heat_sum`, so `typical_heat` gives the geometric mean. `mood` is
@@ -84,7 +102,8 @@ def follow_themes(items: DataFrame, output: str, themes: int = 12, seed: int = 1
         )
         .withColumn("score", keyword_score("title"))
     )
-    assigned = assign_themes(title_days.select("title").distinct(), themes, seed, f"{output}/model")
+    titles = title_days.select("title").distinct()
+    assigned = assign_themes(titles, themes, seed, f"{output}/model", hash_buckets, iterations)
     score, count = F.col("score"), F.col("readings")
     days = (
         attach(title_days, save_table(assigned, f"{output}/titles"), ["title"])
@@ -102,9 +121,11 @@ def follow_themes(items: DataFrame, output: str, themes: int = 12, seed: int = 1
     return save_table(days, f"{output}/days")
 
 
-def _theme_names(model: LDAModel, vocabulary: list[str]) -> list[str]:
+def _theme_names(assigned: DataFrame) -> DataFrame:
     """Each theme's terms that are both frequent in it and rare in the others."""
-    weights = model.topicsMatrix().toArray().T
-    telling = weights * weights / weights.sum(axis=0)
-    best = np.argsort(-telling, axis=1)[:, :_NAMING_TERMS]
-    return [" ".join(vocabulary[index] for index in indexes) for indexes in best]
+    uses = assigned.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
+    telling = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
+    best_first = [F.desc("telling"), "term"]
+    best = top_places(uses.withColumn("telling", telling), ["theme"], best_first, _NAMING_TERMS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("theme").agg(F.array_join(in_order, " ").alias("theme_terms"))

@@ -1,10 +1,39 @@
 """Small steps that the models share."""
 
+import logging
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import DAY, period_start
 
+log = logging.getLogger(__name__)
+
+
+def warn_if_cut_short(model: str, used: int, allowed: int) -> None:
+    """Report a training run that ended for lack of iterations, not because it had converged."""
+    if used >= allowed:
+        log.warning("the %s has not converged in %d iterations; more may improve it", model, allowed)
+
+
+def term_vectorizer(
+    examples: DataFrame, terms: str, buckets: int, weight: Column, negligible: float = 0
+) -> PipelineModel:
+    """Stages that hash the array `terms` into `features`, a vector with no idle dimension.
+
+    A bucket is idle if the examples that have it weigh no more than `negligible` together.
+    """
+    hasher = HashingTF(inputCol=terms, outputCol="buckets", numFeatures=buckets, binary=True)
+    (totals,) = hasher.transform(examples).select(Summarizer.sum(F.col("buckets"), weight)).first()
+    in_use = np.flatnonzero(totals.toArray() > negligible + 0.5).tolist() or [0]
+    return PipelineModel(
+        [hasher, VectorSlicer(inputCol="buckets", outputCol="features", indices=in_use)]
+    )
+
 
 def last_day_start(items: DataFrame) -> Column:
     """When the last UTC day of crawling begins. Models are tested on that day."""
