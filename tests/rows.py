@@ -66,3 +66,23 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     records = (rows.select(*columns) if columns else rows).toArrow().to_pylist()
     tuples = [tuple(record.values()) for record in records]
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_rows(rows: DataFrame, node: str, metric: str = "numOutputRows") -> int:
+    """Run a query and add up one metric over the plan nodes whose name starts with `node`."""
+
+    def total(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0
+        return own + sum(total(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    rows.toArrow()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    return plan_rows(rows, "Exchange", "shuffleRecordsWritten")

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.rows import frame, item, items, values
-from trendloom.analytics import co_trending
+from tests.rows import frame, item, items, shuffled_rows, values
+from trendloom.analytics import co_trending, overlap
 from trendloom.analytics.overlap import similar_sources
 from trendloom.catalog import QUERIES
 from trendloom.operators.decode import parse_messages
@@ -227,3 +227,30 @@ def test_a_crawl_with_all_topics_pairs_none_of_them(spark, monkeypatch):
     found = co_trending.closest_partners(crawled(spark, crawls))
     assert values(found) == list(closest_partners_directly(crawls))
     assert counted == [len(couples)]
+
+
+def test_titles_that_all_lists_share_pair_none_of_them(spark, monkeypatch):
+    joined = []
+
+    def counting(*arguments, **options):
+        pairs = tiled_join(*arguments, **options)
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "tiled_join", counting)
+    rows = [
+        item(0, title=f"common {n}" if n < 15 else f"{source} {n}", source=str(source))
+        for source in range(600)
+        for n in range(100)
+    ]
+    assert values(similar_sources(items(spark, rows))) == []
+    assert joined == [0]
+
+
+def test_pairs_of_many_large_crawls_are_not_shuffled(spark):
+    rng = random.Random(7)
+    titles = [f"{n:04}" for n in range(1500)]
+    crawls = [rng.sample(titles, 750) for _ in range(20)]
+    found = co_trending.closest_partners(crawled(spark, crawls))
+    assert shuffled_rows(found) < 1500 * 1499 / 2 / 5
+    assert values(found) == list(closest_partners_directly(crawls))

@@ -8,9 +8,10 @@ shortcuts avoid that, and none changes the result:
 * Topics that are in too few crawls to have a partner are left out beforehand.
 * Twins are topics that are in exactly the same crawls. Of a crowd of twins only the first few are
   searched, because those are the best partners of all the rest.
-* Partners must share n crawls, so each topic can keep its n - 1 largest out of the search and
-  still meet them all (prefix filtering). It does so with oversized crawls, such as a bulk import,
-  and these are then looked up just for the pairs that were found elsewhere.
+* Topics in oversized crawls, such as bulk imports, carry the list of those crawls, so a pair's count
+  is known where it is formed. Each task keeps only a topic's best few, and no such pair is ever
+  shuffled. Partners must share n crawls, so a topic's n - 1 largest stay out of that search
+  (prefix filtering).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,20 +42,14 @@ def closest_partners(items: DataFrame, places: int = 5, min_together: int = 5) -
     is_surplus = F.coalesce(F.col("title") > F.get("twins", places), F.lit(False))
 
     searched = attach(masks, topics.where(~is_surplus).select("title", "crawls"), ["title"])
-    together = F.col("together")
-    partners = (
-        _shared_crawls(searched, min_together)
-        .where(together >= min_together)
-        .select(_both_ways(), together, (together / (F.col("crawls") - together)).alias("overlap"))
-    )
-    closest_first = [F.desc("overlap"), F.desc("together"), "partner"]
+    partners = _possible_partners(searched, places, min_together)
 
     first_twins = F.posexplode(F.slice("twins", 1, places)).alias("index", "partner")
     return (
         topics.where(is_surplus)
         .select("title", "crawls", first_twins)
         .selectExpr("title", "index + 1 AS place", "partner", "crawls AS together", "1D AS overlap")
-        .unionByName(top_places(partners, ["title"], closest_first, places))
+        .unionByName(_closest(partners, places, min_together).drop("crawls"))
     )
 
 
@@ -102,22 +97,55 @@ def _with_twins(masks: DataFrame, places: int, min_crawls: int) -> DataFrame:
     return attach(topics, crowds, history, "left").select("title", "crawls", "twins")
 
 
-def _shared_crawls(masks: DataFrame, min_together: int) -> DataFrame:
-    """Pairs with their exact count in `together`, among them all that reach `min_together`."""
+def _closest(partners: DataFrame, places: int, min_together: int) -> DataFrame:
+    together = F.col("together")
+    scored = partners.where(together >= min_together).withColumn(
+        "overlap", together / (F.col("crawls") - together)
+    )
+    return top_places(scored, ["title"], [F.desc("overlap"), F.desc("together"), "partner"], places)
+
+
+def _possible_partners(masks: DataFrame, places: int, min_together: int) -> DataFrame:
+    """Rows of `title`, `partner`, `crawls` and `together`, among them each title's closest.
+
+    A pair that meets in a usual crawl is counted in full. The search in oversized crawls counts
+    too few for such a pair, which can only lower its place there, so it displaces no other.
+    """
+    usual = _meetings(masks.where(F.isnull("oversize")))
     oversized = masks.where(F.isnotnull("oversize"))
     if oversized.isEmpty():
-        return _meetings(masks)
-
-    largest = top_places(oversized, ["title"], [F.desc("oversize"), *_STRETCH], min_together - 1)
-    aside = materialize(largest.select("title", *_STRETCH))
-    found = materialize(_meetings(masks.join(aside, aside.columns, "left_anti")))
-    missed = (
-        attach(found.select(*_PAIR, _both_ways()), aside, ["title"])
-        .join(oversized.withColumnRenamed("title", "partner"), ["partner", *_STRETCH], "left_semi")
-        .groupBy(_PAIR)
-        .agg(F.count_distinct(*_STRETCH).alias("together"))
+        return usual.select(_both_ways(), "crawls", "together")
+
+    crawl = F.struct("oversize", F.xxhash64(*_STRETCH).alias("id"))
+    smallest_first = F.sort_array(F.collect_list(crawl))["id"]
+    imported = materialize(oversized.groupBy("title", "crawls").agg(smallest_first.alias("bulk")))
+    for side in ("one", "other"):
+        lists = imported.selectExpr(f"title AS {side}", f"bulk AS {side}_bulk")
+        usual = attach(usual, lists, [side], "left")
+    in_bulk = F.zeroifnull(F.array_size(F.array_intersect("one_bulk", "other_bulk")))
+    counted = usual.select(_both_ways(), "crawls", (F.col("together") + in_bulk).alias("together"))
+    best_in_bulk = _closest(_bulk_meetings(imported, min_together), places, min_together)
+    return (
+        counted.unionByName(best_in_bulk.select(counted.columns))
+        .groupBy("title", "partner", "crawls")
+        .agg(F.max("together").alias("together"))
+    )
+
+
+def _bulk_meetings(imported: DataFrame, min_together: int) -> DataFrame:
+    """Ordered pairs with their shared oversized crawls, each formed in the first of those only."""
+    searched = F.slice("bulk", 1, F.greatest(F.size("bulk") - min_together + 1, F.lit(0)))
+    return (
+        tiled_join(imported.withColumn("crawl", F.explode(searched)), ["crawl"], "title")
+        .withColumn("shared", F.array_intersect("a.bulk", "b.bulk"))
+        .where("a.title != b.title AND shared[0] = crawl")
+        .selectExpr(
+            "a.title",
+            "b.title AS partner",
+            "a.crawls + b.crawls AS crawls",
+            "bigint(size(shared)) AS together",
+        )
     )
-    return found.unionByName(missed).groupBy(_PAIR).agg(F.sum("together").alias("together"))
 
 
 def _meetings(masks: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ A title that is on every list would pair every list with every other. So each li
 most widespread titles, as many as cannot reach the threshold by themselves. Two similar lists must
 then share a title that neither has set aside. Candidates come from those titles alone, and the
 titles that were set aside are looked up for the candidates afterwards. The result is exact.
+
+At a threshold t, the larger list of a pair must share t of its titles, but the smaller 2t / (1 + t).
+So a list sets nearly twice as many aside where it plays the smaller (Xiao et al. 2008).
 """
 
 from fractions import Fraction
@@ -17,6 +20,9 @@ from trendloom.plans.workspace import materialize
 
 _UNLIMITED = 2**63 - 1
 
+# Titles are ordered by `spread`: their number of lists, then one of this many hash buckets.
+_TIE_BREAKS = 256
+
 
 def similar_sources(
     items: DataFrame, threshold: Fraction = Fraction(1, 10), wide_reach: int = 16
@@ -31,12 +37,13 @@ def similar_sources(
 
     shown = listed(items).select("source", "title").distinct()
     reaches = shown.groupBy("title").agg(F.count("*").alias("reach"))
-    shown = materialize(attach(shown, reaches, ["title"]))
+    spread = F.col("reach") * _TIE_BREAKS + F.pmod(F.hash("title"), _TIE_BREAKS)
+    shown = materialize(attach(shown, reaches, ["title"]).withColumn("spread", spread))
     limits = _set_aside_limits(shown, threshold, wide_reach)
     shareable = materialize(attach(shown.where(F.col("reach") > 1), limits, ["source"]))
 
     shared, combined = F.col("shared"), F.col("sizes") - F.col("shared")
-    candidates = _shared_in_search(shareable).where(qualifies(shared + F.col("aside")))
+    candidates = _shared_in_search(shareable, threshold).where(qualifies(shared + F.col("aside")))
     return (
         candidates.unionByName(_shared_aside(candidates, shareable))
         .groupBy("source", "other", "sizes")
@@ -53,45 +60,61 @@ def similar_sources(
 
 
 def _set_aside_limits(shown: DataFrame, threshold: Fraction, wide_reach: int) -> DataFrame:
-    """Per list: its `titles`, and how many it sets `aside` for being on over `max_reach` lists."""
+    """Per list: its `titles`, and what it sets aside as the `smaller` and as the `larger`.
+
+    That is the number of titles, `aside`, whose spread exceeds a `limit`.
+    """
     of_source = Window.partitionBy("source")
-    titles = F.sum("count").over(of_source)
-    this_wide = F.sum("count").over(of_source.orderBy(F.desc("reach")))
-    too_few = this_wide * threshold.denominator < titles * threshold.numerator
-    is_aside = F.col("is_aside")
+    widest_first = of_source.orderBy(F.desc("spread"))
+
+    def short_of(share: Fraction) -> Column:
+        too_few = F.col("this_wide") * share.denominator < F.col("titles") * share.numerator
+        is_aside = too_few & (F.col("spread") > 0)
+        return F.struct(
+            F.min(F.when(is_aside, F.col("spread") - 1).otherwise(_UNLIMITED)).alias("limit"),
+            F.sum(F.when(is_aside, F.col("count")).otherwise(0)).alias("aside"),
+        )
+
+    if_wide = F.when(F.col("reach") > wide_reach, F.col("spread")).otherwise(0)
     return (
-        shown.groupBy("source", "reach")
+        shown.groupBy("source", if_wide.alias("spread"))
         .count()
-        .withColumn("is_aside", too_few & (F.col("reach") > wide_reach))
-        .groupBy("source")
+        .withColumn("titles", F.sum("count").over(of_source))
+        .withColumn("this_wide", F.sum("count").over(widest_first))
+        .groupBy("source", "titles")
         .agg(
-            F.sum("count").alias("titles"),
-            F.sum(F.when(is_aside, F.col("count")).otherwise(0)).alias("aside"),
-            F.min(F.when(is_aside, F.col("reach") - 1).otherwise(_UNLIMITED)).alias("max_reach"),
+            short_of(2 * threshold / (1 + threshold)).alias("smaller"),
+            short_of(threshold).alias("larger"),
         )
     )
 
 
-def _shared_in_search(shareable: DataFrame) -> DataFrame:
+def _shared_in_search(shareable: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of lists with the number of `shared` titles that neither has set aside.
 
-    `source` is the list with the lower limit, so it has set aside all their other shared titles.
+    `source` is the list with the lower `limit`, so it has set aside all their other shared titles.
     """
+    searched = shareable.where("spread <= larger.limit").drop("reach")
+    both = F.array(F.struct("a.smaller.*", "a.source"), F.struct("b.larger.*", "b.source"))
+    roles = F.sort_array(both)
     return (
-        tiled_join(shareable.where("reach <= max_reach"), ["title"], "source")
-        .where("(a.max_reach, a.source) < (b.max_reach, b.source)")
-        .selectExpr("a.source", "b.source AS other", "a.aside", "a.titles + b.titles AS sizes")
-        .groupBy("source", "other", "aside", "sizes")
+        tiled_join(searched, ["title"], "source", left=F.expr("spread <= smaller.limit"))
+        .where("(a.titles, a.source) < (b.titles, b.source)")
+        .where(F.col("a.titles") * threshold.denominator >= F.col("b.titles") * threshold.numerator)
+        .select(roles[0].alias("first"), roles[1]["source"].alias("other"), "a", "b")
+        .selectExpr("first.*", "other", "a.titles + b.titles AS sizes")
+        .groupBy("source", "other", "limit", "aside", "sizes")
         .agg(F.count("*").alias("shared"))
     )
 
 
 def _shared_aside(candidates: DataFrame, shareable: DataFrame) -> DataFrame:
     """One row for each title that a candidate's `source` has set aside and its `other` has too."""
-    aside = shareable.where("reach > max_reach").select("source", "title")
+    aside = shareable.where("spread > smaller.limit").select("source", "title", "spread")
     return (
         attach(candidates, aside, ["source"])
+        .where("spread > limit")
         .join(shareable.selectExpr("source AS other", "title"), ["other", "title"], "left_semi")
         .withColumn("shared", F.lit(1))
-        .drop("title")
+        .drop("title", "spread")
     )
