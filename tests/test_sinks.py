@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, frame, values
+from tests.rows import at, frame, plan_rows, shuffled_rows, values
 from trendloom import schemas
 from trendloom.sinks import keyed_table
 from trendloom.sinks.append_folder import AppendFolder, load_appended
-from trendloom.sinks.database import Database, DatabaseTopicTable
+from trendloom.sinks.database import DIALECTS, Database, DatabaseTopicTable
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout, load_table, save_table
 from trendloom.sinks.retry import with_retries
 
@@ -62,17 +62,49 @@ def test_compacting_keeps_the_rows_and_the_memory_of_the_last_batch(spark, tmp_p
     assert len(table.unused_folders()) == 2
 
 
-def test_a_lookup_by_time_reaches_the_file_scan(spark, tmp_path, capsys):
-    layout = TableLayout("time timestamp, n bigint", keys=["time"])
+def test_a_lookup_by_time_reaches_the_file_scan(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FEW_PAGES", 0)
+    layout = TableLayout("time timestamp, n bigint", keys=["time"], looked_up_by=["time"])
     table = KeyedTable(spark, tmp_path, layout)
     for n in (1, 2):
         table.upsert(frame(spark, [(at(minute), n) for minute in range(5)], layout.schema), str(n))
 
-    found = table.lookup(frame(spark, [(at(1),), (at(3),)], "time timestamp"), ["time"])
+    found = table.lookup(frame(spark, [(at(1),), (at(3),)], "time timestamp"))
     found.explain("formatted")
     assert "GreaterThanOrEqual(time" in capsys.readouterr().out
     assert values(found) == [(at(1), 2), (at(3), 2)]
-    assert values(table.lookup(frame(spark, [], "time timestamp"), ["time"])) == []
+    assert values(table.lookup(frame(spark, [], "time timestamp"))) == []
+
+
+def many_pairs(spark, count, n):
+    return spark.range(count).selectExpr("md5(string(id)) AS name", f"{n}L AS n")
+
+
+def test_a_lookup_reads_a_few_pages_however_large_the_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, TableLayout(PAIRS.schema, ["name"], looked_up_by=["name"]))
+    table.replace(many_pairs(spark, 500_000, 1))
+    table.upsert(many_pairs(spark, 2, 2), "one")
+    found = table.lookup(many_pairs(spark, 25, 0))
+    assert plan_rows(found, "Scan parquet") < 500_000 / 15
+    assert values(found, "n") == [(1,)] * 23 + [(2,)] * 2
+    assert table.lookup(many_pairs(spark, 20_000, 0)).count() == 20_000
+    assert table.lookup(many_pairs(spark, 0, 0)).count() == 0
+
+
+def test_reading_after_a_small_upsert_does_not_shuffle_the_base(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS)
+    table.replace(many_pairs(spark, 100_000, 1))
+    table.upsert(many_pairs(spark, 3, 10), "one", replacing=many_pairs(spark, 5, 0))
+    table.upsert(frame(spark, [(None, 100)], PAIRS.schema), "two")
+    assert shuffled_rows(table.read()) < 100
+    assert values(table.read().groupBy("n").count()) == [(1, 99_995), (10, 3), (100, 1)]
+
+
+def test_a_table_refuses_another_key(spark, tmp_path):
+    rows = frame(spark, [("a", 1)], PAIRS.schema)
+    KeyedTable(spark, tmp_path, PAIRS).upsert(rows, "one")
+    with pytest.raises(ValueError, match="keyed by"):
+        KeyedTable(spark, tmp_path, TableLayout(PAIRS.schema, ["n"])).upsert(rows, "two")
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -127,6 +159,51 @@ def test_the_database_keeps_first_titles_exactly(spark, tmp_path):
     assert values(reopened.read()) == topics(titles, 2)
 
 
+def test_a_merge_that_fails_halfway_is_finished_by_doing_it_again(spark, tmp_path, monkeypatch):
+    database = Database(f"jdbc:derby:{tmp_path}/db;create=true")
+    table = DatabaseTopicTable(spark, database, "topics", transaction_rows=4)
+    topics = [(str(n), n, "title", n, 0, "NEUTRAL", n) for n in range(10)]
+    execute, ranges = table._execute, []
+
+    def failing_once(statements, id_range=()):
+        if id_range:
+            ranges.append("-".join(id_range))
+        # This statement is broken on purpose, so that the second transaction is rolled back.
+        execute([*statements, "BROKEN"] if id_range and len(ranges) == 2 else statements, id_range)
+
+    monkeypatch.setattr(table, "_execute", failing_once)
+    with pytest.raises(Exception, match="BROKEN"):
+        table.upsert(frame(spark, topics, schemas.TOPICS))
+    assert values(table.read()) == topics[:4]
+    table.upsert(frame(spark, topics, schemas.TOPICS))
+    assert values(table.read()) == topics
+    assert ranges == ["0-3", "4-7", "0-3", "4-7", "8-9"]
+
+
+def test_the_mysql_statements():
+    mysql = DIALECTS["mysql"]
+    columns = "id, rank_num, title, hot_count, sentiment_score, sentiment_label, event_time"
+    assert mysql.upsert_statements("t", "st") == [
+        f"INSERT INTO t ({columns}) SELECT {columns} FROM st s WHERE s.id BETWEEN ? AND ? "
+        "ON DUPLICATE KEY UPDATE rank_num = s.rank_num, hot_count = s.hot_count, "
+        "sentiment_score = s.sentiment_score, sentiment_label = s.sentiment_label, "
+        "event_time = s.event_time"
+    ]
+    assert mysql.range_query("st", 5, is_first=False) == (
+        "SELECT MIN(id), MAX(id) FROM (SELECT id FROM st WHERE id > ? ORDER BY id LIMIT 5) r"
+    )
+    definitions = (
+        "id VARCHAR(768) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin NOT NULL, "
+        "rank_num INT NOT NULL, title LONGTEXT CHARACTER SET utf8mb4, hot_count BIGINT NOT NULL, "
+        "sentiment_score INT NOT NULL, sentiment_label VARCHAR(255) NOT NULL, "
+        "event_time BIGINT NOT NULL"
+    )
+    assert mysql.create_statements("t", "st") == {
+        "t": [f"CREATE TABLE t ({definitions}, PRIMARY KEY (id))"],
+        "st": [f"CREATE TABLE st ({definitions})", "CREATE INDEX st_id ON st (id)"],
+    }
+
+
 def test_database_arguments_are_checked(spark):
     with pytest.raises(ValueError, match="table name"):
         DatabaseTopicTable(spark, Database("jdbc:derby:unused"), "topics; --")

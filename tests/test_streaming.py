@@ -3,6 +3,8 @@
 The broken messages and the failures are made up for the tests.
 """
 
+import os
+import time
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -17,10 +19,18 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import arrow_table, at, frame, item, message, messages, values, write_rows
 from trendloom import plain_sql, schemas
+from trendloom.sinks import keyed_table
 from trendloom.sinks.append_folder import load_appended
+from trendloom.sinks.database import Database, DatabaseTopicTable
 from trendloom.sinks.keyed_table import KeyedTable, load_table
 from trendloom.sources.files import stream_folder
-from trendloom.sources.message_log import RECORD_SCHEMA, KafkaLog, MirroredLog, as_messages
+from trendloom.sources.message_log import (
+    RECORD_SCHEMA,
+    KafkaLog,
+    MirroredLog,
+    as_messages,
+    interleaved,
+)
 from trendloom.sources.tables import PINNED_CLOCK_MS, TABLE_SCHEMAS, read_table, table_path
 from trendloom.streaming import (
     arrival_order,
@@ -30,6 +40,7 @@ from trendloom.streaming import (
     runner,
     sessions,
     windows,
+    word_cloud,
 )
 from trendloom.streaming.lateness import thin_out_repeats
 from trendloom.streaming.recovery import run_with_two_stops
@@ -300,3 +311,104 @@ def test_kafka_subscription_options():
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "1000",
     }
+
+
+def test_a_retained_log_is_interleaved_by_time_and_not_by_offset(spark):
+    positions = [(0, 900, at(0)), (1, 1, at(1)), (1, 2, at(0)), (0, 901, at(2))]
+    schema = RECORD_SCHEMA.removeprefix("seq bigint, ")
+    records = frame(spark, [(b"k", b"v", *position) for position in positions], schema)
+    by_seq = values(interleaved(as_messages(records)))
+    assert [row[1:4] for row in by_seq] == positions
+
+
+def backdate(file, days):
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
+@pytest.mark.parametrize("source", ["inbox", "mirror"])
+def test_an_old_file_that_is_delivered_late_is_read(spark, tmp_path, source):
+    log, folders = tmp_path / "log", (f"{tmp_path}/out", f"{tmp_path}/progress")
+    (log / "segment=0").mkdir(parents=True)
+    if source == "inbox":
+        schema, stream = schemas.MESSAGES, stream_folder(spark, str(log), schemas.MESSAGES)
+    else:
+        schema, stream = RECORD_SCHEMA, MirroredLog(str(log), folders[1]).subscribe(spark)
+    for seq, days in [(1, 0), (2, 30), (3, 3000)]:
+        write_rows([(seq,)], schema, log / f"segment={seq}/0.parquet")
+        backdate(log / f"segment={seq}/0.parquet", days)
+        per_message.start_forwarding(stream, *folders, ONCE).awaitTermination()
+    assert values(load_appended(spark, folders[0], "seq bigint")) == [(1,), (2,), (3,)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_oldest_first(spark, tmp_path):
+    for seq in range(5):
+        file = tmp_path / f"inbox/{9 - seq}.parquet"
+        write_rows([message(seq)], schemas.MESSAGES, file)
+        backdate(file, 50 - 10 * seq)
+    stream = stream_folder(spark, f"{tmp_path}/inbox", "seq bigint", file.stat().st_size * 5 // 2)
+    batches = []
+    query = runner.start_batches(stream, lambda rows, _: batches.append(values(rows)), tmp_path, ONCE)
+    query.awaitTermination()
+    assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,)]]
+
+
+@pytest.mark.parametrize("job", [arrival_order.start_late_rows, arrival_order.start_closing_windows])
+def test_rows_out_of_order_are_set_aside_and_reported(spark, tmp_path, caplog, job):
+    late = {} if job is arrival_order.start_late_rows else {"late_output": f"{tmp_path}/late"}
+    feed, start = Feed(spark, tmp_path, schemas.ITEMS), partial(job, target=f"{tmp_path}/t", **late)
+    feed.run(start, [item(10)])
+    feed.run(start, [item(5), item(6), item(10), item(11)])
+    assert values(load_appended(spark, f"{tmp_path}/progress/out-of-order"), "seq") == [(5,), (6,)]
+    assert "out of order" in caplog.text
+
+
+def test_keyed_by_title_and_rank_colliding_topics_stay_apart(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.MESSAGES)
+    twice = [(key, 2, "old", heat, 0, "NEUTRAL", heat) for key, heat in [("x", 8), ("y", 7)]]
+    for heat, titles in enumerate([["Aa", None], ["BB", "null", None]]):
+        initial = frame(spark, twice, schemas.TOPICS)
+        table = open_topic_table(spark, f"{tmp_path}/topics", initial, key="title-and-rank")
+        start = partial(start_topic_table, target=table, side_output=str(tmp_path))
+        feed.run(start, [message(heat, title=title, rank=1, hot_count=heat) for title in titles])
+    expected = [(None, 1, 2), ("Aa", 0, 1), ("BB", 1, 1), ("null", 1, 1), ("old", 8, 0)]
+    assert values(table.read(), "title", "hot_count", "applied") == expected
+
+
+def test_a_failed_database_write_is_retried_and_resumed(spark, tmp_path, monkeypatch):
+    table = DatabaseTopicTable(spark, Database(f"jdbc:derby:{tmp_path}/db;create=true"), "topics")
+    feed = Feed(spark, tmp_path, schemas.MESSAGES)
+    start = partial(start_topic_table, target=table, side_output=str(tmp_path))
+    attempts = iter([crash, crash, table._staged_ranges, table._staged_ranges])
+    monkeypatch.setattr(table, "_staged_ranges", lambda: next(attempts)())
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        feed.run(start, [message(1, title="Aa", rank=1, hot_count=1)])
+    feed.run(start, [message(2, title="BB", rank=1, hot_count=2)], WITH_RETRIES)
+    assert values(table.read(), "title", "hot_count") == [("Aa", 2)]
+
+
+def test_the_stored_word_summary_stays_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(word_cloud, "RESOLUTION", 20)
+    for batch in range(10):
+        rows = [item(0, title=f"word{batch}_{n}") for n in range(10)]
+        write_rows(rows, schemas.ITEMS, tmp_path / f"inbox/{batch}.parquet")
+    stream = stream_folder(spark, f"{tmp_path}/inbox", schemas.ITEMS, batch_bytes=1)
+    word_cloud.start_word_summaries(stream, f"{tmp_path}/t", tmp_path, ONCE).awaitTermination()
+    unused = KeyedTable(spark, f"{tmp_path}/t").unused_folders()
+    in_use = [folder for folder in (tmp_path / "t/data").iterdir() if str(folder) not in unused]
+    assert sum(pq.read_table(folder).num_rows for folder in in_use) <= 25
+
+
+def test_the_tap_resumes_and_takes_a_prefix(spark, tmp_path):
+    feed = Feed(spark, tmp_path, schemas.MESSAGES)
+    start = partial(per_message.start_raw_tap, output=f"{tmp_path}/tap", prefix="raw")
+    feed.run(start, [message(1, text="{")])
+    feed.run(start, [message(2)])
+    assert values(load_appended(spark, f"{tmp_path}/tap")) == [(1, "raw> {"), (2, "raw> null")]
+
+
+def test_windows_of_another_length(spark, tmp_path):
+    start = partial(windows.start_window_stats, target=f"{tmp_path}/stats", window_ms=2500)
+    Feed(spark, tmp_path, schemas.MESSAGES).run(start, [message(n, first_crawled=n) for n in range(1, 6)])
+    stats = values(load_table(spark, f"{tmp_path}/stats"), "window_start", "messages")
+    assert stats == [(0, 2), (2500, 2), (5000, 1)]

@@ -28,18 +28,23 @@ KNOWN_FIELDS = NUMBER_FIELDS + TEXT_FIELDS
 
 ITEM_COLUMNS = ("rank_num", "title", "hot_count", "first_crawled", "source")
 
+_NESTED = "a text field holds an object or array"
 _UNPARSED = "_unparsed"
 _AS_STRINGS = ", ".join(f"{name} string" for name in (*KNOWN_FIELDS, _UNPARSED))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, lenient: bool = False) -> DataFrame:
     """Add the item columns and `reason`, which is null exactly for accepted messages.
 
-    Works on batches and streams and needs no shuffle.
+    Works on batches and streams and needs no shuffle. If `lenient`, only the title and the rank
+    must convert, and any other field that does not counts as absent.
     """
-    reason = _reason("_plain", "_marked").alias("reason")
+    if lenient:
+        fields = _lenient_fields("_plain", "_marked")
+    else:
+        fields = [*ITEM_COLUMNS, _reason("_plain", "_marked").alias("reason")]
     # A generator stops later filters from being pushed below it, each with a copy of the parse.
-    once = F.inline(F.array(F.struct(*ITEM_COLUMNS, reason)))
+    once = F.inline(F.array(F.struct(*fields)))
     return (
         messages.withColumn("_plain", _parse(F.col("msg_value")))
         .withColumn("_marked", _parse_if_in_doubt("_plain"))
@@ -104,17 +109,32 @@ def _item_columns(first_parse: str, second_parse: str) -> tuple[Column, ...]:
 
 @reusable
 def _reason(first_parse: str, second_parse: str) -> Column:
-    plain, marked = F.col(first_parse), F.col(second_parse)
+    marked = F.col(second_parse)
     is_nested = reduce(or_, (json_values.is_container(marked[name]) for name in TEXT_FIELDS))
+    return (
+        _basic_reason(F.col(first_parse))
+        .when(F.isnull("first_crawled"), "first_crawled is not a 64-bit integer")
+        .when(is_nested, _NESTED)
+    )
+
+
+def _basic_reason(plain: Column) -> Column:
     return (
         F.when(F.isnull("msg_value"), "no value")
         .when(plain.isNull() | plain[_UNPARSED].isNotNull(), "not a JSON object")
         .when(F.isnull("rank_num"), "rank is not a 32-bit integer")
-        .when(F.isnull("first_crawled"), "first_crawled is not a 64-bit integer")
-        .when(is_nested, "a text field holds an object or array")
     )
 
 
+def _lenient_fields(first_parse: str, second_parse: str) -> list[Column]:
+    nested = {name: json_values.is_container(F.col(second_parse)[name]) for name in TEXT_FIELDS}
+    fields = {name: F.col(name) for name in ITEM_COLUMNS}
+    fields |= {name: F.when(nested[name], None).otherwise(fields[name]) for name in TEXT_FIELDS}
+    fields["first_crawled"] = F.zeroifnull("first_crawled")
+    fields["reason"] = _basic_reason(F.col(first_parse)).when(nested["title"], _NESTED)
+    return [value.alias(name) for name, value in fields.items()]
+
+
 def _integer(plain: Column, marked: Column, data_type: str) -> Column:
     """The value of a number field, or null if it does not convert."""
     digits = (

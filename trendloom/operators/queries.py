@@ -9,6 +9,7 @@ from trendloom.functions.times import event_time, needs_clock
 from trendloom.operators.decode import ITEM_COLUMNS, parse_messages, without_malformed
 from trendloom.operators.enrich import enrich, with_explained_sentiment, with_id
 from trendloom.operators.raw import record_lines
+from trendloom.operators.replay_order import replay_order
 from trendloom.operators.upsert import latest_by_id
 from trendloom.plans.partitioning import spread
 from trendloom.schemas import TOPIC_COLUMNS
@@ -104,3 +105,8 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_items(spark, data_dir).select("seq", "title"), "seq")
+
+
+def log_replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One order for the whole log that follows record time and keeps each partition's order."""
+    return replay_order(read_table(spark, data_dir, "feed_messages"))

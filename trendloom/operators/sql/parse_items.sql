@@ -1,22 +1,10 @@
-WITH fields AS (
-    SELECT *,
-        CASE kind WHEN 'string' THEN try(written ->> '$')
-             WHEN 'null' THEN NULL ELSE written END AS content,
-        CASE WHEN kind = 'null' OR written = '""' THEN 0
-             WHEN kind = 'number' AND regexp_matches(written, '[eE]')
-                 THEN try_cast(trunc(try_cast(written AS DOUBLE)) AS BIGINT)
-             WHEN kind = 'number' THEN try_cast(split_part(written, '.', 1) AS BIGINT)
-             WHEN kind = 'string' AND regexp_full_match(content, '[+-]?[0-9]+')
-                 THEN try_cast(content AS BIGINT) END AS whole
-    FROM @json_members
-)
 SELECT seq,
     coalesce(max(try_cast(whole AS INT)) FILTER (name = 'rank'), 0) AS rank_num,
     max(content) FILTER (name = 'title') AS title,
     max(content) FILTER (name = 'hot_count') AS hot_count,
     coalesce(max(whole) FILTER (name = 'first_crawled'), 0) AS first_crawled,
     max(content) FILTER (name = 'source') AS source
-FROM fields GROUP BY seq
+FROM @converted_fields GROUP BY seq
 HAVING count(*) FILTER (
     name = 'rank' AND try_cast(whole AS INT) IS NULL
     OR name = 'first_crawled' AND whole IS NULL

@@ -2,9 +2,12 @@
 
 Every write adds a folder under `data/` and then a numbered file under `commits/` that lists the
 folders now in use. Readers follow the newest commit, so they never see half a write, and a
-micro-batch writes its own rows instead of the whole table. Reading resolves each key with one
-aggregation over the listed folders. Folders of similar age are merged from time to time, so their
-number stays logarithmic in the number of writes.
+micro-batch writes its own rows instead of the whole table. Reading resolves each changed key with
+one aggregation. Folders of similar age are merged from time to time, so their number stays
+logarithmic in the number of writes. A merge that reaches the oldest folder drops all deleted rows.
+
+Files are sorted by what jobs look up, in small pages. Parquet's page index then lets a lookup read
+only the pages with its keys, so a micro-batch costs what it touches and not what the table holds.
 
 Nothing is overwritten or deleted: earlier versions stay readable, and `unused_folders` tells a
 retention job what may go. A table has one writer at a time.
@@ -19,7 +22,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from trendloom.storage import Location
 
@@ -28,6 +31,21 @@ log = logging.getLogger(__name__)
 # This many folders of one level are merged into one folder of the next.
 MERGE_FACTOR = 8
 
+# A page has this many rows. Reading one is taken to cost as much as scanning this many bytes.
+_PAGE_ROWS = 1000
+_PAGE_BYTES = 32 * 2**10
+
+# A folder of fewer pages is scanned whole, which is quicker than finding out what to skip.
+_FEW_PAGES = 32
+
+# Spark tests pages against each value of a list only up to this length. A lookup uses so many lists.
+LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_MAX_LISTS = 100
+
+# Up to this size of the changes, their slots are broadcast so that the base need not be shuffled.
+_BROADCAST_BYTES = 32 * 2**20
+
+_SLOT = "_slot"
 _ORDER = "_write_order"
 _DELETED = "_deleted"
 
@@ -37,7 +55,8 @@ class TableLayout:
     """The columns and key of a table, and what an upsert does to a row that exists.
 
     A column takes the new value unless it is listed in `keep_first`, `add_up` or `keep_greatest`.
-    A table without keys can only be replaced as a whole.
+    A table without keys can only be replaced as a whole. `looked_up_by` names the key columns that
+    a job gives to `lookup`, or one time by which it filters.
     """
 
     schema: str
@@ -45,6 +64,7 @@ class TableLayout:
     keep_first: Sequence[str] = ()
     add_up: Sequence[str] = ()
     keep_greatest: Sequence[str] = ()
+    looked_up_by: Sequence[str] = ()
 
     def combine(self, column: str) -> Column:
         """The aggregate that gives a column's value from all writes to one key."""
@@ -63,6 +83,11 @@ class _Folder:
 
     name: str
     level: int | None
+    bytes: int = 0
+
+    @property
+    def is_large(self) -> bool:
+        return self.bytes >= _FEW_PAGES * _PAGE_BYTES
 
 
 @dataclass(frozen=True)
@@ -93,25 +118,41 @@ class KeyedTable:
         self._head = self._read_commit(self.version) if self.version else _Commit(layout)
         self._layout = layout or self._head.layout
         self._schema = StructType.fromDDL(self._layout.schema)
+        self.keys = list(self._layout.keys)
+        self._times = [
+            key for key in self.keys if self._schema[key].dataType in (TimestampType(), DateType())
+        ]
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of now, or as of an earlier version."""
-        folders = (self._head if version is None else self._read_commit(version)).folders
-        return self._rows(self._scan(folders), folders)
+        """The rows as of now, or as of an earlier version.
 
-    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that agree with some wanted row in the given key columns.
-
-        If the wanted keys are few enough to broadcast, only matching rows are shuffled. Where a
-        key is a time, files outside the wanted period are not even read.
+        While the changes are small, the rows of a large base that they leave alone pass unshuffled.
+        """
+        folders = (self._head if version is None else self._read_commit(version)).folders
+        if len(folders) < 2 or not folders[0].is_large or _size(folders[1:]) > _BROADCAST_BYTES:
+            return self._rows(self._scan(folders), folders)
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        changed = F.broadcast(changes.select(F.hash(*self.keys).alias(_SLOT)).distinct())
+        is_changed = F.hash(*self.keys) == F.col(_SLOT)
+        touched = self._rows(base.join(changed, is_changed, "left_semi").union(changes), folders)
+        return self._rows(base.join(changed, is_changed, "left_anti"), folders[:1]).union(touched)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some wanted row in the layout's `looked_up_by` columns.
+
+        Large folders are read only where they can hold a wanted key, unless so many are wanted that
+        a scan is as cheap. If the wanted keys are few enough to broadcast, only matches are shuffled.
         """
-        folders = self._head.folders
-        writes = self._scan(folders)
-        for key in keys:
-            if folders and self._schema[key].dataType == TimestampType():
-                writes = writes.where(_in_period_of(wanted, key))
-        matching = writes.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
-        return self._rows(matching, folders)
+        keys, folders = list(self._layout.looked_up_by), self._head.folders
+        large = [folder for folder in folders if folder.is_large]
+        writes = self._scan([folder for folder in folders if not folder.is_large])
+        if large:
+            if self._is_sorted_by_time():
+                may_match = _in_period_of(wanted, keys[0])
+            else:
+                may_match = _in_slots_of(wanted, keys, _size(large) // _PAGE_BYTES)
+            writes = writes.union(self._scan(large, may_match, wanted.sparkSession))
+        return self._rows(writes.join(wanted.select(keys).distinct(), keys, "left_semi"), folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. If the write fails, the table stays as it was."""
@@ -125,6 +166,8 @@ class KeyedTable:
         layout = self._layout
         if not layout.keys:
             raise ValueError("a table without keys takes no upserts")
+        if list(self._head.layout.keys) != self.keys:
+            raise ValueError(f"{self._root} is keyed by {self._head.layout.keys}, not {self.keys}")
         if replacing is not None and (layout.keep_first or layout.add_up or layout.keep_greatest):
             raise ValueError("rows can be deleted only where an upsert overwrites every column")
         if self._head.batch == batch:
@@ -141,7 +184,15 @@ class KeyedTable:
         while [folder.level for folder in kept[-peers:]] == [level] * peers:
             kept, level = kept[:-peers], level + 1
         if level:
-            writes = self._resolve(writes.unionByName(self._scan(self._head.folders[len(kept) :])))
+            folders = self._head.folders
+            # Where deletes have outgrown the older folders, those are taken in too.
+            has_deletes = replacing is not None
+            while has_deletes and kept and kept[-1].bytes <= _size(folders[len(kept) :]):
+                kept = kept[:-1]
+            writes = self._resolve(writes.unionByName(self._scan(folders[len(kept) :])))
+            if not kept:
+                # No older row is left for a delete marker to hide.
+                writes, level = writes.where(~F.col(_DELETED)), None
         self._commit(kept, writes, level, batch)
 
     def compact(self) -> None:
@@ -163,12 +214,32 @@ class KeyedTable:
     def _stamp(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._schema.names).withColumns(self._marks(deleted=False))
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        schema = f"{self._layout.schema}, {_ORDER} bigint, {_DELETED} boolean"
+    def _is_sorted_by_time(self) -> bool:
+        return any([key] == list(self._layout.looked_up_by) for key in self._times)
+
+    def _sorted(self, writes: DataFrame, level: int | None) -> DataFrame:
+        """Order rows for lookups. Each file of a merged folder gets a range of its own."""
+        keys = self._layout.looked_up_by
+        if not keys:
+            return writes
+        if self._is_sorted_by_time():
+            order = keys[0]
+        else:
+            order, writes = _SLOT, writes.withColumn(_SLOT, F.hash(*keys))
+        ranges = writes if level == 0 else writes.repartitionByRange(order)
+        return ranges.sortWithinPartitions(order)
+
+    def _scan(
+        self,
+        folders: Sequence[_Folder],
+        condition: Column | None = None,
+        spark: SparkSession | None = None,
+    ) -> DataFrame:
+        schema = f"{self._layout.schema}, {_ORDER} bigint, {_DELETED} boolean, {_SLOT} int"
         paths = [f"{self._root}/data/{folder.name}" for folder in folders]
-        writes = self._spark.read.schema(schema).parquet(*paths)
+        writes = (spark or self._spark).read.schema(schema).parquet(*paths)
         # An input that is known to be empty drops out of the joins and unions that use it.
-        return writes if paths else writes.where(F.lit(False))
+        return writes.where(F.lit(bool(paths)) if condition is None else condition).drop(_SLOT)
 
     def _rows(self, writes: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         resolved = self._resolve(writes) if len(folders) > 1 else writes
@@ -184,9 +255,12 @@ class KeyedTable:
         self, kept: Sequence[_Folder], writes: DataFrame, level: int | None, batch: str | None
     ) -> None:
         version = self.version + 1
-        folder = _Folder(f"{version:012d}-{uuid.uuid4().hex}", level)
-        writes.write.parquet(f"{self._root}/data/{folder.name}")
-        commit = _Commit(self._layout, [*kept, folder], batch)
+        name = f"{version:012d}-{uuid.uuid4().hex}"
+        data, writer = self._root / f"data/{name}", self._sorted(writes, level).write
+        if self._layout.looked_up_by:
+            writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(str(data))
+        commit = _Commit(self._layout, [*kept, _Folder(name, level, data.size())], batch)
         _commit_file(self._root, version).publish_text(json.dumps(asdict(commit)))
         self.version, self._head = version, commit
         log.info("%s is at version %d", self._root, version)
@@ -228,7 +302,25 @@ def _commit_file(root: Location, version: int) -> Location:
     return root / f"commits/{version:012d}.json"
 
 
+def _size(folders: Sequence[_Folder]) -> int:
+    return sum(folder.bytes for folder in folders)
+
+
 def _in_period_of(rows: DataFrame, time: str) -> Column:
     """Whether `time` lies between its ends in `rows`. As literals, the ends reach the file scan."""
+    if rows.schema[time].dataType == DateType():
+        ends = rows.select(F.unix_date(F.min(time)), F.unix_date(F.max(time))).first()
+        return F.col(time).between(*(F.date_from_unix_date(F.lit(end).cast("int")) for end in ends))
     ends = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends))
+
+
+def _in_slots_of(rows: DataFrame, keys: Sequence[str], pages: int) -> Column:
+    """Whether a stored row has the slot of one of `rows`, or just true if those are too many."""
+    length = max(int(rows.sparkSession.conf.get(LIST_LENGTH_SETTING)), 1)
+    most = min(pages, length * _MAX_LISTS)
+    slots = rows.select(F.hash(*keys)).distinct().limit(most + 1).toArrow()[0].to_pylist()
+    if len(slots) > most:
+        return F.lit(True)
+    lists = (", ".join(map(str, slots[at : at + length])) for at in range(0, len(slots), length))
+    return F.expr(" OR ".join(f"{_SLOT} IN ({values})" for values in lists) or "false")

@@ -1,19 +1,21 @@
-"""Bounded retries for writes that are safe to repeat."""
+"""Bounded retries for writes and requests that are safe to repeat."""
 
 import logging
 import time
 from collections.abc import Callable
+from typing import TypeVar
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
 
-def with_retries(write: Callable[[], None], max_retries: int, pause_ms: int) -> None:
-    """Call `write`, and again up to `max_retries` times with growing pauses, then raise."""
+
+def with_retries(action: Callable[[], Result], max_retries: int, pause_ms: int) -> Result:
+    """Call `action`, and again up to `max_retries` times with growing pauses, then raise."""
     for attempt in range(1, max_retries + 1):
         try:
-            write()
-            return
-        except Exception:
-            log.warning("write failed, retry %d of %d follows", attempt, max_retries, exc_info=True)
+            return action()
+        except Exception as error:
+            log.warning("retry %d of %d follows this failure: %s", attempt, max_retries, error)
             time.sleep(attempt * pause_ms / 1000)
-    write()
+    return action()

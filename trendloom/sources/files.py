@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trendloom.plans.partitioning import core_count, is_narrow
 from trendloom.sources.tables import TABLE_SCHEMAS, read_table
@@ -9,13 +10,24 @@ from trendloom.sources.tables import TABLE_SCHEMAS, read_table
 # A backlog is worked off in micro-batches of about this much input per core.
 _BATCH_BYTES_PER_CORE = 64 * 2**20
 
+# Spark ignores files that are this much older than the newest one. Its default is a week.
+_NEVER_TOO_OLD = "3650000d"
 
-def stream_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all Parquet files that are, or later appear, below `path`.
 
-    A micro-batch takes all files that are new, so files that are delivered together stay together.
-    """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every file however old, oldest first, about `batch_bytes` at a time."""
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFileAge", _NEVER_TOO_OLD)
+        .option("maxBytesPerTrigger", batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark))
+    )
+
+
+def stream_folder(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of all Parquet files that are, or later appear, below `path`."""
+    return file_stream(spark, schema, batch_bytes).option("recursiveFileLookup", True).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,11 +36,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A job that needs the order of arrival gets its table from `replay` instead.
     """
     # A file stream wants a folder or a pattern. The braces make a pattern of a single file's name.
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * core_count(spark))
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    return file_stream(spark, TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +56,8 @@ def read_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of plain or compressed text files as `file_name`, `seq` and `msg_value`.
 
     `seq` sorts by file name and then line. A large file is read in several splits at once; within
-    a split, Spark's row ids rise with the lines.
+    a split, Spark's row ids rise with the lines. A byte order mark that opens a file belongs to the
+    file, not to its first line.
     """
     file_name = F.col("_metadata.file_name")
     position = F.struct(

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.operators.replay_order import replay_order
 from trendloom.plans.partitioning import core_count
+from trendloom.plans.workspace import materialize
+from trendloom.sources.files import file_stream
 from trendloom.storage import Location
 
 # A mirrored record: its order of arrival, and the columns of Spark's Kafka source.
@@ -13,6 +16,9 @@ RECORD_SCHEMA = (
     "seq bigint, key binary, value binary, partition bigint, offset bigint, timestamp timestamp"
 )
 
+# A backlog is worked off in micro-batches of at most this many records.
+DEFAULT_BATCH_RECORDS = 5_000_000
+
 _PARTITION_SLOTS = 2**16
 
 
@@ -27,7 +33,7 @@ class KafkaLog:
     brokers: str
     topic: str
     group: str
-    max_batch_records: int | None = None
+    max_batch_records: int = DEFAULT_BATCH_RECORDS
 
     def options(self) -> dict[str, str]:
         """The options of Spark's Kafka source that name this log."""
@@ -39,10 +45,8 @@ class KafkaLog:
 
     def stream_options(self) -> dict[str, str]:
         """The options of a subscription. Saved progress overrides the start position."""
-        options = {**self.options(), "startingOffsets": "latest"}
-        if self.max_batch_records:
-            options["maxOffsetsPerTrigger"] = str(self.max_batch_records)
-        return options
+        limit = str(self.max_batch_records)
+        return {**self.options(), "startingOffsets": "latest", "maxOffsetsPerTrigger": limit}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of all messages from the log's current end, or from saved progress."""
@@ -50,9 +54,9 @@ class KafkaLog:
         return as_messages(reader.option("minPartitions", core_count(spark)).load())
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        """All messages that the log still retains, as a batch."""
+        """All messages that the log still retains, as a batch with its partitions interleaved."""
         reader = spark.read.format("kafka").options(**self.options())
-        return as_messages(reader.option("minPartitions", core_count(spark)).load())
+        return interleaved(as_messages(reader.option("minPartitions", core_count(spark)).load()))
 
 
 @dataclass(frozen=True)
@@ -73,7 +77,7 @@ class MirroredLog:
             return str(max(Location(spark, self.folder).numbers("segment="), default=-1))
 
         joined_after = int((Location(spark, self.progress) / "joined-after").remember(current_end))
-        records = spark.readStream.schema(f"{RECORD_SCHEMA}, segment bigint").parquet(self.folder)
+        records = file_stream(spark, f"{RECORD_SCHEMA}, segment bigint").parquet(self.folder)
         return as_messages(records.where(F.col("segment") > joined_after))
 
 
@@ -92,3 +96,13 @@ def as_messages(records: DataFrame) -> DataFrame:
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("msg_value"),
     )
+
+
+def interleaved(messages: DataFrame) -> DataFrame:
+    """Renumber `seq` by record time, so that the busiest partition does not count as the latest.
+
+    The messages are copied first, because a live log would differ from one pass to the next.
+    """
+    messages = materialize(messages)
+    numbered = messages.join(replay_order(messages).select("seq", "replay_no"), "seq")
+    return numbered.withColumn("seq", F.col("replay_no")).select(messages.columns)

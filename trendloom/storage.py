@@ -29,6 +29,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of this folder's children that start with `prefix`."""
         if not self.exists():

@@ -3,8 +3,12 @@
 A stateful function per key would put a hot key's whole batch through one task. Here a batch goes
 through a blockwise ordered scan, and what the scan has reached for each key is carried to the next
 batch in a keyed table.
+
+A row whose `seq` is below one that an earlier batch had for its key cannot be put in its place any
+more. The jobs that count such rows set them aside in `out-of-order` below their progress folder.
 """
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,11 +26,14 @@ from trendloom.sinks.append_folder import AppendFolder
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
 from trendloom.streaming.runner import LIVE, Pacing, start_batches
 
+log = logging.getLogger(__name__)
+
 LATE_ROWS = TableLayout(
     "id string, hot_count bigint, event_time bigint, newest_event_time bigint, late_rows bigint, "
     "went_back boolean, last_seq bigint",
     keys=["id"],
     add_up=["late_rows"],
+    looked_up_by=["id"],
 )
 CLOSING_WINDOWS = TableLayout(
     "source string, window_start timestamp, on_time bigint, too_late bigint, negative bigint, "
@@ -43,6 +50,7 @@ _SOURCE_CLOCKS = TableLayout("source string, newest timestamp, last_seq bigint",
 _LAST_RANKS = TableLayout(
     "source string, title string, crawled_at timestamp, seq bigint, rank_num int",
     keys=["source", "title"],
+    looked_up_by=["source", "title"],
 )
 
 
@@ -66,10 +74,12 @@ def start_late_rows(
 
     def write(writes: DataFrame, batch: str) -> None:
         with cached(writes):
-            known = table.lookup(writes, ["id"])
+            known = table.lookup(writes)
             carried = known.select("id", F.col("newest_event_time").alias("newest"), "last_seq")
-            updated = _with_newest(writes, "id", "event_time", carried).groupBy("id").agg(*figures)
-            table.upsert(updated.withColumn("went_back", time < F.col("newest_event_time")), batch)
+            with cached(_with_newest(writes, "id", "event_time", carried)) as scanned:
+                updated = _in_order(scanned, progress, batch).groupBy("id").agg(*figures)
+                went_back = time < F.col("newest_event_time")
+                table.upsert(updated.withColumn("went_back", went_back), batch)
 
     stream = with_id(with_numbers(items, clock_ms)).select("id", "seq", "hot_count", "event_time")
     return start_batches(stream, write, progress, pacing)
@@ -108,7 +118,8 @@ def start_closing_windows(
     ]
 
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(_with_newest(rows, "source", "crawled_at", clocks.read())) as judged:
+        with cached(_with_newest(rows, "source", "crawled_at", clocks.read())) as scanned:
+            judged = _in_order(scanned, progress, batch)
             per_window = judged.groupBy("source", minute.alias("window_start"))
             late_rows.append(judged.where(~is_open).select(rows.columns), batch)
             windows.upsert(per_window.agg(*figures), batch)
@@ -146,7 +157,7 @@ def start_rank_jumps(
     ranks = [F.col("last.rank_num").alias("old_rank"), F.col("rank_num").alias("new_rank")]
 
     def fresh_among(firsts: DataFrame) -> DataFrame:
-        carried = last_ranks.lookup(firsts, topic).select(*topic, sighting.alias("last"))
+        carried = last_ranks.lookup(firsts).select(*topic, sighting.alias("last"))
         earlier = {"last": running_max(sighting)}
         return scan_in_order(firsts, topic, ["seq"], earlier, carried=carried).where(is_fresh)
 
@@ -161,12 +172,23 @@ def start_rank_jumps(
 
 
 def _with_newest(rows: DataFrame, key: str, time: str, carried: DataFrame) -> DataFrame:
-    """A batch's rows, each once, with the `newest` time that their key had before them.
+    """A batch's rows, each once, with the `newest` time and `last_seq` of their key before them.
 
-    `carried` has `newest` and `last_seq` per key as of the last batch. The latter exposes the
-    copies of a row that a cut between batches has separated from their first.
+    `carried` has both per key as of the last batch.
     """
     earlier = {"newest": running_max(F.col(time)), "last_seq": running_max(F.col("seq"))}
     once = with_blocks(rows, "seq").distinct()
-    scanned = scan_in_order(once, [key], ["seq"], before=earlier, carried=carried)
+    return scan_in_order(once, [key], ["seq"], before=earlier, carried=carried)
+
+
+def _in_order(scanned: DataFrame, progress: str, batch: str) -> DataFrame:
+    """The rows that follow their key's `last_seq`. Those that fall behind it are set aside.
+
+    A row that equals it is a copy, which a cut between batches has separated from its first.
+    """
+    behind = scanned.where("seq < last_seq").drop("newest", "last_seq")
+    if not behind.isEmpty():
+        folder = f"{progress}/out-of-order"
+        AppendFolder(scanned.sparkSession, folder).append(behind, batch)
+        log.warning("%s has rows that came out of order; they are in %s", batch, folder)
     return scanned.where("last_seq IS NULL OR seq > last_seq").drop("last_seq")

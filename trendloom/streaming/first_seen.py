@@ -22,8 +22,20 @@ ANNOUNCEMENTS = (
     "sentiment_label string"
 )
 
-_SEEN_MESSAGES = TableLayout("sent_at timestamp, digest binary", keys=["sent_at", "digest"])
-_KNOWN_TITLES = TableLayout("title string", keys=["title"])
+SEEN_MESSAGES = TableLayout(
+    "sent_at timestamp, digest binary", keys=["sent_at", "digest"], looked_up_by=["sent_at"]
+)
+_KNOWN_TITLES = TableLayout("title string", keys=["title"], looked_up_by=["title"])
+
+
+def unseen_messages(records: DataFrame, seen: KeyedTable) -> DataFrame:
+    """The first copy of each message that a table of `SEEN_MESSAGES` lacks, with its `digest`."""
+    return (
+        records.groupBy("sent_at", "msg_value")
+        .agg(F.min("seq").alias("seq"))
+        .withColumn("digest", F.unhex(F.coalesce(F.sha2("msg_value", 256), F.lit(""))))
+        .join(seen.lookup(records), ["sent_at", "digest"], "left_anti")
+    )
 
 
 def start_dropping_resends(
@@ -35,17 +47,10 @@ def start_dropping_resends(
     instead of texts, and a batch reads only those of the period that it covers itself.
     """
     first_copies = AppendFolder(messages.sparkSession, output)
-    seen = KeyedTable(messages.sparkSession, f"{progress}/seen-messages", _SEEN_MESSAGES)
-    digest = F.unhex(F.coalesce(F.sha2("msg_value", 256), F.lit("")))
+    seen = KeyedTable(messages.sparkSession, f"{progress}/seen-messages", SEEN_MESSAGES)
 
     def write(rows: DataFrame, batch: str) -> None:
-        unseen = (
-            rows.groupBy("sent_at", "msg_value")
-            .agg(F.min("seq").alias("seq"))
-            .withColumn("digest", digest)
-            .join(seen.lookup(rows, ["sent_at"]), ["sent_at", "digest"], "left_anti")
-        )
-        with cached(unseen):
+        with cached(unseen_messages(rows, seen)) as unseen:
             first_copies.append(unseen.select(rows.columns), batch)
             seen.upsert(unseen, batch)
 
@@ -70,8 +75,10 @@ def start_new_topics(
 
     def write(rows: DataFrame, batch: str) -> None:
         firsts = rows.groupBy("title").agg(F.min_by(F.struct(*details), "seq").alias("first"))
-        with cached(firsts.select("title", "first.*")) as debuts:
-            new = debuts.join(known.lookup(debuts, ["title"]), "title", "left_anti")
+        with (
+            cached(firsts.select("title", "first.*")) as debuts,
+            cached(debuts.join(known.lookup(debuts), "title", "left_anti")) as new,
+        ):
             announcements.append(new.withColumn("sentiment_label", label), batch)
             known.upsert(new, batch)
 

@@ -16,10 +16,12 @@ LEADERBOARD = TableLayout(
     "source string, rank_num int, crawled_at timestamp, title string, heat bigint, "
     "sentiment_label string, seq bigint",
     keys=["source", "rank_num"],
+    looked_up_by=["source"],
 )
 MINUTE_TOP = TableLayout(
     "window_start timestamp, place int, title string, peak_heat bigint, sentiment_label string",
     keys=["window_start", "place"],
+    looked_up_by=["window_start"],
 )
 
 
@@ -37,7 +39,7 @@ def start_leaderboard(
 
     def write(lines: DataFrame, batch: str) -> None:
         with cached(_newest_per_rank(lines)) as arrived:
-            stored = table.lookup(arrived, ["source"])
+            stored = table.lookup(arrived)
             merged = _newest_per_rank(arrived.unionByName(stored.drop("sentiment_label")))
             current = merged.withColumn("age", age).where(F.col("age") == 1)
             table.upsert(current.withColumn("sentiment_label", label), batch, replacing=stored)
@@ -61,7 +63,7 @@ def start_minute_top(
 
     def write(rows: DataFrame, batch: str) -> None:
         peaks = (
-            rows.unionByName(table.lookup(rows, ["window_start"]).select(rows.columns))
+            rows.unionByName(table.lookup(rows).select(rows.columns))
             .groupBy("window_start", "title")
             .agg(F.max("peak_heat").alias("peak_heat"))
         )

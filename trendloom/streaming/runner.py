@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendloom.plans.workspace import cached
 from trendloom.session import temporary_settings
+from trendloom.sinks.keyed_table import LIST_LENGTH_SETTING
 from trendloom.sinks.retry import with_retries
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# This lets a batch look up tens of thousands of keys in a table and still skip its other pages.
+_LONG_LOOKUPS = {LIST_LENGTH_SETTING: "256"}
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -74,7 +78,8 @@ def start_batches(
         with_retries(lambda: write(rows, name), pacing.max_retries, pacing.retry_pause_ms)
         log.info("%s took %.1f s", name, time.monotonic() - began)
 
-    return _writer(stream, progress, pacing).outputMode(mode).foreachBatch(run).start()
+    with temporary_settings(stream.sparkSession, _LONG_LOOKUPS):
+        return _writer(stream, progress, pacing).outputMode(mode).foreachBatch(run).start()
 
 
 def start_stateful(

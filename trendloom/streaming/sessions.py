@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendloom.functions.heat import heat
 from trendloom.functions.times import MINUTE, SECOND, elapsed, micros, micros_between, period_number
 from trendloom.plans.ordered import merge_spans
+from trendloom.plans.partitioning import attach
 from trendloom.plans.workspace import cached
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout
 from trendloom.streaming.lateness import without_repeats
@@ -22,15 +23,21 @@ from trendloom.streaming.runner import LIVE, Pacing, start_batches, start_statef
 WAVES = TableLayout(
     "title string, wave_start timestamp, wave_end timestamp, sightings bigint, peak_heat bigint",
     keys=["title", "wave_start"],
+    looked_up_by=["title"],
 )
 SILENCES = TableLayout(
     "source string, silent_from timestamp, resumed_at timestamp, silent_seconds bigint",
     keys=["source", "silent_from"],
 )
 
+# A span of crawls is kept under the start of the next one. The open span, which has no next one,
+# sorts after all closed ones, so a batch reads only the end of this table.
 _ACTIVE_SPANS = TableLayout(
-    "source string, start timestamp, end timestamp, resumed_at timestamp", keys=["source", "start"]
+    "source string, start timestamp, end timestamp, until timestamp",
+    keys=["source", "until"],
+    looked_up_by=["until"],
 )
+_END_OF_TIME_MICROS = 2**62
 
 
 def start_topic_waves(
@@ -49,9 +56,9 @@ def start_topic_waves(
     measures = [F.sum("sightings").alias("sightings"), F.max("peak_heat").alias("peak_heat")]
 
     def write(rows: DataFrame, batch: str) -> None:
-        earliest = rows.select(F.min("crawled_at")).scalar()
-        is_in_reach = micros_between("wave_end", earliest) <= micros(max_gap)
-        stored = table.lookup(rows, ["title"]).where(is_in_reach)
+        earliest = rows.groupBy("title").agg(F.min("crawled_at").alias("earliest"))
+        is_in_reach = micros_between("wave_end", "earliest") <= micros(max_gap)
+        stored = table.lookup(rows).join(earliest, "title").where(is_in_reach).drop("earliest")
         spans = _slots(rows, "title", max_gap, *measures).unionByName(
             stored.withColumnsRenamed({"wave_start": "start", "wave_end": "end"})
         )
@@ -82,16 +89,25 @@ def start_silences(
     report = KeyedTable(items.sparkSession, target, SILENCES)
     activity = KeyedTable(items.sparkSession, f"{progress}/active-spans", _ACTIVE_SPANS)
     next_start = F.lead("start").over(Window.partitionBy("source").orderBy("start"))
+    never = F.timestamp_micros(F.lit(_END_OF_TIME_MICROS))
+
+    def in_reach_of(slots: DataFrame) -> DataFrame:
+        """All open spans, and the closed ones that a late crawl of their own list can change."""
+        (first,) = slots.select(F.unix_micros(F.coalesce(F.min("start"), never))).first()
+        recent = activity.read().where(F.col("until") >= F.timestamp_micros(F.lit(first)))
+        earliest = slots.groupBy("source").agg(F.min("start").alias("earliest"))
+        joined = attach(recent, earliest, ["source"], "left")
+        return joined.where(F.col("until") >= F.coalesce("earliest", never)).drop("earliest")
 
     def write(crawls: DataFrame, batch: str) -> None:
-        earliest = crawls.select(F.min("crawled_at")).scalar()
-        stored = activity.read().where(F.isnull("resumed_at") | (F.col("resumed_at") >= earliest))
-        spans = _slots(crawls, "source", max_gap).unionByName(stored.drop("resumed_at"))
-        merged = merge_spans(spans, ["source"], max_gap).withColumn("resumed_at", next_start)
-        with cached(merged):
-            outdated = stored.withColumnRenamed("end", "silent_from")
-            report.upsert(_silences_after(merged, max_gap), batch, replacing=outdated)
-            activity.upsert(merged, batch, replacing=stored)
+        with cached(_slots(crawls, "source", max_gap)) as slots:
+            stored = in_reach_of(slots)
+            merged = merge_spans(slots.unionByName(stored.drop("until")), ["source"], max_gap)
+            with cached(merged.withColumn("resumed_at", next_start)) as spans:
+                outdated = stored.withColumnRenamed("end", "silent_from")
+                report.upsert(_silences_after(spans, max_gap), batch, replacing=outdated)
+                keyed = spans.withColumn("until", F.coalesce("resumed_at", never))
+                activity.upsert(keyed, batch, replacing=stored)
 
     # Rows without a source belong to no list, but they do show how far time has come.
     return start_batches(items.select("source", "crawled_at"), write, progress, pacing)

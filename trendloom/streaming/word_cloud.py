@@ -21,7 +21,9 @@ from trendloom.streaming.runner import LIVE, Pacing, start_batches
 RESOLUTION = 400
 
 WORD_SUMMARIES = TableLayout(
-    "crawl_day date, term string, sightings bigint, missed bigint", keys=["crawl_day", "term"]
+    "crawl_day date, term string, sightings bigint, missed bigint",
+    keys=["crawl_day", "term"],
+    looked_up_by=["crawl_day"],
 )
 
 # Every title counts for this term, which no real one equals, so its count is the day's rows.
@@ -35,7 +37,7 @@ def start_word_summaries(
     table = KeyedTable(items.sparkSession, target, WORD_SUMMARIES)
 
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(_added_up(rows, table.lookup(rows, ["crawl_day"]))) as counts:
+        with cached(_added_up(rows, table.lookup(rows))) as counts:
             table.upsert(_pruned(counts), batch, replacing=counts.where(F.col("stored") > 0))
 
     titled = items.where(F.isnotnull("title"))
