@@ -3,16 +3,21 @@
 from datetime import timedelta
 
 from tests.odd_tables import java_id
-from tests.rows import START, frame, item, items, message, messages, values
+from tests.rows import START, frame, item, items, message, messages, values, write_rows
 from trendloom import schemas
 from trendloom.audits.topic_table import drift_from_log
 from trendloom.jobs.archive import archive_items, read_archive
+from trendloom.jobs.daily_report import refresh_daily_report
+from trendloom.jobs.dead_letters import replay_dead_letters
 from trendloom.jobs.history import row_versions, table_as_of
 from trendloom.jobs.maintenance import migrate_ids
 from trendloom.jobs.merge import merge_items
+from trendloom.jobs.outside_scores import score_titles
 from trendloom.jobs.rebuild import rebuild_topic_table
 from trendloom.operators.upsert import latest_by_id
 from trendloom.schemas import TOPIC_COLUMNS
+from trendloom.sinks.append_folder import load_appended
+from trendloom.sinks.keyed_table import KeyedTable, load_table
 from trendloom.sources.tables import read_items, read_table
 
 
@@ -65,3 +70,67 @@ def test_drift_names_what_skipped_messages_would_have_changed(spark):
     drift = drift_from_log(stored, messages(spark, log))
     found = values(drift, "title", "is_missing", "stale_columns", "last_seq")
     assert found == [("new", True, "", 3), ("old", False, "hot_count", 2)]
+
+
+def test_merging_by_title_and_rank_keeps_colliding_topics_apart(spark, tmp_path):
+    rows = [(java_id(title, 1), 1, title, 0, 0, "NEUTRAL", 0) for title in ("Aa", None)]
+    batch = items(spark, [item(seq, title=title) for seq, title in enumerate(["BB", "null", None])])
+    merged = merge_items(batch, frame(spark, rows, schemas.TOPICS), tmp_path, key="title-and-rank")
+    expected = [(None, "UPDATED"), ("Aa", "KEPT"), ("BB", "INSERTED"), ("null", "INSERTED")]
+    assert values(merged, "title", "action") == expected
+
+
+def test_a_replay_keeps_what_it_cannot_repair_and_can_be_repeated(spark, tmp_path):
+    # The first and last messages are broken on purpose.
+    log = [
+        message(1, title="Aa", rank=1, source=[]),
+        message(2, title="BB", rank=1, hot_count=2),
+        message(3, text="{"),
+    ]
+    rebuild_topic_table(messages(spark, log), tmp_path)
+    for outcomes in ([(1, "SUPERSEDED"), (3, "UNREPAIRED")], [(3, "UNREPAIRED")]):
+        replayed = replay_dead_letters(spark, f"{tmp_path}/quarantine", f"{tmp_path}/topics")
+        assert values(replayed, "seq", "outcome") == outcomes
+        assert values(load_table(spark, f"{tmp_path}/topics"), "title", "hot_count") == [("Aa", 2)]
+        assert values(load_table(spark, f"{tmp_path}/quarantine"), "msg_value") == [("{",)]
+
+
+def test_a_refresh_writes_only_the_days_that_change(spark, tmp_path):
+    def refresh(*records):
+        if records:
+            write_rows(records, schemas.MESSAGES, tmp_path / f"log/{records[0][0]}.parquet")
+        report = refresh_daily_report(spark, *(f"{tmp_path}/{name}" for name in ("log", "r", "p")))
+        return values(report, "received", "new_topics")
+
+    assert refresh(message(1, 0, title="a"), message(2, 180, title="b")) == [(1, 1), (1, 1)]
+    assert refresh() == [(1, 1), (1, 1)]
+    assert KeyedTable(spark, f"{tmp_path}/r/days").version == 1
+    assert refresh(message(3, 180, text="{")) == [(1, 1), (2, 1)]
+    assert spark.read.parquet(str(max((tmp_path / "r/days/data").iterdir()))).count() == 1
+    assert values(load_appended(spark, f"{tmp_path}/r/quarantine"), "msg_value") == [("{",)]
+
+
+def test_the_scorer_is_asked_only_for_titles_without_an_answer(spark, tmp_path):
+    requests = tmp_path / "requests"
+
+    def run(titles, refused):
+        def scorer(asked):
+            """A made-up service that fails every first attempt, and garbles one title's answer."""
+            is_retry = "".join(asked) in requests.read_text().split()
+            with requests.open("a") as record:
+                record.write("".join(asked) + " ")
+            if not is_retry:
+                raise TimeoutError
+            return [7 if title == refused else 1 for title in asked]
+
+        requests.write_text("")
+        rows = items(spark, [item(0, title=title) for title in titles * 2])
+        scored = score_titles(rows, scorer, f"{tmp_path}/answers", f"{tmp_path}/t", 2, 1, 0)
+        return dict(values(scored, "title", "scored_by")), requests.read_text().split()
+
+    origins, sent = run("abcdefgh", refused="c")
+    assert origins == dict.fromkeys("abdefgh", "ASKED") | {"c": "FALLBACK"}
+    assert max(map(len, sent)) == 2
+    origins, sent = run("acz", refused=None)
+    assert origins == {"a": "KEPT", "c": "ASKED", "z": "ASKED"}
+    assert set("".join(sent)) == {"c", "z"}

@@ -8,7 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.audits.message_log import partition_health
 from trendloom.catalog import QUERIES, Query
-from trendloom.jobs import archive, history, maintenance, merge, rebuild
+from trendloom.jobs import (
+    archive,
+    daily_report,
+    dead_letters,
+    history,
+    maintenance,
+    merge,
+    outside_scores,
+    rebuild,
+)
 from trendloom.models import breakout, forecast, segmentation, sentiment, shapes, themes
 from trendloom.operators.raw import record_lines
 from trendloom.sinks.append_folder import load_appended
@@ -40,18 +49,21 @@ def stream(
     jdbc_password_file: Path | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
     clock_ms: int | None = None,
+    key: str = "id",
     pacing: Pacing = LIVE,
 ) -> StreamingQuery:
     """Keep the topic table, in Parquet or a database, up to date from the message feed."""
     spark = messages.sparkSession
     if jdbc_url:
+        if key != "id":
+            raise SystemExit("a database table is keyed by id")
         password = jdbc_password_file.read_text().rstrip("\n") if jdbc_password_file else None
         database = Database(jdbc_url, jdbc_user, password)
         target = DatabaseTopicTable(spark, database, table, batch_size)
         if initial is not None and target.is_empty():
             target.upsert(initial)
     else:
-        target = open_topic_table(spark, table, initial)
+        target = open_topic_table(spark, table, initial, key)
     return start_topic_table(messages, target, side_output, progress, clock_ms, pacing)
 
 
@@ -142,6 +154,9 @@ COMMANDS = {
     "rebuild": rebuild.rebuild_topic_table,
     "load-dumps": rebuild.load_dumps,
     "dead-letters": rebuild.write_dead_letters,
+    "replay-dead-letters": dead_letters.replay_dead_letters,
+    "daily-report": daily_report.refresh_daily_report,
+    "outside-scores": outside_scores.score_titles,
     "merge": merge.merge_items,
     "by-title-and-rank": merge.write_by_title_and_rank,
     "history": history.write_history,

@@ -12,16 +12,18 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from fractions import Fraction
 from pathlib import Path
+from pkgutil import resolve_name
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom import schemas
 from trendloom.functions.times import DAY, HOUR, MINUTE, SECOND
+from trendloom.jobs.outside_scores import Scorer
 from trendloom.session import build_session, local_session
 from trendloom.sinks.keyed_table import is_table, load_table
 from trendloom.sources.files import stream_folder
-from trendloom.sources.message_log import KafkaLog, MirroredLog
+from trendloom.sources.message_log import DEFAULT_BATCH_RECORDS, KafkaLog, MirroredLog
 from trendloom.streaming.runner import LIVE, Pacing
 
 _HELP = {
@@ -32,6 +34,8 @@ _HELP = {
     "labels": "Parquet table of readers' judgements",
     "user_terms": "Parquet table of the users' own sentiment words",
     "lexicon": "Parquet table of the users' own sentiment words, read anew for each batch",
+    "log_folder": "folder in which Parquet files of messages arrive",
+    "topics": "the topic table that `rebuild` has written",
     "dumps": "folder of plain or compressed text files",
     "data": "folder with the input tables",
     "name": "name of a query",
@@ -51,6 +55,8 @@ _HELP = {
     "jdbc_user": "database user",
     "jdbc_password_file": "file that holds the database password",
     "batch_size": "rows per JDBC batch",
+    "report": "folder of the published report",
+    "answers": "folder that keeps the scorer's answers between runs",
     # Tuning
     "clock_ms": "event time, in epoch milliseconds, of items that have none (default: now)",
     "day": "write only this UTC day",
@@ -67,6 +73,14 @@ _HELP = {
     "places": "number of topics per window",
     "clusters": "number of clusters",
     "themes": "number of themes",
+    "key": "what tells topics apart: id, or title-and-rank",
+    "hash_buckets": "number of buckets that terms are hashed into",
+    "iterations": "most passes of training",
+    "max_word_length": "most characters in a word",
+    "request_size": "titles per request",
+    "max_retries": "retries of a failed request",
+    "retry_pause_ms": "pause before the first retry",
+    "scorer": "MODULE:FUNCTION that answers a list of titles with -1, 0 or 1 for each",
     "seed": "seed of the random start",
 }
 
@@ -89,7 +103,14 @@ def duration(text: str) -> timedelta:
     return int(parts[1]) * _UNITS[parts[2]]
 
 
-_PARSERS = {int: int, Fraction: Fraction, Path: Path, date: date.fromisoformat, timedelta: duration}
+_PARSERS = {
+    int: int,
+    Fraction: Fraction,
+    Path: Path,
+    Scorer: resolve_name,
+    date: date.fromisoformat,
+    timedelta: duration,
+}
 
 
 def add_options(parser: ArgumentParser, function: Callable) -> None:
@@ -153,7 +174,12 @@ def _add_message_source(parser: ArgumentParser, is_streaming: bool) -> None:
         source.add_argument("--kafka", **kafka, help="subscribe at the topic's current end")
         source.add_argument("--mirror", help="file copy of the log, also read from its end")
         source.add_argument("--inbox", help="folder in which Parquet files of messages arrive")
-        parser.add_argument("--max-batch-records", type=int, help="most Kafka records per batch")
+        parser.add_argument(
+            "--max-batch-records",
+            type=int,
+            default=DEFAULT_BATCH_RECORDS,
+            help="most Kafka records per batch (default: %(default)s)",
+        )
     else:
         source.add_argument("--kafka", **kafka, help="read all that the topic retains")
         source.add_argument("--messages", help="Parquet table of messages")

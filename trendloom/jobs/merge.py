@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from trendloom.operators.upsert import latest_by_id, latest_by_title_and_rank, merge_topics
+from trendloom.operators.upsert import (
+    key_columns,
+    latest_by,
+    latest_by_title_and_rank,
+    merge_topics,
+)
 from trendloom.sinks.keyed_table import TableLayout, save_table
 
 BY_TITLE_AND_RANK = TableLayout(
@@ -13,13 +18,14 @@ BY_TITLE_AND_RANK = TableLayout(
 
 
 def merge_items(
-    items: DataFrame, stored: DataFrame, target: str, clock_ms: int | None = None
+    items: DataFrame, stored: DataFrame, target: str, clock_ms: int | None = None, key: str = "id"
 ) -> DataFrame:
     """Merge items into the stored topics, and note in `action` what happened to each row.
 
     `target` may be the table that `stored` comes from. It stays as it was if the merge fails.
     """
-    return save_table(merge_topics(stored, latest_by_id(items, clock_ms)), target)
+    keys = key_columns(key)
+    return save_table(merge_topics(stored, latest_by(items, keys, clock_ms), keys), target)
 
 
 def write_by_title_and_rank(

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendloom.jobs.archive import archive_items, read_archive
+from trendloom.jobs.daily_report import refresh_daily_report
+from trendloom.jobs.dead_letters import replay_dead_letters
 from trendloom.jobs.history import write_history
 from trendloom.jobs.maintenance import migrate_ids, rescore
 from trendloom.jobs.merge import merge_items, write_by_title_and_rank
+from trendloom.jobs.outside_scores import score_titles, trial_scorer
 from trendloom.jobs.rebuild import rebuild_topic_table, write_dead_letters
 from trendloom.plans.workspace import work_folder
+from trendloom.sources.replay import Replay
 from trendloom.sources.tables import PINNED_CLOCK_MS, read_items, read_messages, read_table
 
 
@@ -64,3 +68,28 @@ def daily_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
     if days := archive_items(items, archive, clock_ms=PINNED_CLOCK_MS):
         archive_items(items, archive, max(days), PINNED_CLOCK_MS)
     return read_archive(spark, archive)
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each rejected message when a rebuild's quarantine is repaired and replayed."""
+    output = work_folder(spark, "rebuild")
+    rebuild_topic_table(read_messages(spark, data_dir), output, PINNED_CLOCK_MS)
+    return replay_dead_letters(spark, f"{output}/quarantine", f"{output}/topics", PINNED_CLOCK_MS)
+
+
+def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily opinion report, refreshed after each of several portions of the log."""
+    log = Replay(read_table(spark, data_dir, "feed_messages"), min_slices=3)
+    folders = str(log.inbox), work_folder(spark, "report"), work_folder(spark, "progress")
+    while log.deliver():
+        refresh_daily_report(spark, *folders)
+    return refresh_daily_report(spark, *folders).drop("top_negative_heat")
+
+
+def external_scorer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items' titles as the trial scorer labels them, after a first run over the stored topics."""
+    folders = work_folder(spark, "answers"), work_folder(spark, "scored-titles")
+    for table in ("stored_topics", "trend_items"):
+        titles = read_table(spark, data_dir, table)
+        scored = score_titles(titles, trial_scorer, *folders, max_retries=1, retry_pause_ms=0)
+    return scored

@@ -13,21 +13,22 @@ from trendloom.sources.files import read_dumps
 
 log = logging.getLogger(__name__)
 
-TOPIC_TABLE = TableLayout(schemas.TOPICS, keys=["id"], keep_first=["title"])
-
 
 def rebuild_topic_table(messages: DataFrame, output: str, clock_ms: int | None = None) -> DataFrame:
     """Rebuild the topic table from a whole message log, and return it.
 
     The tables `topics` and `quarantine` go below `output`. Earlier ones are replaced only once the
-    new ones are complete.
+    new ones are complete. `topics` also keeps each row's first and last `seq`, by which
+    `replay_dead_letters` can put repaired messages in their place.
     """
     # Parsing costs the most, so it is done once for both tables.
     decoded = materialize(without_accepted_text(decode_messages(messages)))
     quarantine = save_table(rejected(decoded), f"{output}/quarantine")
     if log.isEnabledFor(logging.INFO):
         log.info("rejected %d of %d messages", quarantine.count(), decoded.count())
-    return save_table(latest_by_id(accepted(decoded), clock_ms), f"{output}/topics", TOPIC_TABLE)
+    topics = latest_by_id(accepted(decoded), clock_ms)
+    layout = TableLayout(topics.schema.toNullable().toDDL(), keys=["id"])
+    return save_table(topics, f"{output}/topics", layout).select(*schemas.TOPIC_COLUMNS)
 
 
 def load_dumps(
