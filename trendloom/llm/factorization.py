@@ -23,8 +23,10 @@ _ANCHORS = 4
 # Even a row that is predicted perfectly is taken to be this uncertain.
 _LEAST_ERROR = 0.005
 
-# A faint ridge shares the credit among terms that occur together.
-_RIDGE = 0.1
+# A ridge draws the weight of a clearly telling term towards half of its naive Bayes weight (Wang
+# and Manning 2012), so that terms which occur together each keep enough credit to count alone.
+_RIDGE = 0.3
+_CLEAR_PULL = 2
 
 # No Newton step is longer, since the logistic loss is far from quadratic.
 _MAX_STEP = 1.5
@@ -102,7 +104,11 @@ class _Descent:
         self.logits = np.full(len(labels), self.bias)
         self.sums = np.zeros((len(labels), rank))
         self.noise = np.ones(len(self.terms))
-        self.relief = np.maximum(self._pulls() / penalty, 1) ** 3
+        pulls = self._pulls()
+        self.relief = np.maximum(pulls / penalty, 1) ** 3
+        usual = _sigmoid(self.bias)
+        odds = (self._by_term(labels) + usual) / (self._by_term(1 - labels) + 1 - usual)
+        self.prior = np.where(pulls > _CLEAR_PULL, (np.log(odds) - self.bias) / 2, 0)
 
     def update_bias(self) -> None:
         errors, curvatures = self._derivatives(slice(None))
@@ -115,8 +121,8 @@ class _Descent:
         pull = self._pulls() * self.relief
         wanted = np.flatnonzero((pull > level) | (self.weights != 0))
         for term in wanted[np.argsort(-pull[wanted], kind="stable")]:
-            own_level = level / self.relief[term]
-            self.weights[term] = self._step(term, np.ones(1), self.weights[[term]], own_level)[0]
+            old, own_level = self.weights[[term]], level / self.relief[term]
+            self.weights[term] = self._step(term, np.ones(1), old, own_level, self.prior[term])[0]
 
     def seed_pairs(self, level: float, random: np.random.Generator) -> None:
         """Give factors to new pairs, because a zero factor among zero factors has no slope.
@@ -170,13 +176,15 @@ class _Descent:
             self.logits[rows] += (values * self.sums[rows]) @ factor
             self.sums[rows] += values * factor
 
-    def _step(self, term: int, partners: np.ndarray, old: np.ndarray, level: float) -> np.ndarray:
+    def _step(
+        self, term: int, partners: np.ndarray, old: np.ndarray, level: float, prior: float = 0
+    ) -> np.ndarray:
         """A proximal Newton step for parameters that multiply a term's values and `partners`."""
         rows, values = self._column(term)
         inputs = values * partners
         errors, curvatures = self._derivatives(rows)
         curvature = curvatures @ (inputs**2).sum(axis=1) + _RIDGE
-        target = old - (errors @ inputs + _RIDGE * old) / curvature
+        target = old - (errors @ inputs + _RIDGE * (old - prior)) / curvature
         cut = level * self.noise[term] / (1 + np.linalg.norm(old)) / curvature
         change = target * (1 - cut / max(np.linalg.norm(target), cut)) - old
         change /= max(np.linalg.norm(change) / _MAX_STEP, 1)
