@@ -9,8 +9,11 @@ from trendloom.plans.partitioning import attach, shuffle_width
 from trendloom.plans.workspace import materialize
 from trendloom.session import temporary_settings
 
-# A written table is never computed again, so the shuffles that made it can go at once.
-_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORING = {
+    # A written table is never computed again, so the shuffles that made it can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
