@@ -120,7 +120,8 @@ def _mark(triggers: np.ndarray) -> np.ndarray:
 def _shared_triggers(texts: DataFrame, depth: int, corpus_bytes: int) -> DataFrame:
     """Each `owner` with the `marks` of its triggers that some other text has too."""
     width = shuffle_width(texts.sparkSession)
-    buckets = max(math.ceil(corpus_bytes / _BUCKET_BYTES), 2 * width)
+    # Buckets are hashed to partitions, so it takes several for each to load them evenly.
+    buckets = max(math.ceil(corpus_bytes / _BUCKET_BYTES), 12 * width)
     return (
         texts.select("owner", "data")
         .mapInArrow(
