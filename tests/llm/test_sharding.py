@@ -26,7 +26,7 @@ def one_by_one(sizes, capacity):
 
 
 def group_sizes_by_shard(assigned):
-    """Check sizes, slots and that groups are whole. Returns each shard's group sizes, descending."""
+    """Check sizes, slots and that groups are whole. Returns each shard's sorted group sizes."""
     shards, slots = defaultdict(Counter), defaultdict(list)
     for text, size, shard, slot in corpus.tuples(assigned, "text", "size", "shard", "slot"):
         assert size == len((text or "").encode()) + 1
@@ -78,11 +78,17 @@ def test_shards_equal_packing_the_groups_one_by_one(spark, docs, monkeypatch):
 @pytest.mark.parametrize("hot_copies", [0, 400])
 def test_a_shard_count_gives_even_shards_beside_any_oversized_group(spark, docs, hot_copies):
     rows = docs + [(2000 + copy, "hot " * 100) for copy in range(hot_copies)]
-    loads = [*map(sum, group_sizes_by_shard(assign_shards(corpus.table(spark, rows), shard_count=8)))]
+    assigned = assign_shards(corpus.table(spark, rows), shard_count=8)
+    loads = [sum(sizes) for sizes in group_sizes_by_shard(assigned)]
     ordinary = loads[1:] if hot_copies else loads
     assert len(loads) == 8 and max(ordinary) < 1.01 * min(ordinary)
 
 
+def test_the_copies_of_a_row_are_scattered_over_their_shard(spark):
+    rows = corpus.table(spark, [(1, "one"), (2, "two")] * 200)
+    assert 30 < assign_shards(rows, shard_count=1).where("slot < 100 AND doc_id = 1").count() < 70
+
+
 def test_written_shards_are_in_slot_order(spark, docs, tmp_path):
     write_shards(assign_shards(corpus.table(spark, docs), shard_count=2), f"{tmp_path}/shards")
     shards = [pq.read_table(f"{tmp_path}/shards/shard={shard}") for shard in range(2)]

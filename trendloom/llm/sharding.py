@@ -34,7 +34,8 @@ def assign_shards(
     has one to itself. `size` defaults to the text's UTF-8 bytes plus one for a separator.
 
     A null group counts as the empty text, and a null or non-positive size as 1. Every row takes a
-    slot, repeated or not. Slots follow a hash of group and `doc_id`, which may be null.
+    slot. Slots follow a hash of group and `doc_id`. Where ids are null or repeated, as after
+    mixing, the row's place in the input is hashed too, which scatters the copies of a document.
     """
     limits = [limit for limit in (capacity, shard_count) if limit is not None]
     if len(limits) != 1 or limits[0] < 1:
@@ -48,16 +49,23 @@ def assign_shards(
             key: digest(or_empty(group.cast("string"))),
         }
     )
-    groups = stored(sized.groupBy(F.col(key).alias("group")).agg(F.sum("size").alias("size")))
+    ambiguous = (F.count("*") > F.count_distinct("doc_id")).alias("ambiguous")
+    by_group = sized.groupBy(F.col(key).alias("group"))
+    groups, hidden = stored(by_group.agg(F.sum("size").alias("size"), ambiguous)), [key]
+    if not groups.where("ambiguous").isEmpty():
+        # The places are written down, because a task that ran again could give others.
+        hidden.append(unused_name(docs, "place"))
+        sized = stored(sized.withColumn(hidden[-1], F.monotonically_increasing_id()))
+
     histogram = groups.groupBy("size").count().toArrow().to_pydict()
     counts = dict(zip(histogram["size"], histogram["count"]))
     runs = best_fit_decreasing(counts, capacity or capacity_for(counts, shard_count))
     placed = with_facts(sized, stored(_follow_plan(groups, runs)), {"group": F.col(key)})
-    return numbered(placed, "slot", "shard", [key, "doc_id"]).drop(key)
+    return numbered(placed, "slot", "shard", [*hidden, "doc_id"]).drop(*hidden)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as `shard=N` with files in slot order."""
+    """Write the result of `assign_shards` to a new folder, as `shard=N` in slot order."""
     width = shuffle_width(assigned.sparkSession)
     ordered = assigned.repartitionByRange(width, "shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
