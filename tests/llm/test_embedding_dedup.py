@@ -26,7 +26,8 @@ def unit(matrix):
 def test_with_every_cell_probed_links_equal_all_pairs(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(8, 6))
-    rows = list(enumerate((centres[rng.integers(0, 8, 200)] + rng.normal(0, 0.3, (200, 6))).tolist()))
+    points = centres[rng.integers(0, 8, 200)] + rng.normal(0, 0.3, (200, 6))
+    rows = list(enumerate(points.tolist()))
     first = rows[0][1]
     odd = [None, [], [0.0] * 6, [0.0] * 6, [None, *first[1:]], [math.nan] * 6, [math.inf] * 6]
     odd += [first, [1e300 * value for value in first], first[:3], first[:3], [*first, 0.0]]

@@ -60,7 +60,11 @@ EXPECTED = {
         (1, 1, 0, 0, 0, sha("email:53:61"), "email:53:61"),
         *[(doc_id, 0, 0, 0, 0, sha(""), "") for doc_id in (2, 3)],
     ],
-    "repeated_passages": [(1, 62, 0, 0, sha(FIRST)), (2, 56, 51, 1, sha("Hello")), (3, 0, 0, 0, sha(""))],
+    "repeated_passages": [
+        (1, 62, 0, 0, sha(FIRST)),
+        (2, 56, 51, 1, sha("Hello")),
+        (3, 0, 0, 0, sha("")),
+    ],
     "shard_manifest": [
         (1, 63, zlib.crc32(FIRST.encode()), "bytes", 0, 0, None),
         (2, 57, zlib.crc32(SECOND.encode()), "bytes", 1, 0, None),
@@ -107,7 +111,8 @@ def test_every_stage_takes_effect_on_the_sample_corpus(spark, sample_dir):
     firsts = near_duplicate_groups(harmless).select("component_id").distinct()
     assert corpus.tuples(distinct, "doc_id") == corpus.tuples(firsts, "*")
     judged = decontaminate(distinct, queries.read_corpus_table(spark, folder, "benchmark"))
-    assert corpus.tuples(clean, "doc_id") == corpus.tuples(judged.where("NOT contaminated"), "doc_id")
+    uncontaminated = judged.where("NOT contaminated")
+    assert corpus.tuples(clean, "doc_id") == corpus.tuples(uncontaminated, "doc_id")
     assert mixed.subtract(clean).isEmpty()
     assert mixed.count() == pytest.approx(clean.count(), rel=0.15)
     assert corpus.tuples(sharded, *docs.columns) == corpus.tuples(mixed, "*")

@@ -45,7 +45,7 @@ def docs():
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4])
 def test_some_mask_hides_any_bits_within_the_radius(radius):
     masks = np.array(simhash.covering_masks(radius)).view(np.uint64)
-    flips = np.array([sum(bits) for bits in combinations([1 << b for b in range(64)], radius)], "u8")
+    flips = np.fromiter(map(sum, combinations([1 << b for b in range(64)], radius)), np.uint64)
     assert np.logical_or.reduce([flips & mask == 0 for mask in masks]).all()
     assert np.bitwise_count(masks).min() >= 32
 

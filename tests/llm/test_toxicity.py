@@ -44,7 +44,8 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, tmp_path):
 def test_held_out_precision_and_recall_on_the_sample_corpus(spark, sample_dir):
     labels = queries.read_corpus_table(spark, sample_dir(0.1), "labels")
     held_out = queries.toxicity_scores(spark, sample_dir(0.1)).where("held_out")
-    predicted, toxic = np.array(corpus.tuples(held_out.join(labels, "doc_id"), "predicted", "toxic")).T
+    judged = held_out.join(labels, "doc_id")
+    predicted, toxic = np.array(corpus.tuples(judged, "predicted", "toxic")).T
     assert toxic[predicted == 1].mean() > 0.95
     # Six of the 120 toxic documents are junk in which no insult is left. All others must be found.
     assert (toxic.sum(), predicted[toxic == 1].sum()) == (120, 114)

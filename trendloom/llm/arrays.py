@@ -62,7 +62,9 @@ def blocks_of(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
         start = end
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by numeric `keys` anew, so that no group is divided."""
     open_group = []
     for batch in batches:

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from trendloom.llm.arrays import mix
 from trendloom.llm.frames import stored
 
+# No level is smaller, which lets the last few keys be settled in one level instead of a dozen.
+_LEAST_BITS = 4096
+
 
 class Level(NamedTuple):
     """One Bloom filter: its bits in 64-bit words, and how many of them each key sets."""
@@ -66,10 +69,6 @@ def listed_among(spark: SparkSession, cascade: list[Level], keys: Column) -> Col
     return F.array_compact(F.zip_with(keys, answers, lambda key, listed: F.when(listed, key)))
 
 
-# No level is smaller, which lets the last few keys be settled in one level instead of a dozen.
-_LEAST_BITS = 4096
-
-
 def _probes_for_few(size: int) -> int:
     return min(int(_LEAST_BITS * math.log(2) / size), 24)
 

@@ -125,10 +125,11 @@ def _score_patterns(graph: DataFrame, accepted: DataFrame, settings: Bootstrap)
     """The accepted patterns and their `confidence`. One miss is assumed, so none is certain."""
     evidence = F.coalesce(F.sum("confidence"), F.lit(0.0))
     against = settings.doubt * (F.count("*") - evidence) + F.max("misses") + 1
+    share = evidence / (evidence + against)
     return (
         attach(graph, accepted, ["value"], "left")
         .groupBy("pattern")
-        .agg(F.count("confidence").alias("support"), (evidence / (evidence + against)).alias("share"))
+        .agg(F.count("confidence").alias("support"), share.alias("share"))
         .where(F.col("support") >= settings.min_support)
         .where(F.col("share") >= settings.min_confidence)
         .select("pattern", F.col("share").alias("confidence"))

@@ -34,7 +34,7 @@ def running_sums(numbers: Column) -> Column:
 
     def sweep(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, n: own + F.coalesce(F.get(sums, n - reach), F.lit(0)))
 
     def all_sweeps(start: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))

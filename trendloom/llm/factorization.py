@@ -75,8 +75,8 @@ def fit(
 
     Weights have a lasso penalty and factors a group lasso. Both fall to `penalty` over the first
     half of the `sweeps`, and both ease for parameters that have grown large (Candes, Wakin and Boyd
-    2008), so that they select terms without flattening the scores. The lasso is adaptive (Zou 2006):
-    a term that is telling by itself keeps a weight even where others explain its rows already.
+    2008), so that they select terms without flattening the scores. The lasso is adaptive (Zou
+    2006): a term that is telling by itself keeps a weight even where others explain its rows.
     """
     descent = _Descent(rows, labels, rank, penalty)
     random = np.random.default_rng(seed)
@@ -204,7 +204,8 @@ class _Descent:
 
     def _by_term(self, by_row: np.ndarray, power: int = 1) -> np.ndarray:
         products = by_row.astype(np.float32)[self.cells.row]
-        products *= self.cells.value**power
+        for _ in range(power):
+            products *= self.cells.value
         return np.add.reduceat(products, self.starts[:-1])
 
 

@@ -75,7 +75,7 @@ def find_personal_data(
     text = or_empty("text")
     mentions = stored(
         docs.select(digest(text).alias("text_key"), F.inline(_matches(text, _MENTION)))
-        .withColumns({"seed": _holds_fixed_kind(F.col("value"))})
+        .withColumn("seed", _holds_fixed_kind(F.col("value")))
         .withColumn("contexts", contexts_before(F.col("before")))
         .drop("before")
     )
@@ -144,10 +144,11 @@ def _redacted(text: Column, spans: Column) -> Column:
             span = F.get(by_start, nth)
             start = F.coalesce(span["start"], F.size(letters))
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(start >= end, F.concat_ws("", F.slice(letters, end + 1, start - end), label))
+            gap = F.slice(letters, end + 1, start - end)
+            return F.when(start >= end, F.concat_ws("", gap, label))
 
         return F.transform(F.array_prepend(F.sort_array(by_start["end"]), 0), piece)
 
-    by_start = F.transform(spans, lambda s: F.struct(*(s[n].alias(n) for n in ("start", "end", "kind"))))
+    by_start = F.arrays_zip(*(spans[name].alias(name) for name in ("start", "end", "kind")))
     row = F.struct(F.split(text, "").alias("letters"), F.sort_array(by_start).alias("by_start"))
     return F.when(F.size(spans) > 0, F.concat_ws("", bind(row, pieces))).otherwise(text)

@@ -1,4 +1,4 @@
-"""Removing every passage that an earlier document has too, by suffix order over a prefix-free parse.
+"""Removing every passage that an earlier document has too, by prefix-free parsing.
 
 1. All texts are parsed, and hashes of the triggers are exchanged. A phrase whose trigger stands in
    no other text cannot begin a repeat, so its bytes never enter a shuffle.
@@ -35,7 +35,9 @@ _BLOCK_BYTES = 4 << 20
 _BUCKET_BYTES = 8 << 20
 
 
-def remove_repeated_passages(docs: DataFrame, *, min_bytes: int = 50, crowd: int = 4096) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, *, min_bytes: int = 50, crowd: int = 4096
+) -> DataFrame:
     """Remove each byte of a `text` that lies in `min_bytes` which a smaller `doc_id` has too.
 
     Texts are UTF-8 bytes, and matches never cross documents. They are judged on the input, so a

@@ -103,7 +103,7 @@ def _listed_keys(rules: DataFrame, blocked_hosts: DataFrame | None) -> DataFrame
 
 
 def _possible_keys(depth: int, path_lengths: Sequence[int]) -> Column:
-    """The keys that could name a URL, given the most labels and the path lengths that are listed."""
+    """The keys that could name a URL, given the most labels and the path lengths in the list."""
     lengths = F.lit(sorted(path_lengths)).cast("array<int>")
     paths = F.array_distinct(F.transform(lengths, lambda length: F.left("path", length)))
 
