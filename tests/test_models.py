@@ -185,8 +185,9 @@ def test_themes_separate_unrelated_vocabularies(spark):
 def test_themes_separate_subjects_that_share_terms(spark):
     rng = random.Random(2)
     # Each subject shares ten of its forty terms with either neighbour, and all use the fillers.
+    terms = [[f"t{(30 * subject + n) % 120}" for n in range(40)] for subject in range(4)]
     subjects = {
-        " ".join([*(f"t{(30 * subject + n) % 120}" for n in rng.sample(range(40), 6)), filler]): subject
+        " ".join([*rng.sample(terms[subject], 6), filler]): subject
         for subject in range(4)
         for filler in ["today", "new", "video"] * 100
     }

@@ -347,12 +347,14 @@ def test_a_backlog_is_worked_off_in_bounded_batches_oldest_first(spark, tmp_path
         backdate(file, 50 - 10 * seq)
     stream = stream_folder(spark, f"{tmp_path}/inbox", "seq bigint", file.stat().st_size * 5 // 2)
     batches = []
-    query = runner.start_batches(stream, lambda rows, _: batches.append(values(rows)), tmp_path, ONCE)
-    query.awaitTermination()
+    job = runner.start_batches(stream, lambda rows, _: batches.append(values(rows)), tmp_path, ONCE)
+    job.awaitTermination()
     assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,)]]
 
 
-@pytest.mark.parametrize("job", [arrival_order.start_late_rows, arrival_order.start_closing_windows])
+@pytest.mark.parametrize(
+    "job", [arrival_order.start_late_rows, arrival_order.start_closing_windows]
+)
 def test_rows_out_of_order_are_set_aside_and_reported(spark, tmp_path, caplog, job):
     late = {} if job is arrival_order.start_late_rows else {"late_output": f"{tmp_path}/late"}
     feed, start = Feed(spark, tmp_path, schemas.ITEMS), partial(job, target=f"{tmp_path}/t", **late)
@@ -409,6 +411,7 @@ def test_the_tap_resumes_and_takes_a_prefix(spark, tmp_path):
 
 def test_windows_of_another_length(spark, tmp_path):
     start = partial(windows.start_window_stats, target=f"{tmp_path}/stats", window_ms=2500)
-    Feed(spark, tmp_path, schemas.MESSAGES).run(start, [message(n, first_crawled=n) for n in range(1, 6)])
+    log = [message(second, first_crawled=second) for second in range(1, 6)]
+    Feed(spark, tmp_path, schemas.MESSAGES).run(start, log)
     stats = values(load_table(spark, f"{tmp_path}/stats"), "window_start", "messages")
     assert stats == [(0, 2), (2500, 2), (5000, 1)]

@@ -193,7 +193,10 @@ example(
 example(
     "feed_schema_drift",
     [("Rank", "array", 1, at(2), at(2), False), ("rank", "number", 2, at(1), at(2), True)],
-    feed_messages=[message(1, 1, text='{"rank": "x", "rank": 1}'), message(2, 2, rank=2.5, Rank=[])],
+    feed_messages=[
+        message(1, 1, text='{"rank": "x", "rank": 1}'),
+        message(2, 2, rank=2.5, Rank=[]),
+    ],
 )
 example(
     "log_partition_audit",
@@ -220,8 +223,10 @@ example(
     [(1, at(5), False, 2), (2, at(5), True, 3), (3, at(3), False, 1), (4, at(5), False, 4)],
     columns=["seq", "replay_at", "held_back", "replay_no"],
     feed_messages=[
-        (seq, partition, offset, at(minutes), None, None)
-        for seq, partition, offset, minutes in [(1, 0, 7, 5), (2, 0, 9, 1), (3, 1, 900, 3), (4, 1, 901, 5)]
+        (1, 0, 7, at(5), None, None),
+        (2, 0, 9, at(1), None, None),
+        (3, 1, 900, at(3), None, None),
+        (4, 1, 901, at(5), None, None),
     ],
 )
 example(

@@ -8,9 +8,9 @@ shortcuts avoid that, and none changes the result:
 * Topics that are in too few crawls to have a partner are left out beforehand.
 * Twins are topics that are in exactly the same crawls. Of a crowd of twins only the first few are
   searched, because those are the best partners of all the rest.
-* Topics in oversized crawls, such as bulk imports, carry the list of those crawls, so a pair's count
-  is known where it is formed. Each task keeps only a topic's best few, and no such pair is ever
-  shuffled. Partners must share n crawls, so a topic's n - 1 largest stay out of that search
+* Topics in oversized crawls, such as bulk imports, carry the list of those crawls, so a pair's
+  count is known where it is formed. Each task keeps only a topic's best few, and shuffles no
+  other pair. Partners must share n crawls, so a topic's n - 1 largest stay out of that search
   (prefix filtering).
 """
 

@@ -5,7 +5,7 @@ most widespread titles, as many as cannot reach the threshold by themselves. Two
 then share a title that neither has set aside. Candidates come from those titles alone, and the
 titles that were set aside are looked up for the candidates afterwards. The result is exact.
 
-At a threshold t, the larger list of a pair must share t of its titles, but the smaller 2t / (1 + t).
+At a threshold t, the larger list of a pair must share t of its titles, the smaller 2t / (1 + t).
 So a list sets nearly twice as many aside where it plays the smaller (Xiao et al. 2008).
 """
 

@@ -87,7 +87,7 @@ def score_titles(
 
 
 def trial_scorer(titles: Sequence[str]) -> list[int]:
-    """A stand-in for trying the job without a service. It scores by length and refuses long titles."""
+    """A stand-in for a service, to try the job. It scores by length and refuses long titles."""
     if any(len(title) > 200 for title in titles):
         raise ValueError("a title is too long")
     return [len(title) % 3 - 1 for title in titles]

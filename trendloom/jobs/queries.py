@@ -71,7 +71,7 @@ def daily_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each rejected message when a rebuild's quarantine is repaired and replayed."""
+    """What becomes of each rejected message when a rebuild's quarantine is replayed."""
     output = work_folder(spark, "rebuild")
     rebuild_topic_table(read_messages(spark, data_dir), output, PINNED_CLOCK_MS)
     return replay_dead_letters(spark, f"{output}/quarantine", f"{output}/topics", PINNED_CLOCK_MS)
@@ -87,7 +87,7 @@ def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def external_scorer_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items' titles as the trial scorer labels them, after a first run over the stored topics."""
+    """The items' titles as the trial scorer labels them, after a run over the stored topics."""
     folders = work_folder(spark, "answers"), work_folder(spark, "scored-titles")
     for table in ("stored_topics", "trend_items"):
         titles = read_table(spark, data_dir, table)

@@ -123,7 +123,8 @@ def follow_themes(
 
 def _theme_names(assigned: DataFrame) -> DataFrame:
     """Each theme's terms that are both frequent in it and rare in the others."""
-    uses = assigned.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
+    uses = assigned.select("theme", F.explode("terms").alias("term"))
+    uses = uses.groupBy("theme", "term").count()
     telling = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term"))
     best_first = [F.desc("telling"), "term"]
     best = top_places(uses.withColumn("telling", telling), ["theme"], best_first, _NAMING_TERMS)

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def warn_if_cut_short(model: str, used: int, allowed: int) -> None:
     """Report a training run that ended for lack of iterations, not because it had converged."""
     if used >= allowed:
-        log.warning("the %s has not converged in %d iterations; more may improve it", model, allowed)
+        log.warning("the %s has not converged in %d iterations; allow it more", model, allowed)
 
 
 def term_vectorizer(

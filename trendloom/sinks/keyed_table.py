@@ -38,7 +38,7 @@ _PAGE_BYTES = 32 * 2**10
 # A folder of fewer pages is scanned whole, which is quicker than finding out what to skip.
 _FEW_PAGES = 32
 
-# Spark tests pages against each value of a list only up to this length. A lookup uses so many lists.
+# Spark tests pages against each value of a list only up to a length, so a lookup uses many lists.
 LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 _MAX_LISTS = 100
 
@@ -141,7 +141,7 @@ class KeyedTable:
         """The rows that agree with some wanted row in the layout's `looked_up_by` columns.
 
         Large folders are read only where they can hold a wanted key, unless so many are wanted that
-        a scan is as cheap. If the wanted keys are few enough to broadcast, only matches are shuffled.
+        a scan is as cheap. If the keys are few enough to broadcast, only matches are shuffled.
         """
         keys, folders = list(self._layout.looked_up_by), self._head.folders
         large = [folder for folder in folders if folder.is_large]

@@ -14,7 +14,9 @@ _BATCH_BYTES_PER_CORE = 64 * 2**20
 _NEVER_TOO_OLD = "3650000d"
 
 
-def file_stream(spark: SparkSession, schema: str, batch_bytes: int | None = None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: str, batch_bytes: int | None = None
+) -> DataStreamReader:
     """A reader that takes every file however old, oldest first, about `batch_bytes` at a time."""
     return (
         spark.readStream.schema(schema)
