@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tests.rows import at, frame, plan_rows, shuffled_rows, values
 from trendloom import schemas
+from trendloom.session import temporary_settings
 from trendloom.sinks import keyed_table
 from trendloom.sinks.append_folder import AppendFolder, load_appended
 from trendloom.sinks.database import DIALECTS, Database, DatabaseTopicTable
 from trendloom.sinks.keyed_table import KeyedTable, TableLayout, load_table, save_table
 from trendloom.sinks.retry import with_retries
+from trendloom.streaming import runner
 
 PAIRS = TableLayout("name string, n bigint", keys=["name"])
 
@@ -91,6 +93,14 @@ def test_a_lookup_reads_a_few_pages_however_large_the_table(spark, tmp_path):
     assert table.lookup(many_pairs(spark, 0, 0)).count() == 0
 
 
+def test_a_lookup_with_the_longest_lists_of_slots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_PAGE_BYTES", 1)
+    table = KeyedTable(spark, tmp_path, TableLayout(PAIRS.schema, ["name"], looked_up_by=["name"]))
+    table.replace(many_pairs(spark, 50_000, 1))
+    with temporary_settings(spark, runner._LONG_LOOKUPS):
+        assert table.lookup(many_pairs(spark, 25_000, 0)).count() == 25_000
+
+
 def test_reading_after_a_small_upsert_does_not_shuffle_the_base(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS)
     table.replace(many_pairs(spark, 100_000, 1))

@@ -17,7 +17,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import arrow_table, at, frame, item, message, messages, values, write_rows
+from tests.rows import (
+    arrow_table,
+    at,
+    frame,
+    item,
+    message,
+    messages,
+    plan_rows,
+    values,
+    write_rows,
+)
 from trendloom import plain_sql, schemas
 from trendloom.sinks import keyed_table
 from trendloom.sinks.append_folder import load_appended
@@ -388,6 +398,27 @@ def test_a_failed_database_write_is_retried_and_resumed(spark, tmp_path, monkeyp
     assert values(table.read(), "title", "hot_count") == [("Aa", 2)]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [arrival_order.start_late_rows, arrival_order.start_rank_jumps, sessions.start_topic_waves],
+)
+def test_a_small_batch_reads_little_of_a_large_state(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(keyed_table, "_PAGE_BYTES", 1000)
+    feed, lookup, scanned = Feed(spark, tmp_path, schemas.ITEMS), KeyedTable.lookup, []
+
+    def start(stream, progress, pacing):
+        return job(stream, f"{tmp_path}/result", progress, pacing=pacing)
+
+    def measured(table, wanted):
+        scanned.append(plan_rows(lookup(table, wanted), "Scan parquet"))
+        return lookup(table, wanted)
+
+    feed.run(start, [item(seq, title=f"topic {seq}") for seq in range(100_000)])
+    monkeypatch.setattr(KeyedTable, "lookup", measured)
+    feed.run(start, [item(100_000 + seq, 1, f"topic {seq}") for seq in range(2)])
+    assert 0 < sum(scanned) <= 10_000
+
+
 def test_the_stored_word_summary_stays_small(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGE_FACTOR", 2)
     monkeypatch.setattr(word_cloud, "RESOLUTION", 20)
