@@ -9,6 +9,8 @@ crowd on one prefix word first try the earliest of them. Those that match it sea
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +19,24 @@ from trendloom.llm.columns import bind, digest
 from trendloom.llm.frames import stored, with_facts
 from trendloom.plans.partitioning import attach
 
-# A prefix word is crowded when more lines than this have it.
+# A word is crowded when more lines than this are indexed under it.
 _CROWD = 64
 
 # A crowded word's lines are divided into tiles of about this many for the join.
-_TILE = 256
+_TILE = 512
 
 # Word counts are kept for this many pages of this many hash buckets.
 _PAGE = 1024
 
-# The widest table of crowded words that is broadcast, in rows of about 40 bytes.
-_BROADCAST_ROWS = 1_000_000
+# A ranked word has its rarity in the bits from this one up, and its hash below.
+_RARITY_SHIFT = 54
+
+# Tables of fixed width, at most 50 bytes, are broadcast up to this many rows and else shuffled.
+_BROADCAST_ROWS = 500_000
+
+_OTHER_SPACES = "\t\v\f\r"
+_PLACE = ["doc_id", "number"]
+_POSTING = [*_PLACE, "size", "rest", "parity"]
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -48,22 +57,22 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         docs.where(F.isnotnull("doc_id"))
         .select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(F.ltrim("line", F.lit(" " + _OTHER_SPACES)) != "")
         .withColumn("line_key", digest("line"))
     )
     copies = stored(lines.drop("line"))
     signatures = stored(_first_copies(_signed(lines, least)))
 
-    crowds = _crowds(signatures)
-    to_earliest = _postings(signatures).join(crowds, "token")
-    settled = stored(_verified(to_earliest.where(_may_match(least)), lines, least))
-    searching = signatures.join(settled, "line_key", "left_anti")
-    candidates = _candidates(searching, signatures, crowds, least)
-    matched = settled.union(_verified(candidates, lines, least)).withColumn("matched", F.lit(True))
+    index = _index(signatures, least)
+    crowds = _crowds(index)
+    to_earliest = index.join(_broadcast_if_few(crowds), "token").where(_may_match(least))
+    settled = stored(_verified(to_earliest, signatures, lines, least))
+    found = _verified(_candidates(signatures, settled, crowds, least), signatures, lines, least)
+    matched = settled.union(found).distinct().withColumn("matched", F.lit(True))
 
     firsts = signatures.select("line_key", _place().alias("first"))
     removed = stored(
-        attach(copies, firsts.join(matched.distinct(), "line_key", "left"), ["line_key"])
+        attach(copies, firsts.join(matched, "line_key", "left"), ["line_key"])
         .where(F.col("matched") | (_place() > F.col("first")))
         .groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
@@ -83,34 +92,50 @@ def _remaining(lines: Column) -> Column:
 
 
 def _place() -> Column:
-    return F.struct("doc_id", "number")
+    return F.struct(*_PLACE)
+
+
+def _others(names: list[str]) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
+
 
+def _broadcast_if_few(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table
 
-def _words(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"\S+"), 0)
 
+def _pieces(line: str) -> Column:
+    """The words of a line, and an empty string wherever two spaces meet."""
+    # Looking for the rarer kinds of space costs far less than replacing them.
+    is_odd = reduce(or_, (F.col(line).contains(space) for space in _OTHER_SPACES))
+    spaced = F.when(is_odd, F.regexp_replace(line, r"\s", " ")).otherwise(F.col(line))
+    return F.split(F.lower(spaced), " ")
 
-def _word_counts(lines: DataFrame) -> Column:
-    """The occurrences of all words by hash bucket, as one array of a fixed size for every task.
+
+def _rarities(lines: DataFrame) -> Column:
+    """The log counts of all words by hash bucket, as one array of a fixed size for every task.
 
     Any order of words gives the same result. Words that share a bucket only seem less rare.
     """
-    spark = lines.sparkSession
-    words = lines.select(F.explode(_words("line")).alias("word"))
+    words = lines.select(F.explode(_pieces("line")).alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), _PAGE**2).alias("id")).count()
 
     def in_order(value: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("id", value)))[value]
 
     pages = (
-        spark.range(_PAGE**2)
+        lines.sparkSession.range(_PAGE**2)
         .join(counts, "id", "left")
-        .withColumn("count", F.least(F.coalesce("count", F.lit(0)), F.lit(2**31 - 1)).cast("int"))
+        .withColumn("rarity", F.zeroifnull(8 * F.log2("count")).cast("smallint"))
         .groupBy(F.expr(f"id DIV {_PAGE}").alias("page"))
-        .agg(in_order("count").alias("counts"))
+        .agg(in_order("rarity").alias("rarities"))
         .withColumnRenamed("page", "id")
     )
-    return stored(pages).agg(F.flatten(in_order("counts"))).scalar()
+    return stored(pages).agg(F.flatten(in_order("rarities"))).scalar()
+
+
+def _prefix_length(size: Column, least: Fraction) -> Column:
+    spare = size.cast("bigint") * (least.denominator - least.numerator) / least.denominator
+    return spare.cast("int") + 1
 
 
 def _signed(lines: DataFrame, least: Fraction) -> DataFrame:
@@ -118,32 +143,31 @@ def _signed(lines: DataFrame, least: Fraction) -> DataFrame:
 
     The prefix leaves out the `unique` words, which no other line has.
     """
-    counted = lines.withColumn("counts", _word_counts(lines))
 
     def ranked(word: Column) -> Column:
-        count = F.col("counts")[F.pmod(word, _PAGE**2)].cast("bigint")
-        return F.shiftleft(count, 32) + F.shiftrightunsigned(word, 32)
+        rarity = F.get("rarities", word.bitwiseAND(_PAGE**2 - 1).cast("int")).cast("bigint")
+        own = F.shiftrightunsigned(word, 64 - _RARITY_SHIFT)
+        return F.shiftleft(rarity, _RARITY_SHIFT).bitwiseOR(own)
 
     def flip(bits: Column, word: Column) -> Column:
         place = word.bitwiseAND(63).cast("int")
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
 
     def signature(words: Column) -> Column:
-        size = F.size(words)
-        spare = size.cast("bigint") * (least.denominator - least.numerator) / least.denominator
-        prefix = F.slice(words, 1, spare.cast("int") + 1)
-        shareable = F.filter(prefix, lambda word: F.shiftright(word, 32) > 1)
-        tokens = F.transform(shareable, lambda word: F.hash(word))
+        prefix = F.slice(words, 1, _prefix_length(F.size(words), least))
+        shareable = F.filter(prefix, lambda word: word >= 1 << _RARITY_SHIFT)
         return F.struct(
-            size.alias("size"),
+            F.size(words).alias("size"),
             F.aggregate(words, F.lit(0).cast("bigint"), flip).alias("parity"),
             (F.size(prefix) - F.size(shareable)).alias("unique"),
-            tokens.alias("prefix"),
+            F.transform(shareable, lambda word: F.hash(word)).alias("prefix"),
         )
 
-    hashes = F.transform(F.array_distinct(_words("line")), lambda word: F.xxhash64(word))
-    signed = bind(F.sort_array(F.transform(hashes, ranked)), signature)
-    return counted.select("line_key", "doc_id", "number", signed.alias("signature"))
+    hashes = F.transform(_pieces("line"), lambda word: F.xxhash64(word))
+    words = F.transform(F.array_except(hashes, F.array(F.xxhash64(F.lit("")))), ranked)
+    return lines.withColumn("rarities", _rarities(lines)).select(
+        "line_key", *_PLACE, bind(F.sort_array(words), signature).alias("signature")
+    )
 
 
 def _first_copies(signed: DataFrame) -> DataFrame:
@@ -152,81 +176,125 @@ def _first_copies(signed: DataFrame) -> DataFrame:
     return firsts.select("line_key", "first.doc_id", "first.number", "first.signature.*")
 
 
-_POSTING = ["doc_id", "number", "size", "parity", "rest"]
-
-
 def _postings(signatures: DataFrame) -> DataFrame:
     """One row per `token` of a prefix, with the `rest`: the number of words from that one on."""
     tokens = signatures.select("*", F.posexplode("prefix").alias("position", "token"))
-    return tokens.withColumn("rest", F.expr("size - unique - position")).select("token", *_POSTING)
-
-
-def _crowds(signatures: DataFrame) -> DataFrame:
-    """Each crowded `token` with its number of `tiles`, and its earliest posting as `earlier_*`."""
-    postings = _postings(signatures)
-    sizes = postings.groupBy("token").agg(F.count("*").alias("lines"), F.min("doc_id").alias("doc_id"))
-    sizes = stored(sizes.where(F.col("lines") > _CROWD))
-    if small := sizes.count() <= _BROADCAST_ROWS:
-        sizes = F.broadcast(sizes)
-    crowds = stored(
-        postings.join(sizes, ["token", "doc_id"])
-        .groupBy("token", F.ceil(F.col("lines") / _TILE).cast("int").alias("tiles"))
-        .agg(F.min(F.struct(*_POSTING)).alias("first"))
-        .select("token", "tiles", *(F.col("first")[n].alias(f"earlier_{n}") for n in _POSTING))
-    )
-    return F.broadcast(crowds) if small else crowds
+    return tokens.withColumn("rest", F.expr("size - unique - position"))
 
 
-def _may_match(least: Fraction) -> Column:
-    """Whether a posting and an `earlier_*` one can be similar, if theirs is the first shared word.
+def _index(signatures: DataFrame, least: Fraction) -> DataFrame:
+    """The postings through which a line can match one that is no shorter, up to `reach` words."""
+    rest, whole = F.col("rest").cast("bigint"), least.numerator + least.denominator
+    reach = F.floor(rest * whole / least.numerator) - F.col("size")
+    return _postings(signatures).withColumn("reach", reach).where("reach >= size")
 
-    The overlap is at most what is left of either line, which also bounds their lengths. It is less
-    by half for every bit in which their parities differ (Sandes et al. 2020).
-    """
-    total = F.col("size").cast("bigint") + F.col("earlier_size")
-    lengths = F.least("size", "earlier_size").cast("bigint") * least.denominator >= (
-        F.greatest("size", "earlier_size").cast("bigint") * least.numerator
-    )
 
-    def suffices(twice_the_overlap: Column) -> Column:
-        whole = least.numerator + least.denominator
-        return twice_the_overlap * whole >= total * (2 * least.numerator)
+def _crowds(index: DataFrame) -> DataFrame:
+    """Each crowded `token` with its number of `lines`, and its earliest posting as `other_*`."""
+    sizes = index.groupBy("token").agg(F.count("*").alias("lines"), F.min("doc_id").alias("doc_id"))
+    sizes = _broadcast_if_few(stored(sizes.where(F.col("lines") > _CROWD)))
+    earliest = index.join(sizes, ["token", "doc_id"]).groupBy("token", "lines")
+    crowds = earliest.agg(F.min(F.struct(*_POSTING)).alias("first")).select("*", "first.*")
+    return stored(crowds.select("token", "lines", *_others(_POSTING)))
+
 
-    positions = suffices(2 * F.least("rest", "earlier_rest").cast("bigint"))
-    parities = suffices(total - F.bit_count(F.expr("parity ^ earlier_parity")))
-    earlier = F.expr("earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_number < number")
-    return lengths & positions & parities & earlier
+def _suffices(twice_the_overlap: Column, least: Fraction) -> Column:
+    """Whether lines of `size` and `other_size` words would be similar with some overlap."""
+    total = F.col("size").cast("bigint") + F.col("other_size")
+    whole = least.numerator + least.denominator
+    return twice_the_overlap.cast("bigint") * whole >= total * (2 * least.numerator)
+
+
+def _may_match(least: Fraction) -> Column:
+    """Whether a posting and an `other_*` one can be similar, if theirs is the first shared word.
+
+    The overlap is at most what is left of either line. It is also less than their mean size by
+    half the bits in which their parities differ (Sandes et al. 2020).
+    """
+    positions = _suffices(2 * F.least("rest", "other_rest"), least)
+    parities = _suffices(F.expr("size + other_size - bit_count(parity ^ other_parity)"), least)
+    return positions & parities & F.expr("doc_id != other_doc_id OR number != other_number")
 
 
 def _candidates(
-    searching: DataFrame, signatures: DataFrame, crowds: DataFrame, least: Fraction
+    signatures: DataFrame, settled: DataFrame, crowds: DataFrame, least: Fraction
 ) -> DataFrame:
-    """Join the postings of the lines that still search to those of all lines, tile by tile."""
-    tiles = F.coalesce("tiles", F.lit(1))
-    grids = crowds.select("token", "tiles")
-    later = _postings(searching).join(grids, "token", "left")
-    later = later.select("token", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), *_POSTING)
-    earlier = (
+    """The pairs of postings that pass all filters, with the shorter line as the `other_*`.
+
+    The length filter is part of the join key: lines meet only in a class of similar sizes. The
+    lines under a crowded word are divided into tiles. Those that are `settled` get tiles of their
+    own, with negative numbers, which only the lines that still search have to visit.
+    """
+    flags = _broadcast_if_few(settled.withColumn("is_settled", F.lit(True)))
+    signatures = signatures.join(flags, "line_key", "left")
+    index, is_settled = _index(signatures, least), F.isnotnull("is_settled")
+    resting = index.where(is_settled).groupBy("token").count()
+    grids = crowds.join(resting, "token", "left").select(
+        "token",
+        (-F.ceil(F.col("count") / _TILE)).cast("int").alias("first_tile"),
+        ((F.col("lines") - F.zeroifnull("count")) / _TILE).cast("int").alias("last_tile"),
+    )
+    grids = _broadcast_if_few(stored(grids.where("first_tile < 0 OR last_tile > 0")))
+    first, last, draw = F.zeroifnull("first_tile"), F.zeroifnull("last_tile"), F.hash(*_PLACE)
+
+    own_class, last_class = (F.log2(name).cast("int") for name in ("size", "reach"))
+    own_tile = F.when(is_settled & (first < 0), first + F.pmod(draw, -first))
+    shorter = (
+        index.join(grids, "token", "left")
+        .withColumn("tile", own_tile.otherwise(F.pmod(draw, last + 1)))
+        .withColumn("class", F.explode(F.sequence(own_class, last_class)))
+    )
+    longer = (
         _postings(signatures)
         .join(grids, "token", "left")
-        .select(
-            "token",
-            F.pmod(F.hash("doc_id", "number"), tiles).alias("tile"),
-            *(F.col(name).alias(f"earlier_{name}") for name in _POSTING),
-        )
+        .withColumn("tile", F.explode(F.sequence(F.when(is_settled, 0).otherwise(first), last)))
+        .withColumn("class", own_class)
+    )
+    key = F.hash("token", "class", "tile").alias("key")
+    is_shorter = F.expr("other_size < size OR other_size = size AND other_doc_id <= doc_id")
+    met = longer.select(key, *_POSTING).join(shorter.select(key, *_others(_POSTING)), "key")
+    return met.where(is_shorter & _may_match(least))
+
+
+def _verified(
+    candidates: DataFrame, signatures: DataFrame, lines: DataFrame, least: Fraction
+) -> DataFrame:
+    """The `line_key` of the later line of each candidate pair that is really similar.
+
+    Texts are fetched only if what the prefixes share, plus all that follows the one that ends
+    first, can be enough. Long lines, whose parities tell little, fail here.
+    """
+    other_place = [f"other_{name}" for name in _PLACE]
+
+    def on_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+        return pairs.join(facts, _PLACE).join(facts.select(_others(facts.columns)), other_place)
+
+    def among(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+        places = pairs.select(F.explode(F.array(F.xxhash64(*_PLACE), F.xxhash64(*other_place))))
+        wanted = _broadcast_if_few(stored(places.toDF("place").distinct()))
+        return rows.join(wanted, F.xxhash64(*_PLACE) == F.col("place"), "left_semi")
+
+    larger = F.greatest("size", "other_size")
+    in_prefixes = F.size("prefix") - F.size(F.array_except("prefix", "other_prefix"))
+    pairs = stored(candidates.select(*_PLACE, *other_place).distinct())
+    pairs = stored(
+        on_both(pairs, among(pairs, signatures.select(*_PLACE, "size", "prefix")))
+        .where(_suffices(2 * (in_prefixes + larger - _prefix_length(larger, least)), least))
+        .select(*_PLACE, *other_place)
+    )
+    words = F.array_remove(F.array_distinct(_pieces("line")), "")
+    texts = stored(
+        among(pairs, lines)
+        .select(*_PLACE, "line_key", F.array_join(words, " ").alias("words"))
+        .distinct()
+        .withColumn("size", F.size(F.split("words", " ")))
+    )
+    shared = F.size(F.array_intersect(F.split("words", " "), F.split("other_words", " ")))
+    is_later = F.array(*_PLACE) > F.array(*other_place)
+    return (
+        on_both(pairs, texts)
+        .where(_suffices(2 * shared, least))
+        .select(F.when(is_later, F.col("line_key")).otherwise(F.col("other_line_key")))
+        .toDF("line_key")
+        .distinct()
     )
-    return later.join(earlier, ["token", "tile"]).where(_may_match(least))
-
-
-def _verified(candidates: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
-    """The `line_key` of each later line that is really similar to one of its candidates."""
-    place, earlier_place = ["doc_id", "number"], ["earlier_doc_id", "earlier_number"]
-    pairs = stored(candidates.select(*place, *earlier_place).distinct())
-    involved = pairs.select(*place).union(pairs.select(*earlier_place))
-    texts = stored(lines.join(involved, place, "left_semi").drop("text_hash").distinct())
-    earlier = texts.select(*place, "line").toDF(*earlier_place, "earlier_line")
-    one, other = _words("line"), _words("earlier_line")
-    shared, combined = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
-    similar = shared.cast("bigint") * least.denominator >= combined.cast("bigint") * least.numerator
-    compared = pairs.join(texts, place).join(earlier, earlier_place)
-    return compared.where(similar).select("line_key").distinct()
