@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.llm import factorization
-from trendloom.llm.arrays import expand, run_edges
+from trendloom.llm.arrays import expand, list_array, run_edges
 from trendloom.llm.columns import or_empty
 from trendloom.llm.factorization import FactorizationMachine, Rows
 from trendloom.llm.frames import stored
@@ -72,19 +72,19 @@ def train_toxicity(
         .withColumn("bytes", F.sum("bytes").over(Window.orderBy(*draw)))
         .where(F.col("bytes") <= max_example_bytes)
     )
+    peak_counts = F.arrow_udf(_peak_counts, "array<int>")
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "toxic", _hashed_terms().alias("terms"))
+        .select("doc_id", "toxic", peak_counts(_hashed_terms()).alias("terms"))
         .groupBy("doc_id", "toxic")
         .agg(F.min("terms").alias("terms"))
         .orderBy("doc_id")
         .toArrow()
     )
     targets = examples["toxic"].to_numpy().astype(float)
-    model = factorization.fit(
-        _features(examples["terms"]), targets, rank=rank, penalty=penalty, sweeps=sweeps, seed=seed
-    )
+    rows = _features(examples["terms"])
+    model = factorization.fit(rows, targets, rank=rank, penalty=penalty, sweeps=sweeps, seed=seed)
     oversampling = _log_odds(targets.sum(), len(targets)) - _log_odds(toxic, total)
     return model._replace(bias=model.bias - oversampling)
 
@@ -101,8 +101,8 @@ def score_toxicity(
     @F.arrow_udf("double")
     def score(terms: pa.Array) -> pa.Array:
         machine = FactorizationMachine(*shared.value)
-        scores = [machine.probabilities(_features(portion)) for _, portion in _portions(terms)]
-        return pa.array(np.concatenate(scores))
+        rows = map(_features, _portions(_peak_counts(terms)))
+        return pa.array(np.concatenate([machine.probabilities(portion) for portion in rows]))
 
     scored = docs.withColumn("score", score(_hashed_terms()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -143,26 +143,36 @@ def _hashed_terms() -> Column:
     return F.flatten(F.transform(words, terms))
 
 
-def _portions(texts: pa.Array | pa.ChunkedArray) -> list[tuple[int, pa.Array | pa.ChunkedArray]]:
-    starts = range(0, len(texts) or 1, _TEXTS_AT_ONCE)
-    return [(start, texts[start : start + _TEXTS_AT_ONCE]) for start in starts]
+def _portions(texts: pa.Array) -> list[pa.Array]:
+    return [texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE)]
+
+
+def _peak_counts(hashed_texts: pa.Array) -> pa.Array:
+    """Each text's distinct terms, with their highest count in a passage in the low seven bits."""
+
+    def counted(texts: pa.Array) -> pa.Array:
+        terms = texts.flatten().to_numpy().astype(np.int64)
+        row, place = expand(texts.value_lengths().to_numpy())
+        passage = place // (_PASSAGE_WORDS * (1 + len(_STEM_LENGTHS)))
+        uses = (row * _HASH_BUCKETS + terms << 24 | passage)[terms >= 0]
+        uses, counts = np.unique(uses, return_counts=True)
+        starts = run_edges(uses >> 24)[:-1]
+        row, terms = np.divmod(uses[starts] >> 24, _HASH_BUCKETS)
+        peaks = np.maximum.reduceat(counts, starts).clip(max=127)
+        return list_array(pa.array(terms << 7 | peaks, pa.int32()), row, len(texts))
+
+    return pa.concat_arrays([counted(portion) for portion in _portions(hashed_texts)])
 
 
-def _features(hashed_texts: pa.Array | pa.ChunkedArray) -> Rows:
+def _features(peak_counts: pa.Array | pa.ChunkedArray) -> Rows:
     """The value of each term in each text: 1 for a single use, and towards 4 for many."""
-    cells = np.concatenate([_peak_counts(*portion) for portion in _portions(hashed_texts)])
+    lengths = pc.list_value_length(peak_counts).to_numpy()
+    # Row and term are the halves of one number, so that they are sorted together and in place.
+    cells = np.repeat(np.arange(len(lengths), dtype="<i8"), lengths)
+    rows, terms = cells.view("<i4").reshape(-1, 2).T
+    terms[:] = pc.list_flatten(peak_counts).to_numpy()
     cells.sort()
-    peaks = cells.astype(np.uint8).astype(np.float32)
-    rows, terms = (cells >> 8).astype(np.int32), (cells >> 40).astype(np.int32)
-    return Rows(len(hashed_texts), rows, terms, 4 * peaks / (peaks + 3))
-
-
-def _peak_counts(first_row: int, hashed_texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Each term (24 bits), row (32 bits) and highest count in a passage (8 bits), packed."""
-    terms = pc.list_flatten(hashed_texts).to_numpy().astype(np.int64)
-    row, place = expand(pc.list_value_length(hashed_texts).to_numpy())
-    opens = place % (_PASSAGE_WORDS * (1 + len(_STEM_LENGTHS))) == 0
-    uses, counts = np.unique((terms << 32 | np.cumsum(opens) - 1)[terms >= 0], return_counts=True)
-    cells = uses >> 32 << 32 | first_row + row[opens][uses & 0xFFFFFFFF]
-    starts = run_edges(cells)[:-1]
-    return (cells[starts] << 8 | np.maximum.reduceat(counts, starts).clip(max=255)).view(np.uint64)
+    peaks = np.arange(128, dtype=np.float32)
+    values = (4 * peaks / (peaks + 3))[terms.astype(np.uint8) & 127]
+    terms >>= 7
+    return Rows(len(lengths), rows, terms, values)
