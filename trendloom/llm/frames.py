@@ -94,7 +94,8 @@ def in_tiles(
     A bucket with one entry has nothing to compare and gets no tile.
     """
     is_row = F.lit(True) if is_row is None else is_row
-    grids = (
+    # Once written, small grids are known to be small, and the entries need no shuffle to get them.
+    grids = stored(
         entries.groupBy(*keys)
         .agg(F.count_if(is_row).alias("high"), F.count("*").alias("wide"))
         .where("high > 0 AND wide > 1")
