@@ -86,5 +86,15 @@ def test_a_crowd_of_near_copies_is_not_paired(spark, monkeypatch):
     assert sum(counts) <= 5 * 3000
 
 
+def test_words_with_the_same_hash_stay_different_words(spark):
+    (one, other), *_ = spark.sql(
+        "SELECT min(word), max(word) FROM (SELECT concat('w', id) AS word FROM range(400000)) "
+        "GROUP BY hash(word) HAVING count(*) > 1"
+    ).collect()
+    lines = [one, other, f"{one} {other} a b", f"{one} {other} a b c"]
+    cleaned = remove_repeated_lines(corpus.table(spark, enumerate(lines)))
+    assert corpus.tuples(cleaned.where("size(removed_lines) > 0"), "doc_id") == [(3,)]
+
+
 def test_an_empty_table(spark):
     assert corpus.tuples(remove_repeated_lines(corpus.table(spark, [])), *RESULTS) == []

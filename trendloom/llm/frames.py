@@ -1,7 +1,9 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def on_executor_disks(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep bulky rows for several passes inside a `with` block, and free their disk after it.
+
+    The rows keep their lineage, so the part of a lost executor is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist(blocking=True)
+
+
 def unused_name(rows: DataFrame, hint: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.llm.columns import bind, digest
-from trendloom.llm.frames import stored, with_facts
+from trendloom.llm.frames import on_executor_disks, stored, with_facts
 from trendloom.plans.partitioning import attach
+from trendloom.session import temporary_settings
 
 # A word is crowded when more lines than this are indexed under it.
 _CROWD = 64
@@ -28,12 +29,18 @@ _TILE = 512
 # Word counts are kept for this many pages of this many hash buckets.
 _PAGE = 1024
 
-# A ranked word has its rarity in the bits from this one up, and its hash below.
-_RARITY_SHIFT = 54
+# A word's token is its rarity times this, plus its signed 32-bit hash. Tokens sort rarest first.
+_RARITY_STEP = 1 << 32
 
 # Tables of fixed width, at most 50 bytes, are broadcast up to this many rows and else shuffled.
 _BROADCAST_ROWS = 500_000
 
+# The tables between the steps hold mostly hashes, for which Parquet's dictionaries are wasted work.
+_PLAIN_TABLES = {"parquet.enable.dictionary": "false"}
+
+# With this, all word buckets fit into the fast first level of a hash aggregation.
+_COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+
 _OTHER_SPACES = "\t\v\f\r"
 _PLACE = ["doc_id", "number"]
 _POSTING = [*_PLACE, "size", "rest", "parity"]
@@ -53,39 +60,50 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    lines = (
-        docs.where(F.isnotnull("doc_id"))
-        .select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.ltrim("line", F.lit(" " + _OTHER_SPACES)) != "")
-        .withColumn("line_key", digest("line"))
-    )
-    copies = stored(lines.drop("line"))
-    signatures = stored(_first_copies(_signed(lines, least)))
-
-    index = _index(signatures, least)
-    crowds = _crowds(index)
-    to_earliest = index.join(_broadcast_if_few(crowds), "token").where(_may_match(least))
-    settled = stored(_verified(to_earliest, signatures, lines, least))
-    found = _verified(_candidates(signatures, settled, crowds, least), signatures, lines, least)
-    matched = settled.union(found).distinct().withColumn("matched", F.lit(True))
-
-    firsts = signatures.select("line_key", _place().alias("first"))
-    removed = stored(
-        attach(copies, firsts.join(matched, "line_key", "left"), ["line_key"])
-        .where(F.col("matched") | (_place() > F.col("first")))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
-    )
+    with temporary_settings(docs.sparkSession, _PLAIN_TABLES):
+        removed = stored(
+            _repeats(docs.select("doc_id", "text").where(F.isnotnull("doc_id")), least)
+            .groupBy("doc_id", "text_hash")
+            .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
+        )
     identity = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
+    feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    shortened = F.when(F.size("removed_lines") > 0, bind(F.split("text", "\n"), _remaining))
     return (
         with_facts(docs, removed, identity)
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array()))
-        .withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)))
-        .withColumn("clean_text", bind(F.split("text", "\n"), _remaining))
+        .withColumn("n_lines", F.zeroifnull(feeds + 1))
+        .withColumn("clean_text", shortened.otherwise(F.col("text")))
     )
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    return (
+        docs.withColumn("text_hash", F.xxhash64("text"))
+        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(F.ltrim("line", F.lit(" " + _OTHER_SPACES)) != "")
+    )
+
+
+def _repeats(docs: DataFrame, least: Fraction) -> DataFrame:
+    """The places of all lines that are copies of an earlier line or similar to one."""
+    with on_executor_disks(_hashed(_lines(docs))) as hashed:
+        copies = stored(hashed.select(*_PLACE, "text_hash", "line_key"))
+        signatures = stored(_first_copies(_signed(hashed, least)))
+
+    common = _index(signatures, least).where(_is_in_more_lines_than(_CROWD))
+    crowds = _crowds(common)
+    to_earliest = common.join(_broadcast_if_few(crowds), "token").where(_may_match(least))
+    settled = stored(_verified(to_earliest, signatures, docs, least))
+    found = _verified(_candidates(signatures, settled, crowds, least), signatures, docs, least)
+
+    # Of a line that matches an earlier one no copy is spared, and of any other the first.
+    copied = signatures.where("has_copies").select("line_key", _place().alias("spared"))
+    verdicts = stored(copied.unionByName(settled.union(found), allowMissingColumns=True))
+    is_spared = _place().eqNullSafe(F.col("spared"))
+    return attach(copies, verdicts, ["line_key"]).where(~is_spared)
+
+
 def _remaining(lines: Column) -> Column:
     numbers = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")
     return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
@@ -111,26 +129,61 @@ def _pieces(line: str) -> Column:
     return F.split(F.lower(spaced), " ")
 
 
-def _rarities(lines: DataFrame) -> Column:
+def _words(line: str) -> Column:
+    return F.array_except(_pieces(line), F.array(F.lit("")))
+
+
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Replace each line by its `line_key` and the `hashes` of its `size` distinct words.
+
+    Words with the same hash keep an entry each, so a collision can only let more pairs through.
+    """
+    # A column that is used twice gets generated code; inside `transform` it would be interpreted.
+    words = lines.withColumns({"line_key": digest("line"), "words": _words("line")})
+    hashes = F.transform("words", lambda word: F.hash(word))
+    return words.withColumns({"size": F.size("words"), "hashes": hashes}).drop("line", "words")
+
+
+def _bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(_PAGE**2 - 1)
+
+
+def _rarity(line_count: Column) -> Column:
+    return F.zeroifnull(8 * F.log2(line_count)).cast("smallint")
+
+
+def _token(rarity: Column, word_hash: Column) -> Column:
+    return rarity * _RARITY_STEP + word_hash
+
+
+def _is_in_more_lines_than(count: int) -> Column:
+    """False only for a `token` whose rarity shows that at most `count` lines have it."""
+    return F.col("token") >= _token(_rarity(F.lit(count + 1)), F.lit(-_RARITY_STEP // 2))
+
+
+def _rarities(hashed: DataFrame) -> Column:
     """The log counts of all words by hash bucket, as one array of a fixed size for every task.
 
     Any order of words gives the same result. Words that share a bucket only seem less rare.
     """
-    words = lines.select(F.explode(_pieces("line")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), _PAGE**2).alias("id")).count()
 
     def in_order(value: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("id", value)))[value]
 
+    spark = hashed.sparkSession
+    uses = hashed.select(F.explode("hashes").alias("word")).select(_bucket(F.col("word")))
+    each_bucket_once = spark.range(_PAGE**2).select(F.col("id").cast("int"))
     pages = (
-        lines.sparkSession.range(_PAGE**2)
-        .join(counts, "id", "left")
-        .withColumn("rarity", F.zeroifnull(8 * F.log2("count")).cast("smallint"))
+        each_bucket_once.union(uses)
+        .groupBy("id")
+        .agg(_rarity(F.count("*") - 1).alias("rarity"))
         .groupBy(F.expr(f"id DIV {_PAGE}").alias("page"))
         .agg(in_order("rarity").alias("rarities"))
         .withColumnRenamed("page", "id")
     )
-    return stored(pages).agg(F.flatten(in_order("rarities"))).scalar()
+    with temporary_settings(spark, _COUNTING):
+        pages = stored(pages)
+    return pages.agg(F.flatten(in_order("rarities"))).scalar()
 
 
 def _prefix_length(size: Column, least: Fraction) -> Column:
@@ -138,48 +191,37 @@ def _prefix_length(size: Column, least: Fraction) -> Column:
     return spare.cast("int") + 1
 
 
-def _signed(lines: DataFrame, least: Fraction) -> DataFrame:
-    """Each line's `size`, a `parity` bitmap of its words, and the `prefix` of its rarest ones.
+def _signed(hashed: DataFrame, least: Fraction) -> DataFrame:
+    """Each line's `size`, a `parity` bitmap of its words, and the `prefix` of its rarest tokens."""
 
-    The prefix leaves out the `unique` words, which no other line has.
-    """
-
-    def ranked(word: Column) -> Column:
-        rarity = F.get("rarities", word.bitwiseAND(_PAGE**2 - 1).cast("int")).cast("bigint")
-        own = F.shiftrightunsigned(word, 64 - _RARITY_SHIFT)
-        return F.shiftleft(rarity, _RARITY_SHIFT).bitwiseOR(own)
+    def token(word: Column) -> Column:
+        # An array that cannot hold nulls is sorted as plain numbers.
+        rarity = F.coalesce(F.get("rarities", _bucket(word)), F.lit(0).cast("smallint"))
+        return _token(rarity, word)
 
     def flip(bits: Column, word: Column) -> Column:
-        place = word.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-
-    def signature(words: Column) -> Column:
-        prefix = F.slice(words, 1, _prefix_length(F.size(words), least))
-        shareable = F.filter(prefix, lambda word: word >= 1 << _RARITY_SHIFT)
-        return F.struct(
-            F.size(words).alias("size"),
-            F.aggregate(words, F.lit(0).cast("bigint"), flip).alias("parity"),
-            (F.size(prefix) - F.size(shareable)).alias("unique"),
-            F.transform(shareable, lambda word: F.hash(word)).alias("prefix"),
-        )
-
-    hashes = F.transform(_pieces("line"), lambda word: F.xxhash64(word))
-    words = F.transform(F.array_except(hashes, F.array(F.xxhash64(F.lit("")))), ranked)
-    return lines.withColumn("rarities", _rarities(lines)).select(
-        "line_key", *_PLACE, bind(F.sort_array(words), signature).alias("signature")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word))
+
+    tokens = F.sort_array(F.transform("hashes", token))
+    return hashed.withColumn("rarities", _rarities(hashed)).select(
+        "line_key",
+        *_PLACE,
+        "size",
+        F.aggregate("hashes", F.lit(0).cast("bigint"), flip).alias("parity"),
+        F.slice(tokens, 1, _prefix_length(F.col("size"), least)).alias("prefix"),
     )
 
 
 def _first_copies(signed: DataFrame) -> DataFrame:
-    first = F.min(F.struct("doc_id", "number", "signature")).alias("first")
-    firsts = signed.groupBy("line_key").agg(first)
-    return firsts.select("line_key", "first.doc_id", "first.number", "first.signature.*")
+    first = F.min(F.struct(*_PLACE, "size", "parity", "prefix")).alias("first")
+    firsts = signed.groupBy("line_key").agg(first, (F.count("*") > 1).alias("has_copies"))
+    return firsts.select("line_key", "has_copies", "first.*")
 
 
 def _postings(signatures: DataFrame) -> DataFrame:
-    """One row per `token` of a prefix, with the `rest`: the number of words from that one on."""
+    """One row per shared `token` of a prefix, with the `rest`: the number of words from it on."""
     tokens = signatures.select("*", F.posexplode("prefix").alias("position", "token"))
-    return tokens.withColumn("rest", F.expr("size - unique - position"))
+    return tokens.where(_is_in_more_lines_than(1)).withColumn("rest", F.expr("size - position"))
 
 
 def _index(signatures: DataFrame, least: Fraction) -> DataFrame:
@@ -213,7 +255,8 @@ def _may_match(least: Fraction) -> Column:
     """
     positions = _suffices(2 * F.least("rest", "other_rest"), least)
     parities = _suffices(F.expr("size + other_size - bit_count(parity ^ other_parity)"), least)
-    return positions & parities & F.expr("doc_id != other_doc_id OR number != other_number")
+    # The test that nearly all pairs fail comes first.
+    return parities & positions & F.expr("doc_id != other_doc_id OR number != other_number")
 
 
 def _candidates(
@@ -253,11 +296,11 @@ def _candidates(
     key = F.hash("token", "class", "tile").alias("key")
     is_shorter = F.expr("other_size < size OR other_size = size AND other_doc_id <= doc_id")
     met = longer.select(key, *_POSTING).join(shorter.select(key, *_others(_POSTING)), "key")
-    return met.where(is_shorter & _may_match(least))
+    return met.where(_may_match(least) & is_shorter)
 
 
 def _verified(
-    candidates: DataFrame, signatures: DataFrame, lines: DataFrame, least: Fraction
+    candidates: DataFrame, signatures: DataFrame, docs: DataFrame, least: Fraction
 ) -> DataFrame:
     """The `line_key` of the later line of each candidate pair that is really similar.
 
@@ -278,14 +321,16 @@ def _verified(
     in_prefixes = F.size("prefix") - F.size(F.array_except("prefix", "other_prefix"))
     pairs = stored(candidates.select(*_PLACE, *other_place).distinct())
     pairs = stored(
-        on_both(pairs, among(pairs, signatures.select(*_PLACE, "size", "prefix")))
+        on_both(pairs, stored(among(pairs, signatures.select(*_PLACE, "size", "prefix"))))
         .where(_suffices(2 * (in_prefixes + larger - _prefix_length(larger, least)), least))
         .select(*_PLACE, *other_place)
     )
-    words = F.array_remove(F.array_distinct(_pieces("line")), "")
+    ids = pairs.select(F.explode(F.array("doc_id", "other_doc_id")).alias("doc_id")).distinct()
+    concerned = docs.join(_broadcast_if_few(stored(ids)), "doc_id", "left_semi")
     texts = stored(
-        among(pairs, lines)
-        .select(*_PLACE, "line_key", F.array_join(words, " ").alias("words"))
+        among(pairs, _lines(concerned))
+        .withColumn("line_key", digest("line"))
+        .select(*_PLACE, "line_key", F.array_join(_words("line"), " ").alias("words"))
         .distinct()
         .withColumn("size", F.size(F.split("words", " ")))
     )
