@@ -28,7 +28,9 @@ from trendloom.sinks.keyed_table import save_table
 
 # The model has three weights per bucket and goes to every executor.
 HASH_BUCKETS = 2**18
-ITERATIONS = 50
+
+# The optimiser stops when it has converged, typically after less than half of these.
+ITERATIONS = 200
 
 # The elastic net, in judgements. One judgement pulls on a weight by less than 1, so the lasso
 # holds a term of only that many at zero, and the optimiser need not carry it.
