@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpus
+from trendloom.llm import prefix_free
 from trendloom.llm.prefix_free import corpus_order, parse, pieces
 from trendloom.llm.substring_dedup import remove_repeated_passages
 
@@ -84,3 +85,13 @@ def test_a_cut_inside_a_character_leaves_valid_text(spark):
 
 def test_an_empty_table(spark):
     assert corpus.tuples(remove_repeated_passages(corpus.table(spark, [])), *RESULTS) == []
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 100])
+def test_a_parse_does_not_depend_on_its_stretches(monkeypatch, stretch):
+    rng = random.Random(5)
+    texts = pa.array([rng.randbytes(size) for size in (0, 49, 50, 0, 601, 300)])
+    whole = prefix_free.parse(texts, 50)
+    monkeypatch.setattr(prefix_free, "_STRETCH", stretch)
+    assert len(whole.trigger) > 0
+    assert list(map(list, prefix_free.parse(texts, 50))) == list(map(list, whole))

@@ -21,6 +21,9 @@ from trendloom.llm.arrays import binary_array, expand, flat_bytes, mix, offsets_
 _ROLLING_BYTES = 4
 _ROLLING_BASE = np.uint32(0x9E3779B1)
 
+# Triggers are sought in stretches of this many bytes, whose hashes stay in the processor's cache.
+_STRETCH = 1 << 16
+
 
 class Parse(NamedTuple):
     """The phrases of some texts, leaving out those from which no `depth` bytes remain.
@@ -46,24 +49,19 @@ def trigger_width(depth: int) -> int:
 def parse(texts: pa.Array, depth: int) -> Parse:
     """Cut texts into phrases. A trigger depends on nothing but its own bytes."""
     data, offsets = flat_bytes(texts)
-    rolling, width = min(_ROLLING_BYTES, depth), trigger_width(depth)
     size, data = len(data), np.pad(data, (0, depth + 1))
-    hashes = np.ones(size + width - rolling + 1, np.uint32)
-    for shift in range(rolling):
-        hashes += data[shift : shift + len(hashes)]
-        hashes *= _ROLLING_BASE
-    least = _sliding_minimum(hashes, width - rolling + 1)[:size]
-    at = np.flatnonzero((least == hashes[:size]) | (least == hashes[width - rolling : -1]))
+    stretches = [
+        _triggers(data, first, min(_STRETCH, size - first), depth)
+        for first in range(0, size + 1, _STRETCH)
+    ]
+    at, trigger = map(np.concatenate, zip(*stretches))
 
-    text = np.searchsorted(offsets, at, "right") - 1
+    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(at, offsets)))
     start = np.maximum(np.concatenate([[-1], at])[:-1] + 1, offsets[text])
     useful = start + depth <= offsets[text + 1]
-    at, text, start = at[useful], text[useful], start[useful]
-    trigger = np.zeros(len(at), np.uint64)
-    for shift in [*range(0, width - rolling, rolling), width - rolling]:
-        trigger = mix(trigger + hashes[at + shift])
-    reach = np.minimum(at + depth, offsets[text + 1])
-    return Parse(data, text, start - offsets[text], trigger, start, at + width, reach)
+    at, text, start, trigger = at[useful], text[useful], start[useful], trigger[useful]
+    end, reach = at + trigger_width(depth), np.minimum(at + depth, offsets[text + 1])
+    return Parse(data, text, start - offsets[text], trigger, start, end, reach)
 
 
 def pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int) -> pa.Array:
@@ -116,6 +114,21 @@ def corpus_order(phrases: pa.Array, following: pa.Array, depth: int) -> SuffixOr
     return SuffixOrder(phrase, shift, order, run_edges(np.cumsum(opens)))
 
 
+def _triggers(data: np.ndarray, first: int, size: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of the triggers that start in the `size` bytes from `first` on."""
+    rolling, width = min(_ROLLING_BYTES, depth), trigger_width(depth)
+    hashes = np.ones(size + width - rolling + 1, np.uint32)
+    for shift in range(first, first + rolling):
+        hashes += data[shift : shift + len(hashes)]
+        hashes *= _ROLLING_BASE
+    least = _sliding_minimum(hashes, width - rolling + 1)[:size]
+    at = np.flatnonzero((least == hashes[:size]) | (least == hashes[width - rolling : -1]))
+    trigger = np.zeros(len(at), np.uint64)
+    for shift in [*range(0, width - rolling, rolling), width - rolling]:
+        trigger = mix(trigger + hashes[shift:][at])
+    return at + first, trigger
+
+
 def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:
     covered = 1
     while covered < count:

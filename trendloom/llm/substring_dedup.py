@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,14 +71,16 @@ def remove_repeated_passages(
         )
     )
 
-    repeats = attach(
-        phrases.select("text_key", "doc_id", "position", _context_key()),
-        stored(_first_documents(phrases, min_bytes, crowd)),
-        ["context"],
-    ).where("first_doc < doc_id")
-    span = _span(F.expr("position + first_shift"), F.expr("position + last_shift") + min_bytes)
-    removed = repeats.groupBy("text_key").agg(F.collect_set(span).alias("spans"))
-    removed = removed.withColumn("spans", bind(F.sort_array("spans"), _merged))
+    firsts = stored(_first_documents(phrases, min_bytes, crowd))
+    # Triggers are not compared with `=`, so the join has one number as its key and sorts by radix.
+    repeats = (
+        phrases.select("text_key", "doc_id", "position", "trigger", _context_key())
+        .join(firsts.withColumnRenamed("trigger", "first_trigger"), "context")
+        .where("(trigger ^ first_trigger) = 0 AND first_doc < doc_id")
+    )
+    span = F.expr("shiftleft(position + first_shift, 32) + position + last_shift") + min_bytes
+    removed = repeats.groupBy("text_key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    removed = removed.withColumn("spans", bind(F.transform("spans", _unpacked), _merged))
 
     original = unused_name(docs, "original")
     facts = originals.select("text_key", F.col("doc_id").alias(original))
@@ -99,6 +102,11 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.cast("bigint").alias("start"), end.cast("bigint").alias("end"))
 
 
+def _unpacked(span: Column) -> Column:
+    """A span from the halves of one number, in which form it is cheaper to gather and sort."""
+    return _span(F.shiftright(span, 32), span.bitwiseAND(0xFFFFFFFF))
+
+
 def _merged(spans: Column) -> Column:
     """Join spans that overlap or touch. Their starts and their ends both ascend."""
 
@@ -111,7 +119,8 @@ def _merged(spans: Column) -> Column:
 
 
 def _context_key() -> Column:
-    return digest(F.concat("phrase", "following")).alias("context")
+    """A hash that tells apart the surroundings of one trigger."""
+    return F.xxhash64("phrase", "following").alias("context")
 
 
 def _mark(triggers: np.ndarray) -> np.ndarray:
@@ -149,7 +158,7 @@ def _post_triggers(
         for block in blocks_of(batch["data"], _BLOCK_BYTES):
             owners, firsts = np.unique(batch["owner"][block].to_numpy(), return_index=True)
             found = parse(batch["data"][block].take(firsts), depth)
-            order = np.argsort(found.trigger, kind="stable")
+            order = np.argsort(found.trigger)
             order = order[run_edges(found.trigger[order], found.text[order])[:-1]]
             edges = run_edges(found.trigger[order])
             envoys = order[edges[:-1]]
@@ -158,7 +167,7 @@ def _post_triggers(
             homes = (found.trigger[envoys] & 0xFFFFFFFF).view(np.int64)
             salt = np.full(len(proven), np.bitwise_xor.reduce(owners))
             bucket = np.concatenate([homes, salt]) % buckets
-            by_bucket = np.argsort(bucket, kind="stable")
+            by_bucket = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
             sent, edges = np.concatenate([envoys, proven])[by_bucket], run_edges(bucket[by_bucket])
             yield pa.record_batch(
                 {
@@ -189,7 +198,8 @@ def _marked_phrases(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[p
             marks = _mark(found.trigger)
             holders = expand(rows["marks"].value_lengths().to_numpy())[0]
             wanted = (holders << 32) + rows["marks"].flatten().to_numpy()
-            kept = np.flatnonzero(np.isin((found.text << 32) + marks, wanted))
+            is_wanted = pc.is_in(pa.array((found.text << 32) + marks), pa.array(wanted))
+            kept = np.flatnonzero(is_wanted.to_numpy(zero_copy_only=False))
             yield pa.record_batch(
                 {
                     "text_key": rows["text_key"].take(found.text[kept]),
@@ -219,7 +229,7 @@ def _first_documents(phrases: DataFrame, depth: int, crowd: int) -> DataFrame:
         .sortWithinPartitions("trigger")
         .mapInArrow(
             partial(_scan_order, depth=depth),
-            "context binary, first_shift int, last_shift int, first_doc bigint",
+            "trigger int, context bigint, first_shift int, last_shift int, first_doc bigint",
         )
     )
     whole = F.concat("phrase", "following")
@@ -229,8 +239,8 @@ def _first_documents(phrases: DataFrame, depth: int, crowd: int) -> DataFrame:
         .withColumn("head", digest(F.substring(whole, F.col("shift") + 1, depth)))
     )
     firsts = suffixes.groupBy("head").agg(F.min("doc_id").alias("first_doc"))
-    spread = attach(suffixes, firsts, ["head"]).select("context", "shift", "shift", "first_doc")
-    return ordered.union(spread)
+    spread = attach(suffixes, firsts, ["head"])
+    return ordered.union(spread.select("trigger", "context", "shift", "shift", "first_doc"))
 
 
 def _scan_order(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -242,6 +252,7 @@ def _scan_order(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Re
         runs = run_edges(phrase, first_doc)
         yield pa.record_batch(
             {
+                "trigger": batch["trigger"].take(phrase[runs[:-1]]),
                 "context": batch["context"].take(phrase[runs[:-1]]),
                 "first_shift": shift[runs[:-1]].astype(np.int32),
                 "last_shift": shift[runs[1:] - 1].astype(np.int32),
