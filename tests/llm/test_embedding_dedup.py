@@ -3,8 +3,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm import corpus
+from trendloom.llm import embedding_dedup
 from trendloom.llm.embedding_dedup import link_embeddings
 
 VECTORS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64()))])
@@ -23,6 +25,15 @@ def unit(matrix):
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def found_degrees(spark, vectors, **options):
+    linked = link_embeddings(corpus.table(spark, enumerate(vectors.tolist()), VECTORS), **options)
+    return linked.select("vec_id", "n_links").toArrow().sort_by("vec_id")["n_links"].to_numpy()
+
+
+def plain_degrees(vectors, threshold=0.95):
+    return (unit(vectors) @ unit(vectors).T >= threshold).sum(axis=1) - 1
+
+
 def test_with_every_cell_probed_links_equal_all_pairs(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(8, 6))
@@ -58,6 +69,27 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert degrees[:5000].mean() > 0.97
 
 
+@pytest.mark.parametrize("spread", [0.1, 0.23])
+def test_a_crowd_of_near_copies_keeps_every_link(spark, spread):
+    vectors = np.random.default_rng(9).normal(size=(4500, 64))
+    vectors[:1500] = 1 + spread * vectors[:1500]
+    np.testing.assert_array_equal(found_degrees(spark, vectors), plain_degrees(vectors))
+
+
+def test_far_cells_are_ruled_out_without_losing_a_link(spark, monkeypatch):
+    shares, tiles = [], embedding_dedup._tiles
+
+    def counting(blocks):
+        shares.append(tiles(blocks).count() / math.comb(blocks.count() + 1, 2))
+        return tiles(blocks)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counting)
+    vectors = np.random.default_rng(10).normal(size=(1000, 3))
+    degrees = found_degrees(spark, vectors, tile_side=10)
+    np.testing.assert_array_equal(degrees, plain_degrees(vectors))
+    assert shares[0] < 0.3
+
+
 def test_tables_with_nothing_to_compare(spark):
     assert link_embeddings(corpus.table(spark, [], VECTORS)).count() == 0
     linked = link_embeddings(corpus.table(spark, [(1, None), (2, [1.0, 2.0])], VECTORS))

@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings, compared only within the cells of a spherical k-means.
+"""Near-duplicate embeddings, found exactly with the help of a spherical k-means.
 
-A vector is at home in the cell of its nearest centroid, and visits the next few. Two vectors are
-compared if either is at home in a cell of the other, so pairs across a border are found too. Equal
-vectors are counted and compared once. A crowded cell is cut into tiles, each one matrix product,
-from which only counts and a spanning forest come out.
+A vector is at home in the cell of its nearest centroid, and reaches every cell that an angle bound
+cannot rule out. Equal vectors are counted and compared once. The others are packed, cell by cell,
+into blocks. Two blocks form a tile if one reaches a home of the other. A tile is one matrix
+product, from which only counts and a spanning forest come out.
 """
 
 import math
@@ -13,22 +13,34 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.arrays import expand, run_edges, unite, whole_groups
+from trendloom.llm.arrays import expand, run_edges, unite
 from trendloom.llm.columns import digest
-from trendloom.llm.frames import in_tiles, stored, with_facts
+from trendloom.llm.frames import stored, with_facts
 from trendloom.plans.components import connected_components
-from trendloom.plans.partitioning import attach, shuffle_width
+from trendloom.plans.partitioning import attach
+from trendloom.session import temporary_settings
 
-_TILE_KEYS = ["cell", "width", "tile_row", "tile_column"]
+_BLOCKS = "block binary, width int, homes array<int>, reach array<int>, members binary"
 _SAMPLES_PER_CELL = 16
 _LLOYD_STEPS = 8
 
 # Vectors meet the centroids in portions of about this many products.
 _PRODUCTS_AT_ONCE = 1 << 21
 
+# A block is one row, so long vectors get smaller blocks, and few tiles are handed over at once.
+_BLOCK_VALUES = 1 << 18
+_FEW_TILES_AT_ONCE = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+
+# The centroids say nothing about vectors of another length, so these share one cell.
+_NO_CELL = -1
+
+# A cell is ruled out only by this margin, which is far above all rounding errors.
+_SLACK = 1e-5
+
 
 def link_embeddings(
     vectors: DataFrame,
@@ -42,11 +54,12 @@ def link_embeddings(
     """Group rows (`vec_id`, `embedding`) whose cosine, in double precision, reaches `threshold`.
 
     Adds `n_links`, the number of other rows linked directly, `component_id`, the least `vec_id`
-    that links lead to, and `kept`, true for the row with that id. No link is below the threshold.
-    A link is missed if neither vector's home is among the other's `probes` nearest cells.
+    that links lead to, and `kept`, true for the row with that id. Every link is found, and none is
+    below the threshold. The other parameters change only the work. That is quadratic where no cell
+    can be ruled out: within a crowd of near copies, and among vectors that form no clusters.
 
-    `cells` defaults to the square root of the number of visits, which balances the work of
-    assigning against that of comparing. The centroids are fitted on a sample of at most
+    A vector rules cells out by their borders with its `probes` nearest ones. `cells` defaults to
+    the square root of vectors times probes. The centroids are fitted on a sample of at most
     `sample_values` numbers, vectors times their length, which also bounds what is broadcast.
 
     A vector that is null, empty or zero, or has a null or non-finite value, links with nothing.
@@ -63,18 +76,17 @@ def link_embeddings(
         .groupBy("key", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("vec_id"))
     )
-    centroids = _fit_cells(distinct, probes, cells, sample_values)
-    visits = stored(
-        distinct.select(
-            "key", "embedding", "copies", _nearest_cells(distinct, centroids, probes).alias("cells")
-        )
-    ).select("*", F.size("embedding").alias("width"), F.explode("cells").alias("cell"))
-    found = stored(
-        in_tiles(visits, ["cell", "width"], "key", tile_side, F.col("cell") == F.col("cells")[0])
-        .repartition(shuffle_width(vectors.sparkSession), *_TILE_KEYS)
-        .sortWithinPartitions(*_TILE_KEYS, "is_row")
-        .mapInArrow(partial(_compare, threshold=threshold), "key binary, root binary, links bigint")
+    spark = vectors.sparkSession
+    centroids = spark.sparkContext.broadcast(_fit_cells(distinct, probes, cells, sample_values))
+    width, home = F.size("embedding").alias("width"), _home(centroids).alias("home")
+    blocks = stored(
+        stored(distinct.select("key", "embedding", "copies", width, home))
+        .orderBy("width", "home", "key")
+        .mapInArrow(partial(_pack, centroids, threshold, probes, tile_side), _BLOCKS)
     )
+    with temporary_settings(spark, _FEW_TILES_AT_ONCE):
+        compare = partial(_compare, threshold=threshold)
+        found = stored(_tiles(blocks).mapInArrow(compare, "key binary, root binary, links bigint"))
 
     groups = (
         distinct.drop("embedding")
@@ -111,30 +123,60 @@ def _has_direction(values: Column) -> Column:
 
 
 def _fit_cells(distinct: DataFrame, probes: int, cells: int | None, most: int) -> np.ndarray:
-    """Centroids of the usual length. Other vectors are cut or padded to find their cells."""
+    """Centroids of the usual length, in double precision."""
     count, width = distinct.agg(F.count("*"), F.mode(F.size("embedding"), True)).first()
     if not count:
-        return np.ones((1, 1), np.float32)
+        return np.ones((1, 1))
     cells = cells or math.ceil(math.sqrt(count * probes))
     size = max(min(cells * _SAMPLES_PER_CELL, most // width), 1)
     # Keys are hashes, so the least are a random sample. The filter spares sorting the others.
     likely = F.conv(F.hex(F.substring("key", 1, 6)), 16, 10).cast("bigint") / 2.0**48
     sample = distinct.where(likely * count <= 2 * size + 64).orderBy("key").limit(size)
     vectors = sample.select(F.slice("embedding", 1, width)).toArrow()[0].combine_chunks()
-    return spherical_k_means(_matrix(vectors, width), cells)
+    return _chained(_unit(spherical_k_means(_matrix(vectors, width), cells).astype(float)))
+
 
+def _chained(centroids: np.ndarray) -> np.ndarray:
+    """Follow each centroid by the nearest one left, so that a block's cells lie close together."""
+    chain = centroids.copy()
+    for place in range(1, len(chain)):
+        nearest = place + (chain[place:] @ chain[place - 1]).argmax()
+        chain[[place, nearest]] = chain[[nearest, place]]
+    return chain
 
-def _nearest_cells(distinct: DataFrame, centroids: np.ndarray, probes: int) -> Column:
-    """The cells of a row's `embedding`, its home first."""
-    shared = distinct.sparkSession.sparkContext.broadcast(centroids)
-    probes, width = min(probes, len(centroids)), centroids.shape[1]
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = _nearest(_matrix(vectors, width).astype(np.float32), shared.value, probes)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * probes, cells.ravel())
+def _home(centroids: Broadcast) -> Column:
+    """The cell of a row's `embedding`."""
 
-    return nearest_cells("embedding")
+    @F.arrow_udf("int")
+    def home(vectors: pa.Array) -> pa.Array:
+        width = centroids.value.shape[1]
+        nearest = _nearest(_matrix(vectors, width), centroids.value, 1)[:, 0]
+        return pa.array(np.where(vectors.value_lengths().to_numpy() == width, nearest, _NO_CELL))
+
+    return home("embedding")
+
+
+def _reach(vectors: np.ndarray, centroids: np.ndarray, threshold: float, probes: int) -> np.ndarray:
+    """The cells in which one of some unit vectors can have a link.
+
+    A cell lies wholly on its own side of the plane halfway between its centroid and any other. So
+    a vector that is beyond that plane by more than the angle of a link has no link in the cell.
+    """
+    sine = math.sqrt(1 - max(threshold, 0) ** 2)
+    reached = np.zeros(len(centroids), bool)
+    step = max(_PRODUCTS_AT_ONCE // len(centroids), 1)
+    for start in range(0, len(vectors), step):
+        portion = vectors[start : start + step]
+        products = portion @ centroids.T
+        possible = np.ones(products.shape, bool)
+        for near in _nearest(portion, centroids, min(probes, len(centroids))).T:
+            rivals, rival = np.unique(near, return_inverse=True)
+            distances = np.sqrt(np.maximum(2 - 2 * centroids[rivals] @ centroids.T, 0))
+            leads = np.take_along_axis(products, near[:, None], axis=1) - products
+            possible &= leads <= (sine * distances + _SLACK)[rival]
+        reached |= possible.any(axis=0)
+    return np.flatnonzero(reached)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -162,35 +204,93 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarr
     return nearest
 
 
-def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, _TILE_KEYS):
-        edges = run_edges(*(batch[key].to_numpy() for key in _TILE_KEYS))
-        tiles = (batch[start:end] for start, end in pairwise(edges))
-        yield pa.concat_batches([_compare_tile(tile, threshold) for tile in tiles])
+def _cut(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by `width` into blocks of up to `side` vectors of one width."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        widths, blocks = batch["width"].to_numpy(), []
+        for start, end in pairwise(run_edges(widths)):
+            step = min(side, max(_BLOCK_VALUES // widths[start], 1))
+            blocks += [batch[at : min(at + step, end)] for at in range(start, end, step)]
+        yield from blocks[:-1]
+        rest = blocks[-1:]
+    yield from rest
+
+
+def _pack(
+    centroids: Broadcast,
+    threshold: float,
+    probes: int,
+    side: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """One row for each block, which is named by its first key."""
+    for block in _cut(batches, side):
+        width = block["width"][0].as_py()
+        homes = reach = np.unique(block["home"])
+        if _NO_CELL not in homes:
+            vectors = _unit(_matrix(block["embedding"], width))
+            reach = _reach(vectors, centroids.value, threshold, probes).astype(np.int32)
+        members, packed = block.select(["key", "embedding", "copies"]), pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, members.schema) as writer:
+            writer.write_batch(members)
+        yield pa.record_batch(
+            {
+                "block": block["key"][:1],
+                "width": block["width"][:1],
+                "homes": [homes],
+                "reach": [reach],
+                "members": [packed.getvalue().to_pybytes()],
+            }
+        )
 
 
-def _compare_tile(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    """The linked vectors of a tile, whose columns come before its rows.
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Each pair of blocks that can hold a link, once. A block is also paired with itself.
 
-    A row, which is at home here, counts all its links. A column counts only those that it will not
-    count in its own home, because the row does not visit that.
+    Both ends of a link reach each other's home, so one direction is enough. Tasks read the blocks
+    where they are stored, since a shuffle would write each block again for each of its tiles.
     """
-    split = tile["is_row"].false_count
-    matrix = _matrix(tile["embedding"], tile["width"][0].as_py())
+    may_link = F.expr(
+        "one.width = other.width AND one.block <= other.block "
+        "AND arrays_overlap(one.reach, other.homes)"
+    )
+    return (
+        blocks.alias("one")
+        .join(blocks.hint("shuffle_replicate_nl").alias("other"), may_link)
+        .selectExpr("one.width", "one.members AS rows", "other.members AS columns")
+    )
+
+
+def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for width, *sides in zip(*batch.columns):
+            blocks = (pa.ipc.open_stream(side.as_buffer()).read_next_batch() for side in sides)
+            yield _compare_tile(*blocks, width.as_py(), threshold)
+
+
+def _compare_tile(
+    rows: pa.RecordBatch, columns: pa.RecordBatch, width: int, threshold: float
+) -> pa.RecordBatch:
+    """The linked vectors of two blocks, or of a block with itself, where only the rows count."""
+    tile, split = pa.concat_batches([columns, rows]), len(columns)
+    matrix = _matrix(tile["embedding"], width)
     norms = np.linalg.norm(matrix, axis=1)
-    cosines = matrix[split:] @ matrix[:split].T / np.outer(norms[split:], norms[:split])
+    cosines = matrix[split:] @ matrix[:split].T
+    cosines /= np.outer(norms[split:], norms[:split])
     keys = tile["key"].dictionary_encode()
     node, nodes = keys.indices.to_numpy(), len(keys.dictionary)
-    row, column = np.nonzero((cosines >= threshold) & (node[split:, None] != node[:split]))
+    is_link = (cosines >= threshold) & (node[split:, None] != node[:split])
+    row, column = np.divmod(np.flatnonzero(is_link), split)
     row += split
 
     copies = tile["copies"].to_numpy()
-    cells = tile["cells"].flatten().to_numpy().reshape(len(copies), -1)
-    one_way = (cells[row] != cells[column, :1]).all(axis=1)
     links = np.bincount(node[row], copies[column], nodes)
-    links += np.bincount(node[column], copies[row] * one_way, nodes)
+    if nodes > split:
+        links += np.bincount(node[column], copies[row], nodes)
     roots = unite(np.arange(nodes), node[row], node[column])
-    linked = np.flatnonzero((links > 0) | (roots != np.arange(nodes)))
+    linked = np.flatnonzero(links)
     return pa.record_batch(
         {
             "key": keys.dictionary.take(linked),
