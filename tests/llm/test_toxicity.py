@@ -41,6 +41,23 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark, tmp_path):
     assert list(scores_of(docs, loaded)) == list(scores_of(docs, machine))
 
 
+def test_hundreds_of_interacting_terms_get_factors():
+    rng = np.random.default_rng(14)
+
+    def examples(count):
+        """Each row has one of two insults and one of two groups, from one of 150 such sets."""
+        first, (insult, group) = 4 * rng.integers(0, 150, count), rng.integers(0, 2, (2, count))
+        terms = np.concatenate([first + insult, first + 2 + group])
+        order = np.argsort(terms, kind="stable")
+        rows = factorization.Rows(count, order % count, terms[order], np.ones(2 * count))
+        return rows, (insult == group).astype(float)
+
+    machine = factorization.fit(*examples(20_000), rank=8, penalty=1.5, sweeps=40, seed=0)
+    held_out, toxic = examples(5000)
+    assert ((machine.probabilities(held_out) >= 0.5) == toxic).mean() > 0.97
+    assert machine.factors.any(axis=1).sum() > 500
+
+
 def test_held_out_precision_and_recall_on_the_sample_corpus(spark, sample_dir):
     labels = queries.read_corpus_table(spark, sample_dir(0.1), "labels")
     held_out = queries.toxicity_scores(spark, sample_dir(0.1)).where("held_out")

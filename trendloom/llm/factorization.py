@@ -12,13 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trendloom.llm.arrays import run_edges
+from trendloom.llm.arrays import expand, offsets_of, run_edges
 
 # The penalty starts this many times higher, so that the strongest effects are fitted first.
 _WARM_START = 8
 
-# In each sweep, this many terms look for a partner.
-_ANCHORS = 4
+# There are far more pairs than terms, so a pair must reach this multiple of the penalty.
+_PAIR_LEVEL = 1.5
 
 # Even a row that is predicted perfectly is taken to be this uncertain.
 _LEAST_ERROR = 0.005
@@ -100,7 +100,10 @@ class _Descent:
         self.bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 4.5))
         self.weights = np.zeros(len(self.terms))
         self.factors: dict[int, np.ndarray] = {}
-        self.tried = np.zeros(len(self.terms))
+        by_row = np.argsort(rows.row, kind="stable")
+        numbers = np.repeat(np.arange(len(self.terms), dtype=np.int32), np.diff(self.starts))
+        self.row_terms, self.row_values = numbers[by_row], rows.value[by_row]
+        self.row_starts = offsets_of(np.bincount(rows.row, minlength=rows.count))
         self.logits = np.full(len(labels), self.bias)
         self.sums = np.zeros((len(labels), rank))
         self.noise = np.ones(len(self.terms))
@@ -127,27 +130,24 @@ class _Descent:
     def seed_pairs(self, level: float, random: np.random.Generator) -> None:
         """Give factors to new pairs, because a zero factor among zero factors has no slope.
 
-        The terms whose rows are predicted worst each pick the term with which their errors lean
-        most to one side. There are far more pairs than terms, so they must reach a higher level.
+        Every term picks the term with which its errors lean most to one side. Those whose rows are
+        predicted worst go first. Only terms that provably cannot reach the level are passed over.
         """
+        bar = _PAIR_LEVEL * level
         errors = self._derivatives(slice(None))[0]
-        if np.sqrt(np.abs(errors).sum()) <= 1.5 * level:
+        if np.sqrt(np.abs(errors).sum()) <= bar:
             return
-        trouble = self._by_term(errors**2) / self.noise / (1 + self.tried / 4)
-        for anchor in np.argsort(-trouble, kind="stable")[:_ANCHORS]:
-            self.tried[anchor] += 1
-            rows, values = self._column(anchor)
-            inside = np.bincount(rows, values[:, 0], len(errors))
-            spread = (np.abs(errors) + _LEAST_ERROR) * inside**2
-            lean = self._by_term(errors * inside) / (self._chance_slopes(spread) + 0.5)
-            lean[anchor] = 0
-            partner = np.abs(lean).argmax()
-            if abs(lean[partner]) > 1.5 * level:
+        sides = [self._by_term(side, power=0) for side in _evidence(errors)]
+        anchors = np.flatnonzero(np.maximum(*sides) > bar**2)
+        trouble = self._by_term(errors**2) / self.noise
+        for anchor in anchors[np.argsort(-trouble[anchors], kind="stable")]:
+            partner, lean = self._best_partner(anchor)
+            if abs(lean) > bar:
                 start = random.normal(size=self.sums.shape[1])
                 if partner in self.factors:
-                    start = -lean[partner] * self.factors[partner]
+                    start = -lean * self.factors[partner]
                 self._start_factor(anchor, start)
-                self._start_factor(partner, -lean[partner] * self.factors[anchor])
+                self._start_factor(partner, -lean * self.factors[anchor])
 
     def update_factors(self, level: float) -> None:
         for term, old in list(self.factors.items()):
@@ -169,6 +169,19 @@ class _Descent:
         self.noise = self._chance_slopes(np.abs(errors) + _LEAST_ERROR)
         return np.abs(self._by_term(errors)) / self.noise
 
+    def _best_partner(self, anchor: int) -> tuple[int, float]:
+        """The term whose product with `anchor` has the steepest slope, as a multiple of chance."""
+        rows, values = self._column(anchor)
+        errors = self._derivatives(rows)[0]
+        row, place = expand(self.row_starts[rows + 1] - self.row_starts[rows])
+        cells = self.row_starts[rows][row] + place
+        terms, products = self.row_terms[cells], self.row_values[cells] * values[row, 0]
+        spread = np.bincount(terms, (np.abs(errors) + _LEAST_ERROR)[row] * products**2)
+        lean = np.bincount(terms, errors[row] * products) / (np.sqrt(spread) + 0.5)
+        lean[anchor] = 0
+        partner = np.abs(lean).argmax()
+        return partner, lean[partner]
+
     def _start_factor(self, term: int, direction: np.ndarray) -> None:
         if term not in self.factors:
             rows, values = self._column(term)
@@ -209,5 +222,10 @@ class _Descent:
         return np.add.reduceat(products, self.starts[:-1])
 
 
+def _evidence(errors: np.ndarray) -> np.ndarray:
+    """The most that each row adds to the square of a lean up, and of one down (Cauchy-Schwarz)."""
+    return np.maximum([errors, -errors], 0) ** 2 / (np.abs(errors) + _LEAST_ERROR)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
