@@ -94,6 +94,20 @@ def test_seeds_teach_patterns_which_teach_more(spark, settings, reaches_second_p
     assert learned_values(found) == {*locals_, *(handles if reaches_second_pattern else [])}
 
 
+def test_copies_of_a_passage_count_once_against_a_pattern(spark):
+    rng = random.Random(11)
+    texts = [f"{cue} user{n}@mail.test" for n in range(12) for cue in ("reach me", "ask", "try")]
+    texts += ["reach me 555-0100", "ask 555-0101", "try 555-0102"]
+    texts += ["reach me tomorrow"] * 30
+    texts += [f"{corpus.prose(rng, 5)}. Reach me soon. {corpus.prose(rng, 5)}" for _ in range(30)]
+    # Twelve seeds outweigh six different misses, but not seven.
+    texts += [f"ask {corpus.word(n)}" for n in range(6)] * 2
+    texts += [f"try {corpus.word(n)}" for n in range(7)]
+
+    found = find_personal_data(corpus.table(spark, enumerate(texts)))
+    assert learned_values(found) == {"555-0100", "555-0101"}
+
+
 def test_given_seeds_start_a_new_kind(spark):
     numbers = [f"PT-{n:05}" for n in range(8)]
     docs = corpus.table(spark, enumerate(f"patient no {number} left" for number in numbers))

@@ -16,6 +16,12 @@ from trendloom.plans.partitioning import attach
 
 _WORD = r"[\p{L}\p{N}]+"
 
+# A word's sequel is the next word, and the one after that unless the phrase ends between them.
+_SEQUEL = rf"{_WORD}+(?=[^\p{{L}}\p{{N}}]*+((?:{_WORD}+(?: ++{_WORD}+)?)?))"
+
+# One in this many texts is read first, to spare counting for patterns that it already rules out.
+_PREVIEW_PARTS = 16
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -23,9 +29,10 @@ class Bootstrap:
 
     A pattern's confidence is the share of personal data among all that follows it in the corpus.
     Each distinct value counts once: by its own confidence for the pattern, and by `doubt` times the
-    rest against it. Ordinary words count against it each time. A pattern needs `min_support`
-    accepted values and `min_confidence`. A value's confidence is the chance that at least one of
-    its accepted patterns is right. Learning ends after `iterations`, or when nothing new is found.
+    rest against it. Each distinct sequel of up to two ordinary words counts once against it, so
+    copies of a text or passage weigh on neither side. A pattern needs `min_support` accepted values
+    and `min_confidence`. A value's confidence is the chance that at least one of its accepted
+    patterns is right. Learning ends after `iterations`, or when nothing new is found.
 
     Up to `broadcast_patterns` patterns, of eight bytes each, are broadcast to count their
     occurrences. Beyond that the counts are shuffled.
@@ -54,7 +61,8 @@ def discover(
     """Every accepted `value` with its `confidence`, which is 1 for seeds.
 
     `mentions` has a row for each occurrence of a `value` in `texts`, with its `contexts` and
-    whether it is a `seed`. `seeds` may list more values.
+    whether it is a `seed`. `texts` has each `text` and the `gaps` before, between and after its
+    mentions. `seeds` may list more values.
     """
     known = mentions.where("seed").select("value")
     if seeds is not None:
@@ -92,33 +100,46 @@ def _patterns(previous: Column, last: Column) -> Column:
 def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
     """The distinct edges of `pattern` and `value`, with the `misses` of the pattern.
 
-    A miss is an occurrence that no mention follows. Patterns with too few values to ever be
-    accepted are left out.
+    Patterns with too few values, or too many misses, to ever be accepted are left out. A part of
+    the texts has no more misses than all of them, so the preview drops no pattern that could pass.
     """
-    edges = mentions.select(F.explode("contexts").alias("pattern"), "value")
-    edges = edges.groupBy("pattern", "value").count()
+    edges = mentions.select(F.explode("contexts").alias("pattern"), "value").distinct()
     patterns = stored(
         edges.groupBy("pattern")
-        .agg(F.count("*").alias("values"), F.sum("count").alias("mentions"))
+        .agg(F.count("*").alias("values"))
         .where(F.col("values") >= settings.min_support)
     )
-    words = texts.select(_words(F.col("text")).alias("last"))
-    neighbours = F.arrays_zip(F.array_prepend("last", None).alias("previous"), "last")
+    best_share = F.col("values") / (F.col("values") + F.col("misses") + 1)
+    for part in (texts.where(F.xxhash64("text") % _PREVIEW_PARTS == 0), texts):
+        patterns = stored(
+            patterns.select("pattern", "values")
+            .join(_misses(part, patterns, settings), "pattern", "left")
+            .fillna({"misses": 0})
+            .where(best_share >= settings.min_confidence)
+        )
+    return stored(attach(edges, patterns.drop("values"), ["pattern"]))
+
+
+def _misses(texts: DataFrame, patterns: DataFrame, settings: Bootstrap) -> DataFrame:
+    """For each `pattern`, its distinct sequels where no mention follows. A text's end is one."""
+    gaps = texts.select(F.size("gaps").alias("count"), F.posexplode("gaps").alias("place", "gap"))
+    words = gaps.select(
+        (F.col("place") == F.col("count") - 1).alias("ends_text"),
+        _words(F.col("gap")).alias("last"),
+        F.regexp_extract_all(F.lower("gap"), F.lit(_SEQUEL), 1).alias("sequel"),
+    )
+    neighbours = F.arrays_zip(F.array_prepend("last", None).alias("previous"), "last", "sequel")
     occurrences = (
-        words.select(F.inline(neighbours))
-        .where(F.isnotnull("last"))
-        .select(F.explode(_patterns(F.col("previous"), F.col("last"))).alias("pattern"))
+        words.select("ends_text", F.inline(neighbours))
+        .where("last IS NOT NULL AND (sequel != '' OR ends_text)")
+        .select(F.explode(_patterns(F.col("previous"), F.col("last"))).alias("pattern"), "sequel")
     )
     if patterns.count() <= settings.broadcast_patterns:
         wanted = F.broadcast(patterns.select("pattern"))
         occurrences = occurrences.join(wanted, "pattern", "left_semi")
-    misses = (
-        occurrences.groupBy("pattern")
-        .count()
-        .join(patterns, "pattern")
-        .selectExpr("pattern", "greatest(count - mentions, 0) AS misses")
+    return occurrences.groupBy("pattern").agg(
+        F.count_distinct(F.xxhash64("sequel")).alias("misses")
     )
-    return stored(attach(edges.drop("count"), misses, ["pattern"]))
 
 
 def _score_patterns(graph: DataFrame, accepted: DataFrame, settings: Bootstrap) -> DataFrame:

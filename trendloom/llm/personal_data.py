@@ -70,7 +70,7 @@ def find_personal_data(
 
     `seeds` (`value`) may name further identifiers that are known to be personal. These and the
     learned ones are marked wherever they stand. A null text has no spans and stays null. Equal
-    texts get equal spans, and copies of an identifier add no evidence for a context.
+    texts get equal spans, and copies add no evidence for or against a context.
     """
     text = or_empty("text")
     mentions = stored(
@@ -79,7 +79,8 @@ def find_personal_data(
         .withColumn("contexts", contexts_before(F.col("before")))
         .drop("before")
     )
-    identifiers = discover(mentions, docs.select(text.alias("text")), seeds, settings)
+    texts = docs.select(text.alias("text"), F.split(text, _MENTION).alias("gaps"))
+    identifiers = discover(mentions, texts, seeds, settings)
     learned = (
         attach(mentions.where("NOT seed"), identifiers, ["value"], "left_semi")
         .groupBy("text_key")
