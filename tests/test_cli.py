@@ -2,18 +2,22 @@
 
 import gzip
 import json
+import os
 from datetime import timedelta
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.rows import START, item, message, values, write_rows
 from trendloom import schemas
 from trendloom.cli import build_parser, main
 from trendloom.cli.commands import COMMANDS
 from trendloom.session import temporary_settings
+from trendloom.sinks.append_folder import load_appended
 from trendloom.sinks.database import Database, DatabaseTopicTable
-from trendloom.sinks.keyed_table import load_table
+from trendloom.sinks.keyed_table import KeyedTable, load_table
+from trendloom.sources import files
 
 
 @pytest.fixture
@@ -22,6 +26,17 @@ def run(spark):
     return lambda command: main(command.split())
 
 
+@pytest.fixture
+def backlog(tmp_path, monkeypatch):
+    """An inbox of more than a batch, whose older file has the later copy of a message."""
+    monkeypatch.setattr(files, "_BATCH_BYTES_PER_CORE", 1)
+    for written, seqs in enumerate([(2, 4, 6), (1, 3, 5)], 1):
+        file = tmp_path / f"inbox/{written}"
+        write_rows([message(seq, title="topic") for seq in seqs], schemas.MESSAGES, file)
+        os.utime(file, (written, written))
+    return f"--inbox {tmp_path}/inbox --progress {tmp_path}/progress --max-batch-records 3 --once"
+
+
 def stream_folders(folder) -> str:
     return f"--inbox {folder}/inbox --side-output {folder}/side --progress {folder}/progress"
 
@@ -70,6 +85,29 @@ def test_the_stream_goes_on_from_a_rebuilt_table(run, spark, tmp_path, capsys):
     assert values(spark.read.parquet(f"{tmp_path}/plain"), "title", "hot_count") == [("Aa", 2)]
 
 
+def test_a_backlog_is_applied_in_ranges_of_seq_and_once(run, spark, tmp_path, monkeypatch, backlog):
+    upsert = KeyedTable.upsert
+
+    def failing_after_the_second(table, rows, batch):
+        upsert(table, rows, batch)
+        if table.version == 2:
+            raise OSError("a failure made up for the test")
+
+    command = f"stream {backlog} --side-output {tmp_path}/side --table {tmp_path}/topics"
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(KeyedTable, "upsert", failing_after_the_second)
+        run(f"{command} --max-retries 0")
+    run(command)
+    assert values(load_table(spark, tmp_path / "topics"), "last_seq", "applied") == [(6, 6)]
+
+
+@pytest.mark.parametrize("command", ["drop-resends", "new-topics --stored {}"])
+def test_the_first_of_a_backlog_is_the_first_by_seq(run, spark, tmp_path, backlog, command):
+    write_rows([], schemas.TOPICS, tmp_path / "stored")
+    run(f"{command.format(tmp_path / 'stored')} {backlog} --output {tmp_path}/firsts")
+    assert values(load_appended(spark, f"{tmp_path}/firsts"), "seq") == [(1,)]
+
+
 def test_the_stream_command_writes_to_a_database(run, spark, tmp_path):
     write_rows([message(1, title="很好", rank=1)], schemas.MESSAGES, tmp_path / "inbox/1")
     write_rows([("7", 1, "old", 0, 0, "NEUTRAL", 5)], schemas.TOPICS, tmp_path / "old")

@@ -7,6 +7,7 @@ that has `pacing` reads its messages and items as streams.
 
 import inspect
 import re
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date, timedelta
@@ -92,6 +93,10 @@ _INPUT_SCHEMAS = {
     "user_terms": schemas.LEXICON,
 }
 
+# These keep the first or last message by `seq`, which the age of a file says nothing about. So they
+# take all waiting files at once, and work a backlog off in ranges of `seq`.
+_IN_ORDER_OF_SEQ = {"stream", "drop-resends", "new-topics"}
+
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
 
@@ -131,7 +136,9 @@ def arguments_for(function: Callable, args: Namespace) -> list:
         if name == "spark":
             return _session(args)
         if name == "pacing":
-            return Pacing(None if args.once else args.interval_ms, args.max_retries)
+            interval_ms = None if args.once else args.interval_ms
+            slice_rows = args.max_batch_records if _is_sliced(args) else None
+            return Pacing(interval_ms, args.max_retries, slice_rows=slice_rows)
         if name == "messages":
             open_log = _subscribe if _is_streaming(function) else _scan_log
             return open_log(_session(args), args)
@@ -154,6 +161,10 @@ def _is_streaming(function: Callable) -> bool:
     return "pacing" in inspect.signature(function).parameters
 
 
+def _is_sliced(args: Namespace) -> bool:
+    return args.command in _IN_ORDER_OF_SEQ and not args.kafka
+
+
 def _add_value(parser: ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     is_required = parameter.default is parameter.empty
@@ -178,7 +189,7 @@ def _add_message_source(parser: ArgumentParser, is_streaming: bool) -> None:
             "--max-batch-records",
             type=int,
             default=DEFAULT_BATCH_RECORDS,
-            help="most Kafka records per batch (default: %(default)s)",
+            help="records per batch from Kafka, or from files cut by seq (default: %(default)s)",
         )
     else:
         source.add_argument("--kafka", **kafka, help="read all that the topic retains")
@@ -204,9 +215,10 @@ def _add_pacing(parser: ArgumentParser) -> None:
 def _subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.kafka:
         return KafkaLog(*args.kafka, args.max_batch_records).subscribe(spark)
+    batch_bytes = sys.maxsize if _is_sliced(args) else None
     if args.mirror:
-        return MirroredLog(args.mirror, args.progress).subscribe(spark)
-    return stream_folder(spark, args.inbox, schemas.MESSAGES)
+        return MirroredLog(args.mirror, args.progress, batch_bytes).subscribe(spark)
+    return stream_folder(spark, args.inbox, schemas.MESSAGES, batch_bytes)
 
 
 def _scan_log(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -64,11 +64,13 @@ class MirroredLog:
     """A copy of the log in files, for where no broker can be reached.
 
     `folder` has one subfolder `segment=N` per delivery, numbered upward, with Parquet files of
-    Kafka records. `progress` is the reading job's progress folder.
+    Kafka records. `progress` is the reading job's progress folder. `batch_bytes` is as for
+    `file_stream`.
     """
 
     folder: str
     progress: str
+    batch_bytes: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of all messages from the log's current end, or from saved progress."""
@@ -77,7 +79,8 @@ class MirroredLog:
             return str(max(Location(spark, self.folder).numbers("segment="), default=-1))
 
         joined_after = int((Location(spark, self.progress) / "joined-after").remember(current_end))
-        records = file_stream(spark, f"{RECORD_SCHEMA}, segment bigint").parquet(self.folder)
+        reader = file_stream(spark, f"{RECORD_SCHEMA}, segment bigint", self.batch_bytes)
+        records = reader.parquet(self.folder)
         return as_messages(records.where(F.col("segment") > joined_after))
 
 

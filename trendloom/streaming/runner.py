@@ -1,6 +1,7 @@
 """Starting streaming jobs: triggers, saved progress, retries and state storage."""
 
 import logging
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,10 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trendloom.plans.ordered import with_blocks
 from trendloom.plans.workspace import cached
 from trendloom.session import temporary_settings
 from trendloom.sinks.keyed_table import LIST_LENGTH_SETTING
 from trendloom.sinks.retry import with_retries
+from trendloom.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +41,14 @@ class Pacing:
 
     With `interval_ms=None` the job works off what has arrived and then stops. Once the retries of
     a batch run out, the job fails and its progress stays before that batch.
+
+    With `slice_rows`, a larger batch is written in consecutive ranges of `seq` of about that size.
     """
 
     interval_ms: int | None = 2000
     max_retries: int = 3
     retry_pause_ms: int = 1000
+    slice_rows: int | None = None
 
     def __post_init__(self):
         if min(self.interval_ms or 0, self.max_retries, self.retry_pause_ms) < 0:
@@ -69,6 +75,8 @@ def start_batches(
     The sinks of this library skip a batch that they have already. A job that keeps a table as its
     memory must write that table last, so that a repeated batch finds it as it was before.
     """
+    if pacing.slice_rows:
+        write = _in_slices(write, f"{progress}/slices", pacing.slice_rows)
 
     def run(rows: DataFrame, number: int) -> None:
         # Numbers restart with a new progress folder. The query's id tells such runs apart.
@@ -98,6 +106,36 @@ def start_stateful(
         return start_batches(stream, write_once_computed, progress, pacing, "update")
 
 
+def _in_slices(write: BatchWriter, path: str, slice_rows: int) -> BatchWriter:
+    """Hand a large batch on in ranges of `seq`, each as a batch of its own.
+
+    Sinks recognise only a repeat of their last batch. So the slices are kept below `path`, and a
+    batch that is run again goes on with the first one that is not marked as done.
+    """
+
+    def write_slices(rows: DataFrame, batch: str) -> None:
+        spark = rows.sparkSession
+        folder = Location(spark, path) / batch
+        slices = folder / "rows"
+        if not slices.exists():
+            count = rows.count()
+            if count <= slice_rows:
+                write(rows, batch)
+                return
+            pending = folder.hidden_child()
+            blocks = with_blocks(rows, "seq", math.ceil(count / slice_rows), count)
+            blocks.write.partitionBy("block").parquet(str(pending))
+            pending.move_to(slices)
+        for number in slices.numbers("block="):
+            done = folder / f"done-{number}"
+            if not done.exists():
+                part = spark.read.schema(rows.schema).parquet(f"{slices}/block={number}")
+                write(part, f"{batch}-{number:06d}")
+                done.publish_text("")
+
+    return write_slices
+
+
 def _writer(stream: DataFrame, progress: str, pacing: Pacing) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{progress}/stream")
     if pacing.interval_ms is None:
