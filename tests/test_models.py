@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out data, and see nothing that they should not."""
 
+import math
 import random
 from collections import Counter
 from datetime import datetime, timezone
@@ -7,13 +8,24 @@ from datetime import datetime, timezone
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.rows import frame, values
 from trendloom import plain_sql
 from trendloom.functions.sentiment import keyword_label, label_of
-from trendloom.models import breakout, forecast, queries, segmentation, sentiment, shapes, themes
+from trendloom.models import (
+    breakout,
+    dirichlet,
+    forecast,
+    queries,
+    segmentation,
+    sentiment,
+    shapes,
+    themes,
+)
+from trendloom.models.training import term_vectorizer
 from trendloom.operators.judgements import usable_judgements
 from trendloom.operators.readings import readings
 from trendloom.sinks.append_folder import load_appended
@@ -205,6 +217,39 @@ def test_titles_of_the_rarest_of_many_terms_get_a_theme(spark):
     assert assigned.where(F.col("theme") == themes.NO_THEME).isEmpty()
 
 
+def test_features_equal_those_of_a_vector_slicer(spark):
+    titles = frame(spark, [("a b",), ("b c a",), ("d",), ("",), ("e b",)], "title string")
+    rows = titles.withColumn("terms", F.array_remove(F.split("title", " "), ""))
+    vectorizer = term_vectorizer(rows, "terms", 1024, F.lit(1), negligible=1)
+    hasher, slicer = vectorizer.stages
+    plain = VectorSlicer(inputCol="buckets", outputCol="features", indices=slicer.getIndices())
+    assert vectorizer.transform(rows).collect() == plain.transform(hasher.transform(rows)).collect()
+
+
+def test_theme_model_shares_out_every_term_of_every_title_once(spark, tmp_path):
+    titles = [" ".join(f"t{n}" for n in range(length)) for length in range(1, 40)]
+    path = f"{tmp_path}/model"
+    themes.assign_themes(frame(spark, [*zip(titles)], "title string"), 3, 1, path, iterations=2)
+    uses = [sum(weights) - 1 for (weights,) in values(load_table(spark, path), "weights")]
+    assert sorted(uses) == pytest.approx(list(range(1, 40)))
+
+
+def test_theme_weights_do_not_depend_on_how_titles_are_batched(spark):
+    def fit(partitions):
+        dimensions = F.expr("sequence(int(id % 17), int(id % 17 + id % 11))").alias("dimensions")
+        titles = spark.range(200, numPartitions=partitions).select(dimensions)
+        return dirichlet.fit_weights(titles, 27, 3, 3, [1, 2])
+
+    assert np.allclose(fit(1), fit(3))
+
+
+def test_gamma_functions_match_the_standard_library():
+    points = np.array([0.01, 1 / 12, 1, 2.5, 40, 1000])
+    slopes = [(math.lgamma(1.00001 * x) - math.lgamma(0.99999 * x)) / (2e-5 * x) for x in points]
+    assert dirichlet._log_gamma(points) == pytest.approx([*map(math.lgamma, points)], abs=1e-6)
+    assert dirichlet._digamma(points) == pytest.approx(slopes, abs=1e-6)
+
+
 def test_every_term_can_teach_the_classifier(spark, caplog):
     rows = [(f"t{n}", ["NEGATIVE", "POSITIVE"][n % 2]) for n in range(1500)]
     judgements = frame(spark, rows * 10, "title string, human_label string")

@@ -6,9 +6,7 @@ that themes follow the subject and not the mood. Terms are hashed, so none is ev
 step of training reads all titles.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +14,12 @@ from trendloom.functions.heat import exact_sum
 from trendloom.functions.sentiment import keyword_score, without_keywords
 from trendloom.functions.text import terms
 from trendloom.functions.times import utc_day
+from trendloom.models.dirichlet import fit_weights, with_likeliest_theme
 from trendloom.models.training import term_vectorizer
 from trendloom.operators.readings import readings
 from trendloom.plans.ordered import top_places
-from trendloom.plans.partitioning import attach, spread
-from trendloom.plans.workspace import materialize
+from trendloom.plans.partitioning import attach, core_count
+from trendloom.plans.workspace import cached, materialize
 from trendloom.sinks.keyed_table import save_table
 
 # The model has a weight per theme and bucket and goes to every executor.
@@ -44,35 +43,29 @@ def assign_themes(
     hash_buckets: int = HASH_BUCKETS,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """Give each distinct `title` its likeliest `theme`, named by its `theme_terms`."""
+    """Give each distinct `title` its likeliest `theme`, named by its `theme_terms`.
+
+    The table at `model_path` gets every `HashingTF` `bucket` in use, with its `weights` by theme.
+    """
     titles = materialize(titles.select("title", terms(without_keywords("title")).alias("terms")))
     if titles.where(F.size("terms") > 0).isEmpty():
         return titles.selectExpr("title", f"{NO_THEME} AS theme", "'' AS theme_terms")
 
+    spark = titles.sparkSession
     vectorizer = term_vectorizer(titles, "terms", hash_buckets, F.lit(1))
-    hashed = spread(materialize(vectorizer.transform(titles).drop("buckets")), "title")
-    lda = LDA(
-        k=themes,
-        maxIter=iterations,
-        subsamplingRate=1.0,
-        # With all titles in every step there is no noise to average out, so steps are nearly full.
-        learningOffset=1.0,
-        learningDecay=0.01,
-        # A learned prior would let the largest theme starve the others.
-        optimizeDocConcentration=False,
-    )
-    attempts = (lda.setSeed(seed + start).fit(hashed) for start in range(_RANDOM_STARTS))
-    model = max(attempts, key=lambda attempt: attempt.logLikelihood(hashed))
+    buckets, dimensions = vectorizer.stages[-1].getIndices(), F.unwrap_udt("features")["indices"]
+    hashed = vectorizer.transform(titles.repartition(core_count(spark), "title"))
+    # Every task reports on all terms that it has seen, so there is only one task per core.
+    with cached(hashed.select("title", "terms", dimensions.alias("dimensions"))) as hashed:
+        seeds = range(seed, seed + _RANDOM_STARTS)
+        weights = fit_weights(hashed, len(buckets), themes, iterations, seeds)
+        assigned = materialize(
+            with_likeliest_theme(hashed, weights).drop("dimensions").fillna({"theme": NO_THEME})
+        )
     if model_path:
-        PipelineModel([*vectorizer.stages, model]).save(model_path)
-
-    highest = F.array_max("shares")
-    likeliest = (F.array_position("shares", highest) - 1).cast("int")
-    assigned = materialize(
-        model.transform(hashed)
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .select("title", "terms", F.when(highest > 0, likeliest).otherwise(NO_THEME).alias("theme"))
-    )
+        model = pa.table({"bucket": pa.array(buckets, pa.int32()), "weights": list(weights)})
+        save_table(spark.createDataFrame(model), model_path)
+
     named = attach(assigned.drop("terms"), _theme_names(assigned), ["theme"], "left")
     return named.fillna({"theme_terms": ""})
 
@@ -88,8 +81,8 @@ def follow_themes(
     """Find themes among the titles, and sum up each theme's heat and sentiment by day.
 
     A few glitches can dominate `heat_sum`, so `typical_heat` gives the geometric mean. `mood` is
-    the mean keyword score of the readings. Below `output` go the `model`, the table `titles` with
-    each title's theme, and the table `days`, which is returned.
+    the mean keyword score of the readings. Below `output` go the tables `model`, `titles` with
+    each title's theme, and `days`, which is returned.
     """
     title_days = materialize(
         readings(items)

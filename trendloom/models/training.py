@@ -1,11 +1,16 @@
 """Small steps that the models share."""
 
 import logging
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, VectorSlicer
+import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Param, Params
 from pyspark.ml.stat import Summarizer
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,44 @@ from trendloom.functions.times import DAY, period_start
 log = logging.getLogger(__name__)
 
 
+class BucketSlicer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Keeps the given `indices`, which must ascend, of the sparse vector `buckets` as `features`.
+
+    `VectorSlicer` gives the same vectors. But it walks through all indices for every row, and they
+    pass between Python and the JVM one call at a time whenever it is applied, saved or loaded.
+    """
+
+    indices = Param(Params._dummy(), "indices", "the buckets to keep, in ascending order")
+
+    def __init__(self, indices: Sequence[int] = (0,)):
+        super().__init__()
+        self.set(self.indices, list(indices))
+
+    def getIndices(self) -> list[int]:
+        """The buckets that are kept."""
+        return self.getOrDefault(self.indices)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        in_use = np.array(self.getIndices(), np.int32)
+
+        @F.arrow_udf(VectorUDT())
+        def sliced(vectors: pa.Array) -> pa.Array:
+            indices, values = vectors.field("indices"), vectors.field("values").flatten()
+            buckets, offsets = indices.flatten().to_numpy(), indices.offsets.to_numpy()
+            dimensions = np.searchsorted(in_use, buckets).astype(np.int32)
+            kept = np.flatnonzero(in_use.take(dimensions, mode="clip") == buckets)
+            offsets = np.searchsorted(kept, offsets - offsets[0]).astype(np.int32)
+            sparse = {
+                "type": vectors.field("type"),
+                "size": pa.array(np.full(len(vectors), len(in_use), np.int32)),
+                "indices": pa.ListArray.from_arrays(offsets, dimensions[kept]),
+                "values": pa.ListArray.from_arrays(offsets, values.take(kept)),
+            }
+            return pa.StructArray.from_arrays(list(sparse.values()), list(sparse))
+
+        return dataset.withColumn("features", sliced(F.unwrap_udt("buckets")))
+
+
 def warn_if_cut_short(model: str, used: int, allowed: int) -> None:
     """Report a training run that ended for lack of iterations, not because it had converged."""
     if used >= allowed:
@@ -30,9 +73,7 @@ def term_vectorizer(
     hasher = HashingTF(inputCol=terms, outputCol="buckets", numFeatures=buckets, binary=True)
     (totals,) = hasher.transform(examples).select(Summarizer.sum(F.col("buckets"), weight)).first()
     in_use = np.flatnonzero(totals.toArray() > negligible + 0.5).tolist() or [0]
-    return PipelineModel(
-        [hasher, VectorSlicer(inputCol="buckets", outputCol="features", indices=in_use)]
-    )
+    return PipelineModel([hasher, BucketSlicer(in_use)])
 
 
 def last_day_start(items: DataFrame) -> Column:
