@@ -1,9 +1,20 @@
 """The batch jobs, where comparing a query with its SQL does not show enough."""
 
 from datetime import timedelta
+from itertools import groupby, pairwise
 
 from tests.odd_tables import java_id
-from tests.rows import START, frame, item, items, message, messages, values, write_rows
+from tests.rows import (
+    START,
+    frame,
+    item,
+    items,
+    message,
+    messages,
+    shuffled_rows,
+    values,
+    write_rows,
+)
 from trendloom import schemas
 from trendloom.audits.topic_table import drift_from_log
 from trendloom.jobs.archive import archive_items, read_archive
@@ -34,6 +45,27 @@ def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert values(read_archive(spark, tmp_path), "seq") == [(4,)]
 
 
+def test_history_shuffles_each_item_once(spark):
+    log = items(spark, [item(n, title=f"topic {n % 200}", heat=str(n)) for n in range(1000)])
+    assert shuffled_rows(row_versions(log, clock_ms=5)) == 1000
+
+
+def test_history_of_a_crowded_id_is_joined_up_across_its_blocks(spark):
+    # "Aa" and "BB" share an id, and so do a null title and "null". Some states outlast a block.
+    heats = [7 if 100 < n < 400 or n > 520 else n // 3 % 4 for n in range(600)]
+    starts = [next(run) for _, run in groupby(range(600), heats.__getitem__)]
+    log, versions = [], []
+    for shift, (first, later) in enumerate([("Aa", "BB"), (None, "null")]):
+        for n, heat in enumerate(heats):
+            log.append(item(2 * n + shift, title=later if n else first, heat=str(heat)))
+        for number, (start, end) in enumerate(pairwise([*starts, None]), 1):
+            to_seq = None if end is None else 2 * end + shift
+            versions.append((2 * start + shift, to_seq, number, first, heats[start]))
+    found = row_versions(items(spark, log + log[::5]), clock_ms=5)
+    columns = "from_seq", "to_seq", "version_no", "title", "hot_count"
+    assert values(found, *columns) == sorted(versions)
+
+
 def test_history_gives_the_table_as_of_any_point(spark, odd_dir):
     log = read_items(spark, odd_dir)
     versions = row_versions(log, clock_ms=5)

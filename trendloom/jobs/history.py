@@ -1,17 +1,18 @@
 """Every version of every topic table row, so that the table can be read as of any point.
 
 The upsert overwrites without a trace. This job derives a type 2 history from the same items, in
-two ordered scans: one finds the items that change their row, the other numbers and links those.
+one shuffle by id. An id with too many items for one task is cut into blocks of `seq`. Each block
+gets a history of its own, and one row per block tells how those fit together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendloom.functions.identity import topic_id
 from trendloom.functions.sentiment import label_of
 from trendloom.operators.enrich import enrich
 from trendloom.plans import ordered
 from trendloom.plans.partitioning import spread
-from trendloom.plans.workspace import materialize
 from trendloom.schemas import TOPIC_COLUMNS
 from trendloom.sinks.keyed_table import save_table
 
@@ -30,21 +31,28 @@ def row_versions(items: DataFrame, clock_ms: int | None = None) -> DataFrame:
     An item starts a version if it changes any overwritten column. The current version has no
     `to_seq`. The title is always the id's first.
     """
-    versions = ordered.scan_in_order(
-        materialize(_changes(items, clock_ms)),
-        ["id"],
-        ["seq"],
-        before={"earlier": ordered.running_count(), "kept": ordered.running_max(F.col("title"))},
-        after={"to_seq": ordered.running_min(F.col("seq"))},
+    count, own_id = items.count(), topic_id("title", "rank_num")
+    crowded = ordered.crowded_values(items, own_id, count)
+    blocked = spread(ordered.with_blocks(items, "seq", row_count=count), "seq")
+    block = F.when(F.col("id").isin(crowded), F.col("block")).otherwise(0)
+    versions = _versions_by_block(enrich(blocked, clock_ms).withColumn("block", block))
+    seams = _seams(_versions_by_block(enrich(blocked.where(own_id.isin(crowded)), clock_ms)))
+    title = F.when(F.isnull("earlier"), F.col("title")).otherwise(F.col("first_title"))
+    return (
+        versions.join(seams, ["id", "block"], "left")
+        .withColumn("number", F.col("number") - F.zeroifnull("continued"))
+        .where(F.col("number") > 0)
+        .withColumns(
+            {
+                "title": title,
+                "sentiment_label": label_of(F.col("sentiment_score")),
+                "version_no": F.zeroifnull("earlier") + F.col("number"),
+                "from_seq": F.col("seq"),
+                "to_seq": F.coalesce("to_seq", "next_seq"),
+            }
+        )
+        .select(*TOPIC_COLUMNS, "version_no", "from_seq", "to_seq")
     )
-    return versions.withColumns(
-        {
-            "title": F.coalesce("title", "kept"),
-            "sentiment_label": label_of(F.col("sentiment_score")),
-            "version_no": F.zeroifnull("earlier") + 1,
-            "from_seq": F.col("seq"),
-        }
-    ).select(*TOPIC_COLUMNS, "version_no", "from_seq", "to_seq")
 
 
 def table_as_of(versions: DataFrame, seq: int) -> DataFrame:
@@ -53,16 +61,52 @@ def table_as_of(versions: DataFrame, seq: int) -> DataFrame:
     return versions.where(is_valid).select(*TOPIC_COLUMNS)
 
 
-def _changes(items: DataFrame, clock_ms: int | None) -> DataFrame:
-    """The items that differ from the one before them. Only an id's first keeps its `title`."""
-    blocked = spread(ordered.with_blocks(items, "seq"), "seq")
-    writes = enrich(blocked, clock_ms).select("id", "seq", "block", "title", *_COMPARED).distinct()
+def _versions_by_block(writes: DataFrame) -> DataFrame:
+    """The versions of each block of an id, with `number` and `to_seq`, as if it had no other.
 
-    earlier = {f"old_{name}": ordered.previous(F.col(name)) for name in _COMPARED}
-    is_first = F.isnull("old_rank_num")
-    first_title = F.when(is_first, F.col("title")).alias("title")
+    A resent item changes nothing, so it drops out like any other repeat.
+    """
+    in_order = Window.partitionBy("id", "block").orderBy("seq")
+    state = F.struct(*_COMPARED)
     return (
-        ordered.scan_in_order(writes, ["id"], ["seq"], before=earlier)
-        .where(is_first | (F.struct(*_COMPARED) != F.struct(*earlier)))
-        .select("id", "seq", "block", first_title, *_COMPARED)
+        writes.select("id", "block", "seq", "title", *_COMPARED)
+        .withColumns({f"old_{name}": F.lag(name).over(in_order) for name in _COMPARED})
+        .where(state != F.struct(*(f"old_{name}" for name in _COMPARED)))
+        .select(
+            "id",
+            "block",
+            "seq",
+            *_COMPARED,
+            F.first("title").over(in_order).alias("title"),
+            F.row_number().over(in_order).alias("number"),
+            F.lead("seq").over(in_order).alias("to_seq"),
+        )
+    )
+
+
+def _seams(versions: DataFrame) -> DataFrame:
+    """What each block needs to know of its id's other blocks.
+
+    That is the `first_title`, the number of `earlier` versions, and the `next_seq` at which a later
+    block starts one. `continued` is 1 if the block opens in the state that the last one ended in.
+    """
+    state = F.struct(*_COMPARED)
+    blocks = versions.groupBy("id", "block").agg(
+        F.min_by(F.struct("seq", "to_seq", "title", state.alias("state")), "seq").alias("opening"),
+        F.max_by(state, "seq").alias("closing"),
+        F.count("*").alias("versions"),
+    )
+    forward = Window.partitionBy("id").orderBy("block")
+    backward = Window.partitionBy("id").orderBy(F.desc("block"))
+    before, after = (way.rowsBetween(Window.unboundedPreceding, -1) for way in (forward, backward))
+    continues = F.col("opening.state").eqNullSafe(F.lag("closing").over(forward))
+    continued = F.col("continued")
+    first_start = F.when(continued == 1, F.col("opening.to_seq")).otherwise(F.col("opening.seq"))
+    return blocks.withColumn("continued", continues.cast("int")).select(
+        "id",
+        "block",
+        "continued",
+        F.first("opening.title").over(forward).alias("first_title"),
+        F.zeroifnull(F.sum(F.col("versions") - continued).over(before)).alias("earlier"),
+        F.min(first_start).over(after).alias("next_seq"),
     )

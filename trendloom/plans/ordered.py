@@ -84,6 +84,18 @@ def with_blocks(
     return cutter.transform(rows).withColumn("block", F.col("block").cast("int"))
 
 
+def crowded_values(rows: DataFrame, key: Column, row_count: int) -> list:
+    """The values of `key` whose rows would fill about half a block of `with_blocks`, or more.
+
+    There are at most two per block. Like the blocks' limits they come from a draw of bounded size,
+    so use them only to decide where rows are worked on.
+    """
+    draws = _DRAWS_PER_BLOCK * _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    drawn = rows.sample(draws / max(row_count, draws), seed=1).select(key.alias("key"))
+    crowded = drawn.groupBy("key").count().where(2 * F.col("count") >= _DRAWS_PER_BLOCK)
+    return [row.key for row in crowded.collect()]
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
