@@ -69,6 +69,21 @@ def test_held_out_titles_are_not_trained_on(spark, tmp_path):
     assert hasher.indexOf("plain") in known and hasher.indexOf("secret") not in known
 
 
+def test_classifying_equals_the_saved_stages_without_walking_their_weights(spark, monkeypatch):
+    names = ["NEGATIVE", "NEUTRAL", "POSITIVE"]
+    rows = [(f"t{n % 30} u{n % 7} once{n}", names[n % 3]) for n in range(200)]
+    judgements = frame(spark, rows, "title string, human_label string")
+    model = sentiment.train_classifier(judgements)
+    staged = model.transform(sentiment._with_clues(judgements)).orderBy("title").collect()
+    for stage in model.stages[1:]:
+        monkeypatch.setattr(stage, "transform", lambda _: pytest.fail("walks the whole model"))
+    found = values(sentiment.classify(judgements, model), "title", "model_score", "confidence")
+    assert found == [
+        (row.title, row.prediction - 1, pytest.approx(max(row.probability), abs=1e-12))
+        for row in staged
+    ]
+
+
 def test_streamed_labels_agree_with_readers_more_than_keywords_do(spark, sample_dir):
     scored = sentiment_model_stream(spark, sample_dir(0.01))
     sql = "SELECT seq, id, title FROM @enriched_messages"
